@@ -59,7 +59,7 @@ def validate(requests: DataFrame, refusal: Column | None = None) -> DataFrame:
 def validate_bodies(bodies: DataFrame) -> DataFrame:
     """Parse and judge calls whose ``body`` is one JSON request."""
     parsed = with_parsed_record(bodies, F.col("body"), REQUEST)
-    requests = parsed.select(*bodies.columns, "malformed", "record.*")
+    requests = parsed.selectExpr(*bodies.columns, "record is null as malformed", "record.*")
     return validate(requests, F.when(F.col("malformed"), "malformed")).drop("malformed")
 
 
