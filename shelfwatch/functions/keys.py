@@ -14,8 +14,3 @@ def encode_key(item_id: Column | str) -> Column:
 def decode_key(key: Column | str) -> Column:
     """The item id in a key, or null unless the key has exactly eight bytes."""
     return F.when(F.length(key) == KEY_BYTES, F.conv(F.hex(key), 16, -10).cast("bigint"))
-
-
-def is_bad_key(key: Column | str) -> Column:
-    """True for a key of the wrong length. A missing key is not a bad one."""
-    return F.coalesce(F.length(key) != KEY_BYTES, F.lit(False))

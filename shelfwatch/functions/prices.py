@@ -10,11 +10,6 @@ PRICE_LIMIT = 1e16
 _HALF_MANTISSA = float(2**26)
 
 
-def price_in_range(price: Column) -> Column:
-    """Whether a double fits the price type. NaN and the infinities do not."""
-    return F.abs(price) < PRICE_LIMIT
-
-
 def round_price(price: Column) -> Column:
     """Round a double's exact binary value half-even to cents; null when out of range.
 
@@ -31,7 +26,7 @@ def round_price(price: Column) -> Column:
     goes_up = (past_half > 0) | ((past_half == 0) & (cents % 2 == 1))
     signed_cents = (whole * 100 + cents + goes_up.cast("int")) * F.signum(price).cast("int")
     rounded = signed_cents.cast("decimal(18,0)") * F.expr("0.01")
-    return F.when(price_in_range(price), rounded.cast(PRICE_TYPE))
+    return F.when(magnitude < PRICE_LIMIT, rounded.cast(PRICE_TYPE))
 
 
 def worth(units: Column | str, price: Column | str) -> Column:

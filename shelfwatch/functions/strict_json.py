@@ -1,70 +1,81 @@
 """Typed reading of JSON that is stricter than a plain ``from_json``.
 
 On its own ``from_json`` reads any value into a string field, reads quoted numbers as decimals,
-ignores text after the first value and cannot tell an absent field from a null one. Fields are
-therefore parsed as variants, which keep their JSON type, and checked afterwards.
+ignores text after the first value and cannot tell an absent field from a null one. Fields for
+which that matters are parsed as variants, which keep their JSON type, and checked afterwards.
+
+The functions here take and return SQL text. A record has hundreds of expression nodes, and
+building them one by one from Python would take longer than a small micro-batch.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from shelfwatch.functions.times import parse_wire_time
 
-Reader = Callable[[Column], Column]
-"""Turns a variant into a typed value, or into null when it holds something else."""
+from shelfwatch.functions.times import parse_wire_time_sql
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
 
+@dataclass(frozen=True)
+class Kind:
+    """What a field may hold. In the SQL templates ``$`` stands for the value.
 
-def text(value: Column) -> Column:
-    """Read a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    ``from_variant`` gives a value of ``sql_type``, and ``refine`` the final value from that; both
+    give null for anything unfit. ``lenient`` marks types that ``from_json`` takes too much for.
+    """
 
+    sql_type: str
+    from_variant: str
+    refine: str = "$"
+    lenient: bool = False
 
-def integer(sql_type: str = "bigint") -> Reader:
-    """Read a JSON integer that fits ``sql_type``."""
-    return lambda value: F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(sql_type))
 
+_STRING = "if(schema_of_variant($) = 'STRING', string($), null)"
 
-def number(sql_type: str) -> Reader:
-    """Read any JSON number that fits ``sql_type``. Decimals are rounded half-up."""
-    return lambda value: F.when(
-        ~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(sql_type)
-    )
+TEXT = Kind("string", _STRING, lenient=True)
+DOUBLE = Kind("double", "try_cast(to_json($) as double)")
+BIGINT = Kind("bigint", "if(schema_of_variant($) = 'BIGINT', bigint($), null)")
+INT = Kind("int", "if(schema_of_variant($) = 'BIGINT', try_cast($ as int), null)")
 
 
-def word(*allowed: str) -> Reader:
-    """Read one of some exactly spelled words."""
+def decimal(sql_type: str) -> Kind:
+    """Any JSON number that fits the type once it is rounded half-up."""
+    return Kind(sql_type, f"try_cast(to_json($) as {sql_type})", lenient=True)
 
-    def read(value: Column) -> Column:
-        spelled = text(value)
-        return F.when(spelled.isin(*allowed), spelled)
 
-    return read
+def word(*allowed: str) -> Kind:
+    """One of some exactly spelled words."""
+    choices = " ".join(f"when '{spelling}' then '{spelling}'" for spelling in allowed)
+    return Kind("string", _STRING, f"case $ {choices} end")
 
 
-def wire_time(twelve_hour: bool) -> Reader:
-    """Read a wire time."""
-    return lambda value: parse_wire_time(value.try_cast("string"), twelve_hour)
+def wire_time(twelve_hour: bool) -> Kind:
+    """A real date and time in wire form."""
+    return Kind("string", _STRING, parse_wire_time_sql("$", twelve_hour))
 
 
 @dataclass(frozen=True)
 class Field:
-    """A JSON field, its column name and the value it has when absent (not when null)."""
+    """A JSON field, its column name, and an SQL literal for when it is absent (not null)."""
 
     wire_name: str
     name: str
-    read: Reader
-    default: object = None
+    kind: Kind
+    default: str | None = None
+
+    @property
+    def raw_type(self) -> str:
+        return "variant" if self.kind.lenient or self.default else self.kind.sql_type
+
+    def read(self, sent: str) -> str:
+        plain = self.kind.from_variant if self.raw_type == "variant" else "$"
+        value = self.kind.refine.replace("$", plain).replace("$", sent)
+        return f"if({sent} is null, {self.default}, {value})" if self.default else value
+
+    def is_mistyped(self, sent: str, value: str) -> str:
+        unread = f"{value} is null and {sent} is not null"
+        return f"{unread} and not is_variant_null({sent})" if self.raw_type == "variant" else unread
+
+    def write(self, value: str) -> str:
+        return value
 
 
 @dataclass(frozen=True)
@@ -75,72 +86,65 @@ class Nested:
     name: str
     fields: Sequence[Field]
 
+    @property
+    def raw_type(self) -> str:
+        return raw_type(self.fields)
+
+    def read(self, sent: str) -> str:
+        return f"if({sent} is null, null, {read_record(sent, self.fields)})"
+
+    def is_mistyped(self, sent: str, value: str) -> str:
+        return is_mistyped(sent, value, self.fields)
+
+    def write(self, value: str) -> str:
+        return f"if({value} is null, null, {wire_struct(self.fields, f'{value}.')})"
+
 
 Layout = Sequence[Field | Nested]
 
 
 def raw_type(layout: Layout) -> str:
     """The type to parse a record as, before its fields are checked."""
-    members = (
-        f"{field.wire_name}:{raw_type(field.fields) if isinstance(field, Nested) else 'variant'}"
-        for field in layout
-    )
-    return f"struct<{','.join(members)}>"
+    members = ",".join(f"{field.wire_name}:{field.raw_type}" for field in layout)
+    return f"struct<{members}>"
 
 
-def parse_document(document: Column, value_type: str) -> Column:
+def parse_document(text: str, value_type: str) -> str:
     """Parse a text that should be exactly one JSON value. See ``is_broken`` and ``value_of``.
 
     The text is parsed as the first of two list elements, so that anything after its first value
     becomes a syntax error or changes the length of the list.
     """
-    framed = F.concat(F.lit('{"values":['), document, F.lit(",null]}"))
-    return F.from_json(framed, f"values array<{value_type}>, corrupt string", _STRICT)
+    return f"""from_json(
+        concat('{{"items":[', {text}, ',null]}}'),
+        'items array<{value_type}>, corrupt string',
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+            'columnNameOfCorruptRecord', 'corrupt'))"""
 
 
-def is_broken(parsed: Column) -> Column:
-    """Whether a parsed text was anything but one JSON value of the expected shape, or null."""
-    return parsed["corrupt"].isNotNull() | ~F.array_size(parsed["values"]).eqNullSafe(2)
+def is_broken(parsed: str) -> str:
+    """Whether a parsed text was anything but the JSON null or one value of the expected shape."""
+    return f"({parsed}.corrupt is not null or not array_size({parsed}.items) <=> 2)"
 
 
-def value_of(parsed: Column) -> Column:
+def value_of(parsed: str) -> str:
     """The raw value in a parsed text; null for the JSON ``null``."""
-    return F.get(parsed["values"], 0)
+    return f"get({parsed}.items, 0)"
 
 
-def read_fields(raw: Column, layout: Layout) -> Column:
+def read_record(raw: str, layout: Layout) -> str:
     """A raw record as a struct of typed columns, in which mistyped fields are null."""
-    columns = []
-    for field in layout:
-        sent = raw[field.wire_name]
-        if isinstance(field, Nested):
-            value = F.when(sent.isNotNull(), read_fields(sent, field.fields))
-        elif field.default is None:
-            value = field.read(sent)
-        else:
-            value = F.when(sent.isNull(), F.lit(field.default)).otherwise(field.read(sent))
-        columns.append(value.alias(field.name))
-    return F.struct(*columns)
-
-
-def is_mistyped(raw: Column, typed: Column, layout: Layout) -> Column:
-    """Whether ``read_fields`` found a value that it could not read."""
-    faults = []
-    for field in layout:
-        sent, value = raw[field.wire_name], typed[field.name]
-        if isinstance(field, Nested):
-            faults.append(is_mistyped(sent, value, field.fields))
-        else:
-            faults.append(value.isNull() & sent.isNotNull() & ~F.is_variant_null(sent))
-    return reduce(or_, faults)
-
-
-def wire_struct(typed: Column, layout: Layout) -> Column:
-    """A struct of typed columns under their JSON names, in wire order."""
-    columns = []
-    for field in layout:
-        value = typed[field.name]
-        if isinstance(field, Nested):
-            value = F.when(value.isNotNull(), wire_struct(value, field.fields))
-        columns.append(value.alias(field.wire_name))
-    return F.struct(*columns)
+    members = (f"'{field.name}', " + field.read(f"{raw}.{field.wire_name}") for field in layout)
+    return f"named_struct({', '.join(members)})"
+
+
+def is_mistyped(raw: str, typed: str, layout: Layout) -> str:
+    """Whether ``read_record`` met a value that it could not read."""
+    faults = (f.is_mistyped(f"{raw}.{f.wire_name}", f"{typed}.{f.name}") for f in layout)
+    return f"({' or '.join(faults)})"
+
+
+def wire_struct(layout: Layout, prefix: str = "") -> str:
+    """The typed columns, found under ``prefix``, as a struct with their JSON names and order."""
+    members = (f"'{field.wire_name}', {field.write(prefix + field.name)}" for field in layout)
+    return f"named_struct({', '.join(members)})"

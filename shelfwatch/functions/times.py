@@ -59,13 +59,16 @@ def format_wire_time(time: Column | str, twelve_hour: bool) -> Column:
     return F.concat(F.date_format(utc_date(time), "dd-MM-yyyy "), hh, colon, mm, colon, ss)
 
 
-def parse_wire_time(text: Column, twelve_hour: bool) -> Column:
-    """The UTC instant in a wire text, or null if it is no real wire time.
+def parse_wire_time(column: str, twelve_hour: bool) -> Column:
+    """The UTC instant in a column of wire text, or null where that is no real wire time.
 
     Hours 00-23 are read as written, except that on the 12-hour clock 12 means 00.
     """
-    well_formed = text.rlike(_WIRE_SHAPE)
-    if twelve_hour:
-        text = F.replace(text, F.lit(" 12:"), F.lit(" 00:"))
-    zoned = F.concat(text, F.lit("Z"))
-    return F.when(well_formed, F.try_to_timestamp(zoned, F.lit(f"{WIRE_24H}X")))
+    return F.expr(parse_wire_time_sql(column, twelve_hour))
+
+
+def parse_wire_time_sql(text: str, twelve_hour: bool) -> str:
+    """``parse_wire_time`` as SQL, for use inside a larger expression."""
+    clock = f"replace({text}, ' 12:', ' 00:')" if twelve_hour else text
+    parsed = f"try_to_timestamp(concat({clock}, 'Z'), '{WIRE_24H}X')"
+    return f"if({text} rlike r'{_WIRE_SHAPE}', {parsed}, null)"

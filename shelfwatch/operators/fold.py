@@ -74,7 +74,7 @@ def scan_segments(
 
 def _arranged(labelled: DataFrame, segments: Segments, backwards: bool = False) -> DataFrame:
     order = [F.desc(name) if backwards else name for name in segments.order]
-    return labelled.repartition(*segments.grouping).sortWithinPartitions(*segments.grouping, *order)
+    return segments.distribute(labelled).sortWithinPartitions(*segments.grouping, *order)
 
 
 def _group_starts(groups: pa.RecordBatch, row_before: pa.RecordBatch | None) -> set[int]:
@@ -162,7 +162,7 @@ class _PackedSegments:
                 yield pa.record_batch(columns, names=schema.names)
 
         path = temporary_path(self.spark)
-        oversized = _arranged(labelled.where(F.col(SEGMENT) > 0), segments)
+        oversized = _arranged(segments.cut_rows(labelled), segments)
         oversized.select(SEGMENT, *reads).mapInArrow(pack, schema).write.parquet(
             path, partitionBy=SEGMENT
         )

@@ -94,24 +94,27 @@ def next_row(*columns: str) -> Measure:
     )
 
 
-def with_running(rows: DataFrame, segments: Segments, **measures: Measure) -> DataFrame:
+def with_running(
+    rows: DataFrame, segments: Segments, summarize: DataFrame | None = None, **measures: Measure
+) -> DataFrame:
     """Add one column per measure, computed along ``segments.order`` within ``segments.keys``.
 
-    When a key is cut, ``rows`` is read twice; pass costly input through ``settled`` first.
+    When a key is cut, ``rows`` is read a second time to reduce its segments. So pass costly input
+    through ``settled`` first, or name cheaper rows to ``summarize`` that reduce to the same values.
     """
     labelled = segments.label(rows)
     window = Window.partitionBy(*segments.grouping).orderBy(*segments.order)
-    result = labelled.withColumns({name: m.within(window) for name, m in measures.items()})
+    spread = labelled if segments.keys else segments.distribute(labelled)
+    values = {name: measure.within(window) for name, measure in measures.items()}
+    helpers = [] if labelled is rows else [SEGMENT]
     if segments.chains:
-        carried = {name: f"_carried_{name}" for name in measures}
-        carries = _carries(labelled, segments, {carried[n]: m for n, m in measures.items()})
-        columns = result.columns
-        result = (
-            result.join(F.broadcast(carries), SEGMENT, "left")
-            .withColumns({n: m.combine(F.col(carried[n]), F.col(n)) for n, m in measures.items()})
-            .select(*columns)
-        )
-    return result if labelled is rows else result.drop(SEGMENT)
+        carried = {f"_carried_{name}": measure for name, measure in measures.items()}
+        source = labelled if summarize is None else segments.label(summarize)
+        carries = F.broadcast(_carries(source, segments, carried))
+        spread = spread.withColumns(values).join(carries, SEGMENT, "left")
+        values = {n: m.combine(F.col(f"_carried_{n}"), F.col(n)) for n, m in measures.items()}
+        helpers += carried
+    return spread.withColumns(values).drop(*helpers)
 
 
 def settled(rows: DataFrame, segments: Segments) -> DataFrame:
@@ -122,7 +125,7 @@ def settled(rows: DataFrame, segments: Segments) -> DataFrame:
 def _carries(rows: DataFrame, segments: Segments, measures: Mapping[str, Measure]) -> DataFrame:
     """What each segment inherits from the rest of its key: at most ``MAX_SEGMENTS`` rows."""
     summaries = (
-        rows.where(F.col(SEGMENT) > 0)
+        segments.cut_rows(rows)
         .groupBy(SEGMENT)
         .agg(*(m.summary(segments.position).alias(name) for name, m in measures.items()))
         .toArrow()

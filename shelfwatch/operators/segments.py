@@ -16,7 +16,7 @@ SEGMENT = "_segment"
 
 MIN_ROWS_SETTING = "spark.shelfwatch.segment.minRows"
 MAX_ROWS_SETTING = "spark.shelfwatch.segment.maxRows"
-DEFAULT_MIN_ROWS = 250_000
+DEFAULT_MIN_ROWS = 100_000
 DEFAULT_MAX_ROWS = 4_000_000
 
 # Segments grow beyond the configured size rather than pass this number. It bounds the sample
@@ -38,12 +38,27 @@ class Segments:
     order: Sequence[str]
     chains: Sequence[range] = ()
     number: Column | None = None
+    may_be_cut: Column | None = None
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the segment column, unless an enclosing step has done so."""
         if SEGMENT in rows.columns:
             return rows
-        return rows.withColumn(SEGMENT, self.number if self.chains else F.lit(0))
+        if self.chains:
+            return rows.withColumn(SEGMENT, self.number)
+        # Always 0. A literal would make Spark warn, in every micro-batch, of a window over all
+        # rows, although they have been counted and found to be few.
+        return rows.withColumn(SEGMENT, F.lit(0) if self.keys else F.hash(*self.order) % 1)
+
+    def cut_rows(self, labelled: DataFrame) -> DataFrame:
+        """The labelled rows of the keys that were cut."""
+        return labelled.where(self.may_be_cut & (F.col(SEGMENT) > 0)) if self.keys else labelled
+
+    def distribute(self, labelled: DataFrame) -> DataFrame:
+        """Shuffle labelled rows by ``grouping``; segments of a whole table get one task each."""
+        if self.keys:
+            return labelled.repartition(*self.grouping)
+        return labelled.repartitionById(sum(map(len, self.chains)) or 1, F.col(SEGMENT))
 
     @property
     def grouping(self) -> list[str]:
@@ -53,29 +68,33 @@ class Segments:
     @property
     def position(self) -> Column:
         """The order as one comparable value."""
-        return F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
+        return _as_one([F.col(name) for name in self.order])
+
+
+def _as_one(columns: Sequence[Column]) -> Column:
+    return columns[0] if len(columns) == 1 else F.struct(*columns)
 
 
 def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Segments:
     """Find the oversized groups of ``rows`` and where to cut them.
 
-    Only the key and order columns are read. Without keys the whole input is one group, which is
-    spread over all cores. Rows that tie in ``order`` stay together, so it should be unique.
+    Only the key and order columns are read. Without keys the whole input is one group. Rows that
+    tie in ``order`` stay together, so it should be unique.
     """
     if keys:
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
         total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
     else:
         total = largest = rows.count()
-    size = _segment_rows(rows.sparkSession, total or 0, bool(keys))
+    size = _segment_rows(rows.sparkSession, total or 0)
     if not total or largest <= size:
         return Segments(keys, order)
     return _cut(rows.select(*keys, *order), keys, order, size)
 
 
-def _segment_rows(spark: SparkSession, total: int, keyed: bool) -> int:
+def _segment_rows(spark: SparkSession, total: int) -> int:
     """One core's share of the rows, within the configured limits."""
-    fewest = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))) if keyed else 1
+    fewest = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     most = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
     share = total // spark.sparkContext.defaultParallelism
     # A key just over the size makes two segments, and sampling needs some headroom.
@@ -86,9 +105,9 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int)
     """Start a segment at every n-th row of a hash sample of each key that has more than n."""
     stride = max(size // _SAMPLES_PER_SEGMENT, 1)
     every = size // stride
-    place = F.struct(*keys, *order)
+    place = _as_one([F.col(name) for name in (*keys, *order)])
     key_hash = F.xxhash64(F.lit(0), *keys)
-    before_all = F.struct(*keys, *(F.lit(None).alias(name) for name in order))
+    before_all = _as_one([*map(F.col, keys), *(F.lit(None).alias(name) for name in order)])
     starts = F.array_prepend(
         F.filter("_sample", lambda _, index: (index > 0) & (index % every == 0)), before_all
     )
@@ -120,8 +139,8 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int)
     listed = ",".join(text[1:-1] for text, _, _ in oversized)
     start_type = rows.select(F.array(place)).schema[0].dataType
     number = _search(F.from_json(F.lit(f"[{listed}]"), start_type, exact_times), count, place, keys)
-    is_oversized = key_hash.isin([hashed for _, _, hashed in oversized])
-    return Segments(keys, order, chains, F.when(is_oversized, number).otherwise(0))
+    may_be_cut = key_hash.isin([hashed for _, _, hashed in oversized])
+    return Segments(keys, order, chains, F.when(may_be_cut, number).otherwise(0), may_be_cut)
 
 
 def _search(starts: Column, count: int, place: Column, keys: Sequence[str]) -> Column:
@@ -136,5 +155,5 @@ def _search(starts: Column, count: int, place: Column, keys: Sequence[str]) -> C
         own = F.struct(*(start[key].alias(key) for key in keys)).eqNullSafe(F.struct(*keys))
         return F.when(own, found).otherwise(0)
 
-    steps = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
-    return F.aggregate(steps, F.lit(0), advance, confirm if keys else None)
+    steps = F.lit([1 << bit for bit in reversed(range((count - 1).bit_length()))])
+    return F.aggregate(steps, F.lit(1), advance, confirm if keys else None)

@@ -40,6 +40,7 @@ def with_event_time(
     filled = with_running(
         timeless.unionByName(first_seen, allowMissingColumns=True),
         log,
+        summarize=timed,
         event_time=highest("txn_time"),
     ).where("txn_time is null")
     if highest_before is not None:

@@ -1,33 +1,34 @@
 """Keyed JSON records: their layouts, and decoding and encoding on tables or streams."""
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import strict_json as sj
-from shelfwatch.functions.keys import decode_key, encode_key, is_bad_key
+from shelfwatch.functions.keys import decode_key, encode_key
 from shelfwatch.functions.prices import PRICE_TYPE
 from shelfwatch.functions.strict_json import Field, Layout, Nested
 from shelfwatch.functions.times import WIRE_12H, WIRE_24H
 
 RECORD_COLUMNS = ("log_offset", "record_key", "record_value", "logged_at")
+STATES = ("CREATED", "APPROVED", "REJECTED")
+REQUEST_TYPES = ("ADD", "SHIPPING")
 
-_NO_PRICE = Decimal("0.00")
+_PRICE = Field("price", "price", sj.decimal(PRICE_TYPE), default="0.00")
 
 
 def transaction_layout(twelve_hour: bool = True) -> Layout:
     """The Transaction record. On the 12-hour clock, hour 12 is read as 00."""
     return (
-        Field("itemId", "item_id", sj.integer()),
-        Field("itemName", "item_name", sj.text),
-        Field("quantity", "quantity", sj.integer()),
-        Field("price", "price", sj.number(PRICE_TYPE), _NO_PRICE),
-        Field("count", "sender_count", sj.integer("int")),
+        Field("itemId", "item_id", sj.BIGINT),
+        Field("itemName", "item_name", sj.TEXT),
+        Field("quantity", "quantity", sj.BIGINT),
+        _PRICE,
+        Field("count", "sender_count", sj.INT),
         Field("time", "txn_time", sj.wire_time(twelve_hour)),
-        Field("state", "txn_state", sj.word("CREATED", "APPROVED", "REJECTED"), "CREATED"),
-        Field("transactionRequest", "request_type", sj.word("ADD", "SHIPPING")),
+        Field("state", "txn_state", sj.word(*STATES), default="'CREATED'"),
+        Field("transactionRequest", "request_type", sj.word(*REQUEST_TYPES)),
     )
 
 
@@ -35,18 +36,18 @@ TRANSACTION = transaction_layout()
 TRANSACTION_COLUMNS = tuple(field.name for field in TRANSACTION)
 
 INVENTORY = (
-    Field("itemId", "item_id", sj.integer(), 0),
-    Field("itemName", "item_name", sj.text, ""),
-    Field("quantity", "stock", sj.integer(), 0),
-    Field("price", "price", sj.number(PRICE_TYPE), _NO_PRICE),
+    Field("itemId", "item_id", sj.BIGINT, default="0"),
+    Field("itemName", "item_name", sj.TEXT, default="''"),
+    Field("quantity", "stock", sj.BIGINT, default="0"),
+    _PRICE,
     Field("lastUpdate", "last_update", sj.wire_time(twelve_hour=True)),
     Nested("latestTransaction", "latest_transaction", TRANSACTION),
 )
 
 ALERT = (
-    Field("itemId", "item_id", sj.integer()),
-    Field("rejectedTransactionCount", "rejected_count", sj.integer()),
-    Field("message", "message", sj.text),
+    Field("itemId", "item_id", sj.BIGINT),
+    Field("rejectedTransactionCount", "rejected_count", sj.BIGINT),
+    Field("message", "message", sj.TEXT),
 )
 
 
@@ -55,33 +56,29 @@ def once_per_offset(records: DataFrame) -> DataFrame:
     return records.select(*RECORD_COLUMNS).distinct()
 
 
-def with_computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
-    """Add named columns behind a generator, which filters cannot be pushed through.
+def with_computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add columns from SQL behind a generator, which filters cannot be pushed through.
 
     Catalyst would otherwise copy a whole JSON parse into every later filter, once per use.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*columns))))
+    members = ", ".join(f"'{name}', {sql}" for name, sql in expressions.items())
+    return rows.selectExpr("*", f"inline(array(named_struct({members})))")
 
 
-def with_parsed_record(rows: DataFrame, document: Column, layout: Layout) -> DataFrame:
-    """Parse one JSON object per row into the struct ``record`` and the flag ``malformed``.
+def with_parsed_record(rows: DataFrame, text: str, layout: Layout) -> DataFrame:
+    """Parse the JSON object in the SQL expression ``text`` into ``record`` and ``malformed``.
 
     ``record`` is null for a malformed text and for the JSON ``null``.
     """
-    raw = F.col("_raw")
+    malformed = f"{sj.is_broken('_parsed')} or {sj.is_mistyped('_raw', '_typed', layout)}"
     parsed = (
-        rows.withColumn("_parsed", sj.parse_document(document, sj.raw_type(layout)))
-        .withColumn("_raw", sj.value_of(F.col("_parsed")))
-        .withColumn("_typed", sj.read_fields(raw, layout))
-        .withColumn(
-            "_malformed",
-            sj.is_broken(F.col("_parsed")) | sj.is_mistyped(raw, F.col("_typed"), layout),
-        )
+        rows.selectExpr("*", f"{sj.parse_document(text, sj.raw_type(layout))} as _parsed")
+        .selectExpr("*", f"{sj.value_of('_parsed')} as _raw")
+        .selectExpr("*", f"{sj.read_record('_raw', layout)} as _typed")
+        .selectExpr("*", f"{malformed} as _malformed")
     )
     return with_computed_once(
-        parsed,
-        F.col("_malformed").alias("malformed"),
-        F.expr("if(_malformed or _raw is null, null, _typed)").alias("record"),
+        parsed, malformed="_malformed", record="if(_malformed or _raw is null, null, _typed)"
     ).drop("_parsed", "_raw", "_typed", "_malformed")
 
 
@@ -93,19 +90,18 @@ def decode_records(records: DataFrame, layout: Layout, strict: bool = False) ->
     and ``ok``. Fields are null unless it is ``ok``. In ``strict`` mode a bad key or a malformed
     value fails the job instead.
     """
-    parsed = with_parsed_record(records, F.expr("try_validate_utf8(string(record_value))"), layout)
-    status = (
-        F.when(is_bad_key("record_key"), "bad_key")
-        .when(F.expr("malformed and record_value is not null"), "malformed")
-        .when(F.isnull("record"), "empty")
-        .otherwise("ok")
+    parsed = with_parsed_record(records, "try_validate_utf8(string(record_value))", layout)
+    judged = parsed.withColumn("key_item_id", decode_key("record_key")).selectExpr(
+        "*",
+        """case when record_key is not null and key_item_id is null then 'bad_key'
+                when record_value is not null and malformed then 'malformed'
+                when record is null then 'empty'
+                else 'ok' end as status""",
     )
     if strict:
-        complaint = F.format_string("record at offset %d is unreadable: %s", "log_offset", status)
-        parsed = parsed.where(F.assert_true(status.isin("ok", "empty"), complaint).isNull())
-    return parsed.withColumns(
-        {"status": status, "key_item_id": decode_key("record_key")}
-    ).selectExpr(
+        complaint = "format_string('record at offset %d is unreadable: %s', log_offset, status)"
+        judged = judged.where(f"assert_true(status in ('ok', 'empty'), {complaint}) is null")
+    return judged.selectExpr(
         *records.columns,
         "status",
         "key_item_id",
@@ -142,7 +138,7 @@ def encode_records(
         "timeZone": "UTC",
         "timestampFormat": WIRE_12H if twelve_hour else WIRE_24H,
     }
-    record = sj.wire_struct(F.struct(*(field.name for field in layout)), layout)
+    record = F.expr(sj.wire_struct(layout))
     return rows.select(
         *keep,
         encode_key(key).alias("record_key"),

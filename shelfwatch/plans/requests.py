@@ -3,54 +3,56 @@
 Every step works row by row, so it runs on tables and streams alike, without a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import strict_json as sj
-from shelfwatch.functions.prices import price_in_range, round_price
+from shelfwatch.functions.prices import PRICE_LIMIT, round_price
 from shelfwatch.functions.strict_json import Field
 from shelfwatch.functions.times import truncate
-from shelfwatch.plans.records import TRANSACTION_COLUMNS, with_computed_once, with_parsed_record
+from shelfwatch.plans.records import (
+    REQUEST_TYPES,
+    TRANSACTION_COLUMNS,
+    with_computed_once,
+    with_parsed_record,
+)
 
 REQUEST = (
-    Field("itemId", "item_id", sj.integer()),
-    Field("itemName", "item_name", sj.text),
-    Field("quantity", "quantity", sj.integer()),
-    Field("price", "price", sj.number("double")),
-    Field("requestState", "request_state", sj.text),
+    Field("itemId", "item_id", sj.BIGINT),
+    Field("itemName", "item_name", sj.TEXT),
+    Field("quantity", "quantity", sj.BIGINT),
+    Field("price", "price", sj.DOUBLE),
+    Field("requestState", "request_state", sj.TEXT),
 )
 
 IS_ACCEPTED = "outcome = 'accepted'"
 
 
-def normalize_request_type(request_state: Column) -> Column:
-    """``ADD`` or ``SHIPPING`` whatever the case; null for anything else, padding included."""
-    return F.when(request_state.rlike(r"(?iu)\AADD\z"), "ADD").when(
-        request_state.rlike(r"(?iu)\ASHIPPING\z"), "SHIPPING"
-    )
+def normalized_type(request_state: str = "request_state") -> str:
+    """SQL for ``ADD`` or ``SHIPPING`` whatever the case; null for all else, padding included."""
+    choices = (rf"when {request_state} rlike r'(?iu)\A{word}\z' then '{word}'" for word in REQUEST_TYPES)
+    return f"case {' '.join(choices)} end"
 
 
-def _outcome(request: Column) -> Column:
-    return (
-        F.when(normalize_request_type(request["request_state"]).isNull(), "invalid_type")
-        .when(request["price"].isNull(), "price_required")
-        .when(request["quantity"].isNull(), "quantity_required")
-        .when(~price_in_range(request["price"]), "price_out_of_range")
-        .otherwise("accepted")
-    )
+def _outcome(prefix: str = "") -> str:
+    return f"""case when {normalized_type(prefix + "request_state")} is null then 'invalid_type'
+                    when {prefix}price is null then 'price_required'
+                    when {prefix}quantity is null then 'quantity_required'
+                    when not abs({prefix}price) < {PRICE_LIMIT} then 'price_out_of_range'
+                    else 'accepted' end"""
 
 
-def validate(requests: DataFrame, refusal: Column | None = None) -> DataFrame:
+def validate(requests: DataFrame, refusal: str = "null") -> DataFrame:
     """Judge parsed requests, adding ``outcome``, ``request_type`` and ``txn_time``.
 
-    The outcome is ``refusal`` where that is set, else the first fault found, else ``accepted``.
-    ``price`` is rounded to cents. Accepted requests are stamped with the second they arrived in.
+    The outcome is the SQL expression ``refusal`` where that is set, else the first fault found,
+    else ``accepted``. ``price`` is rounded to cents. Accepted requests are stamped with the second
+    in which they arrived.
     """
-    outcome = _outcome(F.struct("request_state", "price", "quantity"))
     return requests.withColumns(
         {
-            "outcome": outcome if refusal is None else F.coalesce(refusal, outcome),
-            "request_type": normalize_request_type(F.col("request_state")),
+            "outcome": F.expr(f"coalesce({refusal}, {_outcome()})"),
+            "request_type": F.expr(normalized_type()),
             "price": round_price(F.col("price")),
         }
     ).withColumn("txn_time", F.when(F.expr(IS_ACCEPTED), truncate("received_at")))
@@ -58,46 +60,43 @@ def validate(requests: DataFrame, refusal: Column | None = None) -> DataFrame:
 
 def validate_bodies(bodies: DataFrame) -> DataFrame:
     """Parse and judge calls whose ``body`` is one JSON request."""
-    parsed = with_parsed_record(bodies, F.col("body"), REQUEST)
-    requests = parsed.selectExpr(*bodies.columns, "record is null as malformed", "record.*")
-    return validate(requests, F.when(F.col("malformed"), "malformed")).drop("malformed")
+    requests = with_parsed_record(bodies, "body", REQUEST).select("*", "record.*")
+    return validate(requests, "if(record is null, 'malformed', null)").drop("record", "malformed")
 
 
 def validate_bulk_bodies(bodies: DataFrame) -> DataFrame:
     """Parse and judge calls whose ``body`` is a JSON array, giving one row per ``element_index``.
 
-    A bulk call stops at its first invalid element, so the later ones are ``not_reached``. A body
-    that cannot be read at all gives a single ``malformed`` row with index -1.
+    A bulk call stops at its first invalid element, so the later ones are ``not_reached``. Each
+    element's ``body`` becomes its own JSON. A body that cannot be read at all is kept whole, in a
+    single ``malformed`` row with index -1.
     """
-    raw = sj.value_of(F.col("_parsed"))
-    mistyped = F.zip_with(raw, "_typed", lambda sent, typed: sj.is_mistyped(sent, typed, REQUEST))
-    malformed = sj.is_broken(F.col("_parsed")) | raw.isNull() | F.array_contains(mistyped, True)
-    refused = F.transform("_typed", lambda request: _outcome(request) != "accepted")
-    parsed = bodies.withColumn(
-        "_parsed", sj.parse_document(F.col("body"), f"array<{sj.raw_type(REQUEST)}>")
-    ).withColumn("_typed", F.transform(raw, lambda sent: sj.read_fields(sent, REQUEST)))
-    judged = with_computed_once(
-        parsed, malformed.alias("_malformed"), F.array_position(refused, True).alias("_reached")
-    )
-    elements = (
-        judged.withColumn("body", F.expr("if(_malformed, body, null)"))
-        .selectExpr(
-            *bodies.columns,
-            "_malformed",
-            "_reached",
-            "posexplode(if(_malformed, array(null), _typed)) as (_index, _request)",
-        )
-        .selectExpr("*", "if(_malformed, -1, _index) as element_index", "_request.*")
+    mistyped = f"zip_with(_raw, _typed, (sent, read) -> {sj.is_mistyped('sent', 'read', REQUEST)})"
+    parsed = (
+        bodies.selectExpr("*", sj.parse_document("body", f"array<{sj.raw_type(REQUEST)}>") + " as _parsed")
+        .selectExpr("*", f"{sj.value_of('_parsed')} as _raw")
+        .selectExpr("*", f"transform(_raw, sent -> {sj.read_record('sent', REQUEST)}) as _typed")
     )
-    refusal = F.when(F.col("_malformed"), "malformed").when(
-        F.expr("_reached between 1 and _index"), "not_reached"
+    judged = with_computed_once(
+        parsed,
+        _malformed=f"{sj.is_broken('_parsed')} or _raw is null or array_contains({mistyped}, true)",
+        _reached=f"array_position(transform(_typed, r -> {_outcome('r.')} != 'accepted'), true)",
     )
-    own_text = F.to_json(sj.wire_struct(F.col("_request"), REQUEST))
-    return (
-        validate(elements, refusal)
-        .withColumn("body", F.when(F.col("_malformed"), F.col("body")).otherwise(own_text))
-        .drop("_malformed", "_reached", "_index", "_request")
+    elements = judged.selectExpr(
+        *bodies.drop("body").columns,
+        "if(_malformed, body, null) as body",
+        "_malformed",
+        "_reached",
+        "posexplode(if(_malformed, array(null), _typed)) as (_index, _request)",
+    ).selectExpr(
+        "* except (body, _request)",
+        f"if(_malformed, body, to_json({sj.wire_struct(REQUEST, '_request.')})) as body",
+        "if(_malformed, -1, _index) as element_index",
+        "_request.*",
     )
+    refusal = """case when _malformed then 'malformed'
+                      when _reached between 1 and _index then 'not_reached' end"""
+    return validate(elements, refusal).drop("_malformed", "_reached", "_index")
 
 
 def accepted_transactions(judged: DataFrame, *keep: str) -> DataFrame:

@@ -20,7 +20,7 @@ from shelfwatch.operators.running import (
 from shelfwatch.operators.segments import SEGMENT, plan_segments
 from shelfwatch.plans import ledger
 from shelfwatch.plans.ledger import IS_REJECTED, RESTOCKS, SELLS_OUT, item_segments, ledger_of
-from shelfwatch.plans.requests import normalize_request_type
+from shelfwatch.plans.requests import normalized_type
 from shelfwatch.sources.scratch import materialize
 
 IS_REAL_SHIPMENT = "request_type = 'SHIPPING' and quantity > 0"
@@ -102,7 +102,7 @@ def fill_rates(transactions: DataFrame) -> DataFrame:
 def stock_at_requests(requests: DataFrame, transactions: DataFrame) -> DataFrame:
     """For each shipping request, the item's stock when it arrived and whether that covered it."""
     shipments = (
-        requests.where(normalize_request_type(F.col("request_state")) == "SHIPPING")
+        requests.where(f"{normalized_type()} = 'SHIPPING'")
         .select("request_id", "item_id", "quantity", "received_at")
         .dropna()
     )

@@ -76,7 +76,7 @@ def convert_wire_times(spark: SparkSession, data_dir: str) -> DataFrame:
             format_wire_time("txn_time", twelve_hour=True).alias("wire_12h"),
             format_wire_time("txn_time", twelve_hour=False).alias("wire_24h"),
         )
-        .withColumn("read_12h", parse_wire_time(F.col("wire_12h"), twelve_hour=True))
-        .withColumn("read_24h", parse_wire_time(F.col("wire_24h"), twelve_hour=False))
+        .withColumn("read_12h", parse_wire_time("wire_12h", twelve_hour=True))
+        .withColumn("read_24h", parse_wire_time("wire_24h", twelve_hour=False))
         .withColumn("damaged", F.expr("read_12h != read_24h"))
     )

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -39,7 +40,7 @@ class StreamJob(ABC):
 
         def process(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
-                self.process(batch, batch_id)
+                self.process(_in_session(batch, self.spark), batch_id)
 
         return (
             stream.writeStream.foreachBatch(process)
@@ -52,6 +53,20 @@ class StreamJob(ABC):
         return BatchLog(self.spark, f"{self.output}/{name}", partition_by)
 
 
+def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same micro-batch, bound to the job's own session.
+
+    Every start of a query gets a new session, with its own Python workers and generated code.
+    Working in the job's session keeps both warm from one run to the next.
+    """
+    view = f"batch_{uuid4().hex}"
+    batch.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def trigger_for(interval: str | None) -> dict:
     """Trigger options: a micro-batch every ``interval`` for ever, or else until input runs out."""
     return {"processingTime": interval} if interval else {"availableNow": True}
