@@ -20,7 +20,8 @@ def settled_alerts(transactions: DataFrame, rule: WindowRule) -> DataFrame:
 
 
 def _dated(alerts: DataFrame) -> DataFrame:
-    return alerts.withColumn("alert_date", utc_date("window_start")).select(*_KEYS, "rejected_count")
+    dated = alerts.withColumn("alert_date", utc_date("window_start"))
+    return dated.select(*_KEYS, "rejected_count")
 
 
 class AlertTable:
@@ -40,13 +41,13 @@ class AlertTable:
         """
         live = self.table.read().withColumnRenamed("rejected_count", "live_count")
         wanted = _dated(settled).withColumnRenamed("rejected_count", "settled_count")
-        correction = F.expr(
+        kind = F.expr(
             """case when live_count is null then 'inserted'
                     when settled_count is null then 'deleted'
                     when live_count != settled_count then 'updated'
                     else 'unchanged' end"""
         )
-        compared = materialize(live.join(wanted, _KEYS, "full").withColumn("correction", correction))
+        compared = materialize(live.join(wanted, _KEYS, "full")).withColumn("correction", kind)
         changes = compared.where("correction != 'unchanged'").selectExpr(
             *_KEYS, "settled_count as rejected_count", f"correction = 'deleted' as {DELETED}"
         )

@@ -2,58 +2,28 @@
 
 from pyspark.sql import DataFrame
 
-from shelfwatch.concurrency import concurrently
-from shelfwatch.operators.numbering import number_rows
 from shelfwatch.operators.windows import WindowRule
-from shelfwatch.plans import records, requests
-from shelfwatch.sources.batch_log import BatchLog
-from shelfwatch.sources.scratch import materialize, scratch_scope
 from shelfwatch.sources.topics import TRANSACTIONS_TOPIC, FolderTopics
 from shelfwatch.streaming.application import Application
+from shelfwatch.streaming.ingestion import CallGateway
 
-_ARRIVAL_ORDER = ["logged_at", "in_bulk", "call_id", "element_index"]
 
+def process_calls(calls: DataFrame, output: str, progress: str, rule: WindowRule) -> Application:
+    """Take the calls that a stream has brought since the last run through to their alerts.
 
-def process_requests(
-    single_bodies: DataFrame, bulk_bodies: DataFrame, output: str, progress: str, rule: WindowRule
-) -> Application:
-    """Validate both kinds of call, write one ordered transaction log and run the application on it.
-
-    ``output`` receives ``refused_requests``, the four ``topics`` and the application's ``tables``.
-    It belongs to one set of calls: running again with it only completes an interrupted run.
+    ``output`` receives the four ``topics``, the ``gateway``'s refused requests and the
+    ``application``'s tables.
     """
-    spark = single_bodies.sparkSession
+    spark = calls.sparkSession
     topics = FolderTopics(spark, f"{output}/topics")
-    with scratch_scope():
-        judged = materialize(_judge_calls(single_bodies, bulk_bodies))
-        refused = requests.refused_requests(judged, *_ARRIVAL_ORDER, "body")
-        concurrently(
-            spark,
-            lambda: topics.publish(TRANSACTIONS_TOPIC, _transaction_log(judged), 0),
-            lambda: BatchLog(spark, f"{output}/refused_requests").append(refused, 0),
-        )
+    CallGateway(spark, f"{output}/gateway", f"{progress}/gateway", topics).run(calls)
     application = Application(
-        spark, f"{output}/tables", progress, rule, topics, reads_twelve_hour=False
+        spark,
+        f"{output}/application",
+        f"{progress}/application",
+        rule,
+        topics,
+        reads_twelve_hour=False,
     )
     application.run(topics.subscribe(TRANSACTIONS_TOPIC))
     return application
-
-
-def _judge_calls(single_bodies: DataFrame, bulk_bodies: DataFrame) -> DataFrame:
-    single = requests.validate_bodies(single_bodies).selectExpr(
-        "* except (request_id)", "request_id as call_id", "false as in_bulk", "0 as element_index"
-    )
-    bulk = requests.validate_bulk_bodies(bulk_bodies).selectExpr(
-        "* except (batch_id)", "batch_id as call_id", "true as in_bulk"
-    )
-    return single.unionByName(bulk).selectExpr(
-        "* except (received_at, body)",
-        "received_at as logged_at",
-        f"if({requests.IS_ACCEPTED}, null, body) as body",
-    )
-
-
-def _transaction_log(judged: DataFrame) -> DataFrame:
-    accepted = requests.accepted_transactions(judged, *_ARRIVAL_ORDER)
-    numbered = number_rows(accepted, _ARRIVAL_ORDER, "log_offset")
-    return records.encode_records(numbered, records.TRANSACTION, ["log_offset", "logged_at"])

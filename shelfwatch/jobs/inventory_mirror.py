@@ -24,8 +24,6 @@ class InventoryMirror:
 
     def load(self, feed: DataFrame) -> None:
         """Merge some raw records of the feed into the table."""
-        last = self.table.changes.latest_batch()
-        load_id = 0 if last is None else last + 1
         with scratch_scope():
             decoded = materialize(
                 records.decode_records(records.once_per_offset(feed), records.INVENTORY)
@@ -44,8 +42,8 @@ class InventoryMirror:
             )
             concurrently(
                 self.spark,
-                lambda: self.quarantine.append(unreadable, load_id),
-                lambda: self.table.merge(changes, load_id),
+                lambda: self.quarantine.append(unreadable, self.quarantine.next_batch()),
+                lambda: self.table.merge(changes),
             )
 
     def continue_ledger(self, transactions: DataFrame) -> DataFrame:

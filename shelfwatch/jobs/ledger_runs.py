@@ -61,12 +61,11 @@ def load_new_transactions(transactions: DataFrame, output: str, progress: str) -
 
     def load(run: int) -> None:
         with scratch_scope():
-            stored.extend(dated.where(F.col("seq") <= planned.latest()["until"]), run)
+            stored.extend(dated.where(F.col("seq") <= planned.read(run)["until"]), run)
 
-    last_run = planned.latest_batch()
-    if last_run != stored.positions.latest_batch():
-        load(last_run)
-    run = 0 if last_run is None else last_run + 1
+    run = planned.next_batch()
+    if run > 0 and not stored.positions.has(run - 1):
+        load(run - 1)
     until = stored.unseen(dated, run).agg(F.max("seq")).first()[0]
     if until is not None or run == 0:
         planned.record(run, until=until)

@@ -74,7 +74,7 @@ def train(cases: DataFrame, model_path: str) -> None:
     prior = cases.sparkSession.range(0, 2, 1, 1).selectExpr(
         "double(id) as label", *(f"0D as {name}" for name in FEATURES)
     )
-    examples = cases.where("is_fraud is not null").selectExpr("double(is_fraud) as label", *FEATURES)
+    examples = cases.dropna(subset="is_fraud").selectExpr("double(is_fraud) as label", *FEATURES)
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(regParam=0.01, maxIter=50, tol=1e-5),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.concurrency import concurrently
-from shelfwatch.plans.ledger import IS_REJECTED, ledger_of
+from shelfwatch.plans.ledger import IS_REJECTED, decide
 from shelfwatch.sources.scratch import materialize
 
 _DIMENSIONS = ("ln(txn_count)", "add_share", "rejected_share")
@@ -15,7 +15,7 @@ _DIMENSIONS = ("ln(txn_count)", "add_share", "rejected_share")
 def item_behavior(transactions: DataFrame) -> DataFrame:
     """Per item: how many transactions it had, and which shares were additions and rejections."""
     return (
-        ledger_of(transactions)
+        decide(transactions)
         .groupBy("item_id")
         .agg(
             F.count("*").alias("txn_count"),

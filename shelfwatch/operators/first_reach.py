@@ -1,11 +1,11 @@
 """For each target, the first later row whose level reaches it, without joining rows in pairs."""
 
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, MutableMapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.fold import scan_segments
@@ -13,6 +13,8 @@ from shelfwatch.operators.rules import Rule
 from shelfwatch.operators.segments import SEGMENT, Segments
 from shelfwatch.sources.scratch import materialize
 
+_NOWHERE = -1
+
 
 class _Skyline(Rule):
     """Walks backwards, keeping only the later rows that no nearer row matches in level."""
@@ -21,23 +23,22 @@ class _Skyline(Rule):
 
     def __init__(self, level: str, target: str, report: Sequence[str]):
         self.reads = [level, target, *report]
-        self.writes = ", ".join(f"reached_{name} bigint" for name in report)
+        self.result_type = f"struct<{', '.join(f'{name}: bigint' for name in report)}>"
 
-    def scan(self, state: tuple[list, list] | None, *columns: list) -> tuple[tuple, list]:
-        depths, marks = state or ([], [])
+    def scan(self, states: MutableMapping, keys: Iterable, *columns: list) -> list:
         levels, targets, *reported = columns
-        nothing = (None,) * len(reported)
         answers = []
-        for level, target, mark in zip(levels, targets, zip(*reported)):
+        for key, level, target, mark in zip(keys, levels, targets, zip(*reported)):
+            depths, marks = states[key] = states[key] or ([], [])
             high_enough = 0 if target is None else bisect_right(depths, -target)
-            answers.append(marks[high_enough - 1] if high_enough else nothing)
+            answers.append(marks[high_enough - 1] if high_enough else None)
             if level is not None:
                 while depths and depths[-1] >= -level:
                     depths.pop()
                     marks.pop()
                 depths.append(-level)
                 marks.append(mark)
-        return (depths, marks), list(zip(*answers))
+        return answers
 
 
 def first_reach(
@@ -45,54 +46,55 @@ def first_reach(
 ) -> DataFrame:
     """Return the rows with a ``target``, each with its key's first later row of that ``level``.
 
-    That row's ``report`` columns are added as ``reached_<name>``, and are null if the level never
-    gets there. All named columns are integers, and those reported are never null.
+    That row's ``report`` columns are added as the struct ``reached``, which is null if the level
+    never gets there. All named columns are integers.
 
     A target that its own segment does not reach is sent to the one later segment that does,
     which the segments' peaks tell. So no row is looked at more than twice.
     """
-    rule = _Skyline(level, target, report)
-    nearby = scan_segments(segments.label(rows), segments, rule, {}, backwards=True)
+
+    def look_ahead(labelled: DataFrame) -> DataFrame:
+        rules = {"reached": _Skyline(level, target, report)}
+        return scan_segments(labelled, segments, rules, openings={}, backwards=True)
+
+    nearby = look_ahead(segments.label(rows))
     if not segments.chains:
         return nearby.where(F.isnotnull(target)).drop(SEGMENT)
 
     nearby = materialize(nearby)
-    answers = [f"reached_{name}" for name in report]
-    levels = nearby.where((F.col(SEGMENT) > 0) & F.isnotnull(level)).drop(*answers)
+    levels = nearby.where(segments.is_cut & F.isnotnull(level)).drop("reached", target)
     peaks = dict(levels.groupBy(SEGMENT).agg(F.max(level)).collect())
     targets = nearby.where(F.isnotnull(target))
-    unanswered = (F.col(SEGMENT) > 0) & F.isnull(answers[0])
+    unanswered = segments.is_cut & F.isnull("reached")
     forwarded = targets.where(unanswered).withColumn(
         SEGMENT, _router(segments.chains, peaks)(SEGMENT, target)
     )
-    second_look = (
-        forwarded.where(F.col(SEGMENT) > 0)
-        .drop(*answers)
-        .unionByName(levels.drop(target), allowMissingColumns=True)
+    hopeless = F.col(SEGMENT) == _NOWHERE
+    distant = look_ahead(
+        forwarded.where(~hopeless).drop("reached").unionByName(levels, allowMissingColumns=True)
     )
-    distant = scan_segments(second_look, segments, rule, {}, backwards=True)
     return (
         targets.where(~unanswered)
-        .unionByName(forwarded.where(F.col(SEGMENT) == 0))
+        .unionByName(forwarded.where(hopeless))
         .unionByName(distant.where(F.isnotnull(target)))
         .drop(SEGMENT)
     )
 
 
-def _router(chains: Sequence[range], peaks: dict[int, int]):
-    """A UDF giving the first later segment of the same key that reaches a target, or 0."""
+def _router(chains: Sequence[range], peaks: dict[int, int]) -> Callable[[str, str], Column]:
+    """A UDF giving the first later segment of the same key that reaches a target, if any."""
     numbers = np.array(sorted(peaks), dtype=np.int32)
     heights = np.array([peaks[number] for number in numbers.tolist()], dtype=np.int64)
     chain_ends = np.array([chain[-1] for chain in chains])
 
     @F.pandas_udf("int")
     def route(segment: pd.Series, target: pd.Series) -> pd.Series:
-        destination = np.zeros(len(segment), dtype=np.int32)
+        destination = np.empty(len(segment), dtype=np.int32)
         for own, members in segment.groupby(segment).indices.items():
             last = chain_ends[np.searchsorted(chain_ends, own)]
             later = slice(*np.searchsorted(numbers, [own, last], side="right"))
             first = np.searchsorted(np.maximum.accumulate(heights[later]), target.values[members])
-            destination[members] = np.append(numbers[later], 0)[first]
+            destination[members] = np.append(numbers[later], _NOWHERE)[first]
         return pd.Series(destination)
 
     return route

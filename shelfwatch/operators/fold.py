@@ -1,192 +1,71 @@
 """An ordered fold per key, for rules whose every decision depends on the earlier ones.
 
-Spark shuffles and sorts the rows once; a rule then streams over them in Arrow batches, so memory
-does not grow with a key. An oversized key runs as parallel segments, each from its exact opening
-state. Those states are found by speculation: all segments are tried side by side from guesses,
-and a guess counts only once the segment before has confirmed it. Each pass confirms at least one
-more segment of every key, so the result is exact for any rule; a rule that forgets its past, as
-stock does when it sells out, needs about two passes however long the key is.
+Spark shuffles the rows once and sorts each task's share by position alone, which for a numeric
+position is a radix sort. The rules then stream over the interleaved keys in Arrow batches. They
+see only the columns they read and hold one state per key of the task, so memory does not grow
+with the length of a key. An oversized key runs as parallel segments, each from its exact opening
+state.
 """
 
-import pickle
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
-from typing import Any
+from collections.abc import Iterator, Mapping
+from itertools import islice
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from shelfwatch.operators.rules import Rule, Trial, as_list
-from shelfwatch.operators.segments import SEGMENT, Segments
-from shelfwatch.sources.scratch import scratch_scope, temporary_path
+from shelfwatch.operators.openings import Openings, find_openings
+from shelfwatch.operators.rules import Rule, as_list
+from shelfwatch.operators.segments import SEGMENT, Segments, as_one
 
 
-def fold(rows: DataFrame, segments: Segments, rule: Rule) -> DataFrame:
-    """Apply ``rule`` along ``segments.order`` within ``segments.keys`` and add its outputs.
+def fold(rows: DataFrame, segments: Segments, **rules: Rule) -> DataFrame:
+    """Add one column per rule, applying it along ``segments.order`` within ``segments.keys``.
 
-    Catalyst cannot prune columns through the rule, so select the ones you need beforehand.
+    When a key is cut, ``rows`` is read a second time to find the openings of its segments.
     """
     labelled = segments.label(rows)
-    openings = _opening_states(labelled, segments, rule) if segments.chains else {}
-    return scan_segments(labelled, segments, rule, openings).drop(SEGMENT)
+    openings = find_openings(labelled, segments, rules)
+    return scan_segments(labelled, segments, rules, openings).drop(SEGMENT)
 
 
 def scan_segments(
     labelled: DataFrame,
     segments: Segments,
-    rule: Rule,
-    openings: Mapping[int, Any],
+    rules: Mapping[str, Rule],
+    openings: Openings,
     backwards: bool = False,
 ) -> DataFrame:
-    """Run ``rule`` over each segment by itself, from its given opening or the initial state."""
-    written = StructType.fromDDL(rule.writes)
-    fields = list(to_arrow_schema(written))
-    group = [SEGMENT, *segments.keys]
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = last_row = None
-        for batch in filter(len, batches):
-            starts = _group_starts(batch.select(group), last_row)
-            last_row = batch.select(group).slice(len(batch) - 1)
-            numbers = as_list(batch[SEGMENT])
-            inputs = [as_list(batch[name]) for name in rule.reads]
-            outputs = [[] for _ in fields]
-            for begin, end in pairwise(sorted({0, *starts, len(batch)})):
-                if begin in starts:
-                    state = openings.get(numbers[begin], rule.initial)
-                state, produced = rule.scan(state, *[column[begin:end] for column in inputs])
-                for output, values in zip(outputs, produced):
-                    output.extend(values)
-            for field, output in zip(fields, outputs):
-                batch = batch.append_column(field, pa.array(output, field.type))
-            yield batch
-
-    schema = StructType([*labelled.schema.fields, *written.fields])
-    return _arranged(labelled, segments, backwards).mapInArrow(scan, schema)
-
-
-def _arranged(labelled: DataFrame, segments: Segments, backwards: bool = False) -> DataFrame:
-    order = [F.desc(name) if backwards else name for name in segments.order]
-    return segments.distribute(labelled).sortWithinPartitions(*segments.grouping, *order)
-
-
-def _group_starts(groups: pa.RecordBatch, row_before: pa.RecordBatch | None) -> set[int]:
-    """The rows of a sorted batch whose group differs from that of the row before."""
-    changed = np.zeros(len(groups), dtype=bool)
-    changed[0] = row_before is None
-    first = groups.slice(0, 1) if row_before is None else row_before
-    for column, lead_in in zip(groups.columns, first.columns):
-        before = pa.concat_arrays([lead_in, column[:-1]])
-        differs = pc.coalesce(pc.not_equal(column, before), pc.xor(column.is_null(), before.is_null()))
-        changed |= differs.to_numpy(zero_copy_only=False)
-    return set(np.flatnonzero(changed).tolist())
-
-
-@dataclass
-class _Frontier:
-    """How far the opening states of one key's segments are proven."""
-
-    unproven: range
-    state: Any
-    reach: int
-
-    def advance(
-        self, rule: Rule, trials: Mapping[int, list[Trial]], openings: dict[int, Any]
-    ) -> dict[int, Sequence]:
-        """Record the openings that the trials prove, and return the guesses to try next."""
-        proven = 0
-        for segment in self.unproven:
-            closing, exact = rule.predict(self.state, trials[segment])
-            if not exact:
-                break
-            openings[segment + 1] = self.state = closing
-            proven += 1
-        self.unproven = self.unproven[proven:]
-
-        # Guessing less far ahead when it does not pay keeps the total work linear in the rows.
-        self.reach = max(1, 2 * proven, self.reach // 2)
-        guesses, state = {}, self.state
-        for segment in self.unproven[: self.reach]:
-            closing, exact = rule.predict(state, trials[segment])
-            if not exact:
-                guesses[segment] = [state]
-            state = closing
-        return guesses
-
-
-def _opening_states(labelled: DataFrame, segments: Segments, rule: Rule) -> dict[int, Any]:
-    """The exact state at the start of every later segment: at most ``MAX_SEGMENTS`` states."""
-    frontiers = [_Frontier(chain[:-1], rule.initial, 4 * len(chain)) for chain in segments.chains]
-    guesses = {
-        segment: [rule.initial] if segment == chain[0] else rule.first_guesses()
-        for chain in segments.chains
-        for segment in chain[:-1]
-    }
-    openings: dict[int, Any] = {}
-    trials: dict[int, list[Trial]] = defaultdict(list)
-    with scratch_scope():
-        packed = _PackedSegments(labelled, segments, rule)
-        while guesses:
-            for segment, outcomes in packed.attempt(guesses).items():
-                trials[segment] += outcomes
-            guesses = {}
-            for frontier in frontiers:
-                guesses |= frontier.advance(rule, trials, openings)
-    return openings
-
-
-class _PackedSegments:
-    """The rule's inputs for the oversized keys, sorted once and stored as arrays by segment."""
-
-    def __init__(self, labelled: DataFrame, segments: Segments, rule: Rule):
-        self.rule = rule
-        self.spark: SparkSession = labelled.sparkSession
-        reads = list(rule.reads)
-        schema = StructType().add(SEGMENT, "integer").add("_chunk", "long")
-        for name in reads:
-            schema.add(name, ArrayType(labelled.schema[name].dataType))
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk, batch in enumerate(filter(len, batches)):
-                starts = _group_starts(batch.select([SEGMENT]), None)
-                bounds = pa.array(sorted({*starts, len(batch)}), pa.int32())
-                columns = [batch[SEGMENT].take(bounds[:-1]), pa.repeat(chunk, len(starts))]
-                columns += [pa.ListArray.from_arrays(bounds, batch[name]) for name in reads]
-                yield pa.record_batch(columns, names=schema.names)
-
-        path = temporary_path(self.spark)
-        oversized = _arranged(segments.cut_rows(labelled), segments)
-        oversized.select(SEGMENT, *reads).mapInArrow(pack, schema).write.parquet(
-            path, partitionBy=SEGMENT
-        )
-        self.chunks = self.spark.read.schema(schema).parquet(path)
-
-    def attempt(self, guesses: Mapping[int, Sequence]) -> dict[int, list[Trial]]:
-        """Try each of the given segments from its guessed states, all in one Spark job."""
-        rule = self.rule
-
-        def run(key: tuple[pa.Scalar, ...], chunks: pa.Table) -> pa.Table:
-            segment = key[0].as_py()
-            columns = chunks.sort_by("_chunk").select(rule.reads).columns
-            outcomes = [
-                tuple(rule.attempt(guess, ([as_list(c.values) for c in row] for row in zip(*columns))))
-                for guess in guesses[segment]
-            ]
-            return pa.table({"segment": [segment], "outcomes": [pickle.dumps(outcomes)]})
-
-        wanted = self.chunks.where(f"{SEGMENT} in ({','.join(map(str, guesses))})")
-        results = wanted.groupBy(SEGMENT).applyInArrow(run, "segment long, outcomes binary")
-        found = {segment: pickle.loads(outcomes) for segment, outcomes in results.collect()}
-        return {
-            segment: [Trial(*outcome) for outcome in found[segment]]
-            if segment in found
-            else [rule.attempt(guess, []) for guess in guessed]
-            for segment, guessed in guesses.items()
-        }
+    """Run the rules over each segment by itself, from its opening or else the initial state."""
+    results = StructType.fromDDL(", ".join(f"{n} {rule.result_type}" for n, rule in rules.items()))
+    fields = list(to_arrow_schema(results))
+
+    def states_at(name: str, segment: int) -> defaultdict:
+        opening = openings.get((name, segment), rules[name].initial)
+        return defaultdict(lambda: opening)
+
+    def apply_rules(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        states = {}
+        for segment, key, *inputs in batches:
+            states = states or {name: states_at(name, segment[0].as_py()) for name in rules}
+            keys, columns = as_list(key), map(as_list, inputs)
+            produced = (
+                rule.scan(states[name], keys, *islice(columns, len(rule.reads)))
+                for name, rule in rules.items()
+            )
+            arrays = [pa.array(values, field.type) for values, field in zip(produced, fields)]
+            yield pa.StructArray.from_arrays(arrays, fields=fields)
+
+    # A result depends on the rows before it. Declaring that keeps Catalyst from moving a filter
+    # below the rules, or from dropping the sort.
+    udf = F.arrow_udf(apply_rules, results).asNondeterministic()
+    reads = [F.expr(value) for rule in rules.values() for value in rule.reads]
+    return (
+        segments.distribute(labelled)
+        .sortWithinPartitions(*segments.order, ascending=not backwards)
+        .withColumn("_results", udf(SEGMENT, as_one(segments.keys or [SEGMENT]), *reads))
+        .select(*labelled.columns, "_results.*")
+    )

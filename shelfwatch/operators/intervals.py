@@ -25,6 +25,6 @@ def group_runs(
     share a key and start, name columns that tell them apart, so that they can be spread over tasks.
     """
     segments = plan_segments(rows, keys, [start, *tie_break])
-    reached = with_running(segments.label(rows), segments, _reach=highest(end, inclusive=False))
+    reached = with_running(rows, segments, _reach=highest(end, inclusive=False))
     after_gap = F.unix_micros(start) - F.unix_micros("_reach") > max_gap_micros
     return with_running(reached, segments, **{RUN: tally(after_gap)}).groupBy(*keys, RUN)

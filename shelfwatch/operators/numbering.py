@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.running import tally, with_running
-from shelfwatch.operators.segments import plan_segments
+from shelfwatch.operators.segments import Census
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 0) -> DataFrame:
-    """Add the column ``name``, counting from ``first`` in ``order``. Reads ``rows`` repeatedly."""
-    numbered = with_running(rows, plan_segments(rows, [], order), _ordinal=tally())
-    return numbered.withColumn(name, F.col("_ordinal") + (first - 1)).drop("_ordinal")
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, first: int = 0
+) -> tuple[DataFrame, int]:
+    """Add the column ``name``, counting from ``first`` in ``order``; also return the row count.
+
+    ``rows`` is read more than once.
+    """
+    census = Census(rows.select(*order))
+    numbered = with_running(rows, census.plan([], order), _ordinal=tally())
+    return numbered.withColumn(name, F.col("_ordinal") + first - 1).drop("_ordinal"), census.total

@@ -1,8 +1,9 @@
 """Order-dependent rules: an initial state and a step, with no way to merge two states."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, MutableMapping, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -19,59 +20,81 @@ class Trial(NamedTuple):
 class Rule(ABC):
     """A rule that ``fold`` applies to each key's rows in order.
 
-    ``reads`` names its input columns, ``writes`` is the DDL of the columns it adds to every row,
-    and ``initial`` is the state of a key before its first row. Rules must be deterministic.
+    ``reads`` holds its inputs as SQL expressions, ``result_type`` is the type of the value that it
+    gives every row, and ``initial`` is the state of a key before its first row. Rules must be
+    deterministic. Only ``scan`` is required; the other methods let a rule that knows its own
+    structure get through an oversized key in fewer passes.
     """
 
     reads: Sequence[str]
-    writes: str
+    result_type: str
     initial: Any
 
     @abstractmethod
-    def scan(self, state: Any, *columns: list) -> tuple[Any, Sequence[Sequence]]:
-        """Run over consecutive rows of one key; return the new state and the output columns."""
+    def scan(self, states: MutableMapping, keys: Iterable, *columns: list) -> list:
+        """Give each of some ordered rows its result, updating the ``states`` of their keys."""
 
-    def first_guesses(self) -> Sequence:
-        """States to try a segment from while nothing is known about the ones before it."""
-        return [self.initial]
+    def attempt(self, opening: Any, *columns: list) -> Trial:
+        """Run over a whole segment of one key from ``opening``, keeping only the outcome."""
+        states = {None: opening}
+        self.scan(states, repeat(None), *columns)
+        return Trial(opening, states[None])
 
-    def attempt(self, opening: Any, chunks: Iterable[Sequence[list]]) -> Trial:
-        """Run over a whole segment from ``opening``, keeping only the outcome."""
-        state = opening
-        for columns in chunks:
-            state, _ = self.scan(state, *columns)
-        return Trial(opening, state)
-
-    def predict(self, opening: Any, trials: Sequence[Trial]) -> tuple[Any, bool]:
-        """A segment's closing state from ``opening``, and whether the trials prove it."""
-        for trial in trials:
-            if trial.opening == opening:
-                return trial.closing, True
-        return trials[-1].closing, False
+    def predict(self, opening: Any, trial: Trial) -> tuple[Any, bool]:
+        """A segment's likely closing state from ``opening``, and whether the trial proves it."""
+        return trial.closing, trial.opening == opening
 
 
 @dataclass
 class StepRule(Rule):
     """A caller's own rule: ``step(state, *values)`` returns the state after one row.
 
-    The state is a tuple with one value per column of ``writes``, and each row gets the state
-    after it. Keep it to what decisions depend on and count in Spark afterwards: a state that
-    forgets its past lets the segments of a very large key run side by side.
+    That state is also the row's result, so make it a tuple for a struct. Keep it to what decisions
+    depend on and count in Spark afterwards: a state that forgets its past lets the segments of a
+    very large key run side by side.
     """
 
     reads: Sequence[str]
-    writes: str
-    initial: tuple
-    step: Callable[..., tuple]
+    result_type: str
+    initial: Any
+    step: Callable[..., Any]
+
+    def scan(self, states: MutableMapping, keys: Iterable, *columns: list) -> list:
+        step, results = self.step, []
+        for key, values in zip(keys, zip(*columns)):
+            states[key] = state = step(states[key], *values)
+            results.append(state)
+        return results
+
+
+class HighestRule(Rule):
+    """The highest value so far of a ``bigint``, for use beside another rule in the same pass.
+
+    Nulls are ignored, and the result is ``initial`` until there has been a value.
+    """
+
+    result_type = "bigint"
+    initial = -(2**63)
+
+    def __init__(self, value: str):
+        self.reads = [f"coalesce({value}, {self.initial})"]
+
+    def scan(self, states: MutableMapping, keys: Iterable, values: list[int]) -> list[int]:
+        results = []
+        for key, value in zip(keys, values):
+            if value > (highest := states[key]):
+                states[key] = highest = value
+            results.append(highest)
+        return results
 
-    def scan(self, state: tuple, *columns: list) -> tuple[tuple, Sequence[Sequence]]:
-        step = self.step
-        states = [state := step(state, *values) for values in zip(*columns)]
-        return state, list(zip(*states))
+    def predict(self, opening: int, trial: Trial) -> tuple[int, bool]:
+        return max(opening, trial.closing), True
 
 
 def as_list(values: pa.Array) -> list:
-    """Exact Python values of an Arrow array, by way of NumPy where that is safe and faster."""
+    """The exact Python values of an Arrow array, with structs as tuples."""
+    if pa.types.is_struct(values.type):
+        return list(zip(*map(as_list, values.flatten())))
     plain = pa.types.is_integer(values.type) or pa.types.is_boolean(values.type)
     if plain and not values.null_count:
         return values.to_numpy(zero_copy_only=False).tolist()

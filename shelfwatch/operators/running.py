@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.segments import SEGMENT, Segments
+from shelfwatch.operators.segments import SEGMENT, Segments, as_one
 from shelfwatch.sources.scratch import materialize
 
 
@@ -94,27 +94,25 @@ def next_row(*columns: str) -> Measure:
     )
 
 
-def with_running(
-    rows: DataFrame, segments: Segments, summarize: DataFrame | None = None, **measures: Measure
-) -> DataFrame:
+def with_running(rows: DataFrame, segments: Segments, **measures: Measure) -> DataFrame:
     """Add one column per measure, computed along ``segments.order`` within ``segments.keys``.
 
     When a key is cut, ``rows`` is read a second time to reduce its segments. So pass costly input
-    through ``settled`` first, or name cheaper rows to ``summarize`` that reduce to the same values.
+    through ``settled`` first.
     """
     labelled = segments.label(rows)
     window = Window.partitionBy(*segments.grouping).orderBy(*segments.order)
-    spread = labelled if segments.keys else segments.distribute(labelled)
-    values = {name: measure.within(window) for name, measure in measures.items()}
-    helpers = [] if labelled is rows else [SEGMENT]
-    if segments.chains:
-        carried = {f"_carried_{name}": measure for name, measure in measures.items()}
-        source = labelled if summarize is None else segments.label(summarize)
-        carries = F.broadcast(_carries(source, segments, carried))
-        spread = spread.withColumns(values).join(carries, SEGMENT, "left")
-        values = {n: m.combine(F.col(f"_carried_{n}"), F.col(n)) for n, m in measures.items()}
-        helpers += carried
-    return spread.withColumns(values).drop(*helpers)
+    local = segments.distribute(labelled).withColumns(
+        {name: measure.within(window) for name, measure in measures.items()}
+    )
+    if not segments.chains:
+        return local.drop(SEGMENT)
+    carried = {f"_carried_{name}": measure for name, measure in measures.items()}
+    return (
+        local.join(F.broadcast(_carries(labelled, segments, carried)), SEGMENT, "left")
+        .withColumns({n: m.combine(F.col(f"_carried_{n}"), F.col(n)) for n, m in measures.items()})
+        .drop(SEGMENT, *carried)
+    )
 
 
 def settled(rows: DataFrame, segments: Segments) -> DataFrame:
@@ -125,9 +123,9 @@ def settled(rows: DataFrame, segments: Segments) -> DataFrame:
 def _carries(rows: DataFrame, segments: Segments, measures: Mapping[str, Measure]) -> DataFrame:
     """What each segment inherits from the rest of its key: at most ``MAX_SEGMENTS`` rows."""
     summaries = (
-        segments.cut_rows(rows)
+        rows.where(segments.is_cut)
         .groupBy(SEGMENT)
-        .agg(*(m.summary(segments.position).alias(name) for name, m in measures.items()))
+        .agg(*(m.summary(as_one(segments.order)).alias(name) for name, m in measures.items()))
         .toArrow()
     )
     own = {summary[SEGMENT]: summary for summary in summaries.to_pylist()}

@@ -1,64 +1,54 @@
-"""Cutting ordered groups that are too large for one task into consecutive segments.
+"""Spreading ordered groups over tasks, however large one of them is.
 
 Order-dependent work cannot be salted at random, so an oversized key is cut at sampled positions
-of its order instead. A row's segment is a pure function of its key and position: it is the same
-on every attempt of a task, and one plan serves any subset of the rows it was made from. When no
-key is oversized there are no cuts, and operators reduce to their plain per-key form.
+of its order instead. Each piece is a *segment* and gets a task of its own; all other keys are
+hashed into further segments of about that size. A row's segment is a pure function of its key and
+position: it is the same on every attempt of a task, and one plan serves any subset of the rows it
+was made from. Without an oversized key, operators reduce to their plain per-key form.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 SEGMENT = "_segment"
 
 MIN_ROWS_SETTING = "spark.shelfwatch.segment.minRows"
 MAX_ROWS_SETTING = "spark.shelfwatch.segment.maxRows"
-DEFAULT_MIN_ROWS = 100_000
-DEFAULT_MAX_ROWS = 4_000_000
+# One task gets through the minimum in less time than it takes to plan a cut.
+DEFAULT_MIN_ROWS = 250_000
+DEFAULT_MAX_ROWS = 2_000_000
 
-# Segments grow beyond the configured size rather than pass this number. It bounds the sample
-# and everything that is collected or broadcast per segment, whatever the size of the data.
+# Segments grow beyond the configured size rather than pass this number. The two limits bound all
+# that is collected or broadcast, whatever the size of the data.
 MAX_SEGMENTS = 100_000
+MAX_SAMPLE_ROWS = 2_000_000
 
-_SAMPLES_PER_SEGMENT = 32
+_SAMPLES_PER_SEGMENT = 256
+_MIN_TASK_ROWS = 10_000
 
 
 @dataclass(frozen=True, eq=False)
 class Segments:
     """How rows that are grouped by ``keys`` and sorted by ``order`` are spread over tasks.
 
-    ``chains`` holds the segment numbers of each key that was cut, in order. They count from 1
-    across all such keys; every key that is left whole is in segment 0.
+    ``chains`` holds the segment numbers of each key that was cut, in order and counting from 0
+    across those keys. ``starts`` holds the key and position, of type ``start_type``, at which
+    each of these segments begins. The other keys share the ``shared`` segments after them.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
+    shared: int
     chains: Sequence[range] = ()
-    number: Column | None = None
-    may_be_cut: Column | None = None
-
-    def label(self, rows: DataFrame) -> DataFrame:
-        """Add the segment column, unless an enclosing step has done so."""
-        if SEGMENT in rows.columns:
-            return rows
-        if self.chains:
-            return rows.withColumn(SEGMENT, self.number)
-        # Always 0. A literal would make Spark warn, in every micro-batch, of a window over all
-        # rows, although they have been counted and found to be few.
-        return rows.withColumn(SEGMENT, F.lit(0) if self.keys else F.hash(*self.order) % 1)
-
-    def cut_rows(self, labelled: DataFrame) -> DataFrame:
-        """The labelled rows of the keys that were cut."""
-        return labelled.where(self.may_be_cut & (F.col(SEGMENT) > 0)) if self.keys else labelled
-
-    def distribute(self, labelled: DataFrame) -> DataFrame:
-        """Shuffle labelled rows by ``grouping``; segments of a whole table get one task each."""
-        if self.keys:
-            return labelled.repartition(*self.grouping)
-        return labelled.repartitionById(sum(map(len, self.chains)) or 1, F.col(SEGMENT))
+    starts: Sequence[dict] = ()
+    start_type: StructType | None = None
 
     @property
     def grouping(self) -> list[str]:
@@ -66,94 +56,107 @@ class Segments:
         return [*self.keys, SEGMENT] if self.chains or not self.keys else list(self.keys)
 
     @property
-    def position(self) -> Column:
-        """The order as one comparable value."""
-        return _as_one([F.col(name) for name in self.order])
+    def is_cut(self) -> Column:
+        """Whether a labelled row belongs to a key that was cut."""
+        return F.col(SEGMENT) < len(self.starts)
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add the ``SEGMENT`` column."""
+        if not self.chains:
+            # Always 0. A literal would make Spark warn, in every micro-batch, of a window over
+            # all rows, although they have been counted and found to be few.
+            return rows.withColumn(SEGMENT, F.lit(0) if self.keys else F.hash(*self.order) % 1)
+        number = F.col(SEGMENT)
+        if self.keys:
+            owner = F.get(self._constant(self.starts, self.keys), SEGMENT)
+            bucket = F.pmod(F.hash(*self.keys), F.lit(self.shared)) + len(self.starts)
+            number = F.when(owner.eqNullSafe(as_one(self.keys)), number).otherwise(bucket)
+        # Catalyst cannot push a filter through a generator, and so cannot inline the search.
+        return self._with_last_start(rows).withColumn(SEGMENT, F.explode(F.array(number)))
 
+    def distribute(self, labelled: DataFrame) -> DataFrame:
+        """Shuffle labelled rows so that every ``grouping`` lies in one task."""
+        if self.chains:
+            return labelled.repartitionById(len(self.starts) + self.shared, F.col(SEGMENT))
+        return labelled.repartition(self.shared, *self.grouping)
 
-def _as_one(columns: Sequence[Column]) -> Column:
-    return columns[0] if len(columns) == 1 else F.struct(*columns)
+    def _with_last_start(self, rows: DataFrame) -> DataFrame:
+        """Binary search among the starts, unrolled so that it stays in generated code."""
+        columns = [*self.keys, *self.order]
+        rows = rows.withColumn(SEGMENT, F.lit(0))
+        for bit in reversed(range((len(self.starts) - 1).bit_length())):
+            pivots = self._constant(self.starts[1 << bit :: 2 << bit], columns)
+            passed = F.when(F.get(pivots, SEGMENT) <= as_one(columns), 1).otherwise(0)
+            rows = rows.withColumn(SEGMENT, F.col(SEGMENT) * 2 + passed)
+        return rows
 
+    def _constant(self, starts: Sequence[dict], columns: Sequence[str]) -> Column:
+        """Some columns of some starts, as JSON text that Spark folds into one typed array."""
+        wanted = ArrayType(StructType([self.start_type[name] for name in columns]))
+        array = F.from_json(F.lit(json.dumps(starts, default=str)), wanted)
+        return array[columns[0]] if len(columns) == 1 else array
+
+
+def as_one(columns: Sequence[str]) -> Column:
+    """One or more columns as a single comparable value."""
+    return F.col(columns[0]) if len(columns) == 1 else F.struct(*columns)
 
-def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Segments:
-    """Find the oversized groups of ``rows`` and where to cut them.
 
-    Only the key and order columns are read. Without keys the whole input is one group. Rows that
-    tie in ``order`` stay together, so it should be unique.
+class Census:
+    """The number of some rows and, if they are too many for one task, a sample of them.
+
+    Pass only the columns to plan by. One census can serve several plans.
     """
-    if keys:
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
-    else:
-        total = largest = rows.count()
-    size = _segment_rows(rows.sparkSession, total or 0)
-    if not total or largest <= size:
-        return Segments(keys, order)
-    return _cut(rows.select(*keys, *order), keys, order, size)
-
-
-def _segment_rows(spark: SparkSession, total: int) -> int:
-    """One core's share of the rows, within the configured limits."""
-    fewest = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    most = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-    share = total // spark.sparkContext.defaultParallelism
-    # A key just over the size makes two segments, and sampling needs some headroom.
-    return max(min(max(share, fewest), most), 3 * total // MAX_SEGMENTS + 1)
-
-
-def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> Segments:
-    """Start a segment at every n-th row of a hash sample of each key that has more than n."""
-    stride = max(size // _SAMPLES_PER_SEGMENT, 1)
-    every = size // stride
-    place = _as_one([F.col(name) for name in (*keys, *order)])
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    before_all = _as_one([*map(F.col, keys), *(F.lit(None).alias(name) for name in order)])
-    starts = F.array_prepend(
-        F.filter("_sample", lambda _, index: (index > 0) & (index % every == 0)), before_all
-    )
-    exact_times = {
-        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    }
-    oversized = (
-        rows.where(F.xxhash64(place) % stride == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(place)).alias("_sample"))
-        .where(F.size("_sample") > every)
-        .select(starts.alias("starts"), key_hash.alias("hash"))
-        .orderBy(F.get("starts", 0))
-        .select(F.to_json("starts", exact_times), F.size("starts"), "hash")
-        .take(MAX_SEGMENTS)
-    )
-    if not oversized:
-        return Segments(keys, order)
-
-    chains, count = [], 0
-    for _, length, _ in oversized:
-        chains.append(range(count + 1, count + 1 + length))
-        count += length
-    if count > MAX_SEGMENTS:
-        return _cut(rows, keys, order, 2 * size)
-
-    # The starts travel as one JSON literal, which Spark folds into a constant of any type.
-    listed = ",".join(text[1:-1] for text, _, _ in oversized)
-    start_type = rows.select(F.array(place)).schema[0].dataType
-    number = _search(F.from_json(F.lit(f"[{listed}]"), start_type, exact_times), count, place, keys)
-    may_be_cut = key_hash.isin([hashed for _, _, hashed in oversized])
-    return Segments(keys, order, chains, F.when(may_be_cut, number).otherwise(0), may_be_cut)
-
-
-def _search(starts: Column, count: int, place: Column, keys: Sequence[str]) -> Column:
-    """Binary search for the last start at or before ``place``; 0 if it is another key's."""
-
-    def advance(found: Column, step: Column) -> Column:
-        ahead = found + step
-        return F.when(F.try_element_at(starts, ahead) <= place, ahead).otherwise(found)
-
-    def confirm(found: Column) -> Column:
-        start = F.get(starts, found - 1)
-        own = F.struct(*(start[key].alias(key) for key in keys)).eqNullSafe(F.struct(*keys))
-        return F.when(own, found).otherwise(0)
-
-    steps = F.lit([1 << bit for bit in reversed(range((count - 1).bit_length()))])
-    return F.aggregate(steps, F.lit(1), advance, confirm if keys else None)
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        fewest = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+        most = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+        self._schema = rows.schema
+        self._cores = spark.sparkContext.defaultParallelism
+        self.total = rows.count()
+        # A few waves of tasks even out their differences in length.
+        preferred = min(max(self.total // (3 * self._cores), fewest), most)
+        self._size = max(preferred, ceil(2 * self.total / MAX_SEGMENTS))
+        self._rate = min(_SAMPLES_PER_SEGMENT / self._size, MAX_SAMPLE_ROWS / (self.total + 1), 1.0)
+        self._sample = rows.sample(self._rate, 0).toArrow() if self.total > self._size else None
+
+    def plan(self, keys: Sequence[str], order: Sequence[str]) -> Segments:
+        """Cut the oversized groups. Without keys, all rows are one group.
+
+        Rows that tie in ``order`` stay together, so it should be unique.
+        """
+        chains, starts, uncut = [], [], self.total
+        for sampled in self._oversized(keys, order):
+            pieces = ceil(len(sampled) / self._rate / self._size)
+            cuts = sampled.take([piece * len(sampled) // pieces for piece in range(pieces)])
+            first, *later = cuts.to_pylist()
+            chains.append(range(len(starts), len(starts) + pieces))
+            starts += [first | dict.fromkeys(order), *later]
+            uncut -= len(sampled) / self._rate
+        busy_cores = 1 if chains else min(self._cores, ceil(uncut / _MIN_TASK_ROWS))
+        shared = max(ceil(uncut / self._size), busy_cores, 1)
+        return Segments(keys, order, shared, chains, starts, self._schema)
+
+    def _oversized(self, keys: Sequence[str], order: Sequence[str]) -> Iterator[pa.Table]:
+        """The sorted sample of each group that is larger than a segment, in key order."""
+        if self._sample is None:
+            return
+        sample = _sorted(self._sample.select([*keys, *order]), [*keys, *order])
+        sizes = sample.group_by(keys).aggregate([([], "count_all")])
+        begin = 0
+        for size in _sorted(sizes, keys)["count_all"].to_pylist():
+            if size / self._rate > self._size:
+                yield sample.slice(begin, size)
+            begin += size
+
+
+def _sorted(table: pa.Table, columns: Sequence[str]) -> pa.Table:
+    """Sort as Spark does, with nulls first."""
+    ascending = [(name, "ascending") for name in columns]
+    return table.sort_by(ascending, null_placement="at_start") if columns else table
+
+
+def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Segments:
+    """Plan work on ``rows`` along ``order`` within ``keys``, reading only those columns."""
+    return Census(rows.select(*keys, *order)).plan(keys, order)

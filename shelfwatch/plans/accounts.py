@@ -12,7 +12,8 @@ def account_transactions(events: DataFrame) -> DataFrame:
     field separates exact copies, whose order is of no consequence, so that even a flood of copies
     can be cut into segments. The rows are stored to keep those numbers fixed.
     """
-    movements = events.where("user_id is not null and ts is not null and abs(value) < 1e12").selectExpr(
+    usable = events.where("user_id is not null and ts is not null and abs(value) < 1e12")
+    movements = usable.selectExpr(
         "event_id",
         "ts",
         "user_id",

@@ -30,7 +30,8 @@ HOPPING_MESSAGE = "Hopping Window captured Potential Fraud Alerts as itemId %s C
 
 def describe_windows(counts: DataFrame, rule: WindowRule, *extra: Column | str) -> DataFrame:
     """Numbered window counts as ``window_start``, ``window_end`` and ``rejected_count``."""
-    return counts.select("item_id", *rule.bounds(), F.col("row_count").alias("rejected_count"), *extra)
+    rejected_count = F.col("row_count").alias("rejected_count")
+    return counts.select("item_id", *rule.bounds(), rejected_count, *extra)
 
 
 def describe_alerts(counts: DataFrame, rule: WindowRule) -> DataFrame:
@@ -51,7 +52,9 @@ def closed_bursts(rejected: DataFrame, clock: Column, rule: WindowRule) -> DataF
     return _live_bursts(rejected, rule).where(F.col("window") < rule.first_open(clock))
 
 
-def fraud_alerts(transactions: DataFrame, rule: WindowRule, include_open: bool = False) -> DataFrame:
+def fraud_alerts(
+    transactions: DataFrame, rule: WindowRule, include_open: bool = False
+) -> DataFrame:
     """The alerts that a live job would have raised over a history of transactions.
 
     The last windows of a history never close by themselves; ``include_open`` adds them.
@@ -63,7 +66,7 @@ def fraud_alerts(transactions: DataFrame, rule: WindowRule, include_open: bool =
 
 def arrival_time_alerts(transactions: DataFrame, rule: WindowRule) -> DataFrame:
     """Alerts with rejections placed at ``logged_at``, so that senders' clocks play no role."""
-    decided = ledger.ledger_of(transactions, "logged_at")
+    decided = ledger.decide(transactions)
     rejected = materialize(ledger.rejections(decided).select("item_id", "logged_at"))
     clock = rejected.agg(F.max("logged_at")).scalar()
     bursts = find_bursts(rejected, ITEM, "logged_at", rule)
@@ -84,7 +87,7 @@ def window_counts(rejected: DataFrame, clock: Column, rule: WindowRule) -> DataF
 
 
 def late(rejected: DataFrame, rule: WindowRule) -> DataFrame:
-    """Rejections that found some of their windows closed, and if the tumbling one was among them."""
+    """Rejections that found windows closed, and whether the tumbling one was among them."""
     tumbling = WindowRule.tumbling(rule.size, rule.grace)
     first_counted = F.least(rule.first_open("stream_time"), rule.last_window("window_time") + 1)
     missed_tumbling = tumbling.last_window("window_time") < tumbling.first_open("stream_time")

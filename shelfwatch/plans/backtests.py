@@ -5,7 +5,6 @@ is late and every window counts.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import product
 from math import gcd
 
@@ -24,7 +23,7 @@ from shelfwatch.sources.scratch import materialize
 
 def settled_rejections(transactions: DataFrame) -> DataFrame:
     """``item_id`` and ``txn_time`` of every rejection that has a time of its own."""
-    rejected = ledger.rejections(ledger.ledger_of(transactions, "txn_time"))
+    rejected = ledger.rejections(ledger.decide(transactions))
     return rejected.where("txn_time is not null").select("item_id", "txn_time")
 
 
@@ -38,8 +37,9 @@ def _totals_per_setting(
     names: Sequence[str], settings: Sequence[tuple], totals: Sequence[str], *parts: DataFrame
 ) -> DataFrame:
     """Sum the ``totals`` found in any part, with a row of zeros for a setting found in none."""
-    grid = parts[0].sparkSession.range(0, 1, 1, 1).select(_each_of(names, settings))
-    stacked = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts, grid)
+    stacked = parts[0].sparkSession.range(0, 1, 1, 1).select(_each_of(names, settings))
+    for part in parts:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
     return stacked.groupBy(*names).agg(*(F.expr(f"coalesce(sum({n}), 0) as {n}") for n in totals))
 
 
@@ -180,7 +180,9 @@ def grace_sweep(
         moments.select("*", _each_of(names, settings)), swept, "window_time", "stream_time"
     )
     late = ranges.where(F.col("first_window") > rule.first_window("window_time")).selectExpr(
-        *names, "row_count as late_count", "if(first_window > last_window, row_count, 0) as lost_count"
+        *names,
+        "row_count as late_count",
+        "if(first_window > last_window, row_count, 0) as lost_count",
     )
     alerted = (
         sum_windows(ranges, [*names, "item_id"], rule.threshold)

@@ -12,9 +12,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.concurrency import concurrently
-from shelfwatch.operators.running import highest, with_running
-from shelfwatch.operators.segments import Segments, plan_segments
+from shelfwatch.operators.running import highest, settled, with_running
+from shelfwatch.operators.segments import Census, Segments, plan_segments
 from shelfwatch.plans import ledger
 from shelfwatch.sources.scratch import materialize
 
@@ -37,12 +36,8 @@ def with_event_time(
     timed = transactions.where("txn_time is not null")
     timeless = transactions.where("txn_time is null")
     first_seen = timed.groupBy("txn_time").agg(F.min("seq").alias("seq"))
-    filled = with_running(
-        timeless.unionByName(first_seen, allowMissingColumns=True),
-        log,
-        summarize=timed,
-        event_time=highest("txn_time"),
-    ).where("txn_time is null")
+    marks = settled(timeless.unionByName(first_seen, allowMissingColumns=True), log)
+    filled = with_running(marks, log, event_time=highest("txn_time")).where("txn_time is null")
     if highest_before is not None:
         filled = filled.withColumn("event_time", F.greatest("event_time", highest_before))
     return timed.withColumn("event_time", F.col("txn_time")).unionByName(filled)
@@ -63,15 +58,9 @@ def prepare(
     transactions: DataFrame, highest_before: Column | None = None
 ) -> tuple[DataFrame, Segments, Segments]:
     """Transactions with their event time, and the segment plans for the log and for its items."""
-
-    def along_log() -> tuple[DataFrame, Segments]:
-        log = log_segments(transactions)
-        return with_event_time(transactions, log, highest_before), log
-
-    (timed, log), items = concurrently(
-        transactions.sparkSession, along_log, lambda: ledger.item_segments(transactions)
-    )
-    return timed, log, items
+    census = Census(transactions.select("item_id", "seq"))
+    log, items = census.plan([], ["seq"]), census.plan(["item_id"], ["seq"])
+    return with_event_time(transactions, log, highest_before), log, items
 
 
 def timed_rejections(transactions: DataFrame, *carry: str) -> tuple[DataFrame, Column]:

@@ -79,7 +79,9 @@ def daily_log_quality(records: DataFrame) -> DataFrame:
         "malformed_count": "status = 'malformed'",
         "ok_count": "status = 'ok'",
         "keyless_count": "status = 'ok' and key_item_id is null",
-        "key_mismatch_count": "status = 'ok' and key_item_id is not null and not key_item_id <=> item_id",
+        "key_mismatch_count": (
+            "status = 'ok' and key_item_id is not null and not key_item_id <=> item_id"
+        ),
         "unquantified_count": IS_UNQUANTIFIED,
         "timeless_count": "status = 'ok' and txn_time is null",
     }

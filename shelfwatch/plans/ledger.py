@@ -4,78 +4,31 @@ It is not a running sum. A shipment is refused when the stock does not cover it,
 the stock as it was, so adding 40, shipping 200 and shipping 40 ends with the last one approved.
 """
 
-from collections.abc import Iterable, Sequence
-from math import inf
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.fold import fold
 from shelfwatch.operators.latest import latest_per_key
-from shelfwatch.operators.rules import Rule, Trial
-from shelfwatch.operators.running import highest, with_running
+from shelfwatch.operators.rules import HighestRule, Rule
 from shelfwatch.operators.segments import Segments, plan_segments
 from shelfwatch.plans.records import TRANSACTION_COLUMNS
+from shelfwatch.plans.stock_rule import SHIPS, UNITS, StockRule
 
 LEDGER_INPUT = ("seq", "item_id", "request_type", "quantity", "txn_state")
 
 IS_REJECTED = "txn_state = 'REJECTED'"
-IS_UNQUANTIFIED = "request_type <=> 'SHIPPING' and quantity is null"
+IS_UNQUANTIFIED = f"{SHIPS} and quantity is null"
 SELLS_OUT = "stock_before > 0 and stock_after <= 0"
 RESTOCKS = "stock_before <= 0 and stock_after > 0"
 
-_INT64 = range(-(2**63), 2**63)
-
-
-class StockRule(Rule):
-    """Additions always apply; a shipment applies only if the stock covers all of it."""
-
-    reads = ("_ships", "_units")
-    writes = "stock_before bigint, stock_after bigint"
-    initial = 0
-
-    def scan(self, stock: int, ships: list[bool], units: list[int]) -> tuple[int, Sequence[list]]:
-        levels = [stock]
-        levels += [
-            stock := (stock - count if stock >= count else stock) if shipment else stock + count
-            for shipment, count in zip(ships, units)
-        ]
-        if min(levels) not in _INT64 or max(levels) not in _INT64:
-            raise OverflowError("stock does not fit 64 bits")
-        return stock, (levels[:-1], levels[1:])
-
-    def first_guesses(self) -> Sequence[int]:
-        """Sold out, well stocked and practically unlimited."""
-        return (0, 10**4, 10**8)
-
-    def attempt(self, opening: int, chunks: Iterable[Sequence[list]]) -> Trial:
-        """Also find the range of opening stocks for which every decision stays the same."""
-        stock, least_spare, least_short = opening, inf, inf
-        for ships, units in chunks:
-            for shipment, count in zip(ships, units):
-                if not shipment:
-                    stock += count
-                elif stock >= count:
-                    stock -= count
-                    if stock < least_spare:
-                        least_spare = stock
-                elif count - stock < least_short:
-                    least_short = count - stock
-        return Trial(opening, stock, (opening - least_spare, opening + least_short))
-
-    def predict(self, opening: int, trials: Sequence[Trial]) -> tuple[int, bool]:
-        """Within a trial's range the closing stock moves with the opening; else interpolate."""
-        for trial in trials:
-            low, high = trial.detail
-            if low <= opening < high:
-                return trial.closing + opening - trial.opening, True
-        below = max((trial for trial in trials if trial.opening < opening), default=None)
-        above = min((trial for trial in trials if trial.opening > opening), default=None)
-        if below and above:
-            rise = (above.closing - below.closing) * (opening - below.opening)
-            return below.closing + rise // (above.opening - below.opening), False
-        nearest = below or above
-        return nearest.closing + opening - nearest.opening, False
+_FALLS_SHORT = f"{SHIPS} and stock_before < quantity"
+_DECISION = f"""case when {_FALLS_SHORT} then 'REJECTED'
+                     when request_type in ('ADD', 'SHIPPING') then 'APPROVED'
+                     else txn_state end"""
+_STOCK_AFTER = f"""coalesce(case when {_FALLS_SHORT} then stock_before
+                                 when {SHIPS} then try_subtract(stock_before, quantity)
+                                 else try_add(stock_before, {UNITS}) end,
+                            raise_error('stock overflows 64 bits'))"""
 
 
 def skip_reason() -> Column:
@@ -97,7 +50,7 @@ def undecidable(transactions: DataFrame) -> DataFrame:
 
 def item_segments(transactions: DataFrame) -> Segments:
     """Plan per-item work in arrival order. The plan also serves the ledger and its subsets."""
-    return plan_segments(transactions.where("item_id is not null"), ["item_id"], ["seq"])
+    return plan_segments(transactions, ["item_id"], ["seq"])
 
 
 def decide(
@@ -108,9 +61,9 @@ def decide(
     """Decide transactions per ``item_id`` in ``seq`` order, from an empty or an opening stock.
 
     Sets ``txn_state`` and adds ``stock_before`` and ``stock_after``. Rows that are neither ADD nor
-    SHIPPING keep their state and the stock. Columns beyond ``LEDGER_INPUT`` are carried along, so
-    pass only those you need. If one is ``event_time``, ``window_time`` is added too: the item's
-    highest event time so far, which is where windows place the row.
+    SHIPPING keep their state and the stock. Columns beyond ``LEDGER_INPUT`` are carried along,
+    and pruned as usual if nothing needs them. If one is ``event_time``, ``window_time`` is added
+    too: the item's highest event time so far, which is where windows place the row.
 
     ``opening`` has one row per ``item_id``, with its ``stock`` and optionally ``window_time``.
     """
@@ -118,21 +71,13 @@ def decide(
     rows = decidable(transactions)
     if opening is not None:
         rows = rows.unionByName(_as_first_additions(opening), allowMissingColumns=True)
-    rows = segments.label(rows)
+    rules: dict[str, Rule] = {"stock_before": StockRule()}
+    outcome = {"txn_state": _DECISION, "stock_after": _STOCK_AFTER}
     if "event_time" in transactions.columns:
-        rows = with_running(rows, segments, window_time=highest("event_time"))
-    moves = rows.selectExpr(
-        "*",
-        "request_type <=> 'SHIPPING' as _ships",
-        "if(request_type in ('ADD', 'SHIPPING'), coalesce(quantity, 0), 0) as _units",
-    )
-    decision = F.expr(
-        """case when _ships and stock_before < _units then 'REJECTED'
-                when request_type in ('ADD', 'SHIPPING') then 'APPROVED'
-                else txn_state end"""
-    )
-    ledger = fold(moves, segments, StockRule()).withColumn("txn_state", decision)
-    return (ledger if opening is None else ledger.where("seq is not null")).drop(*StockRule.reads)
+        rules["window_time"] = HighestRule("unix_micros(event_time)")
+        outcome["window_time"] = f"timestamp_micros(nullif(window_time, {HighestRule.initial}))"
+    ledger = fold(rows, segments, **rules).withColumns({n: F.expr(s) for n, s in outcome.items()})
+    return ledger if opening is None else ledger.where("seq is not null")
 
 
 def _as_first_additions(opening: DataFrame) -> DataFrame:
@@ -141,11 +86,6 @@ def _as_first_additions(opening: DataFrame) -> DataFrame:
     return opening.selectExpr("item_id", "'ADD' as request_type", "stock as quantity", *timed)
 
 
-def ledger_of(transactions: DataFrame, *carry: str, segments: Segments | None = None) -> DataFrame:
-    """``decide`` on only the columns it needs and those to ``carry`` along."""
-    return decide(transactions.select(*LEDGER_INPUT, *carry), segments)
-
-
 def rejections(ledger: DataFrame) -> DataFrame:
     """The rejected rows of a ledger, with ``stock``: what they met and left unchanged."""
     return ledger.where(IS_REJECTED).withColumnRenamed("stock_after", "stock").drop("stock_before")

@@ -32,18 +32,21 @@ def transaction_layout(twelve_hour: bool = True) -> Layout:
     )
 
 
-TRANSACTION = transaction_layout()
-TRANSACTION_COLUMNS = tuple(field.name for field in TRANSACTION)
+def inventory_layout(twelve_hour: bool = True) -> Layout:
+    """The Inventory record, with the transaction that led to it nested inside."""
+    return (
+        Field("itemId", "item_id", sj.BIGINT, default="0"),
+        Field("itemName", "item_name", sj.TEXT, default="''"),
+        Field("quantity", "stock", sj.BIGINT, default="0"),
+        _PRICE,
+        Field("lastUpdate", "last_update", sj.wire_time(twelve_hour)),
+        Nested("latestTransaction", "latest_transaction", transaction_layout(twelve_hour)),
+    )
 
-INVENTORY = (
-    Field("itemId", "item_id", sj.BIGINT, default="0"),
-    Field("itemName", "item_name", sj.TEXT, default="''"),
-    Field("quantity", "stock", sj.BIGINT, default="0"),
-    _PRICE,
-    Field("lastUpdate", "last_update", sj.wire_time(twelve_hour=True)),
-    Nested("latestTransaction", "latest_transaction", TRANSACTION),
-)
 
+TRANSACTION = transaction_layout()
+TRANSACTION_COLUMNS = tuple(field.name for field in TRANSACTION)
+INVENTORY = inventory_layout()
 ALERT = (
     Field("itemId", "item_id", sj.BIGINT),
     Field("rejectedTransactionCount", "rejected_count", sj.BIGINT),
@@ -109,7 +112,9 @@ def decode_records(records: DataFrame, layout: Layout, strict: bool = False) ->
     )
 
 
-def split_unreadable(decoded: DataFrame, empty_deletes: bool = False) -> tuple[DataFrame, DataFrame]:
+def split_unreadable(
+    decoded: DataFrame, empty_deletes: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The readable records without their bytes, and the others with them and a ``reason``.
 
     ``empty_deletes`` counts empty records as readable, for feeds where they stand for a deletion.

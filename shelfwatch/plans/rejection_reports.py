@@ -1,6 +1,6 @@
 """Which items are rejected most, unusually often, or together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import DAY, floor_div, utc_date
@@ -31,7 +31,8 @@ def most_rejected(transactions: DataFrame, top: int = 10) -> DataFrame:
     """
     daily = materialize(daily_rejections(transactions))
     ranking = Window.partitionBy("log_date").orderBy(F.desc("rejected_count"), "item_id")
-    leaders = daily.withColumn("item_rank", F.row_number().over(ranking)).where(f"item_rank <= {top}")
+    ranked = daily.withColumn("item_rank", F.row_number().over(ranking))
+    leaders = ranked.where(F.col("item_rank") <= top)
     days = daily.groupBy("log_date").agg(F.sum("rejected_count").alias("day_count"))
     return leaders.join(days, "log_date").selectExpr(
         "log_date",
@@ -99,14 +100,14 @@ def coordinated_groups(rejected: DataFrame, rule: WindowRule, one_in: int = 10)
     both_ways = links.selectExpr(
         "stack(2, left_id, right_id, right_id, left_id) as (set_id, other_id)"
     ).unionByName(cohorts.selectExpr("set_id", "set_id as other_id"))
-    components = connected_components(links, "left_id", "right_id").withColumnRenamed("node", "set_id")
+    components = connected_components(links, "left_id", "right_id")
     linked = materialize(
         both_ways.join(sizes, "other_id")
         .groupBy("set_id")
         .agg((F.sum("members") - 1).alias("link_count"))
         .where("link_count > 0")
         .join(cohorts, "set_id")
-        .join(components, "set_id", "left")
+        .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("group_id", F.coalesce("component", "set_id"))
     )
     groups = linked.groupBy("group_id").agg(F.sum("members").alias("group_size"))
@@ -121,14 +122,17 @@ def _in_company(bursts: DataFrame) -> DataFrame:
     return bursts.join(crowded.selectExpr("window", "window as element"), "window", "left")
 
 
-def _spans_dates(rule: WindowRule):
+def _spans_dates(rule: WindowRule) -> Column:
     day = floor_div(F.col("element") * rule.hop, DAY)
     return (F.min(day) < F.max(day)).alias("spans_dates")
 
 
 def _burst_profiles(shared: DataFrame, rule: WindowRule, one_in: int) -> DataFrame:
     """The items that can be linked at all, each with a 128-bit digest of its shared windows."""
-    digests = (F.expr(f"bit_xor(xxhash64({n}, element)) filter (where element is not null)") for n in (1, 2))
+    digests = (
+        F.expr(f"bit_xor(xxhash64({seed}, element)) filter (where element is not null)")
+        for seed in (1, 2)
+    )
     return (
         shared.groupBy("item_id")
         .agg(
@@ -144,9 +148,9 @@ def _burst_profiles(shared: DataFrame, rule: WindowRule, one_in: int) -> DataFra
 def _cohort_links(cohorts: DataFrame, shared: DataFrame, rule: WindowRule) -> DataFrame:
     """The linked pairs of cohorts, judged by the windows of one item of each."""
     windows = shared.selectExpr("item_id as set_id", "element").dropna()
-    members = materialize(cohorts.select("set_id", "set_size", "min_overlap").join(windows, "set_id"))
+    members = cohorts.select("set_id", "set_size", "min_overlap").join(windows, "set_id")
     return (
-        shared_elements(members)
+        shared_elements(materialize(members))
         .groupBy("left_id", "right_id", "min_overlap")
         .agg(F.count("*").alias("overlap"), _spans_dates(rule))
         .where("spans_dates and overlap >= min_overlap")

@@ -30,7 +30,9 @@ IS_ACCEPTED = "outcome = 'accepted'"
 
 def normalized_type(request_state: str = "request_state") -> str:
     """SQL for ``ADD`` or ``SHIPPING`` whatever the case; null for all else, padding included."""
-    choices = (rf"when {request_state} rlike r'(?iu)\A{word}\z' then '{word}'" for word in REQUEST_TYPES)
+    choices = (
+        rf"when {request_state} rlike r'(?iu)\A{word}\z' then '{word}'" for word in REQUEST_TYPES
+    )
     return f"case {' '.join(choices)} end"
 
 
@@ -72,8 +74,9 @@ def validate_bulk_bodies(bodies: DataFrame) -> DataFrame:
     single ``malformed`` row with index -1.
     """
     mistyped = f"zip_with(_raw, _typed, (sent, read) -> {sj.is_mistyped('sent', 'read', REQUEST)})"
+    document = sj.parse_document("body", f"array<{sj.raw_type(REQUEST)}>")
     parsed = (
-        bodies.selectExpr("*", sj.parse_document("body", f"array<{sj.raw_type(REQUEST)}>") + " as _parsed")
+        bodies.selectExpr("*", f"{document} as _parsed")
         .selectExpr("*", f"{sj.value_of('_parsed')} as _raw")
         .selectExpr("*", f"transform(_raw, sent -> {sj.read_record('sent', REQUEST)}) as _typed")
     )
@@ -99,6 +102,17 @@ def validate_bulk_bodies(bodies: DataFrame) -> DataFrame:
     return validate(elements, refusal).drop("_malformed", "_reached", "_index")
 
 
+def validate_calls(calls: DataFrame, spacing: int = 0) -> DataFrame:
+    """Judge a mix of single calls and those ``in_bulk``, one row per ``element_index``.
+
+    The elements of a bulk call are stamped ``spacing`` seconds apart.
+    """
+    single = validate_bodies(calls.where("not in_bulk")).withColumn("element_index", F.lit(0))
+    paced = F.expr(f"timestamp_seconds(unix_seconds(txn_time) + element_index * {spacing}L)")
+    bulk = validate_bulk_bodies(calls.where("in_bulk")).withColumn("txn_time", paced)
+    return single.unionByName(bulk)
+
+
 def accepted_transactions(judged: DataFrame, *keep: str) -> DataFrame:
     """The accepted requests as undecided transactions, beside the ``keep`` columns."""
     return (

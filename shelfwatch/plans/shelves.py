@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.rules import StepRule
-from shelfwatch.operators.running import settled, tally, with_running
-from shelfwatch.operators.segments import Segments
 
 
 def shelf_moves(transactions: DataFrame) -> DataFrame:
@@ -18,23 +16,18 @@ def shelf_moves(transactions: DataFrame) -> DataFrame:
 def shelf_rule(capacity: int) -> StepRule:
     """A change is refused whole if it would leave the stock below 0 or above the capacity."""
 
-    def step(state: tuple[int, bool], change: int) -> tuple[int, bool]:
-        stock, _ = state
-        return (stock + change, False) if 0 <= stock + change <= capacity else (stock, True)
+    def step(shelf: tuple[int, int], change: int) -> tuple[int, int]:
+        stock, refusal_run = shelf
+        return (stock + change, 0) if 0 <= stock + change <= capacity else (stock, refusal_run + 1)
 
-    return StepRule(["change"], "stock bigint, refused boolean", (0, False), step)
+    return StepRule(["change"], "struct<stock: bigint, refusal_run: bigint>", (0, 0), step)
 
 
-def shelf_summary(folded: DataFrame, segments: Segments) -> DataFrame:
-    """Per item: the final stock, the refusals of each kind and their longest unbroken run."""
-    numbered = with_running(settled(folded, segments), segments, run=tally(~F.col("refused")))
-    runs = numbered.groupBy("item_id", "run", "stock").agg(
-        F.expr("count_if(refused and change > 0) as additions"),
-        F.expr("count_if(refused and change < 0) as shipments"),
-    )
-    return runs.groupBy("item_id").agg(
-        F.max_by("stock", "run").alias("stock"),
-        F.sum("additions").alias("refused_additions"),
-        F.sum("shipments").alias("refused_shipments"),
-        F.expr("max(additions + shipments) as longest_refusal_run"),
+def shelf_summary(folded: DataFrame) -> DataFrame:
+    """Per item, from moves with their ``shelf``: the final stock and how refusals added up."""
+    return folded.groupBy("item_id").agg(
+        F.max_by("shelf.stock", "seq").alias("stock"),
+        F.expr("count_if(shelf.refusal_run > 0 and change > 0) as refused_additions"),
+        F.expr("count_if(shelf.refusal_run > 0 and change < 0) as refused_shipments"),
+        F.max("shelf.refusal_run").alias("longest_refusal_run"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.keys import decode_key
 from shelfwatch.functions.times import DAY, HOUR, seconds_between, truncate, utc_date
-from shelfwatch.plans.ledger import ledger_of
+from shelfwatch.plans.ledger import decide
 from shelfwatch.plans.stock_reports import IS_REAL_SHIPMENT
 
 # 2^14 registers give a standard error of about 0.8% in 8 KB.
@@ -73,7 +73,7 @@ def delay_quantiles(transactions: DataFrame, rank_error: float = 0.0001) -> Data
 def shipment_quantiles(transactions: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Per item and decision, the median and 95th percentile of shipment sizes."""
     return (
-        ledger_of(transactions)
+        decide(transactions)
         .where(IS_REAL_SHIPMENT)
         .groupBy("item_id", "txn_state")
         .agg(

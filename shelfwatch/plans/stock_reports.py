@@ -17,18 +17,18 @@ from shelfwatch.operators.running import (
     total,
     with_running,
 )
-from shelfwatch.operators.segments import SEGMENT, plan_segments
+from shelfwatch.operators.segments import plan_segments
 from shelfwatch.plans import ledger
-from shelfwatch.plans.ledger import IS_REJECTED, RESTOCKS, SELLS_OUT, item_segments, ledger_of
+from shelfwatch.plans.ledger import IS_REJECTED, RESTOCKS, SELLS_OUT, decide, item_segments
 from shelfwatch.plans.requests import normalized_type
 from shelfwatch.sources.scratch import materialize
 
 IS_REAL_SHIPMENT = "request_type = 'SHIPPING' and quantity > 0"
 
 
-def dated_ledger(transactions: DataFrame, *carry: str) -> DataFrame:
+def dated_ledger(transactions: DataFrame) -> DataFrame:
     """The ledger with ``log_date``, the UTC date on which each row was logged."""
-    return ledger_of(transactions.withColumn("log_date", utc_date("logged_at")), "log_date", *carry)
+    return decide(transactions.withColumn("log_date", utc_date("logged_at")))
 
 
 def daily_balances(transactions: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def daily_valuation(transactions: DataFrame) -> DataFrame:
     Idle items are not copied to every day. An item only adds the change in its position on the
     days it moves, and the changes are accumulated over the calendar.
     """
-    moves = dated_ledger(transactions, "price").selectExpr(
+    moves = dated_ledger(transactions).selectExpr(
         "item_id", "log_date", "seq", "stock_after as stock", "price"
     )
     # From here an item has one row per day, so the calendar bounds its window.
@@ -84,7 +84,7 @@ def fill_rates(transactions: DataFrame) -> DataFrame:
     rejected, value = F.expr(IS_REJECTED), worth("quantity", "price")
     shipped_units = F.sum(F.when(rejected, 0).otherwise(F.col("quantity")))
     return (
-        ledger_of(transactions, "price")
+        decide(transactions)
         .where(IS_REAL_SHIPMENT)
         .groupBy("item_id")
         .agg(
@@ -106,9 +106,7 @@ def stock_at_requests(requests: DataFrame, transactions: DataFrame) -> DataFrame
         .select("request_id", "item_id", "quantity", "received_at")
         .dropna()
     )
-    history = materialize(
-        ledger_of(transactions, "logged_at").select("item_id", "logged_at", "seq", "stock_after")
-    )
+    history = materialize(decide(transactions).select("item_id", "logged_at", "seq", "stock_after"))
     matched = asof_join(
         shipments, history, ["item_id"], ("received_at", "request_id"), ("logged_at", "seq")
     )
@@ -124,7 +122,7 @@ def stock_at_requests(requests: DataFrame, transactions: DataFrame) -> DataFrame
 def stockouts(transactions: DataFrame) -> DataFrame:
     """Each period from an item selling out to its restocking, with the demand refused in it."""
     segments = item_segments(transactions)
-    relevant = ledger_of(transactions, "logged_at", segments=segments).where(
+    relevant = decide(transactions, segments).where(
         f"{SELLS_OUT} or {RESTOCKS} or {IS_REJECTED} and stock_after <= 0"
     )
     start = latest(F.expr(f"if({SELLS_OUT}, seq, null)"))
@@ -149,7 +147,7 @@ def recoveries(transactions: DataFrame) -> DataFrame:
     """
     segments = item_segments(transactions)
     steps = (
-        ledger_of(transactions, "logged_at", segments=segments)
+        decide(transactions, segments)
         .selectExpr(
             "item_id",
             "seq",
@@ -165,8 +163,8 @@ def recoveries(transactions: DataFrame) -> DataFrame:
         "item_id",
         "quantity",
         "quantity - stock_before as shortfall",
-        "reached_seq as covered_seq",
-        f"(reached_micros - micros) / {MICROS} as wait_seconds",
+        "reached.seq as covered_seq",
+        f"(reached.micros - micros) / {MICROS} as wait_seconds",
     )
 
 
@@ -176,11 +174,7 @@ def attribute_versions(transactions: DataFrame) -> DataFrame:
     attributes = ["item_name", "price"]
     rows = ledger.decidable(transactions).select("item_id", "seq", "logged_at", *attributes)
     compared = with_running(
-        segments.label(rows),
-        segments,
-        before=previous_row(*attributes),
-        after=next_row("seq"),
-        ordinal=tally(),
+        rows, segments, before=previous_row(*attributes), after=next_row("seq"), ordinal=tally()
     ).withColumn("starts_version", ~F.struct(*attributes).eqNullSafe(F.col("before")))
 
     # An item's last row stays so that its current version can be counted.
@@ -190,7 +184,7 @@ def attribute_versions(transactions: DataFrame) -> DataFrame:
         segments,
         version_number=tally("starts_version"),
         edge=next_row("seq", "logged_at", "ordinal", "starts_version"),
-    ).drop(SEGMENT)
+    )
     return numbered.where("starts_version").selectExpr(
         "item_id",
         "version_number",
@@ -215,8 +209,8 @@ def retry_effects(transactions: DataFrame) -> DataFrame:
     """For items with retries, the outcome as booked and as it would be without them."""
     segments = item_segments(transactions)
     originals = without_retries(ledger.decidable(transactions)).select(*ledger.LEDGER_INPUT)
-    booked = ledger.item_totals(ledger_of(transactions, segments=segments))
-    clean = ledger.item_totals(ledger.decide(settled(originals, segments), segments))
+    booked = ledger.item_totals(decide(transactions, segments))
+    clean = ledger.item_totals(decide(settled(originals, segments), segments))
     return (
         booked.alias("booked")
         .join(clean.alias("clean"), "item_id")

@@ -7,7 +7,7 @@ from shelfwatch.concurrency import concurrently
 from shelfwatch.functions.times import DAY, HOUR
 from shelfwatch.jobs.backfill import AlertTable, settled_alerts
 from shelfwatch.operators.windows import HOPPING, TUMBLING, WindowRule
-from shelfwatch.plans import alerts, backtests, records
+from shelfwatch.plans import alerts, backtests, clock_reports, records
 from shelfwatch.plans.accounts import account_transactions
 from shelfwatch.plans.event_time import all_times, timed_rejections
 from shelfwatch.queries.ingestion import AS_TEXT
@@ -23,12 +23,16 @@ SWEPT_THRESHOLDS = (5, 10, 20)
 SWEPT_GRACES = (0, 2, 10, 60, 600)
 
 
-def hopping_fraud_alerts(spark: SparkSession, data_dir: str, rule: WindowRule = HOPPING) -> DataFrame:
+def hopping_fraud_alerts(
+    spark: SparkSession, data_dir: str, rule: WindowRule = HOPPING
+) -> DataFrame:
     """Items with 10 or more rejections in a closed 20-second window that hops every 2 seconds."""
     return alerts.fraud_alerts(transactions(spark, data_dir), rule)
 
 
-def tumbling_fraud_alerts(spark: SparkSession, data_dir: str, rule: WindowRule = TUMBLING) -> DataFrame:
+def tumbling_fraud_alerts(
+    spark: SparkSession, data_dir: str, rule: WindowRule = TUMBLING
+) -> DataFrame:
     """Items with 10 or more rejections in a closed 20-second tumbling window."""
     return alerts.fraud_alerts(transactions(spark, data_dir), rule)
 
@@ -74,6 +78,19 @@ def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.evidence(*timed_rejections(transactions(spark, data_dir), "price"), HOPPING)
 
 
+def alert_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its window each hopping alert was raised, since only rejections close one."""
+    rejected, clock = timed_rejections(transactions(spark, data_dir), "logged_at")
+    raised = alerts.describe_windows(alerts.closed_bursts(rejected, clock, HOPPING), HOPPING)
+    return clock_reports.with_delay(raised, rejected, HOPPING)
+
+
+def clock_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejections whose times made later ones late, which exposes senders with fast clocks."""
+    rejected, _ = timed_rejections(transactions(spark, data_dir), "logged_at")
+    return clock_reports.harmful_jumps(rejected, HOPPING)
+
+
 def publish_alert_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the hopping alerts as keyed JSON records, which carry no window."""
     encoded = records.encode_records(hopping_fraud_alerts(spark, data_dir), records.ALERT, [])
@@ -100,8 +117,8 @@ def account_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_event_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Burst detection without a ledger: users with 5 or more errors in 5 days."""
-    failed = F.col("event_type") == "error"
-    return alerts.failure_bursts(read_events(spark, data_dir), "user_id", "ts", failed, FAILURE_RULE)
+    events, failed = read_events(spark, data_dir), F.col("event_type") == "error"
+    return alerts.failure_bursts(events, "user_id", "ts", failed, FAILURE_RULE)
 
 
 def missed_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.strict_json import Layout
 from shelfwatch.jobs.inventory_mirror import InventoryMirror
-from shelfwatch.plans import feed_quality, records
+from shelfwatch.operators.windows import HOPPING
+from shelfwatch.plans import alerts, feed_quality, records
 from shelfwatch.queries.ingestion import TRANSACTION_FIELDS
 from shelfwatch.queries.workspace import Workspace
 from shelfwatch.sources.replay import consecutive_pieces
+from shelfwatch.sources.scratch import materialize
 from shelfwatch.sources.tables import read_table, stream_table
 from shelfwatch.streaming.consumers import (
     AlertEnricher,
@@ -30,7 +32,13 @@ def _consume(
 
 
 def _decode(spark: SparkSession, data_dir: str, feed: str, layout: Layout) -> DataFrame:
-    return records.decode_records(records.once_per_offset(read_table(spark, data_dir, feed)), layout)
+    delivered = read_table(spark, data_dir, feed)
+    return records.decode_records(records.once_per_offset(delivered), layout)
+
+
+def _repaired_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    decoded = _decode(spark, data_dir, "transaction_log", records.TRANSACTION)
+    return feed_quality.with_repaired_time(decoded.where("status = 'ok'"))
 
 
 def consume_inventory_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +65,8 @@ def consume_rejected_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consume_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to alerts; one typed row per offset, so equal alerts all stay."""
-    alerts = _consume(spark, data_dir, "alert_feed", records.ALERT)
-    return alerts.select(*_ENVELOPE, "item_id", "rejected_count", "message")
+    consumed = _consume(spark, data_dir, "alert_feed", records.ALERT)
+    return consumed.select(*_ENVELOPE, "item_id", "rejected_count", "message")
 
 
 def archive_transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +92,8 @@ def archive_transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_inventory_feed(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
     """Mirror the inventory feed into a table by inserts, updates and deletes, in several loads."""
     mirror = InventoryMirror(spark, Workspace(spark, "mirror").output)
-    for load in consecutive_pieces(read_table(spark, data_dir, "inventory_feed"), "log_offset", loads):
+    feed = read_table(spark, data_dir, "inventory_feed")
+    for load in consecutive_pieces(feed, "log_offset", loads):
         mirror.load(load)
     return mirror.table.read()
 
@@ -116,12 +125,24 @@ def audit_inventory_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_wire_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the afternoon hours that the 12-hour wire time lost, from each record's arrival."""
-    readable = _decode(spark, data_dir, "transaction_log", records.TRANSACTION).where("status = 'ok'")
-    return feed_quality.with_repaired_time(readable).selectExpr(
+    return _repaired_log(spark, data_dir).selectExpr(
         "log_offset", "txn_time as wire_time", "repaired_time", "repair_kind"
     )
 
 
+def repaired_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hopping alerts from the raw log with its afternoons restored, which otherwise look late."""
+    history = _repaired_log(spark, data_dir).selectExpr(
+        "log_offset as seq",
+        "key_item_id as item_id",
+        "request_type",
+        "quantity",
+        "txn_state",
+        "repaired_time as txn_time",
+    )
+    return alerts.fraud_alerts(materialize(history), HOPPING)
+
+
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the records that are redelivered, unreadable, miskeyed, timeless or out of order."""
     return feed_quality.daily_log_quality(read_table(spark, data_dir, "transaction_log"))

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.concurrency import concurrently
+from shelfwatch.functions.strict_json import Layout
 from shelfwatch.jobs.inventory_mirror import InventoryMirror
 from shelfwatch.jobs.ledger_runs import load_new_transactions, write_ledger
 from shelfwatch.operators.fold import fold
-from shelfwatch.plans import ledger, shelves
+from shelfwatch.plans import ledger, records, shelves
+from shelfwatch.queries.ingestion import AS_TEXT
 from shelfwatch.queries.workspace import Workspace, transactions
 from shelfwatch.sources.replay import consecutive_pieces
 from shelfwatch.sources.tables import read_table
@@ -14,34 +17,53 @@ from shelfwatch.sources.tables import read_table
 
 def inventory_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide every transaction against its item's stock, quarantining those that cannot be."""
-    history = transactions(spark, data_dir)
-    Workspace(spark, "ledger").write(ledger.undecidable(history), "quarantine")
-    return ledger.ledger_of(history)
+    work, history = Workspace(spark, "ledger"), transactions(spark, data_dir)
+    decided, _ = concurrently(
+        spark,
+        lambda: ledger.decide(history.select(*ledger.LEDGER_INPUT)),
+        lambda: work.write(ledger.undecidable(history), "quarantine"),
+    )
+    return decided
 
 
 def inventory_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full inventory record after every transaction, with that transaction nested in it."""
-    decided = ledger.decide(transactions(spark, data_dir).drop("logged_at"))
-    return ledger.inventory_updates(decided, "seq")
+    return ledger.inventory_updates(ledger.decide(transactions(spark, data_dir)), "seq")
 
 
 def inventory_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's final stock, with the name, price and outcome of its last transaction."""
-    history = transactions(spark, data_dir)
-    return ledger.current_inventory(ledger.ledger_of(history, "item_name", "price", "txn_time"))
+    return ledger.current_inventory(ledger.decide(transactions(spark, data_dir)))
 
 
 def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected transaction, with the stock it met."""
-    decided = ledger.decide(transactions(spark, data_dir).drop("logged_at"))
-    return ledger.rejections(decided).drop("txn_state")
+    decided = ledger.decide(transactions(spark, data_dir))
+    return ledger.rejections(decided).drop("txn_state", "logged_at")
+
+
+def publish_inventory_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the whole inventory feed from history, as keyed JSON records."""
+    return _published(inventory_changelog(spark, data_dir), records.INVENTORY)
+
+
+def publish_rejection_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the whole feed of rejections from history, as keyed JSON records."""
+    decided = ledger.decide(transactions(spark, data_dir))
+    return _published(ledger.rejections(decided), records.TRANSACTION)
+
+
+def _published(rows: DataFrame, layout: Layout) -> DataFrame:
+    encoded = records.encode_records(rows, layout, ["seq"], twelve_hour=True)
+    stored = Workspace(rows.sparkSession, "feed").write(encoded, "records")
+    return stored.selectExpr("seq", *AS_TEXT)
 
 
 def keyed_fold(spark: SparkSession, data_dir: str, capacity: int = 1000) -> DataFrame:
     """Run a custom rule per item: a ledger whose shelves hold at most ``capacity`` units."""
-    moves = shelves.shelf_moves(transactions(spark, data_dir))
-    segments = ledger.item_segments(moves)
-    return shelves.shelf_summary(fold(moves, segments, shelves.shelf_rule(capacity)), segments)
+    history = transactions(spark, data_dir)
+    moves, segments = shelves.shelf_moves(history), ledger.item_segments(history)
+    return shelves.shelf_summary(fold(moves, segments, shelf=shelves.shelf_rule(capacity)))
 
 
 def ledger_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,25 +4,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.jobs.end_to_end import process_requests
+from shelfwatch.jobs.end_to_end import process_calls
 from shelfwatch.operators.windows import HOPPING, TUMBLING, WindowRule
-from shelfwatch.plans import records
-from shelfwatch.queries.workspace import Workspace
+from shelfwatch.plans import records, shelves
+from shelfwatch.queries.workspace import Workspace, transactions
+from shelfwatch.sources.calls import merge_calls
 from shelfwatch.sources.replay import Replay
-from shelfwatch.sources.tables import read_table
-from shelfwatch.sources.topics import ALERTS_TOPIC, INVENTORY_TOPIC, TRANSACTIONS_TOPIC, FolderTopics
+from shelfwatch.sources.tables import read_table, stream_table
+from shelfwatch.sources.topics import (
+    ALERTS_TOPIC,
+    INVENTORY_TOPIC,
+    TRANSACTIONS_TOPIC,
+    FolderTopics,
+)
 from shelfwatch.streaming.application import (
     Application,
     InventoryTableJob,
     run_application,
     start_on_topics,
 )
+from shelfwatch.streaming.fold import FoldJob
 from shelfwatch.streaming.ledger import LedgerJob
 from shelfwatch.streaming.monitors import EarlyAlertJob, RejectionSessionJob, StockoutEscalationJob
 from shelfwatch.streaming.windows import AlertJob, DualWindowJob, RunningCountsJob
 
 
-def _run_on_log(spark: SparkSession, data_dir: str, rules: Sequence[WindowRule | None]) -> Application:
+def _run_on_log(
+    spark: SparkSession, data_dir: str, rules: Sequence[WindowRule | None]
+) -> Application:
     """Deliver the raw log in one piece per rule, restarting the application with that rule."""
     work = Workspace(spark, "application")
     for _, rule in zip(work.replay_records(data_dir, "transaction_log", len(rules)), rules):
@@ -77,7 +86,8 @@ def broker_fraud_job(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "transaction_log")
     deliveries = iter(Replay(log, "log_offset", topics.path(TRANSACTIONS_TOPIC), pieces=2))
     next(deliveries)
-    query = start_on_topics(Application(spark, work.output, work.progress, HOPPING, topics), "0 seconds")
+    application = Application(spark, work.output, work.progress, HOPPING, topics)
+    query = start_on_topics(application, interval="200 milliseconds")
     try:
         query.processAllAvailable()
         for _ in deliveries:
@@ -92,8 +102,9 @@ def broker_fraud_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def requests_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from single and bulk request bodies to hopping alerts."""
     work = Workspace(spark, "end-to-end")
-    single, bulk = (read_table(spark, data_dir, t) for t in ("request_bodies", "request_batches"))
-    return process_requests(single, bulk, work.output, work.progress, HOPPING).tracker.alerts.read()
+    single, bulk = (stream_table(spark, data_dir, t) for t in ("request_bodies", "request_batches"))
+    application = process_calls(merge_calls(single, bulk), work.output, work.progress, HOPPING)
+    return application.tracker.alerts.read()
 
 
 def upsert_inventory_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +125,16 @@ def resume_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.ledger.rows.read().select("seq", "item_id", "txn_state", "stock_after")
 
 
+def stream_keyed_fold(spark: SparkSession, data_dir: str, capacity: int = 1000) -> DataFrame:
+    """Run the custom rule of ``keyed_fold`` on a stream, with a restart, to the same result."""
+    work = Workspace(spark, "streaming-fold")
+    moves, rule = shelves.shelf_moves(transactions(spark, data_dir)), shelves.shelf_rule(capacity)
+    for stream in Replay(moves, "seq", work.inbox, pieces=2):
+        job = FoldJob(spark, work.output, work.progress, ["item_id"], ["seq"], rule)
+        job.run(stream)
+    return shelves.shelf_summary(job.folded.read().withColumnRenamed("state", "shelf"))
+
+
 def resume_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop hopping detection with windows open and restart it; each alert is raised once."""
     work = Workspace(spark, "streaming-alerts")

@@ -1,4 +1,4 @@
-"""Outputs and progress that grow one numbered batch at a time.
+"""Outputs and progress that grow one batch at a time, numbered consecutively from 0.
 
 A batch is written once. When a failed micro-batch or scheduled run is repeated, the parts that
 it had finished are left as they are, which makes every output exactly-once.
@@ -16,30 +16,35 @@ BATCH = "batch"
 _PREFIX = f"{BATCH}="
 
 
-def _batch_ids(folder: Location, before: int | None) -> list[int]:
-    found = (int(name.removeprefix(_PREFIX)) for name in folder.names() if name.startswith(_PREFIX))
-    return sorted(batch_id for batch_id in found if before is None or batch_id < before)
-
-
-def _latest_batch(folder: Location, before: int | None) -> int | None:
-    if before == 0:
-        return None
-    if before is not None and (folder / f"{_PREFIX}{before - 1}").exists():
-        return before - 1
-    return max(_batch_ids(folder, before), default=None)
-
-
 def stream_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Follow the Parquet files that appear anywhere under a folder, from the earliest one."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
-class BatchLog:
-    """An append-only Parquet table with one folder ``batch=<n>`` per batch."""
+class _Batches:
+    """A folder with one entry ``batch=<n>`` per batch."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Location(spark, path)
+
+    def has(self, batch_id: int) -> bool:
+        return self._entry(batch_id).exists()
+
+    def next_batch(self) -> int:
+        """The number after the newest. This lists the folder, which micro-batches never need to."""
+        names = (name for name in self.folder.names() if name.startswith(_PREFIX))
+        return max((int(name.removeprefix(_PREFIX)) + 1 for name in names), default=0)
+
+    def _entry(self, batch_id: int) -> Location:
+        return self.folder / f"{_PREFIX}{batch_id}"
+
+
+class BatchLog(_Batches):
+    """An append-only Parquet table, partitioned by batch and optionally by further columns."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+        super().__init__(spark, path)
         self.partition_by = list(partition_by)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -47,59 +52,39 @@ class BatchLog:
         schema = rows.schema
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        self.folder.create_once("_schema", lambda draft: draft.write_text(schema.json()))
-        self.folder.create_once(
-            f"{_PREFIX}{batch_id}",
-            lambda draft: rows.write.parquet(draft.path, partitionBy=self.partition_by),
+        (self.folder / "_schema").create_once(lambda draft: draft.write_text(schema.json()))
+        self._entry(batch_id).create_once(
+            lambda draft: rows.write.parquet(draft.path, partitionBy=self.partition_by)
         )
-        return self._scan(schema, [batch_id]).select(*schema.names)
-
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        return _batch_ids(self.folder, before)
-
-    def latest_batch(self, before: int | None = None) -> int | None:
-        return _latest_batch(self.folder, before)
+        return self._scan(schema, [batch_id]).selectExpr(*schema.names)
 
     def read(self, batch_ids: Sequence[int] | None = None, with_batch: bool = False) -> DataFrame:
         """The rows of the given batches, by default of all; optionally with their batch number."""
         schema = self.schema()
-        return self._scan(schema, batch_ids).select(*schema.names, *[BATCH] * with_batch)
-
-    def read_latest(self, before: int | None = None) -> DataFrame | None:
-        """The newest batch alone, for logs in which each batch supersedes the last."""
-        batch_id = self.latest_batch(before)
-        return None if batch_id is None else self.read([batch_id])
+        return self._scan(schema, batch_ids).selectExpr(*schema.names, *[BATCH] * with_batch)
 
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads((self.folder / "_schema").read_text()))
 
     def _scan(self, schema: StructType, batch_ids: Sequence[int] | None) -> DataFrame:
         root = self.folder.path
-        paths = [root] if batch_ids is None else [f"{root}/{_PREFIX}{n}" for n in batch_ids]
+        paths = [root] if batch_ids is None else [self._entry(n).path for n in batch_ids]
         numbered = StructType(list(schema.fields)).add(BATCH, "long")
         return self.spark.read.schema(numbered).option("basePath", root).parquet(*paths)
 
 
-class Journal:
+class Journal(_Batches):
     """A few numbers per batch, such as the position reached, a clock or row counts."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.folder = Location(spark, path)
-
     def record(self, batch_id: int, **values: object) -> None:
-        content = json.dumps(values)
-        self.folder.create_once(f"{_PREFIX}{batch_id}", lambda draft: draft.write_text(content))
-
-    def latest_batch(self, before: int | None = None) -> int | None:
-        return _latest_batch(self.folder, before)
+        self._entry(batch_id).create_once(lambda draft: draft.write_text(json.dumps(values)))
 
-    def latest(self, before: int | None = None) -> dict:
-        """What the newest batch recorded; nothing before the first."""
-        batch_id = self.latest_batch(before)
-        return {} if batch_id is None else self._entry(batch_id)
+    def read(self, batch_id: int) -> dict:
+        return json.loads(self._entry(batch_id).read_text())
 
-    def entries(self) -> list[dict]:
-        return [self._entry(batch_id) for batch_id in _batch_ids(self.folder, None)]
+    def before(self, batch_id: int) -> dict:
+        """What the batch before recorded; nothing for the first."""
+        return self.read(batch_id - 1) if batch_id else {}
 
-    def _entry(self, batch_id: int) -> dict:
-        return json.loads((self.folder / f"{_PREFIX}{batch_id}").read_text())
+    def latest(self) -> dict:
+        return self.before(self.next_batch())

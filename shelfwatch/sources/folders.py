@@ -30,6 +30,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._handle)
+
     def names(self) -> list[str]:
         """The entries of this folder; none if it is missing."""
         if not self.exists():
@@ -51,20 +54,18 @@ class Location:
         finally:
             stream.close()
 
-    def create_once(self, name: str, write: Callable[[Location], None]) -> bool:
-        """Make the entry ``name`` appear whole or not at all; return False if it was there.
+    def create_once(self, write: Callable[[Location], None]) -> None:
+        """Make this file or folder appear whole or not at all, unless it is there already.
 
-        ``write`` fills a hidden draft, which is then renamed. Nothing is ever replaced, so a
-        step that runs again after a failure keeps what its first attempt finished.
+        ``write`` fills a hidden draft beside it, which is then renamed. Nothing is ever replaced,
+        so a step that runs again after a failure keeps what its first attempt finished.
         """
-        target = self / name
-        if target.exists():
-            return False
-        draft = self / f"_draft-{uuid4().hex}"
+        if self.exists():
+            return
+        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid4().hex}")
         write(draft)
-        if target.exists() or not self._files.rename(draft._handle, target._handle):
-            raise OSError(f"cannot create {target.path}; is another job writing to it?")
-        return True
+        if self.exists() or not self._files.rename(draft._handle, self._handle):
+            raise OSError(f"cannot create {self.path}; is another job writing to it?")
 
 
 class TemporaryFolder(Location):
@@ -72,7 +73,7 @@ class TemporaryFolder(Location):
 
     def __init__(self, parent: Location):
         super().__init__(parent.spark, f"{parent.path}/shelfwatch-scratch-{uuid4().hex}")
-        self._files.mkdirs(self._handle)
+        self.make_folder()
         self._files.deleteOnExit(self._handle)
 
     def discard(self) -> None:

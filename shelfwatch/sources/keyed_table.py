@@ -41,8 +41,7 @@ class KeyedTable:
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Apply ``changes`` as the given batch, by default as the one after the last."""
         if batch_id is None:
-            last = self.changes.latest_batch()
-            batch_id = 0 if last is None else last + 1
+            batch_id = self.changes.next_batch()
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if self.version:
@@ -56,21 +55,22 @@ class KeyedTable:
 
         ``only`` narrows the result to the keys that occur in it, ahead of any shuffle.
         """
-        rows = self._newest_rows(before, only)
-        return None if rows is None else rows.where(f"not {DELETED}").drop(DELETED)
-
-    def _newest_rows(self, before: int | None, only: DataFrame | None = None) -> DataFrame | None:
-        snapshot = self.snapshots.latest_batch(before)
-        recent = [n for n in self.changes.batch_ids(before) if snapshot is None or n > snapshot]
-        parts = [self.changes.read(recent, with_batch=True)] if recent else []
-        if snapshot is not None:
-            parts.append(self.snapshots.read([snapshot], with_batch=True))
-        if not parts:
+        before = self.changes.next_batch() if before is None else before
+        if before == 0:
             return None
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return self._newest_rows(before, only).where(f"not {DELETED}").drop(DELETED)
+
+    def _newest_rows(self, before: int, only: DataFrame | None = None) -> DataFrame:
+        due = reversed(range(self.snapshot_every - 1, before, self.snapshot_every))
+        snapshot = next(([batch_id] for batch_id in due if self.snapshots.has(batch_id)), [])
+        recent = range(snapshot[0] + 1 if snapshot else 0, before)
+        parts = ((self.snapshots, snapshot), (self.changes, recent))
+        rows, *others = (log.read(batches, with_batch=True) for log, batches in parts if batches)
+        for other in others:
+            rows = rows.unionByName(other)
         if only is not None:
             rows = rows.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
-        if len(recent) + (snapshot is not None) > 1:
+        if len(snapshot) + len(recent) > 1:
             order = F.struct(self.version, BATCH) if self.version else BATCH
             rows = latest_per_key(rows, self.keys, order)
         return rows.drop(BATCH)

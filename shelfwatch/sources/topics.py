@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.sources.batch_log import BatchLog, stream_folder
+from shelfwatch.sources.folders import Location
 from shelfwatch.sources.tables import RECORD_SCHEMA
 
 # The names of the application's topics.
@@ -13,6 +14,7 @@ TRANSACTIONS_TOPIC = "inventory-transactions"
 INVENTORY_TOPIC = "inventory"
 REJECTIONS_TOPIC = "rejected-transactions"
 ALERTS_TOPIC = "potential-fraud-alert"
+ALL_TOPICS = (TRANSACTIONS_TOPIC, INVENTORY_TOPIC, REJECTIONS_TOPIC, ALERTS_TOPIC)
 
 
 class Topics(Protocol):
@@ -36,6 +38,7 @@ class FolderTopics:
         return f"{self.root}/{topic}"
 
     def subscribe(self, topic: str) -> DataFrame:
+        Location(self.spark, self.path(topic)).make_folder()
         return stream_folder(self.spark, self.path(topic), RECORD_SCHEMA)
 
     def publish(self, topic: str, records: DataFrame, batch_id: int) -> None:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.concurrency import concurrently
-from shelfwatch.functions.times import instant
 from shelfwatch.operators.numbering import number_rows
 from shelfwatch.operators.running import highest, with_running
 from shelfwatch.operators.segments import plan_segments
@@ -34,8 +33,8 @@ from shelfwatch.sources.topics import (
     FolderTopics,
     Topics,
 )
-from shelfwatch.streaming.job import StreamJob, highest_micros, highest_of
-from shelfwatch.streaming.ledger import Consumer, TimedBatch, TimedLedger
+from shelfwatch.streaming.job import StreamJob, highest_of
+from shelfwatch.streaming.ledger import Consumer, StoredLedger, TimedBatch, TimedLedger
 from shelfwatch.streaming.windows import AlertTracker
 
 logger = logging.getLogger(__name__)
@@ -65,9 +64,12 @@ class Application(StreamJob):
         self.topics = topics or FolderTopics(spark, f"{output}/topics")
         self.layout = records.transaction_layout(reads_twelve_hour)
         self.writes_twelve_hour = writes_twelve_hour
-        self.timed = TimedLedger(spark, output, progress)
-        self.ledger = self.timed.ledger
-        self.tracker = rule and AlertTracker(spark, output, progress, rule, self.ledger.rows)
+        self.tracker = AlertTracker(spark, output, progress, rule) if rule else None
+        self.ledger = (
+            TimedLedger(spark, output, progress, self._raise_alerts)
+            if rule
+            else StoredLedger(spark, output, progress)
+        )
         self.quarantine = self.output_log("quarantine")
         self.reports = Journal(spark, f"{progress}/reports")
         self.alert_offsets = Journal(spark, f"{progress}/alert_offsets")
@@ -77,7 +79,7 @@ class Application(StreamJob):
         return self.reports.latest().get("total_updates", 0)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        saved = self.reports.latest(batch_id)
+        saved = self.reports.before(batch_id)
         if saved and saved["windowed"] != bool(self.tracker):
             raise ValueError("windows cannot be turned on or off in a job that has already run")
         decoded = self._decode(self._new_records(batch, saved.get("offset")), batch_id)
@@ -94,7 +96,7 @@ class Application(StreamJob):
             self.spark,
             counts.first,
             lambda: self.quarantine.append(quarantined, batch_id),
-            lambda: self._decide(transactions, batch_id),
+            lambda: self.ledger.extend(transactions, batch_id, *self.consumers(batch_id)),
         )
         self.reports.record(
             batch_id,
@@ -110,7 +112,8 @@ class Application(StreamJob):
         """What to do with a batch's decided rows."""
 
         def publish(topic: str, rows: DataFrame, layout: records.Layout) -> None:
-            encoded = records.encode_records(rows, layout, _POSITION, "key", self.writes_twelve_hour)
+            twelve_hour = self.writes_twelve_hour
+            encoded = records.encode_records(rows, layout, _POSITION, "key", twelve_hour)
             self.topics.publish(topic, encoded, batch_id)
 
         def publish_updates(decided: DataFrame) -> None:
@@ -143,37 +146,23 @@ class Application(StreamJob):
                 F.expr("if(reason is null and txn_time is not null, null, record_value)"),
             )
         )
-        if not self.tracker or self.timed.highest_time(batch_id) is not None:
+        if not self.tracker or self.ledger.highest_time(batch_id) is not None:
             return decoded
         # Until some record has had a time, there is none to give to those that lack it.
         first_timed = decoded.where("txn_time is not null").agg(F.min("log_offset")).first()[0]
         too_early = F.lit(True) if first_timed is None else F.col("log_offset") < first_timed
         return decoded.withColumn("reason", F.coalesce("reason", F.when(too_early, "missing_time")))
 
-    def _decide(self, transactions: DataFrame, batch_id: int) -> None:
-        if not self.tracker:
-            self.ledger.extend(transactions, batch_id, *self.consumers(batch_id))
-            return
-
-        def raise_alerts(batch: TimedBatch) -> None:
-            alerts, arrival = concurrently(
-                self.spark,
-                lambda: self.tracker.update(batch),
-                lambda: highest_micros(transactions, "logged_at"),
-            )
-            self._publish_alerts(alerts.withColumn("logged_at", instant(arrival)), batch_id)
-
-        self.timed.extend(transactions, batch_id, raise_alerts, *self.consumers(batch_id))
-
-    def _publish_alerts(self, alerts: DataFrame, batch_id: int) -> None:
+    def _raise_alerts(self, batch: TimedBatch) -> None:
         """Alerts get offsets of their own, since equal ones must be told from redeliveries."""
-        first = self.alert_offsets.latest(batch_id).get("next", 0)
-        numbered = number_rows(alerts, ["window_end", "item_id"], "log_offset", first)
-        encoded = records.encode_records(numbered, records.ALERT, _POSITION)
-        count, _ = concurrently(
-            self.spark, alerts.count, lambda: self.topics.publish(ALERTS_TOPIC, encoded, batch_id)
-        )
-        self.alert_offsets.record(batch_id, next=first + count)
+        alerts = self.tracker.update(batch)
+        first = self.alert_offsets.before(batch.batch_id).get("next", 0)
+        numbered, count = number_rows(alerts, ["window_end", "item_id"], "log_offset", first)
+        arrival = self.ledger.rows.read([batch.batch_id]).agg(F.max("logged_at")).scalar()
+        position = ["log_offset", arrival.alias("logged_at")]
+        encoded = records.encode_records(numbered, records.ALERT, position)
+        self.topics.publish(ALERTS_TOPIC, encoded, batch.batch_id)
+        self.alert_offsets.record(batch.batch_id, next=first + count)
 
 
 def _as_sent(decided: DataFrame) -> DataFrame:
@@ -189,7 +178,8 @@ def merge_partitions(batch: DataFrame, first_offset: int) -> DataFrame:
     partitions = plan_segments(batch, ["log_partition"], ["log_offset"])
     paced = materialize(with_running(batch, partitions, arrival=highest("logged_at")))
     order = ["arrival", "log_partition", "log_offset"]
-    return number_rows(paced, order, "log_offset", first_offset).select(*records.RECORD_COLUMNS)
+    numbered, _ = number_rows(paced, order, "log_offset", first_offset)
+    return numbered.select(*records.RECORD_COLUMNS)
 
 
 class InventoryTableJob(Application):
@@ -224,6 +214,6 @@ def run_application(
     return application
 
 
-def start_on_topics(application: Application, interval: str = "10 seconds") -> StreamingQuery:
-    """Run without end, reading the transaction topic beside those that are published to."""
+def start_on_topics(application: Application, interval: str | None) -> StreamingQuery:
+    """Read the transaction topic beside those published to; without end, given an ``interval``."""
     return application.start(application.topics.subscribe(TRANSACTIONS_TOPIC), interval)

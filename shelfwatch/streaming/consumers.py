@@ -1,5 +1,6 @@
 """Subscribers to feeds of keyed records."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,12 @@ from pyspark.sql import functions as F
 from shelfwatch.concurrency import concurrently
 from shelfwatch.functions.strict_json import Layout
 from shelfwatch.functions.times import MICROS, utc_date
-from shelfwatch.operators.fold import fold
-from shelfwatch.operators.rules import Rule
-from shelfwatch.operators.segments import plan_segments
+from shelfwatch.operators.rules import StepRule
 from shelfwatch.plans import records
 from shelfwatch.sources.batch_log import Journal
 from shelfwatch.sources.keyed_table import KeyedTable
 from shelfwatch.sources.scratch import materialize
+from shelfwatch.streaming.fold import FoldJob
 from shelfwatch.streaming.job import StreamJob, highest_of
 
 
@@ -42,7 +42,7 @@ class FeedConsumer(StreamJob):
         self.offsets = Journal(spark, f"{progress}/offsets")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        reached = self.offsets.latest(batch_id).get("highest")
+        reached = self.offsets.before(batch_id).get("highest")
         fresh = batch if reached is None else self._without_stored(batch, batch_id, reached)
         decoded = materialize(
             records.decode_records(records.once_per_offset(fresh), self.layout).withColumn(
@@ -70,14 +70,20 @@ class FeedConsumer(StreamJob):
         return self.delivered.read().unionByName(unreadable, allowMissingColumns=True)
 
     def _without_stored(self, batch: DataFrame, batch_id: int, reached: int) -> DataFrame:
-        """Look up only offsets that can have been seen, and only in that range of the outputs."""
+        """Look up only offsets that can have been seen, and only in batches that got so far."""
         offset = F.col("log_offset")
         suspects = batch.where(offset <= reached)
         lowest = suspects.agg(F.min(offset)).first()[0]
         if lowest is None:
             return batch
+
+        def got_so_far(earlier_batch: int) -> bool:
+            highest = self.offsets.read(earlier_batch)["highest"]
+            return highest is not None and highest >= lowest
+
+        candidates = range(bisect_left(range(batch_id), True, key=got_so_far), batch_id)
         delivered, quarantined = (
-            log.read(log.batch_ids(batch_id)).select(offset).where(offset >= lowest)
+            log.read(candidates).select(offset).where(offset >= lowest)
             for log in (self.delivered, self.quarantine)
         )
         stragglers = suspects.join(delivered.union(quarantined), "log_offset", "left_anti")
@@ -109,33 +115,22 @@ class AlertEnricher(FeedConsumer):
         super().deliver(enriched, batch_id)
 
 
-class _PauseRule(Rule):
-    """Lets an alert through unless the last one let through came less than a pause before it.
+def pause_rule(pause_seconds: int) -> StepRule:
+    """Let an alert through unless the last one let through came less than a pause before it.
 
-    The state is that one's time and the number muted since. A row with ``muted_so_far`` is no
-    alert but the state saved by an earlier batch.
+    The state holds that one's time, the number muted since, and for an alert that is let through
+    the number that were muted before it.
     """
+    pause = pause_seconds * MICROS
 
-    reads = ("micros", "muted_so_far")
-    writes = "muted_before bigint, notified_micros bigint, muted bigint"
-    initial = (None, 0)
-
-    def __init__(self, pause_micros: int):
-        self.pause_micros = pause_micros
+    def step(state: tuple, time: int) -> tuple:
+        notified, muted, _ = state
+        if notified is None or time - notified >= pause:
+            return time, 0, muted
+        return notified, muted + 1, None
 
-    def scan(self, state: tuple, times: list, saved_counts: list) -> tuple[tuple, Sequence]:
-        notified, muted = state
-        rows = []
-        for time, saved_count in zip(times, saved_counts):
-            muted_before = None
-            if saved_count is not None:
-                notified, muted = time, saved_count
-            elif notified is None or time - notified >= self.pause_micros:
-                muted_before, notified, muted = muted, time, 0
-            else:
-                muted += 1
-            rows.append((muted_before, notified, muted))
-        return (notified, muted), list(zip(*rows))
+    state_type = "struct<notified_micros: bigint, muted: bigint, muted_before: bigint>"
+    return StepRule(["unix_micros(logged_at)"], state_type, (None, 0, None), step)
 
 
 class AlertNotifier(FeedConsumer):
@@ -143,36 +138,22 @@ class AlertNotifier(FeedConsumer):
 
     def __init__(self, spark: SparkSession, output: str, progress: str, pause_seconds: int = 600):
         super().__init__(spark, output, progress, records.ALERT)
-        self.rule = _PauseRule(pause_seconds * MICROS)
+        rule = pause_rule(pause_seconds)
+        self.pauses = FoldJob(spark, output, progress, ["item_id"], ["log_offset"], rule)
         self.notifications = self.output_log("notifications")
-        self.pauses = KeyedTable(spark, f"{progress}/pauses", ["item_id"])
 
     def deliver(self, rows: DataFrame, batch_id: int) -> None:
-        alerts = rows.where("key_item_id is not null").selectExpr(
-            "log_offset",
-            "key_item_id as item_id",
-            "unix_micros(logged_at) as micros",
-            "rejected_count",
-            "cast(null as bigint) as muted_so_far",
-        )
-        segments = plan_segments(alerts, ["item_id"], ["log_offset"])
-        if (saved := self.pauses.read(before=batch_id, only=alerts)) is not None:
-            alerts = alerts.unionByName(saved, allowMissingColumns=True)
-        judged = materialize(fold(alerts, segments, self.rule))
-        notified = judged.where("muted_before is not null").selectExpr(
-            "log_offset",
-            "item_id",
-            "timestamp_micros(micros) as notified_at",
-            "rejected_count",
-            "muted_before",
-        )
-        pauses = judged.groupBy("item_id").agg(
-            F.max_by("notified_micros", "log_offset").alias("micros"),
-            F.max_by("muted", "log_offset").alias("muted_so_far"),
-        )
         concurrently(
             self.spark,
             lambda: self.delivered.append(rows, batch_id),
-            lambda: self.notifications.append(notified, batch_id),
-            lambda: self.pauses.merge(pauses, batch_id),
+            lambda: self._notify(rows, batch_id),
+        )
+
+    def _notify(self, rows: DataFrame, batch_id: int) -> None:
+        alerts = rows.where("key_item_id is not null").selectExpr(
+            "log_offset", "key_item_id as item_id", "logged_at", "rejected_count"
         )
+        self.pauses.process(alerts, batch_id)
+        judged = self.pauses.folded.read([batch_id]).select(*alerts.columns, "state.muted_before")
+        notified = judged.where("muted_before is not null")
+        self.notifications.append(notified.withColumnRenamed("logged_at", "notified_at"), batch_id)

@@ -1,37 +1,64 @@
-"""The ordered fold on a stream, with each key's state in Spark's state store."""
+"""A caller's own ordered rule on a stream.
 
-import pickle
-from collections.abc import Iterator, Sequence
+Each micro-batch goes through the same ``fold`` as a table does, so a key that fills a batch is
+still split over tasks. Spark's per-key state operators would hand all its rows to one task.
+"""
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from collections.abc import Sequence
+from dataclasses import replace
 
-from shelfwatch.operators.rules import Rule
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfwatch.operators.fold import fold
+from shelfwatch.operators.rules import StepRule
+from shelfwatch.operators.segments import as_one, plan_segments
+from shelfwatch.sources.keyed_table import KeyedTable
+from shelfwatch.streaming.job import StreamJob
 
-def fold_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[str], rule: Rule) -> DataFrame:
-    """Apply the same rule as ``fold`` does to a stream, in append mode. State never expires.
 
-    A trigger touches only the keys in its batch, which suits short intervals over many keys. In
-    return one key's rows of one micro-batch are sorted in one task, so limit the batch size at the
-    source. Rows must arrive in order across batches, and integer columns must not hold nulls,
-    which pandas would turn into floats.
+class FoldJob(StreamJob):
+    """Appends every row to ``folded`` with the ``state`` after it. States never expire.
+
+    Rows must arrive in ``order`` across micro-batches, and the order columns must not be null.
     """
-    written = StructType.fromDDL(rule.writes)
-
-    def advance(_: tuple, chunks: Iterator[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(chunks).sort_values(list(order))
-        state = pickle.loads(saved.get[0]) if saved.exists else rule.initial
-        state, produced = rule.scan(state, *(rows[name].tolist() for name in rule.reads))
-        saved.update((pickle.dumps(state),))
-        yield rows.assign(**dict(zip(written.names, produced)))
-
-    return stream.groupBy(*keys).applyInPandasWithState(
-        advance,
-        outputStructType=StructType([*stream.schema.fields, *written.fields]),
-        stateStructType="state binary",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        progress: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        rule: StepRule,
+    ):
+        super().__init__(spark, output, progress)
+        self.keys = keys
+        self.order = order
+        self.rule = _resumable(rule)
+        self.folded = self.output_log("folded")
+        self.states = KeyedTable(spark, f"{progress}/states", keys)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.selectExpr(
+            "*", "false as _resumes", f"cast(null as {self.rule.result_type}) as _saved"
+        )
+        if (saved := self.states.read(before=batch_id, only=batch)) is not None:
+            resumptions = saved.selectExpr(*self.keys, "true as _resumes", "state as _saved")
+            rows = rows.unionByName(resumptions, allowMissingColumns=True)
+        results = fold(rows, plan_segments(batch, self.keys, self.order), state=self.rule)
+        stored = self.folded.append(
+            results.where("not _resumes").select(*batch.columns, "state"), batch_id
+        )
+        last_state = F.max_by("state", as_one(self.order)).alias("state")
+        self.states.merge(stored.groupBy(*self.keys).agg(last_state), batch_id)
+
+
+def _resumable(rule: StepRule) -> StepRule:
+    """Let a saved state come in as a row without a position, which sorts first in its key."""
+    step = rule.step
+    return replace(
+        rule,
+        reads=["_resumes", "_saved", *rule.reads],
+        step=lambda state, resumes, saved, *values: saved if resumes else step(state, *values),
     )

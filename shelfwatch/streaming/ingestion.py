@@ -6,15 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.concurrency import concurrently
+from shelfwatch.operators.numbering import number_rows
 from shelfwatch.plans import records, requests
+from shelfwatch.sources.batch_log import Journal
 from shelfwatch.sources.scratch import materialize
+from shelfwatch.sources.topics import TRANSACTIONS_TOPIC, Topics
 from shelfwatch.streaming.job import StreamJob
 
 
+def _stored_for_splitting(judged: DataFrame) -> DataFrame:
+    """Parse once for both outputs, keeping the bodies of refused requests only."""
+    refused_body = F.expr(f"if({requests.IS_ACCEPTED}, null, body)")
+    return materialize(judged.withColumn("body", refused_body))
+
+
 class RequestIngestion(StreamJob):
     """Publishes each single request once as a keyed record, or quarantines it with the reason.
 
-    Both outputs carry the columns in ``position``, which give the order of arrival.
+    Nothing is shuffled. Both outputs carry the columns in ``position``, which give the order of
+    arrival.
     """
 
     position: Sequence[str] = ("request_id",)
@@ -29,8 +39,7 @@ class RequestIngestion(StreamJob):
         return requests.validate_bodies(bodies)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        refused_body = F.expr(f"if({requests.IS_ACCEPTED}, null, body)")
-        judged = materialize(self.validate(batch).withColumn("body", refused_body))
+        judged = _stored_for_splitting(self.validate(batch))
         arrival = [*self.position, "received_at"]
         encoded = records.encode_records(
             requests.accepted_transactions(judged, *arrival),
@@ -62,3 +71,49 @@ class BulkRequestIngestion(RequestIngestion):
 
     def validate(self, bodies: DataFrame) -> DataFrame:
         return requests.validate_bulk_bodies(bodies)
+
+
+class CallGateway(StreamJob):
+    """Merges single and bulk calls into the one ordered topic that the application reads.
+
+    Calls have a ``call_id``, ``received_at``, ``in_bulk`` and ``body``. Their accepted requests get
+    consecutive offsets in order of arrival, and the others go to ``quarantine``. ``spacing`` stamps
+    the elements of a bulk call that many seconds apart, as if they had been sent one by one.
+    """
+
+    order = ("received_at", "in_bulk", "call_id", "element_index")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        progress: str,
+        topics: Topics,
+        spacing: int = 0,
+        twelve_hour: bool = False,
+    ):
+        super().__init__(spark, output, progress)
+        self.topics = topics
+        self.spacing = spacing
+        self.twelve_hour = twelve_hour
+        self.quarantine = self.output_log("quarantine")
+        self.offsets = Journal(spark, f"{progress}/offsets")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        judged = _stored_for_splitting(requests.validate_calls(batch, self.spacing))
+        first = self.offsets.before(batch_id).get("next", 0)
+        accepted = requests.accepted_transactions(judged, *self.order)
+        numbered, count = number_rows(accepted, self.order, "log_offset", first)
+        encoded = records.encode_records(
+            numbered,
+            records.TRANSACTION,
+            ["log_offset", F.col("received_at").alias("logged_at")],
+            twelve_hour=self.twelve_hour,
+        )
+        refused = requests.refused_requests(judged, *self.order, "body")
+        concurrently(
+            self.spark,
+            lambda: self.topics.publish(TRANSACTIONS_TOPIC, encoded, batch_id),
+            lambda: self.quarantine.append(refused, batch_id),
+        )
+        self.offsets.record(batch_id, next=first + count)

@@ -6,13 +6,13 @@ fold as a whole history does, which splits a busy item, and lets all items share
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.concurrency import concurrently
 from shelfwatch.functions.times import instant
-from shelfwatch.operators.segments import Segments
 from shelfwatch.plans import event_time, ledger
 from shelfwatch.sources.batch_log import BatchLog, Journal
 from shelfwatch.sources.keyed_table import KeyedTable
@@ -35,30 +35,27 @@ class StoredLedger:
 
     def unseen(self, transactions: DataFrame, batch_id: int) -> DataFrame:
         """The transactions beyond the position that earlier batches reached."""
-        position = self.positions.latest(batch_id).get("seq")
+        position = self.positions.before(batch_id).get("seq")
         return transactions if position is None else transactions.where(F.col("seq") > position)
 
-    def extend(
-        self,
-        transactions: DataFrame,
-        batch_id: int,
-        *consumers: Consumer,
-        segments: Segments | None = None,
-    ) -> None:
+    def extend(self, transactions: DataFrame, batch_id: int, *consumers: Consumer) -> None:
         """Decide a batch once, store it, and hand it to all consumers side by side."""
         fresh = self.unseen(transactions, batch_id)
         opening = self.stock.read(before=batch_id, only=fresh)
-        decided = self.rows.append(ledger.decide(fresh, segments, opening), batch_id)
+        self._store(ledger.decide(fresh, opening=opening), batch_id, *consumers)
+
+    def _store(self, decided: DataFrame, batch_id: int, *consumers: Consumer) -> None:
+        stored = self.rows.append(decided, batch_id)
         closing = [F.max_by("stock_after", "seq").alias("stock")]
-        if "window_time" in decided.columns:
+        if "window_time" in stored.columns:
             closing.append(F.max("window_time").alias("window_time"))
         last_seq, *_ = concurrently(
             self.spark,
-            lambda: decided.agg(F.max("seq")).first()[0],
-            lambda: self.stock.merge(decided.groupBy("item_id").agg(*closing), batch_id),
-            *(lambda consume=consume: consume(decided) for consume in consumers),
+            lambda: stored.agg(F.max("seq")).first()[0],
+            lambda: self.stock.merge(stored.groupBy("item_id").agg(*closing), batch_id),
+            *(partial(consume, stored) for consume in consumers),
         )
-        position = highest_of(last_seq, self.positions.latest(batch_id).get("seq"))
+        position = highest_of(last_seq, self.positions.before(batch_id).get("seq"))
         self.positions.record(batch_id, seq=position)
 
 
@@ -72,45 +69,48 @@ class TimedBatch:
     clock: int | None
 
 
-class TimedLedger:
-    """A stored ledger that also assigns event times and keeps the clock that closes windows."""
+class TimedLedger(StoredLedger):
+    """A stored ledger that also assigns event times and keeps the clock that closes windows.
 
-    def __init__(self, spark: SparkSession, output: str, progress: str):
-        self.spark = spark
-        self.ledger = StoredLedger(spark, output, progress)
+    ``on_rejections`` runs beside the consumers of every batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        progress: str,
+        on_rejections: Callable[[TimedBatch], object] | None = None,
+    ):
+        super().__init__(spark, output, progress)
+        self.on_rejections = on_rejections
         self.clocks = Journal(spark, f"{progress}/clocks")
 
     def highest_time(self, batch_id: int) -> int | None:
         """The highest ``txn_time`` in the batches before, in epoch microseconds."""
-        return self.clocks.latest(batch_id).get("highest_time")
+        return self.clocks.before(batch_id).get("highest_time")
 
-    def extend(
-        self,
-        transactions: DataFrame,
-        batch_id: int,
-        on_rejections: Callable[[TimedBatch], object] | None = None,
-        *consumers: Consumer,
-    ) -> None:
-        """Like ``StoredLedger.extend``, with one more consumer for the timed rejections."""
-        saved = self.clocks.latest(batch_id)
+    def extend(self, transactions: DataFrame, batch_id: int, *consumers: Consumer) -> None:
+        saved = self.clocks.before(batch_id)
         time_before, clock_before = saved.get("highest_time"), saved.get("clock")
-        fresh = self.ledger.unseen(transactions, batch_id)
-        (timed, log, items), batch_time = concurrently(
+        fresh = self.unseen(transactions, batch_id)
+        (timed, log, items), opening, batch_time = concurrently(
             self.spark,
             lambda: event_time.prepare(fresh, instant(time_before)),
+            lambda: self.stock.read(before=batch_id, only=fresh),
             lambda: highest_micros(fresh, "txn_time"),
         )
 
         def advance_clock(decided: DataFrame) -> None:
             rejected = ledger.rejections(decided).where("window_time is not null")
             clock = highest_of(clock_before, highest_micros(rejected, "window_time"))
-            if on_rejections:
+            if self.on_rejections:
                 clocked = event_time.with_stream_time(rejected, log, instant(clock_before))
-                on_rejections(TimedBatch(batch_id, clocked, clock_before, clock))
+                self.on_rejections(TimedBatch(batch_id, clocked, clock_before, clock))
             highest_time = highest_of(time_before, batch_time)
             self.clocks.record(batch_id, highest_time=highest_time, clock=clock)
 
-        self.ledger.extend(timed, batch_id, advance_clock, *consumers, segments=items)
+        self._store(ledger.decide(timed, items, opening), batch_id, advance_clock, *consumers)
 
 
 class LedgerJob(StreamJob):
@@ -122,8 +122,9 @@ class LedgerJob(StreamJob):
         self.quarantine = self.output_log("quarantine")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        skipped = ledger.undecidable(self.ledger.unseen(batch, batch_id))
         concurrently(
             self.spark,
             lambda: self.ledger.extend(batch, batch_id),
-            lambda: self.quarantine.append(ledger.undecidable(batch), batch_id),
+            lambda: self.quarantine.append(skipped, batch_id),
         )

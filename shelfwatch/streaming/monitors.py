@@ -64,7 +64,8 @@ class EarlyAlertJob(StreamJob):
         rule = self.rule
         ranged = with_window_range(rejected, rule, "window_time")
         leading = self._first_few(ranged, [*ITEM, "first_window", "last_window"], F.col("seq"))
-        spread = spread_over_windows(leading.withColumn("row_count", F.lit(1)), ITEM, rule.threshold)
+        counted = leading.withColumn("row_count", F.lit(1))
+        spread = spread_over_windows(counted, ITEM, rule.threshold)
         is_new = F.isnotnull("logged_at")
         return (
             self._first_few(spread, [*ITEM, BLOCK, "window"], F.col("seq"))
@@ -102,7 +103,7 @@ class _ArrivalMonitor(StreamJob):
         """The rows to write for some final cases."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.clocks.latest(batch_id + 1).get("finished"):
+        if self.clocks.has(batch_id) and self.clocks.read(batch_id).get("finished"):
             raise ValueError("this job was finished and cannot take more input")
         self.ledger.extend(batch, batch_id, lambda decided: self._watch(decided, batch_id))
 
@@ -111,18 +112,19 @@ class _ArrivalMonitor(StreamJob):
         saved = self.clocks.latest()
         if not saved or saved.get("finished"):
             return
-        batch_id = self.clocks.latest_batch() + 1
-        remaining = self.report(self.open_cases.read_latest(batch_id), instant(saved["clock"]))
+        batch_id = self.clocks.next_batch()
+        remaining = self.report(self.open_cases.read([batch_id - 1]), instant(saved["clock"]))
         self.reports.append(remaining, batch_id)
         self.clocks.record(batch_id, finished=True)
 
     def _watch(self, decided: DataFrame, batch_id: int) -> None:
+        still_open = self.open_cases.read([batch_id - 1]) if batch_id else None
         cases, arrival = concurrently(
             self.spark,
-            lambda: materialize(self.update_cases(decided, self.open_cases.read_latest(batch_id))),
+            lambda: materialize(self.update_cases(decided, still_open)),
             lambda: highest_micros(decided, "logged_at"),
         )
-        clock = highest_of(arrival, self.clocks.latest(batch_id).get("clock"))
+        clock = highest_of(arrival, self.clocks.before(batch_id).get("clock"))
         certain = instant(None if clock is None else clock - self.lateness * MICROS)
         final = self.is_final(certain)
         concurrently(
@@ -185,7 +187,12 @@ class StockoutEscalationJob(_ArrivalMonitor):
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, progress: str, patience: int = HOUR, lateness: int = 0
+        self,
+        spark: SparkSession,
+        output: str,
+        progress: str,
+        patience: int = HOUR,
+        lateness: int = 0,
     ):
         super().__init__(spark, output, progress, "escalations", lateness)
         self.patience_micros = patience * MICROS
@@ -196,7 +203,8 @@ class StockoutEscalationJob(_ArrivalMonitor):
         )
         if still_open is not None:
             turns = turns.union(still_open.selectExpr("item_id", "start_seq", "started_at", "true"))
-        paired = with_running(turns, plan_segments(turns, ITEM, ["seq"]), ending=next_row("logged_at"))
+        segments = plan_segments(turns, ITEM, ["seq"])
+        paired = with_running(turns, segments, ending=next_row("logged_at"))
         return paired.where("sells_out").selectExpr(
             "item_id",
             "seq as start_seq",

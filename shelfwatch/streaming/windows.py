@@ -1,5 +1,7 @@
 """Window counts and alerts over a stream of typed transactions."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,16 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.concurrency import concurrently
 from shelfwatch.functions.times import MICROS, instant
 from shelfwatch.operators.windows import WindowRule, count_ranges, sum_windows, with_window_range
-from shelfwatch.plans import event_time, ledger
+from shelfwatch.plans import ledger
 from shelfwatch.plans.alerts import ITEM, describe_alerts, describe_windows
 from shelfwatch.sources.batch_log import BatchLog, Journal, stream_folder
 from shelfwatch.sources.keyed_table import KeyedTable
 from shelfwatch.streaming.job import StreamJob, highest_of, trigger_for
-from shelfwatch.streaming.ledger import TimedBatch, TimedLedger
+from shelfwatch.streaming.ledger import StoredLedger, TimedBatch, TimedLedger
 
 
-def _counted_ranges(rejections: DataFrame, rule: WindowRule) -> DataFrame:
-    return count_ranges(with_window_range(rejections, rule, "window_time", "stream_time"), ITEM)
+def _counted_ranges(rejections: DataFrame, rule: WindowRule, clock: str | None) -> DataFrame:
+    return count_ranges(with_window_range(rejections, rule, "window_time", clock), ITEM)
 
 
 class AlertTracker:
@@ -26,59 +28,65 @@ class AlertTracker:
     new rule, and their counts so far are rebuilt from the ledger, so no burst is split or lost.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, progress: str, rule: WindowRule, history: BatchLog
-    ):
+    def __init__(self, spark: SparkSession, output: str, progress: str, rule: WindowRule):
         self.spark = spark
         self.rule = rule
-        self.history = history
+        self.history = StoredLedger(spark, output, progress).rows
         self.alerts = BatchLog(spark, f"{output}/alerts")
         self.open_windows = BatchLog(spark, f"{progress}/open_windows")
         self.journal = Journal(spark, f"{progress}/closed_windows")
 
     def update(self, batch: TimedBatch) -> DataFrame:
         """Count a batch's rejections and return the alerts of the windows that it closed."""
-        rule = self.rule
-        saved = self.journal.latest(batch.batch_id)
-        closed_before = saved.get("closed_until")
-        closed_until = closed_before
-        if batch.clock is not None:
-            closed_until = highest_of(closed_before, batch.clock - rule.grace * MICROS)
-
-        shape = [rule.size, rule.hop, rule.grace]
-        ranges = _counted_ranges(batch.rejections, rule)
-        if closed_before is not None:
-            same_windows = saved["shape"] == shape
-            earlier = self._saved(batch.batch_id) if same_windows else self._recount(batch.batch_id, closed_before)
-            ranges = self._ending_after(ranges.unionByName(earlier), closed_before)
-
-        first_open = rule.first_window(instant(closed_until))
-        closed = sum_windows(ranges, ITEM, rule.threshold).where(F.col("window") < first_open)
-        still_open = sum_windows(self._ending_after(ranges, closed_until), ITEM)
+        rule, closed_until = self._pin(batch)
+        counted = _counted_ranges(batch.rejections, rule, clock="stream_time")
+        still_open = _open_ranges(batch.rejections, rule, closed_until)
+        saved = self.journal.before(batch.batch_id)
+        if (closed_before := saved.get("closed_until")) is not None:
+            earlier = self._earlier_ranges(batch.batch_id, saved, rule)
+            counted = _ending_after(counted, rule, closed_before).unionByName(earlier)
+            still_open = still_open.unionByName(_ending_after(earlier, rule, closed_until))
+
+        is_closed = F.col("window") < rule.first_window(instant(closed_until))
+        closed = sum_windows(counted, ITEM, rule.threshold).where(is_closed)
         alerts, _ = concurrently(
             self.spark,
             lambda: self.alerts.append(describe_alerts(closed, rule), batch.batch_id),
-            lambda: self.open_windows.append(still_open, batch.batch_id),
+            lambda: self.open_windows.append(sum_windows(still_open, ITEM), batch.batch_id),
         )
-        self.journal.record(batch.batch_id, closed_until=closed_until, shape=shape)
         return alerts
 
-    def _ending_after(self, ranges: DataFrame, micros: int | None) -> DataFrame:
-        first = F.greatest("first_window", self.rule.first_window(instant(micros)))
-        return ranges.withColumn("first_window", first)
+    def _pin(self, batch: TimedBatch) -> tuple[WindowRule, int | None]:
+        """Settle the batch's rule and how far it closes windows, before anything is written.
 
-    def _saved(self, batch_id: int) -> DataFrame:
-        return self.open_windows.read_latest(batch_id).selectExpr(
-            "item_id", "window as first_window", "window as last_window", "row_count"
-        )
+        A batch that failed midway so keeps its rule, even if the restart brings another.
+        """
+        closed_until = self.journal.before(batch.batch_id).get("closed_until")
+        if batch.clock is not None:
+            closed_until = highest_of(closed_until, batch.clock - self.rule.grace * MICROS)
+        self.journal.record(batch.batch_id, closed_until=closed_until, rule=asdict(self.rule))
+        pinned = self.journal.read(batch.batch_id)
+        return WindowRule(**pinned["rule"]), pinned["closed_until"]
+
+    def _earlier_ranges(self, batch_id: int, saved: dict, rule: WindowRule) -> DataFrame:
+        if saved["rule"] == asdict(rule):
+            return self.open_windows.read([batch_id - 1]).selectExpr(
+                "item_id", "window as first_window", "window as last_window", "row_count"
+            )
+        rejected = ledger.rejections(self.history.read(range(batch_id)))
+        return _open_ranges(rejected, rule, saved["closed_until"])
+
+
+def _ending_after(ranges: DataFrame, rule: WindowRule, micros: int | None) -> DataFrame:
+    first = F.greatest("first_window", rule.first_window(instant(micros)))
+    return ranges.withColumn("first_window", first)
 
-    def _recount(self, batch_id: int, closed_until: int) -> DataFrame:
-        """Older rejections lie in no open window, and cannot have set the clock of these ones."""
-        recent = ledger.rejections(self.history.read(self.history.batch_ids(batch_id))).where(
-            F.col("window_time") > instant(closed_until - self.rule.size * MICROS)
-        )
-        clocked = event_time.with_stream_time(recent, event_time.log_segments(recent))
-        return _counted_ranges(clocked, self.rule)
+
+def _open_ranges(rejections: DataFrame, rule: WindowRule, closed_until: int | None) -> DataFrame:
+    """Counts for the windows that are still open, for which no rejection can have been late."""
+    oldest = None if closed_until is None else closed_until - rule.size * MICROS
+    recent = rejections.where(F.col("window_time") > instant(oldest))
+    return _ending_after(_counted_ranges(recent, rule, clock=None), rule, closed_until)
 
 
 class AlertJob(StreamJob):
@@ -86,35 +94,36 @@ class AlertJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str, rule: WindowRule):
         super().__init__(spark, output, progress)
-        self.timed = TimedLedger(spark, output, progress)
-        self.tracker = AlertTracker(spark, output, progress, rule, self.timed.ledger.rows)
+        self.tracker = AlertTracker(spark, output, progress, rule)
+        self.ledger = TimedLedger(spark, output, progress, self.tracker.update)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.timed.extend(batch, batch_id, self.tracker.update)
+        self.ledger.extend(batch, batch_id)
 
 
 class RunningCountsJob(StreamJob):
     """Keeps a table of rejections per item and window up to date, open windows included."""
 
+    keys = ("item_id", "window_start", "window_end")
+
     def __init__(self, spark: SparkSession, output: str, progress: str, rule: WindowRule):
         super().__init__(spark, output, progress)
         self.rule = rule
-        self.timed = TimedLedger(spark, output, progress)
-        self.counts = KeyedTable(spark, f"{output}/counts", ["item_id", "window_start", "window_end"])
+        self.ledger = TimedLedger(spark, output, progress, self._upsert)
+        self.counts = KeyedTable(spark, f"{output}/counts", self.keys)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.timed.extend(batch, batch_id, self._upsert)
+        self.ledger.extend(batch, batch_id)
 
     def _upsert(self, batch: TimedBatch) -> None:
-        added = sum_windows(_counted_ranges(batch.rejections, self.rule), ITEM)
+        added = sum_windows(_counted_ranges(batch.rejections, self.rule, "stream_time"), ITEM)
         changed = describe_windows(added, self.rule)
         if batch.clock_before is not None:
             was_open = F.col("window_end") > instant(batch.clock_before - self.rule.grace * MICROS)
             stored = self.counts.read(before=batch.batch_id).where(was_open)
-            changed = (
-                changed.join(stored.withColumnRenamed("rejected_count", "before"), self.counts.keys, "left")
-                .withColumn("rejected_count", F.expr("rejected_count + coalesce(before, 0)"))
-                .drop("before")
+            before = stored.withColumnRenamed("rejected_count", "before")
+            changed = changed.join(before, list(self.keys), "left").selectExpr(
+                *self.keys, "rejected_count + coalesce(before, 0) as rejected_count"
             )
         self.counts.merge(changed, batch.batch_id)
 
@@ -127,7 +136,8 @@ def watermarked_alerts(decided: DataFrame, rule: WindowRule) -> DataFrame:
     """
     if rule.size % rule.hop:
         raise ValueError("the hop must divide the size for one count to serve both window kinds")
-    kinds = f"if(unix_seconds(window.start) % {rule.size} = 0, array('hopping', 'tumbling'), array('hopping'))"
+    is_tumbling = f"unix_seconds(window.start) % {rule.size} = 0"
+    kinds = f"if({is_tumbling}, array('hopping', 'tumbling'), array('hopping'))"
     return (
         ledger.rejections(decided)
         .where("window_time is not null")
@@ -151,11 +161,11 @@ class DualWindowJob(StreamJob):
     def __init__(self, spark: SparkSession, output: str, progress: str, rule: WindowRule):
         super().__init__(spark, output, progress)
         self.rule = rule
-        self.timed = TimedLedger(spark, output, progress)
+        self.ledger = TimedLedger(spark, output, progress)
         self.alerts_path = f"{output}/alerts"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.timed.extend(batch, batch_id)
+        self.ledger.extend(batch, batch_id)
 
     def run(self, stream: DataFrame) -> None:
         super().run(stream)
@@ -163,7 +173,7 @@ class DualWindowJob(StreamJob):
 
     def start_alerts(self, interval: str | None = None) -> StreamingQuery:
         """Start the second query, once the ledger has its first batch."""
-        rows = self.timed.ledger.rows
+        rows = self.ledger.rows
         decided = stream_folder(self.spark, rows.folder.path, rows.schema())
         return (
             watermarked_alerts(decided, self.rule)

@@ -18,10 +18,11 @@ START = datetime(2024, 2, 26)
 DAYS = 14
 BUSY_ITEM = 7
 ITEMS = [-(2**63), -5, 0, 1, 2, 3, 11, 12, 13, 14, 15, 16, 2**53 + 1, 2**53 + 2, 2**63 - 1]
-NAMES = [None, "", "lamp", "Lamp", "lamp ", "caf\u00e9", "cafe\u0301", 'a"b\\c/\n\x1f\x7f', "\U0001f4e6"]
+NAMES = [None, "", "lamp", "Lamp", "lamp "]
+NAMES += ["caf\u00e9", "cafe\u0301", 'a"b\\c/\n\x1f\x7f', "\U0001f4e6"]
 
-_INT, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us", "UTC")
-_RECORD = {"log_offset": _INT, "record_key": pa.binary(), "record_value": pa.binary(), "logged_at": _TIME}
+_INT, _TEXT, _BYTES, _TIME = pa.int64(), pa.string(), pa.binary(), pa.timestamp("us", "UTC")
+_RECORD = {"log_offset": _INT, "record_key": _BYTES, "record_value": _BYTES, "logged_at": _TIME}
 SCHEMAS = {
     "stock_transactions": {
         "seq": _INT,
@@ -66,7 +67,8 @@ SCHEMAS = {
     },
 }
 
-_WRONG_VALUES = ["5", "", "add", 5.5, 7, 2**31, 2**63, 1e17, True, [], {}, None, "31-02-2024 01:00:00"]
+_NO_SUCH_DAY = "31-02-2024 01:00:00"
+_WRONG_VALUES = ["5", "", "add", 5.5, 7, 2**31, 2**63, 1e17, True, [], {}, None, _NO_SUCH_DAY]
 
 
 class _Maker:
@@ -79,6 +81,9 @@ class _Maker:
     def item(self):
         return BUSY_ITEM if self.random.random() < 0.4 else self.random.choice(ITEMS)
 
+    def units(self, in_burst: bool) -> int:
+        return self.random.randint(1, 6) + 30 * in_burst
+
     def arrivals(self, singles: int, bursts: int):
         """Time, item and whether in a burst; bursts hit single items or recurring companies."""
         found = []
@@ -101,13 +106,14 @@ class _Maker:
         rows, seq = [], -500
         for time, item, in_burst in self.arrivals(singles, bursts):
             ships = in_burst or self.random.random() < 0.65
+            whole_second = time.replace(microsecond=0)
             row = {
                 "item_id": self.pick(item, None, chance=0.01),
                 "item_name": self.pick("lamp", *NAMES),
-                "quantity": self.pick(self.random.randint(1, 6) + 30 * in_burst, None, 0, -3, 2),
+                "quantity": self.pick(self.units(in_burst), None, 0, -3, 2),
                 "price": self.pick(Decimal("9.99"), None, Decimal(0), Decimal("-9999999999999.99")),
                 "sender_count": self.pick(None, 1, -(2**31)),
-                "txn_time": self.pick(self.jolt(time.replace(microsecond=0), 0.1), None, chance=0.03),
+                "txn_time": self.pick(self.jolt(whole_second, 0.1), None, chance=0.03),
                 "txn_state": self.pick("CREATED", "APPROVED", "REJECTED", None, chance=0.2),
                 "request_type": self.pick("SHIPPING" if ships else "ADD", None, None, "add"),
             }
@@ -181,7 +187,8 @@ class _Maker:
                 "price": 3.145,
                 "lastUpdate": self.wire_time(row["txn_time"]),
                 "latestTransaction": self.spoil_fields(
-                    {**self.transaction_json(row), "state": self.pick("REJECTED", "APPROVED", chance=0.5)}
+                    self.transaction_json(row)
+                    | {"state": self.pick("REJECTED", "APPROVED", chance=0.5)}
                 ),
             }
             for row in rows
@@ -191,7 +198,11 @@ class _Maker:
     def alert_records(self) -> list[dict]:
         rows = self.transactions(300, 20)
         alerts = [
-            {"itemId": row["item_id"], "rejectedTransactionCount": row["quantity"], "message": row["item_name"]}
+            {
+                "itemId": row["item_id"],
+                "rejectedTransactionCount": row["quantity"],
+                "message": row["item_name"],
+            }
             for row in rows
         ]
         return self.records(rows, alerts)
@@ -203,11 +214,15 @@ class _Maker:
         return {
             "itemId": self.pick(item, None, chance=chance / 4),
             "itemName": self.pick("lamp", *NAMES),
-            "quantity": self.pick(self.random.randint(1, 6) + 30 * in_burst, None, -2, chance=chance),
+            "quantity": self.pick(self.units(in_burst), None, -2, chance=chance),
             "price": self.pick(self.random.randint(0, 99_999) / 1000, *prices, chance=chance),
             "requestState": self.pick(usual, *states, chance=chance),
         }
 
+    def element(self, item: int, in_burst: bool):
+        request = self.spoil_fields(self.request(item, in_burst, 0.02), 0.01)
+        return self.pick(request, None, 4, chance=0.01)
+
     def request_tables(self) -> dict[str, list[dict]]:
         parsed, single, bulk = [], [], []
         for number, (time, item, in_burst) in enumerate(self.arrivals(500, 12)):
@@ -218,10 +233,7 @@ class _Maker:
             body = self.spoil_text(self.spoil_fields(request))
             single.append({"request_id": number, "received_at": time, "body": body})
             if number % 5 == 0:
-                elements = [
-                    self.pick(self.spoil_fields(self.request(item, in_burst, 0.02), 0.01), None, 4, chance=0.01)
-                    for _ in range(self.random.randint(0, 14))
-                ]
+                elements = [self.element(item, in_burst) for _ in range(self.random.randint(0, 14))]
                 body = self.spoil_text(self.pick(elements, request))
                 bulk.append({"batch_id": -number, "received_at": time, "body": body})
         return {"stock_requests": parsed, "request_bodies": single, "request_batches": bulk}
@@ -239,13 +251,13 @@ class _Maker:
         ]
 
     def events(self) -> list[dict]:
-        rows = []
+        rows, kinds = [], ["signup", "error", "error", "view", "Error", None]
         for number, (time, user, _) in enumerate(self.arrivals(900, 0)):
             row = {
                 "event_id": number // 3,
                 "ts": self.pick(time, None, time - timedelta(days=6), time + timedelta(hours=20)),
                 "user_id": self.pick(user, None),
-                "event_type": self.random.choice(["signup", "error", "error", "view", "Error", None]),
+                "event_type": self.random.choice(kinds),
                 "value": self.pick(self.random.uniform(0, 50), None, -3.5, 1e12, float("nan")),
             }
             rows += [row] * self.pick(1, 2)

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
@@ -18,8 +19,16 @@ def plain(value):
     return value
 
 
+def _rows(table: pa.Table) -> list[dict]:
+    naive = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
+        for field in table.schema
+    ]
+    return table.cast(pa.schema(naive)).to_pylist()
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
-    return [plain(row) for row in frame.toArrow().to_pylist()]
+    return [plain(row) for row in _rows(frame.toArrow())]
 
 
 def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -68,7 +77,7 @@ class DataSet:
         self.path = path
 
     def rows(self, table: str) -> list[dict]:
-        return [plain(row) for row in pq.read_table(f"{self.path}/{table}.parquet").to_pylist()]
+        return _rows(pq.read_table(f"{self.path}/{table}.parquet"))
 
     def sql(self, statement: str) -> tuple[list[str], list[dict]]:
         with duckdb.connect() as database:

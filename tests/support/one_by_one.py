@@ -115,6 +115,51 @@ def readable(records: list[dict], read) -> list[dict]:
     return [row for row in decode(records, read) if row["status"] == "ok"]
 
 
+def _written(value) -> str:
+    if isinstance(value, Decimal):
+        return str(value)
+    if isinstance(value, datetime):
+        value = value.strftime("%d-%m-%Y %I:%M:%S")
+    escaped = json.dumps(value, ensure_ascii=False)
+    return re.sub(r"(?<=\\u00)[01][a-f]", lambda digits: digits[0].upper(), escaped)
+
+
+def _members(row: dict, **columns: str) -> str:
+    return ",".join(f'"{wire_name}":{_written(row[name])}' for wire_name, name in columns.items())
+
+
+def transaction_json(row: dict) -> str:
+    members = _members(
+        row,
+        itemId="item_id",
+        itemName="item_name",
+        quantity="quantity",
+        price="price",
+        count="sender_count",
+        time="txn_time",
+        state="txn_state",
+        transactionRequest="request_type",
+    )
+    return f"{{{members}}}"
+
+
+def inventory_json(row: dict) -> str:
+    members = _members(
+        row,
+        itemId="item_id",
+        itemName="item_name",
+        quantity="stock",
+        price="price",
+        lastUpdate="txn_time",
+    )
+    return f'{{{members},"latestTransaction":{transaction_json(row)}}}'
+
+
+def keyed(row: dict, record_json: str) -> dict:
+    key_hex = None if row["item_id"] is None else f"{row['item_id'] % 2**64:016X}"
+    return {"seq": row["seq"], "key_hex": key_hex, "record_json": record_json}
+
+
 def _judge(request: dict, received_at: datetime) -> dict:
     kind = (request["request_state"] or "").upper()
     if kind not in ("ADD", "SHIPPING"):

@@ -25,6 +25,8 @@ QUERIES = [
     alerts.window_coverage,
     alerts.alert_incidents,
     alerts.alert_evidence,
+    alerts.alert_delays,
+    alerts.clock_jumps,
     alerts.publish_alert_records,
     alerts.backfill_alerts,
     alerts.account_fraud_alerts,
@@ -65,6 +67,11 @@ def test_query_matches_its_sql(query, spark, data):
     check(query, spark, data)
 
 
+def test_a_rule_gives_the_same_on_a_stream_as_on_a_table(spark, data):
+    _, expected = data.sql(sql.load("keyed_fold"))
+    assert_rows(streams.stream_keyed_fold(spark, data.path), expected)
+
+
 @pytest.mark.data("sf0.01", "empty")
 @pytest.mark.parametrize(
     "query", [ledger.inventory_changelog, alerts.hopping_fraud_alerts, reports.rejection_recovery]

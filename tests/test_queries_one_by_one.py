@@ -1,9 +1,8 @@
 """The queries over JSON records return what a record-by-record run in plain Python does."""
 
-import json
-import re
 from collections import Counter, defaultdict
 from datetime import timedelta
+from operator import itemgetter
 
 from shelfwatch.queries import feeds, ingestion, ledger, streams
 from tests.support import one_by_one as slow
@@ -25,29 +24,27 @@ def test_decode_transactions(spark, data):
     assert_rows(ingestion.decode_transactions(spark, data.path), expected)
 
 
-def test_encode_transactions(spark, data):
-    def encode(row):
-        def text(name):
-            escaped = json.dumps(row[name], ensure_ascii=False)
-            return re.sub(r"(?<=\\u00)[01][a-f]", lambda digits: digits[0].upper(), escaped)
-
-        price = "null" if row["price"] is None else row["price"]
-        time = json.dumps(row["txn_time"] and row["txn_time"].strftime("%d-%m-%Y %I:%M:%S"))
-        return {
-            "seq": row["seq"],
-            "key_hex": None if row["item_id"] is None else f"{row['item_id'] % 2**64:016X}",
-            "record_json": (
-                f'{{"itemId":{text("item_id")},"itemName":{text("item_name")},'
-                f'"quantity":{text("quantity")},"price":{price},"count":{text("sender_count")},'
-                f'"time":{time},"state":{text("txn_state")},'
-                f'"transactionRequest":{text("request_type")}}}'
-            ),
-        }
+def history_of(data):
+    return sorted(data.rows("stock_transactions"), key=lambda row: row["seq"])
 
-    expected = [encode(row) for row in data.rows("stock_transactions")]
+
+def test_encode_transactions(spark, data):
+    expected = [slow.keyed(row, slow.transaction_json(row)) for row in history_of(data)]
     assert_rows(ingestion.encode_transactions(spark, data.path), expected)
 
 
+def test_publish_inventory_records(spark, data):
+    decided = slow.replay(history_of(data), "item_id")
+    expected = [slow.keyed(row, slow.inventory_json(row)) for row in decided]
+    assert_rows(ledger.publish_inventory_records(spark, data.path), expected)
+
+
+def test_publish_rejection_records(spark, data):
+    rejected = [r for r in slow.replay(history_of(data), "item_id") if r["txn_state"] == "REJECTED"]
+    expected = [slow.keyed(row, slow.transaction_json(row)) for row in rejected]
+    assert_rows(ledger.publish_rejection_records(spark, data.path), expected)
+
+
 def test_consume_inventory_feed(spark, data):
     expected = slow.decode(data.rows("inventory_feed"), slow.INVENTORY)
     for row in expected:
@@ -93,8 +90,7 @@ def test_merge_inventory_feed(spark, data):
 
 def test_restore_stock_from_feed(spark, data):
     opening = {k: row["stock"] or 0 for k, row in slow.mirror(data.rows("inventory_feed")).items()}
-    history = sorted(data.rows("stock_transactions"), key=lambda row: row["seq"])
-    decided = slow.replay(history, "item_id", opening)
+    decided = slow.replay(history_of(data), "item_id", opening)
     counts = Counter(row["key"] for row in decided)
     rejections = Counter(row["key"] for row in decided if row["txn_state"] == "REJECTED")
     expected = [
@@ -158,10 +154,10 @@ def test_audit_inventory_feed(spark, data):
     assert_rows(feeds.audit_inventory_feed(spark, data.path), expected)
 
 
-def test_repair_wire_times(spark, data):
-    expected = slow.readable(data.rows("transaction_log"), slow.TRANSACTION)
+def repaired_log(data):
+    rows = slow.readable(data.rows("transaction_log"), slow.TRANSACTION)
     half_day = timedelta(hours=12)
-    for row in expected:
+    for row in rows:
         time, arrival = row["txn_time"], row["logged_at"]
         if time is None:
             repair = arrival.replace(microsecond=0), "filled"
@@ -170,7 +166,16 @@ def test_repair_wire_times(spark, data):
         else:
             repair = time, "kept"
         row["wire_time"], (row["repaired_time"], row["repair_kind"]) = time, repair
-    assert_rows(feeds.repair_wire_times(spark, data.path), expected)
+    return rows
+
+
+def test_repair_wire_times(spark, data):
+    assert_rows(feeds.repair_wire_times(spark, data.path), repaired_log(data))
+
+
+def test_repaired_time_alerts(spark, data):
+    decided = slow.replay([{**row, "txn_time": row["repaired_time"]} for row in repaired_log(data)])
+    assert_rows(feeds.repaired_time_alerts(spark, data.path), slow.alerts(decided))
 
 
 def test_log_quality_report(spark, data):
@@ -254,14 +259,14 @@ def test_requests_to_alerts(spark, data):
 
 def test_stream_dual_window_alerts(spark, data):
     """Each count lies between the one without late rejections and the one with all of them."""
-    history = sorted(data.rows("stock_transactions"), key=lambda row: row["seq"])
-    decided = slow.replay(history, "item_id")
+    decided = slow.replay(history_of(data), "item_id")
     never_late = [{**row, "clock": slow.EPOCH} for row in decided]
     never_late += [{**row, "txn_state": None} for row in decided[-1:]]
     result = rows_of(streams.stream_dual_window_alerts(spark, data.path))
 
     def counts(alerts):
-        return {(a["item_id"], a["window_start"], a["window_end"]): a["rejected_count"] for a in alerts}
+        window = itemgetter("item_id", "window_start", "window_end")
+        return {window(alert): alert["rejected_count"] for alert in alerts}
 
     for kind, hop in (("tumbling", 20), ("hopping", 2)):
         rows = [row for row in result if row["window_kind"] == kind]
