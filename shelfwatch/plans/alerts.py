@@ -6,6 +6,7 @@ Most functions take timed rejections and the final clock, as ``timed_rejections`
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.times import instant
 from shelfwatch.operators.intervals import RUN, group_runs
 from shelfwatch.operators.windows import (
     WindowRule,
@@ -15,7 +16,7 @@ from shelfwatch.operators.windows import (
     with_window_range,
 )
 from shelfwatch.plans import ledger
-from shelfwatch.plans.event_time import timed_rejections
+from shelfwatch.plans.event_time import highest_micros, timed_rejections
 from shelfwatch.sources.scratch import materialize
 
 ITEM = ["item_id"]
@@ -68,7 +69,7 @@ def arrival_time_alerts(transactions: DataFrame, rule: WindowRule) -> DataFrame:
     """Alerts with rejections placed at ``logged_at``, so that senders' clocks play no role."""
     decided = ledger.decide(transactions)
     rejected = materialize(ledger.rejections(decided).select("item_id", "logged_at"))
-    clock = rejected.agg(F.max("logged_at")).scalar()
+    clock = instant(highest_micros(rejected, "logged_at"))
     bursts = find_bursts(rejected, ITEM, "logged_at", rule)
     return describe_windows(bursts.where(F.col("window") < rule.first_open(clock)), rule)
 

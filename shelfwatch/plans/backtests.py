@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from itertools import product
 from math import gcd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import MICROS, truncate
@@ -133,11 +133,10 @@ def parameter_sweep(
     names, keys = [*shape, "threshold"], [*shape, "item_id"]
     rule = WindowRule(F.col("size_seconds"), F.col("hop_seconds"))
     finest = gcd(*(hop for _, hop in shapes))
-    moments = materialize(
-        rejected.groupBy("item_id", truncate("txn_time", finest).alias("moment")).agg(
-            F.count("*").alias("row_count")
-        )
+    counted = rejected.groupBy("item_id", truncate("txn_time", finest).alias("moment")).agg(
+        F.count("*").alias("row_count")
     )
+    moments = materialize(_in_crowds(counted, max(size for size, _ in shapes), min(thresholds)))
     ranges = with_window_range(moments.select("*", _each_of(shape, shapes)), rule, "moment")
     bursts = materialize(sum_windows(ranges, keys, at_least=min(thresholds)))
     each_threshold = _each_of(["threshold"], [(threshold,) for threshold in thresholds])
@@ -162,6 +161,18 @@ def parameter_sweep(
     return _totals_per_setting(names, settings, totals, alerted, covered)
 
 
+def _in_crowds(moments: DataFrame, span: int, at_least: int) -> DataFrame:
+    """Drop moments with too few rejections within ``span`` seconds to be part of any alert.
+
+    An item's time is cut into stretches, and moments near their edges are kept unexamined.
+    """
+    second, stretch = F.unix_seconds("moment"), 100 * span
+    nearby = Window.partitionBy("item_id", truncate("moment", stretch)).orderBy(second)
+    crowded = F.sum("row_count").over(nearby.rangeBetween(-span, span)) >= at_least
+    near_edge = F.pmod(second + span, F.lit(stretch)) < 2 * span
+    return moments.withColumn("_keep", crowded | near_edge).where("_keep").drop("_keep")
+
+
 def grace_sweep(
     rejected: DataFrame, clock: Column, rule: WindowRule, graces: Sequence[int]
 ) -> DataFrame:

@@ -12,17 +12,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.concurrency import concurrently
+from shelfwatch.functions.times import instant
 from shelfwatch.operators.running import highest, settled, with_running
-from shelfwatch.operators.segments import Census, Segments, plan_segments
+from shelfwatch.operators.segments import Census, Segments
 from shelfwatch.plans import ledger
 from shelfwatch.sources.scratch import materialize
 
 TIMED_INPUT = (*ledger.LEDGER_INPUT, "txn_time")
 
 
-def log_segments(transactions: DataFrame) -> Segments:
-    """Plan work along the whole log in arrival order. The plan also serves its subsets."""
-    return plan_segments(transactions, [], ["seq"])
+def highest_micros(rows: DataFrame, time: str) -> int | None:
+    """The highest value of a time column in epoch microseconds."""
+    return rows.selectExpr(f"unix_micros(max({time}))").first()[0]
 
 
 def with_event_time(
@@ -58,24 +60,36 @@ def prepare(
     transactions: DataFrame, highest_before: Column | None = None
 ) -> tuple[DataFrame, Segments, Segments]:
     """Transactions with their event time, and the segment plans for the log and for its items."""
-    census = Census(transactions.select("item_id", "seq"))
+    census, all_timed = concurrently(
+        transactions.sparkSession,
+        lambda: Census(transactions.select("item_id", "seq")),
+        transactions.where("txn_time is null").isEmpty,
+    )
     log, items = census.plan([], ["seq"]), census.plan(["item_id"], ["seq"])
+    if all_timed:
+        return transactions.withColumn("event_time", F.col("txn_time")), log, items
     return with_event_time(transactions, log, highest_before), log, items
 
 
 def timed_rejections(transactions: DataFrame, *carry: str) -> tuple[DataFrame, Column]:
     """Decide a history; return its rejections that have a time, and the final clock.
 
-    The rejections have ``seq``, ``item_id``, ``quantity``, ``stock``, ``window_time``,
-    ``stream_time`` and the ``carry`` columns. They are stored, so the ledger runs only once.
+    The rejections have ``seq``, ``item_id``, ``window_time``, ``stream_time`` and the ``carry``
+    columns, of which ``stock`` may be one. They are stored, so the ledger runs only once.
     """
-    timed, log, items = prepare(transactions.select(*TIMED_INPUT, *carry))
+    needed = [name for name in transactions.columns if name in (*TIMED_INPUT, *carry)]
+    timed, log, items = prepare(transactions.select(*needed))
     rejected = materialize(
         ledger.rejections(ledger.decide(timed, items))
         .where("window_time is not null")
-        .select("seq", "item_id", "txn_state", "quantity", *carry, "stock", "window_time")
+        .select("seq", "item_id", "txn_state", *carry, "window_time")
+    )
+    clocked, final_clock = concurrently(
+        transactions.sparkSession,
+        lambda: with_stream_time(rejected, log),
+        lambda: highest_micros(rejected, "window_time"),
     )
-    return with_stream_time(rejected, log), rejected.agg(F.max("window_time")).scalar()
+    return clocked, instant(final_clock)
 
 
 def all_times(transactions: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected transactions behind the hopping alerts."""
-    return alerts.evidence(*timed_rejections(transactions(spark, data_dir), "price"), HOPPING)
+    rejected, clock = timed_rejections(transactions(spark, data_dir), "quantity", "price", "stock")
+    return alerts.evidence(rejected, clock, HOPPING)
 
 
 def alert_delays(spark: SparkSession, data_dir: str) -> DataFrame:

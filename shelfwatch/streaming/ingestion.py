@@ -14,6 +14,12 @@ from shelfwatch.sources.topics import TRANSACTIONS_TOPIC, Topics
 from shelfwatch.streaming.job import StreamJob
 
 
+def _spread(bodies: DataFrame) -> DataFrame:
+    """Parsing costs ten times as much as a shuffle, so share out input that comes in few splits."""
+    cores = bodies.sparkSession.sparkContext.defaultParallelism
+    return bodies.hint("rebalance") if bodies.rdd.getNumPartitions() < 2 * cores else bodies
+
+
 def _stored_for_splitting(judged: DataFrame) -> DataFrame:
     """Parse once for both outputs, keeping the bodies of refused requests only."""
     refused_body = F.expr(f"if({requests.IS_ACCEPTED}, null, body)")
@@ -23,8 +29,7 @@ def _stored_for_splitting(judged: DataFrame) -> DataFrame:
 class RequestIngestion(StreamJob):
     """Publishes each single request once as a keyed record, or quarantines it with the reason.
 
-    Nothing is shuffled. Both outputs carry the columns in ``position``, which give the order of
-    arrival.
+    Both outputs carry the columns in ``position``, which give the order of arrival.
     """
 
     position: Sequence[str] = ("request_id",)
@@ -39,7 +44,7 @@ class RequestIngestion(StreamJob):
         return requests.validate_bodies(bodies)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = _stored_for_splitting(self.validate(batch))
+        judged = _stored_for_splitting(self.validate(_spread(batch)))
         arrival = [*self.position, "received_at"]
         encoded = records.encode_records(
             requests.accepted_transactions(judged, *arrival),
@@ -100,7 +105,7 @@ class CallGateway(StreamJob):
         self.offsets = Journal(spark, f"{progress}/offsets")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = _stored_for_splitting(requests.validate_calls(batch, self.spacing))
+        judged = _stored_for_splitting(requests.validate_calls(_spread(batch), self.spacing))
         first = self.offsets.before(batch_id).get("next", 0)
         accepted = requests.accepted_transactions(judged, *self.order)
         numbered, count = number_rows(accepted, self.order, "log_offset", first)

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from shelfwatch.concurrency import concurrently
 from shelfwatch.functions.times import instant
 from shelfwatch.plans import event_time, ledger
+from shelfwatch.plans.event_time import highest_micros
 from shelfwatch.sources.batch_log import BatchLog, Journal
 from shelfwatch.sources.keyed_table import KeyedTable
-from shelfwatch.streaming.job import StreamJob, highest_micros, highest_of
+from shelfwatch.streaming.job import StreamJob, highest_of
 
 Consumer = Callable[[DataFrame], object]
 """Receives a batch's decided rows."""

@@ -13,10 +13,11 @@ from shelfwatch.operators.segments import plan_segments
 from shelfwatch.operators.windows import BLOCK, WindowRule, spread_over_windows, with_window_range
 from shelfwatch.plans import ledger
 from shelfwatch.plans.alerts import ITEM
+from shelfwatch.plans.event_time import highest_micros
 from shelfwatch.sources.batch_log import BatchLog, Journal
 from shelfwatch.sources.keyed_table import KeyedTable
 from shelfwatch.sources.scratch import materialize
-from shelfwatch.streaming.job import StreamJob, highest_micros, highest_of
+from shelfwatch.streaming.job import StreamJob, highest_of
 from shelfwatch.streaming.ledger import StoredLedger
 
 

@@ -42,6 +42,8 @@ def pytest_generate_tests(metafunc):
 def spark():
     local = {
         "spark.driver.memory": "6g",
+        # The tests are many short jobs, which never repay the optimising compiler's work.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def plain(value):
@@ -36,6 +38,12 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in rows_of(frame.select(*columns).orderBy(*columns))]
 
 
+def frame_of(spark, rows: list[dict], schema: str) -> DataFrame:
+    """A frame of some rows, in which missing values are null."""
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(columns)), columns)
+
+
 def _comparable(value):
     if isinstance(value, dict):
         return tuple((name, _comparable(member)) for name, member in value.items())
