@@ -1,7 +1,6 @@
 """A table that mirrors the published inventory feed, and recovery of the ledger from it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwatch.concurrency import concurrently
 from shelfwatch.plans import ledger, records
@@ -26,9 +25,7 @@ class InventoryMirror:
         """Merge some raw records of the feed into the table."""
         with scratch_scope():
             decoded = materialize(
-                records.decode_records(records.once_per_offset(feed), records.INVENTORY)
-                .withColumn("record_value", F.expr("if(status = 'ok', null, record_value)"))
-                .drop("latest_transaction")
+                records.decode_once_per_offset(feed, records.INVENTORY).drop("latest_transaction")
             )
             readable, unreadable = records.split_unreadable(decoded, empty_deletes=True)
             changes = keyed_updates(readable).selectExpr(

@@ -1,12 +1,13 @@
 """Batch runs that write a ledger: whole and watched, or extended since the last run."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.concurrency import concurrently
 from shelfwatch.functions.times import utc_date
 from shelfwatch.plans import ledger
 from shelfwatch.sources.batch_log import Journal
+from shelfwatch.sources.measured import write_measured
 from shelfwatch.sources.scratch import scratch_scope
 from shelfwatch.streaming.ledger import StoredLedger
 
@@ -27,22 +28,13 @@ _RANGE_METRICS = {
 
 
 def write_ledger(transactions: DataFrame, output: str) -> dict[str, int | None]:
-    """Write ``ledger`` and ``quarantine`` into a new folder, and return what passed through.
-
-    The metrics ride on the writes, so they cost no further pass. They are taken in the last stage,
-    where Spark counts a retried task once.
-    """
-
-    def write(rows: DataFrame, name: str, metrics: dict[str, str]) -> dict:
-        watch = Observation()
-        watched = rows.observe(watch, *(F.expr(sql).alias(key) for key, sql in metrics.items()))
-        watched.write.parquet(f"{output}/{name}")
-        return watch.get
-
+    """Write ``ledger`` and ``quarantine`` into a new folder, and return what passed through."""
+    figures = _DECISION_METRICS | _RANGE_METRICS
+    undecidable = ledger.undecidable(transactions)
     skipped, decided = concurrently(
         transactions.sparkSession,
-        lambda: write(ledger.undecidable(transactions), "quarantine", _SKIP_METRICS),
-        lambda: write(ledger.decide(transactions), "ledger", _DECISION_METRICS | _RANGE_METRICS),
+        lambda: write_measured(undecidable, f"{output}/quarantine", _SKIP_METRICS),
+        lambda: write_measured(ledger.decide(transactions), f"{output}/ledger", figures),
     )
     metrics = skipped | decided
     return {"input_rows": sum(metrics[key] for key in _SKIP_METRICS | _DECISION_METRICS), **metrics}

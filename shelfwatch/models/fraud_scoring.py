@@ -5,10 +5,8 @@ stuck sender repeats one quantity, and fraud probes with varied quantities far a
 The features describe that. They use no ledger decisions, which could depend on rows logged later.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,11 +73,8 @@ def train(cases: DataFrame, model_path: str) -> None:
         "double(id) as label", *(f"0D as {name}" for name in FEATURES)
     )
     examples = cases.dropna(subset="is_fraud").selectExpr("double(is_fraud) as label", *FEATURES)
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(regParam=0.01, maxIter=50, tol=1e-5),
-    ]
-    Pipeline(stages=stages).fit(examples.unionByName(prior)).save(model_path)
+    regression = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-5)
+    regression.fit(_with_vector(examples.unionByName(prior))).save(model_path)
 
 
 def score(cases: DataFrame, model_path: str) -> DataFrame:
@@ -88,5 +83,9 @@ def score(cases: DataFrame, model_path: str) -> DataFrame:
     Scores are rounded so that the order in which tasks add up floats does not show in them.
     """
     probability = F.round(vector_to_array(F.col("probability"))[1], 6)
-    scored = PipelineModel.load(model_path).transform(cases)
+    scored = LogisticRegressionModel.load(model_path).transform(_with_vector(cases))
     return scored.select(*cases.drop(*FEATURES).columns, probability.alias("fraud_score"))
+
+
+def _with_vector(cases: DataFrame) -> DataFrame:
+    return cases.withColumn("features", array_to_vector(F.array(*FEATURES)))

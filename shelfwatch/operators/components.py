@@ -7,6 +7,7 @@ passes is polylogarithmic even for long chains, and the number of edges never gr
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.lookup import lookup
 from shelfwatch.sources.scratch import materialize
 
 
@@ -40,13 +41,13 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to the lowest node around it."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) as low")
+    return lookup(links, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) as low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     return (
-        links.join(_lowest_neighbours(links), "high")
+        lookup(links, _lowest_neighbours(links), ["high"])
         .selectExpr("if(low = lowest, high, low) as high", "lowest as low")
         .distinct()
     )

@@ -9,6 +9,8 @@ its packed inputs alone.
 
 import pickle
 from collections.abc import Iterator, Mapping
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -24,7 +26,7 @@ Slot = tuple[str, int]
 
 Openings = Mapping[Slot, Any]
 
-_PACKED = f"{SEGMENT} int, chunk long, inputs binary"
+_PACKED = f"{SEGMENT} int, rule string, chunk long, inputs binary"
 
 
 def find_openings(labelled: DataFrame, segments: Segments, rules: Mapping[str, Rule]) -> Openings:
@@ -81,60 +83,51 @@ class _Frontier:
 
 
 def _pack(labelled: DataFrame, segments: Segments, rules: Mapping[str, Rule]) -> DataFrame:
-    """Sort the rules' inputs for the cut keys once, and store them as Arrow batches by segment."""
+    """Sort the rows of the cut keys once, and store each rule's inputs in chunks by segment."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, batch in enumerate(batches):
-            segment, inputs = batch[SEGMENT][:1], pickle.dumps(batch.drop_columns(SEGMENT))
-            yield pa.record_batch({SEGMENT: segment, "chunk": [chunk], "inputs": [inputs]})
+            inputs = iter(batch.columns[1:])
+            for name, rule in rules.items():
+                own = pickle.dumps(list(islice(inputs, len(rule.reads))))
+                row = {SEGMENT: batch[0][:1], "rule": [name], "chunk": [chunk], "inputs": [own]}
+                yield pa.record_batch(row)
 
     spark = labelled.sparkSession
     path = temporary_path(spark)
-    reads = [
-        F.expr(value).alias(f"{name}_{index}")
-        for name, rule in rules.items()
-        for index, value in enumerate(rule.reads)
-    ]
+    reads = (value for rule in rules.values() for value in rule.reads)
     (
         labelled.where(segments.is_cut)
         .repartitionById(len(segments.starts), F.col(SEGMENT))
         .sortWithinPartitions(*segments.order)
-        .select(SEGMENT, *reads)
+        .selectExpr(SEGMENT, *(f"{value} as input_{index}" for index, value in enumerate(reads)))
         .mapInArrow(pack, _PACKED)
         .write.parquet(path, partitionBy=SEGMENT)
     )
     return spark.read.schema(_PACKED).parquet(path)
 
 
-def _attempt(
-    packed: DataFrame, rules: Mapping[str, Rule], guesses: Openings
-) -> dict[Slot, Trial]:
-    """Try the given segments from their guessed states, in one Spark job with a task for each."""
-    wanted = sorted({segment for _, segment in guesses})
+def _attempt(packed: DataFrame, rules: Mapping[str, Rule], guesses: Openings) -> dict[Slot, Trial]:
+    """Try the given segments from their guessed states, side by side in one Spark job."""
 
-    def run(task: tuple[pa.Scalar, ...], chunks: pa.Table) -> pa.Table:
-        segment, found = wanted[task[0].as_py()], {}
-        stored = chunks.sort_by("chunk")["inputs"].to_pylist()
-        inputs = pa.concat_batches([pickle.loads(batch) for batch in stored])
-        for name, rule in rules.items():
-            if (name, segment) in guesses:
-                columns = (as_list(inputs[f"{name}_{index}"]) for index in range(len(rule.reads)))
-                found[name, segment] = tuple(rule.attempt(guesses[name, segment], *columns))
-        return pa.table({"found": [pickle.dumps(found)]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored = (row for batch in batches for row in batch.to_pylist())
+        for slot, rows in groupby(stored, itemgetter("rule", SEGMENT)):
+            if slot in guesses:
+                chunks = ([*map(as_list, pickle.loads(row["inputs"]))] for row in rows)
+                trial = rules[slot[0]].attempt(guesses[slot], chunks)
+                yield pa.record_batch({"outcome": [pickle.dumps((slot, *trial))]})
 
-    listed = ", ".join(map(str, wanted))
+    wanted = {segment for _, segment in guesses}
     results = (
-        packed.where(f"{SEGMENT} in ({listed})")
-        .withColumn("task", F.expr(f"int(array_position(array({listed}), {SEGMENT}) - 1)"))
-        .repartitionById(len(wanted), F.col("task"))
-        .groupBy("task")
-        .applyInArrow(run, "found binary")
+        packed.where(f"{SEGMENT} in ({', '.join(map(str, wanted))})")
+        .repartitionById(len(wanted), F.col(SEGMENT))
+        .sortWithinPartitions(SEGMENT, "rule", "chunk")
+        .mapInArrow(run, "outcome binary")
     )
+    outcomes = (pickle.loads(result.outcome) for result in results.collect())
+    trials = {slot: Trial(*trial) for slot, *trial in outcomes}
     # A plan may come from a superset of the rows, so a segment can turn out to be empty.
-    trials = {
-        (name, segment): rules[name].attempt(guess, *([] for _ in rules[name].reads))
-        for (name, segment), guess in guesses.items()
-    }
-    for result in results.collect():
-        trials |= {slot: Trial(*found) for slot, found in pickle.loads(result.found).items()}
+    for name, segment in guesses.keys() - trials.keys():
+        trials[name, segment] = rules[name].attempt(guesses[name, segment], [])
     return trials

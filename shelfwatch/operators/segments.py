@@ -134,8 +134,8 @@ class Census:
             chains.append(range(len(starts), len(starts) + pieces))
             starts += [first | dict.fromkeys(order), *later]
             uncut -= len(sampled) / self._rate
-        busy_cores = 1 if chains else min(self._cores, ceil(uncut / _MIN_TASK_ROWS))
-        shared = max(ceil(uncut / self._size), busy_cores, 1)
+        free_cores = min(self._cores - len(starts), ceil(uncut / _MIN_TASK_ROWS))
+        shared = max(ceil(uncut / self._size), free_cores, 1)
         return Segments(keys, order, shared, chains, starts, self._schema)
 
     def _oversized(self, keys: Sequence[str], order: Sequence[str]) -> Iterator[pa.Table]:

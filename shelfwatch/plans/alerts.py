@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import instant
 from shelfwatch.operators.intervals import RUN, group_runs
+from shelfwatch.operators.lookup import lookup
 from shelfwatch.operators.windows import (
     WindowRule,
     count_ranges,
@@ -16,8 +17,8 @@ from shelfwatch.operators.windows import (
     with_window_range,
 )
 from shelfwatch.plans import ledger
-from shelfwatch.plans.event_time import highest_micros, timed_rejections
-from shelfwatch.sources.scratch import materialize
+from shelfwatch.plans.event_time import timed_rejections
+from shelfwatch.sources.scratch import materialize, materialize_measured
 
 ITEM = ["item_id"]
 
@@ -67,9 +68,11 @@ def fraud_alerts(
 
 def arrival_time_alerts(transactions: DataFrame, rule: WindowRule) -> DataFrame:
     """Alerts with rejections placed at ``logged_at``, so that senders' clocks play no role."""
-    decided = ledger.decide(transactions)
-    rejected = materialize(ledger.rejections(decided).select("item_id", "logged_at"))
-    clock = instant(highest_micros(rejected, "logged_at"))
+    rejected, figures = materialize_measured(
+        ledger.rejections(ledger.decide(transactions)).select("item_id", "logged_at"),
+        clock="unix_micros(max(logged_at))",
+    )
+    clock = instant(figures["clock"])
     bursts = find_bursts(rejected, ITEM, "logged_at", rule)
     return describe_windows(bursts.where(F.col("window") < rule.first_open(clock)), rule)
 
@@ -157,10 +160,10 @@ def evidence(rejected: DataFrame, clock: Column, rule: WindowRule) -> DataFrame:
         .groupBy("item_id", "last_window")
         .agg(F.collect_list("window").alias("alerted"))
     )
+    ranged = with_window_range(rejected, rule, "window_time", "stream_time")
     counted_in = F.col("counted_in")
     return (
-        with_window_range(rejected, rule, "window_time", "stream_time")
-        .join(nearby_alerts, ["item_id", "last_window"])
+        lookup(ranged, nearby_alerts, ["item_id", "last_window"])
         .withColumn("counted_in", F.expr("filter(alerted, window -> window >= first_window)"))
         .where(F.size(counted_in) > 0)
         .select(

@@ -17,16 +17,11 @@ from shelfwatch.functions.times import instant
 from shelfwatch.operators.running import highest, settled, with_running
 from shelfwatch.operators.segments import Census, Segments
 from shelfwatch.plans import ledger
-from shelfwatch.sources.scratch import materialize
+from shelfwatch.sources.scratch import materialize, materialize_measured
 
 TIMED_INPUT = (*ledger.LEDGER_INPUT, "txn_time")
 
 
-def highest_micros(rows: DataFrame, time: str) -> int | None:
-    """The highest value of a time column in epoch microseconds."""
-    return rows.selectExpr(f"unix_micros(max({time}))").first()[0]
-
-
 def with_event_time(
     transactions: DataFrame, log: Segments, highest_before: Column | None = None
 ) -> DataFrame:
@@ -79,17 +74,13 @@ def timed_rejections(transactions: DataFrame, *carry: str) -> tuple[DataFrame, C
     """
     needed = [name for name in transactions.columns if name in (*TIMED_INPUT, *carry)]
     timed, log, items = prepare(transactions.select(*needed))
-    rejected = materialize(
+    rejected, figures = materialize_measured(
         ledger.rejections(ledger.decide(timed, items))
         .where("window_time is not null")
-        .select("seq", "item_id", "txn_state", *carry, "window_time")
-    )
-    clocked, final_clock = concurrently(
-        transactions.sparkSession,
-        lambda: with_stream_time(rejected, log),
-        lambda: highest_micros(rejected, "window_time"),
+        .select("seq", "item_id", "txn_state", *carry, "window_time"),
+        clock="unix_micros(max(window_time))",
     )
-    return clocked, instant(final_clock)
+    return with_stream_time(rejected, log), instant(figures["clock"])
 
 
 def all_times(transactions: DataFrame) -> DataFrame:

@@ -112,6 +112,12 @@ def decode_records(records: DataFrame, layout: Layout, strict: bool = False) ->
     )
 
 
+def decode_once_per_offset(records: DataFrame, layout: Layout, strict: bool = False) -> DataFrame:
+    """Drop redeliveries and decode. Only the values that are not ``ok`` keep their bytes."""
+    decoded = decode_records(once_per_offset(records), layout, strict)
+    return decoded.withColumn("record_value", F.expr("if(status = 'ok', null, record_value)"))
+
+
 def split_unreadable(
     decoded: DataFrame, empty_deletes: bool = False
 ) -> tuple[DataFrame, DataFrame]:

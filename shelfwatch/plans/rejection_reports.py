@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import DAY, floor_div, utc_date
 from shelfwatch.operators.components import connected_components
+from shelfwatch.operators.lookup import lookup
 from shelfwatch.operators.overlap import shared_elements
 from shelfwatch.operators.windows import WindowRule, find_bursts
 from shelfwatch.plans import ledger
@@ -87,7 +88,7 @@ def coordinated_groups(rejected: DataFrame, rule: WindowRule, one_in: int = 10)
     alike are handled as one cohort, so a flood of them costs no more than a single item.
     """
     bursts = materialize(find_bursts(rejected, ["item_id"], "txn_time", rule).drop("row_count"))
-    shared = materialize(_in_company(bursts))
+    shared = _in_company(bursts)
     profiles = materialize(_burst_profiles(shared, rule, one_in))
     cohort_key = ["fingerprint", "set_size", "min_overlap"]
     cohorts = profiles.groupBy(*cohort_key).agg(
@@ -111,7 +112,7 @@ def coordinated_groups(rejected: DataFrame, rule: WindowRule, one_in: int = 10)
         .withColumn("group_id", F.coalesce("component", "set_id"))
     )
     groups = linked.groupBy("group_id").agg(F.sum("members").alias("group_size"))
-    return profiles.join(linked.join(groups, "group_id"), cohort_key).select(
+    return profiles.join(lookup(linked, groups, ["group_id"]), cohort_key).select(
         "item_id", "group_id", "group_size", "link_count"
     )
 
@@ -119,7 +120,7 @@ def coordinated_groups(rejected: DataFrame, rule: WindowRule, one_in: int = 10)
 def _in_company(bursts: DataFrame) -> DataFrame:
     """Add ``element``: the burst's window if another item bursts in it too, else null."""
     crowded = bursts.groupBy("window").count().where("count > 1")
-    return bursts.join(crowded.selectExpr("window", "window as element"), "window", "left")
+    return lookup(bursts, crowded.selectExpr("window", "window as element"), ["window"], "left")
 
 
 def _spans_dates(rule: WindowRule) -> Column:

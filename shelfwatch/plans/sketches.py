@@ -13,6 +13,9 @@ from shelfwatch.plans.stock_reports import IS_REAL_SHIPMENT
 # 2^14 registers give a standard error of about 0.8% in 8 KB.
 _HLL_LOG_REGISTERS = 14
 
+# The sketches of all scanning tasks are merged in two steps, so that no one task gets them all.
+_MERGING_TASKS = 256
+
 
 def hourly_item_sketches(records: DataFrame) -> DataFrame:
     """Per ``hour`` of a keyed feed: its ``record_count`` and a HyperLogLog sketch of its items."""
@@ -94,9 +97,11 @@ def hot_items(transactions: DataFrame, share: float = 0.005, tolerance: float =
     most_items = int(1 / (share - tolerance)) + 1
     return (
         transactions.where("request_type = 'SHIPPING' and item_id is not null")
+        .groupBy((F.spark_partition_id() % _MERGING_TASKS).alias("share"))
+        .agg(F.expr(f"approx_top_k_accumulate(item_id, {counters}) as items"), F.expr("count(*) n"))
         .selectExpr(
-            f"approx_top_k(item_id, {most_items}, {counters}) as leaders",
-            "count(*) as total_shipments",
+            f"approx_top_k_estimate(approx_top_k_combine(items, {counters}), {most_items}) leaders",
+            "sum(n) as total_shipments",
         )
         .selectExpr("inline(leaders) as (item_id, approx_shipments)", "total_shipments")
         .where(F.col("approx_shipments") >= cut * F.col("total_shipments"))

@@ -1,6 +1,6 @@
 """The ledger's step, and two shortcuts that carry the stock across a segment of a busy item."""
 
-from collections.abc import Iterable, MutableMapping
+from collections.abc import Iterable, MutableMapping, Sequence
 from math import inf
 
 import numpy as np
@@ -10,7 +10,15 @@ from shelfwatch.operators.rules import Rule, Trial
 SHIPS = "request_type <=> 'SHIPPING'"
 UNITS = "if(request_type in ('ADD', 'SHIPPING'), coalesce(quantity, 0), 0)"
 
+Outline = np.ndarray
+"""A segment reduced to its largest shipments, supposing that all ordinary rows are approved.
+
+Each of them, and an empty one at the end, has a row: the lowest point of the ordinary rows' running
+total since the shipment before, that total now, and the units asked for.
+"""
+
 _OUTLINED_SHIPMENTS = 255
+_NO_ROWS: Outline = np.zeros((1, 3), dtype=np.int64)
 
 
 class StockRule(Rule):
@@ -32,19 +40,20 @@ class StockRule(Rule):
                 stocks[item] = stock - count
         return met
 
-    def attempt(self, opening: int, ships: list[bool], units: list[int]) -> Trial:
+    def attempt(self, opening: int, chunks: Iterable[Sequence[list]]) -> Trial:
         """Also find the openings for which every decision stays the same, and an outline."""
-        stock, least_spare, least_short = opening, inf, inf
-        for shipment, count in zip(ships, units):
-            if not shipment:
-                stock += count
-            elif stock >= count:
-                stock -= count
-                if stock < least_spare:
-                    least_spare = stock
-            elif count - stock < least_short:
-                least_short = count - stock
-        outline = _outline(np.array(ships, dtype=bool), np.array(units, dtype=np.int64))
+        stock, least_spare, least_short, outline = opening, inf, inf, _NO_ROWS
+        for ships, units in chunks:
+            for shipment, count in zip(ships, units):
+                if not shipment:
+                    stock += count
+                elif stock >= count:
+                    stock -= count
+                    if stock < least_spare:
+                        least_spare = stock
+                elif count - stock < least_short:
+                    least_short = count - stock
+            outline = _extended(outline, np.array(ships), np.array(units, dtype=np.int64))
         return Trial(opening, stock, (opening - least_spare, opening + least_short, outline))
 
     def predict(self, opening: int, trial: Trial) -> tuple[int, bool]:
@@ -56,25 +65,27 @@ class StockRule(Rule):
         return (trial.closing, False) if closing is None else (closing, True)
 
 
-def _outline(ships: np.ndarray, units: np.ndarray) -> np.ndarray | None:
-    """Reduce a segment to its largest shipments, supposing that all other rows are approved.
-
-    Each of them, and an empty one at the end, gets a row: the lowest point of the other rows'
-    running total since the shipment before, that total now, and the units asked for.
-    """
-    if np.abs(units, dtype=float).sum() >= 2**62:
+def _extended(outline: Outline | None, ships: np.ndarray, units: np.ndarray) -> Outline | None:
+    """The outline after some more rows; None once its sums might not fit 64 bits."""
+    if outline is None:
+        return None
+    known = np.abs(outline, dtype=float)
+    if known.max() + known[:, 2].sum() + np.abs(units, dtype=float).sum() >= 2**62:
         return None
-    asked = np.append(np.where(ships, units, 0), 0)
+    totals = outline[-1, 1] + np.cumsum(np.append(units * ~ships, 0))
+    lows, totals, asked = np.vstack([outline, np.c_[totals, totals, np.append(units * ships, 0)]]).T
+
     rank = max(len(asked) - 1 - _OUTLINED_SHIPMENTS, 0)
     stands_out = asked > max(np.partition(asked, rank)[rank], 0)
     stands_out[-1] = True
-    totals = np.cumsum(np.append(np.where(ships, -units, units), 0) * ~stands_out)
-    places = np.flatnonzero(stands_out)
-    lows = np.minimum.reduceat(totals, np.append(0, places[:-1] + 1))
-    return np.column_stack([lows, totals[places], asked[places]])
+    ordinary = asked * ~stands_out
+    shipped = np.cumsum(ordinary)
+    lows, totals = np.minimum(lows + ordinary, totals) - shipped, totals - shipped
+    kept = np.flatnonzero(stands_out)
+    return np.c_[np.minimum.reduceat(lows, np.append(0, kept[:-1] + 1)), totals[kept], asked[kept]]
 
 
-def _follow(outline: np.ndarray, opening: int) -> int | None:
+def _follow(outline: Outline, opening: int) -> int | None:
     """The exact closing stock, unless the stock gets too low for the ordinary shipments."""
     remaining = opening
     for low, total, asked in outline.tolist():

@@ -32,8 +32,7 @@ def _consume(
 
 
 def _decode(spark: SparkSession, data_dir: str, feed: str, layout: Layout) -> DataFrame:
-    delivered = read_table(spark, data_dir, feed)
-    return records.decode_records(records.once_per_offset(delivered), layout)
+    return records.decode_once_per_offset(read_table(spark, data_dir, feed), layout)
 
 
 def _repaired_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,8 +53,8 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_transactions(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Read the raw log as typed transactions, each offset once; ``strict`` fails on a bad one."""
-    log = records.once_per_offset(read_table(spark, data_dir, "transaction_log"))
-    return records.decode_records(log, records.TRANSACTION, strict).select(
+    log = read_table(spark, data_dir, "transaction_log")
+    return records.decode_once_per_offset(log, records.TRANSACTION, strict).select(
         "log_offset", "status", "key_item_id", *TRANSACTION_FIELDS, "sender_count"
     )
 

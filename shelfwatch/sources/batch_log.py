@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfwatch.sources.folders import Location
+from shelfwatch.sources.measured import write_measured
 
 BATCH = "batch"
 _PREFIX = f"{BATCH}="
@@ -47,17 +48,25 @@ class BatchLog(_Batches):
         super().__init__(spark, path)
         self.partition_by = list(partition_by)
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store ``rows`` as that batch unless it is already there, and return what is stored."""
+    def append(self, rows: DataFrame, batch_id: int, **figures: str) -> DataFrame:
+        """Store ``rows`` as that batch unless it is already there, and return what is stored.
+
+        ``figures`` are SQL aggregates that are taken on the way and kept with the batch.
+        """
+
+        def write(draft: Location) -> None:
+            arranged = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+            if measured := write_measured(arranged, draft.path, figures, self.partition_by):
+                (draft / "_figures").write_text(json.dumps(measured))
+
         schema = rows.schema
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
         (self.folder / "_schema").create_once(lambda draft: draft.write_text(schema.json()))
-        self._entry(batch_id).create_once(
-            lambda draft: rows.write.parquet(draft.path, partitionBy=self.partition_by)
-        )
+        self._entry(batch_id).create_once(write)
         return self._scan(schema, [batch_id]).selectExpr(*schema.names)
 
+    def figures(self, batch_id: int) -> dict:
+        return json.loads((self._entry(batch_id) / "_figures").read_text())
+
     def read(self, batch_ids: Sequence[int] | None = None, with_batch: bool = False) -> DataFrame:
         """The rows of the given batches, by default of all; optionally with their batch number."""
         schema = self.schema()

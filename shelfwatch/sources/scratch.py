@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.sources.folders import Location, TemporaryFolder
+from shelfwatch.sources.measured import write_measured
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -40,10 +41,15 @@ def temporary_path(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a temporary Parquet table, and return a scan of it."""
+    return materialize_measured(rows)[0]
+
+
+def materialize_measured(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, but also return some SQL aggregates, taken on the way."""
     spark = rows.sparkSession
     path = temporary_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    measured = write_measured(rows, path, figures)
+    return spark.read.schema(rows.schema).parquet(path), measured
 
 
 @contextmanager

@@ -23,7 +23,7 @@ from shelfwatch.operators.windows import WindowRule
 from shelfwatch.plans import ledger, records
 from shelfwatch.sources.batch_log import Journal, stream_folder
 from shelfwatch.sources.keyed_table import KeyedTable
-from shelfwatch.sources.scratch import materialize
+from shelfwatch.sources.scratch import materialize, materialize_measured
 from shelfwatch.sources.tables import RECORD_SCHEMA
 from shelfwatch.sources.topics import (
     ALERTS_TOPIC,
@@ -40,6 +40,9 @@ from shelfwatch.streaming.windows import AlertTracker
 logger = logging.getLogger(__name__)
 
 _POSITION = ("log_offset", "logged_at")
+_REASON = f"""case when status != 'ok' then status
+                   when key_item_id is null then 'missing_item'
+                   when {ledger.IS_UNQUANTIFIED} then 'quantity_required' end"""
 
 
 class Application(StreamJob):
@@ -82,7 +85,7 @@ class Application(StreamJob):
         saved = self.reports.before(batch_id)
         if saved and saved["windowed"] != bool(self.tracker):
             raise ValueError("windows cannot be turned on or off in a job that has already run")
-        decoded = self._decode(self._new_records(batch, saved.get("offset")), batch_id)
+        decoded, offset = self._decode(self._new_records(batch, saved.get("offset")), batch_id)
         # Readable records that the ledger will skip stay in, as their times fill in missing ones.
         transactions = (
             decoded.where("reason is null or txn_time is not null")
@@ -90,14 +93,14 @@ class Application(StreamJob):
             .withColumnRenamed("item_id", "stated_item_id")
             .withColumnsRenamed({"key_item_id": "item_id", "log_offset": "seq"})
         )
-        counts = decoded.selectExpr("max(log_offset)", "count_if(reason is null)", "count(reason)")
         quarantined = decoded.where("reason is not null").select(*records.RECORD_COLUMNS, "reason")
-        (offset, updates, refused), *_ = concurrently(
+        concurrently(
             self.spark,
-            counts.first,
-            lambda: self.quarantine.append(quarantined, batch_id),
+            lambda: self.quarantine.append(quarantined, batch_id, row_count="count(*)"),
             lambda: self.ledger.extend(transactions, batch_id, *self.consumers(batch_id)),
         )
+        updates = self.ledger.rows.figures(batch_id)["row_count"]
+        refused = self.quarantine.figures(batch_id)["row_count"]
         self.reports.record(
             batch_id,
             windowed=bool(self.tracker),
@@ -131,27 +134,23 @@ class Application(StreamJob):
         fresh = batch if offset is None else batch.where(F.col("log_offset") > offset)
         return records.once_per_offset(fresh)
 
-    def _decode(self, fresh: DataFrame, batch_id: int) -> DataFrame:
-        """Decode once, giving a ``reason`` to each record that cannot be decided."""
-        reason = F.expr(
-            f"""case when status != 'ok' then status
-                     when key_item_id is null then 'missing_item'
-                     when {ledger.IS_UNQUANTIFIED} then 'quantity_required' end"""
-        )
-        decoded = materialize(
+    def _decode(self, fresh: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
+        """The records, with a ``reason`` on each that cannot be decided, and their last offset."""
+        needed_bytes = "if(reason is null and txn_time is not null, null, record_value)"
+        decoded, offsets = materialize_measured(
             records.decode_records(fresh, self.layout)
-            .withColumn("reason", reason)
-            .withColumn(
-                "record_value",
-                F.expr("if(reason is null and txn_time is not null, null, record_value)"),
-            )
+            .withColumn("reason", F.expr(_REASON))
+            .withColumn("record_value", F.expr(needed_bytes)),
+            last="max(log_offset)",
+            first_timed="min(if(txn_time is null, null, log_offset))",
         )
-        if not self.tracker or self.ledger.highest_time(batch_id) is not None:
-            return decoded
-        # Until some record has had a time, there is none to give to those that lack it.
-        first_timed = decoded.where("txn_time is not null").agg(F.min("log_offset")).first()[0]
-        too_early = F.lit(True) if first_timed is None else F.col("log_offset") < first_timed
-        return decoded.withColumn("reason", F.coalesce("reason", F.when(too_early, "missing_time")))
+        if self.tracker and self.ledger.highest_time(batch_id) is None:
+            # Until some record has had a time, there is none to give to those that lack it.
+            first_timed = offsets["first_timed"]
+            too_early = F.lit(True) if first_timed is None else F.col("log_offset") < first_timed
+            reason = F.coalesce("reason", F.when(too_early, "missing_time"))
+            decoded = decoded.withColumn("reason", reason)
+        return decoded, offsets["last"]
 
     def _raise_alerts(self, batch: TimedBatch) -> None:
         """Alerts get offsets of their own, since equal ones must be told from redeliveries."""

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from shelfwatch.concurrency import concurrently
 from shelfwatch.functions.strict_json import Layout
 from shelfwatch.functions.times import MICROS, utc_date
+from shelfwatch.operators.lookup import lookup
 from shelfwatch.operators.rules import StepRule
 from shelfwatch.plans import records
 from shelfwatch.sources.batch_log import Journal
 from shelfwatch.sources.keyed_table import KeyedTable
-from shelfwatch.sources.scratch import materialize
+from shelfwatch.sources.scratch import materialize_measured
 from shelfwatch.streaming.fold import FoldJob
 from shelfwatch.streaming.job import StreamJob, highest_of
 
@@ -44,19 +45,16 @@ class FeedConsumer(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         reached = self.offsets.before(batch_id).get("highest")
         fresh = batch if reached is None else self._without_stored(batch, batch_id, reached)
-        decoded = materialize(
-            records.decode_records(records.once_per_offset(fresh), self.layout).withColumn(
-                "record_value", F.expr("if(status = 'ok', null, record_value)")
-            )
+        decoded, offsets = materialize_measured(
+            records.decode_once_per_offset(fresh, self.layout), highest="max(log_offset)"
         )
         readable, unreadable = records.split_unreadable(decoded, self.empty_deletes)
-        highest, *_ = concurrently(
+        concurrently(
             self.spark,
-            lambda: decoded.agg(F.max("log_offset")).first()[0],
             lambda: self.deliver(readable, batch_id),
             lambda: self.quarantine.append(unreadable, batch_id),
         )
-        self.offsets.record(batch_id, highest=highest_of(highest, reached))
+        self.offsets.record(batch_id, highest=highest_of(offsets["highest"], reached))
 
     def deliver(self, rows: DataFrame, batch_id: int) -> None:
         """Append a batch's new, readable records to ``delivered``."""
@@ -109,7 +107,7 @@ class AlertEnricher(FeedConsumer):
 
     def deliver(self, rows: DataFrame, batch_id: int) -> None:
         alerts = rows.selectExpr("log_offset", "key_item_id as item_id", "rejected_count")
-        enriched = alerts.join(self.inventory.read(only=alerts), "item_id", "left").selectExpr(
+        enriched = lookup(alerts, self.inventory.read(only=alerts), ["item_id"], "left").selectExpr(
             *alerts.columns, "last_offset is not null as item_known", "item_name", "stock", "price"
         )
         super().deliver(enriched, batch_id)

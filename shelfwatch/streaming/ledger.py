@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from shelfwatch.concurrency import concurrently
 from shelfwatch.functions.times import instant
 from shelfwatch.plans import event_time, ledger
-from shelfwatch.plans.event_time import highest_micros
 from shelfwatch.sources.batch_log import BatchLog, Journal
 from shelfwatch.sources.keyed_table import KeyedTable
-from shelfwatch.streaming.job import StreamJob, highest_of
+from shelfwatch.streaming.job import StreamJob, highest_micros, highest_of
 
 Consumer = Callable[[DataFrame], object]
 """Receives a batch's decided rows."""
@@ -46,16 +45,18 @@ class StoredLedger:
         self._store(ledger.decide(fresh, opening=opening), batch_id, *consumers)
 
     def _store(self, decided: DataFrame, batch_id: int, *consumers: Consumer) -> None:
-        stored = self.rows.append(decided, batch_id)
+        figures = {"row_count": "count(*)", "last_seq": "max(seq)"}
         closing = [F.max_by("stock_after", "seq").alias("stock")]
-        if "window_time" in stored.columns:
+        if "window_time" in decided.columns:
+            figures["clock"] = f"unix_micros(max(if({ledger.IS_REJECTED}, window_time, null)))"
             closing.append(F.max("window_time").alias("window_time"))
-        last_seq, *_ = concurrently(
+        stored = self.rows.append(decided, batch_id, **figures)
+        concurrently(
             self.spark,
-            lambda: stored.agg(F.max("seq")).first()[0],
             lambda: self.stock.merge(stored.groupBy("item_id").agg(*closing), batch_id),
             *(partial(consume, stored) for consume in consumers),
         )
+        last_seq = self.rows.figures(batch_id)["last_seq"]
         position = highest_of(last_seq, self.positions.before(batch_id).get("seq"))
         self.positions.record(batch_id, seq=position)
 
@@ -103,9 +104,9 @@ class TimedLedger(StoredLedger):
         )
 
         def advance_clock(decided: DataFrame) -> None:
-            rejected = ledger.rejections(decided).where("window_time is not null")
-            clock = highest_of(clock_before, highest_micros(rejected, "window_time"))
+            clock = highest_of(clock_before, self.rows.figures(batch_id)["clock"])
             if self.on_rejections:
+                rejected = ledger.rejections(decided).where("window_time is not null")
                 clocked = event_time.with_stream_time(rejected, log, instant(clock_before))
                 self.on_rejections(TimedBatch(batch_id, clocked, clock_before, clock))
             highest_time = highest_of(time_before, batch_time)

@@ -12,13 +12,14 @@ from shelfwatch.operators.windows import HOPPING, TUMBLING, WindowRule
 from shelfwatch.plans import alerts, ledger, records
 from shelfwatch.sources.batch_log import BatchLog, stream_folder
 from shelfwatch.sources.folders import Location
+from shelfwatch.sources.tables import RECORD_SCHEMA
 from shelfwatch.sources.topics import ALERTS_TOPIC, INVENTORY_TOPIC, REJECTIONS_TOPIC
 from shelfwatch.streaming.application import Application
 from shelfwatch.streaming.consumers import FeedConsumer
 from shelfwatch.streaming.ledger import LedgerJob
 from shelfwatch.streaming.monitors import EarlyAlertJob, StockoutEscalationJob
 from shelfwatch.streaming.windows import AlertJob
-from tests.support.frames import assert_rows, rows_of, tuples_of
+from tests.support.frames import assert_rows, frame_of, rows_of, tuples_of
 from tests.support.scenarios import add, at, burst, history, ship, windows_of
 
 # Two bursts, the second with a timeless and a late rejection in it, and one to close all windows.
@@ -102,6 +103,28 @@ def test_the_application_survives_a_failure_at_each_step(site, traffic, log, fai
     assert application.updates_passed() == len(TRAFFIC)
 
 
+def test_records_that_cannot_be_decided_are_kept_with_their_bytes_and_reason(spark, site):
+    # Made up for the test, the cut-off value included.
+    key, timed = bytes(8), '"time":"01-01-2024 01:00:00"'
+    sent = [
+        (key, b'{"transactionRequest":"ADD"}', "missing_time"),
+        (b"short", b"{}", "bad_key"),
+        (key, None, "empty"),
+        (key, b'{"itemId":', "malformed"),
+        (None, f"{{{timed}}}".encode(), "missing_item"),
+        (key, f'{{{timed},"transactionRequest":"SHIPPING"}}'.encode(), "quantity_required"),
+        (key, b'{"transactionRequest":"ADD"}', None),
+    ]
+    rows = [
+        {"log_offset": offset, "record_key": key, "record_value": value, "reason": reason}
+        for offset, (key, value, reason) in enumerate(sent)
+    ]
+    application = Application(*site.places, TUMBLING)
+    application.run(site.deliver(frame_of(spark, rows * 2, RECORD_SCHEMA)))
+    assert_rows(application.quarantine.read(), rows[:-1])
+    assert tuples_of(application.ledger.rows.read(), "seq", "window_time") == [(6, at(3_600))]
+
+
 def test_stops_inside_bursts_and_empty_batches_change_no_alert(site, traffic):
     rule = WindowRule(size=20, hop=3, grace=4, threshold=9)
     for begin, end in ((0, 1), (1, 9), (9, 9), (9, 24), (24, 99)):

@@ -23,8 +23,8 @@ def closing_stock(stock, moves):
 
 
 def predicted(opening, moves, guess=0):
-    trial = RULE.attempt(guess, [ships for ships, _ in moves], [count for _, count in moves])
-    return RULE.predict(opening, trial)
+    chunks = (zip(*moves[begin : begin + 97]) for begin in range(0, len(moves), 97))
+    return RULE.predict(opening, RULE.attempt(guess, chunks))
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -36,6 +36,15 @@ def test_a_proven_prediction_is_right(pattern, repeats, guess, opening):
     assert not proven or closing == closing_stock(opening, moves)
 
 
+def test_an_outline_knows_the_lowest_opening_that_it_holds_for():
+    dice = random.Random(2)
+    moves = [(dice.random() < 0.55, dice.randint(-2, 60)) for _ in range(1_500)]
+    outcomes = {opening: predicted(opening, moves, guess=-10**6) for opening in range(0, 9_000, 7)}
+    assert {proven for _, proven in outcomes.values()} == {False, True}
+    for opening, (closing, proven) in outcomes.items():
+        assert not proven or closing == closing_stock(opening, moves)
+
+
 def test_a_flood_of_refused_shipments_is_crossed_from_any_low_stock():
     flood = [(True, 2_000 + n) for n in range(1_000)]
     assert predicted(1_999, flood) == (1_999, True)
