@@ -101,8 +101,8 @@ def query(options: argparse.Namespace) -> None:
 
 def queries(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
-    for name, function in catalog().items():
-        print(f"{name:<29}{inspect.getdoc(function).splitlines()[0]}")
+    purposes = {name: function.__doc__.splitlines()[0] for name, function in catalog().items()}
+    print("\n".join(f"{name:<29}{purpose}" for name, purpose in purposes.items()))
 
 
 def _topics(spark: SparkSession, options: argparse.Namespace) -> topics.Topics:

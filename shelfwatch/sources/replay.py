@@ -1,9 +1,10 @@
 """Playing a stored table back as an ordered stream."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import combinations, pairwise
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import MICROS
@@ -12,15 +13,17 @@ from shelfwatch.sources.batch_log import BatchLog, stream_folder
 
 def consecutive_pieces(table: DataFrame, order: str, count: int) -> list[DataFrame]:
     """Cut a table into ``count`` ranges of its ``order`` column with about as many rows each."""
-    if count == 1:
-        return [table]
+    return [table.where(within) for within in _ranges(table, order, count)]
+
+
+def _ranges(table: DataFrame, order: str, count: int) -> list[Column]:
     shares = [piece / count for piece in range(1, count)]
-    cuts = table.agg(F.percentile_approx(order, shares, 100 * count)).first()[0]
+    cuts = table.agg(F.percentile_approx(order, shares, 100 * count)).first()[0] if shares else None
     if cuts is None:
-        return [table]
+        return [F.lit(True)]
     position = F.col(order)
     between = [(position > low) & (position <= high) for low, high in pairwise(cuts)]
-    return [table.where(part) for part in (position <= cuts[0], *between, position > cuts[-1])]
+    return [position <= cuts[0], *between, position > cuts[-1]]
 
 
 class Replay:
@@ -33,21 +36,18 @@ class Replay:
     def __init__(self, table: DataFrame, order: str, inbox: str, pieces: int = 3):
         self.table = table
         self.inbox = inbox
-        self.pieces = consecutive_pieces(table, order, pieces)
+        self.ranges = _ranges(table, order, pieces)
 
     def __iter__(self) -> Iterator[DataFrame]:
         spark = self.table.sparkSession
         log = BatchLog(spark, self.inbox)
-        for number, piece in enumerate(self.pieces):
-            log.append(piece, number)
+        for number, within in enumerate(self.ranges):
+            log.append(self.table.where(within), number)
             yield stream_folder(spark, self.inbox, self.table.schema)
 
     def lateness(self, time: str) -> int:
         """By how many seconds a row's ``time`` can lie behind those of earlier pieces."""
-        spans = [p.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))) for p in self.pieces]
-        worst, highest = 0, None
-        for low, high in filter(lambda span: None not in span, (span.first() for span in spans)):
-            if highest is not None:
-                worst = max(worst, highest - low)
-            highest = high if highest is None else max(highest, high)
-        return -(-worst // MICROS)
+        times = [F.when(within, F.unix_micros(time)) for within in self.ranges]
+        lags = [F.max(earlier) - F.min(later) for earlier, later in combinations(times, 2)]
+        measured = self.table.agg(*lags).first() if lags else ()
+        return ceil(max([0, *filter(None, measured)]) / MICROS)

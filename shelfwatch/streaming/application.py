@@ -33,8 +33,9 @@ from shelfwatch.sources.topics import (
     FolderTopics,
     Topics,
 )
-from shelfwatch.streaming.job import StreamJob, highest_of
+from shelfwatch.streaming.job import StreamJob
 from shelfwatch.streaming.ledger import Consumer, StoredLedger, TimedBatch, TimedLedger
+from shelfwatch.streaming.offsets import OffsetTracker
 from shelfwatch.streaming.windows import AlertTracker
 
 logger = logging.getLogger(__name__)
@@ -48,9 +49,9 @@ _REASON = f"""case when status != 'ok' then status
 class Application(StreamJob):
     """Decides a stream of keyed Transaction records and publishes what follows from them.
 
-    Stock is kept per record key, whatever ``itemId`` the value names. Records must arrive in
-    offset order across micro-batches; one at or below the offset reached is a redelivery. Without
-    a ``rule`` times play no role and no alerts are raised.
+    Stock is kept per record key, whatever ``itemId`` the value names. Redeliveries are dropped.
+    A record that comes after a batch with higher offsets can no longer be decided in order, and is
+    quarantined. Without a ``rule`` times play no role and no alerts are raised.
     """
 
     def __init__(
@@ -74,6 +75,7 @@ class Application(StreamJob):
             else StoredLedger(spark, output, progress)
         )
         self.quarantine = self.output_log("quarantine")
+        self.offsets = OffsetTracker(spark, progress, self._stored_offsets)
         self.reports = Journal(spark, f"{progress}/reports")
         self.alert_offsets = Journal(spark, f"{progress}/alert_offsets")
 
@@ -85,7 +87,10 @@ class Application(StreamJob):
         saved = self.reports.before(batch_id)
         if saved and saved["windowed"] != bool(self.tracker):
             raise ValueError("windows cannot be turned on or off in a job that has already run")
-        decoded, offset = self._decode(self._new_records(batch, saved.get("offset")), batch_id)
+        if "log_partition" in batch.columns:
+            reached = self.offsets.reached(batch_id)
+            batch = merge_partitions(batch, 0 if reached is None else reached + 1)
+        decoded = self._decode(batch, batch_id)
         # Readable records that the ledger will skip stay in, as their times fill in missing ones.
         transactions = (
             decoded.where("reason is null or txn_time is not null")
@@ -93,18 +98,15 @@ class Application(StreamJob):
             .withColumnRenamed("item_id", "stated_item_id")
             .withColumnsRenamed({"key_item_id": "item_id", "log_offset": "seq"})
         )
-        quarantined = decoded.where("reason is not null").select(*records.RECORD_COLUMNS, "reason")
-        concurrently(
+        refused, _ = concurrently(
             self.spark,
-            lambda: self.quarantine.append(quarantined, batch_id, row_count="count(*)"),
+            lambda: self._quarantine(batch, decoded, batch_id),
             lambda: self.ledger.extend(transactions, batch_id, *self.consumers(batch_id)),
         )
         updates = self.ledger.rows.figures(batch_id)["row_count"]
-        refused = self.quarantine.figures(batch_id)["row_count"]
         self.reports.record(
             batch_id,
             windowed=bool(self.tracker),
-            offset=highest_of(offset, saved.get("offset")),
             updates=updates,
             quarantined=refused,
             total_updates=saved.get("total_updates", 0) + updates,
@@ -128,14 +130,9 @@ class Application(StreamJob):
 
         return [publish_updates, publish_rejections]
 
-    def _new_records(self, batch: DataFrame, offset: int | None) -> DataFrame:
-        if "log_partition" in batch.columns:
-            return merge_partitions(batch, 0 if offset is None else offset + 1)
-        fresh = batch if offset is None else batch.where(F.col("log_offset") > offset)
-        return records.once_per_offset(fresh)
-
-    def _decode(self, fresh: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
-        """The records, with a ``reason`` on each that cannot be decided, and their last offset."""
+    def _decode(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The records beyond the offset reached, with a ``reason`` if they cannot be decided."""
+        fresh = records.once_per_offset(self.offsets.ahead(batch, batch_id))
         needed_bytes = "if(reason is null and txn_time is not null, null, record_value)"
         decoded, offsets = materialize_measured(
             records.decode_records(fresh, self.layout)
@@ -144,13 +141,29 @@ class Application(StreamJob):
             last="max(log_offset)",
             first_timed="min(if(txn_time is null, null, log_offset))",
         )
+        self.offsets.advance(batch_id, offsets["last"])
         if self.tracker and self.ledger.highest_time(batch_id) is None:
             # Until some record has had a time, there is none to give to those that lack it.
             first_timed = offsets["first_timed"]
             too_early = F.lit(True) if first_timed is None else F.col("log_offset") < first_timed
             reason = F.coalesce("reason", F.when(too_early, "missing_time"))
             decoded = decoded.withColumn("reason", reason)
-        return decoded, offsets["last"]
+        return decoded
+
+    def _quarantine(self, batch: DataFrame, decoded: DataFrame, batch_id: int) -> int:
+        """Set aside the records that are not decided, and return their number."""
+        stragglers = records.once_per_offset(self.offsets.stragglers(batch, batch_id))
+        refused = (
+            decoded.where("reason is not null")
+            .select(*records.RECORD_COLUMNS, "reason")
+            .unionByName(stragglers.withColumn("reason", F.lit("out_of_order")))
+        )
+        self.quarantine.append(refused, batch_id, row_count="count(*)")
+        return self.quarantine.figures(batch_id)["row_count"]
+
+    def _stored_offsets(self, batches: range) -> DataFrame:
+        refused = self.quarantine.read(batches).select("log_offset")
+        return refused.union(self.ledger.rows.read(batches).select("seq"))
 
     def _raise_alerts(self, batch: TimedBatch) -> None:
         """Alerts get offsets of their own, since equal ones must be told from redeliveries."""

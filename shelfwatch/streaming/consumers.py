@@ -1,10 +1,8 @@
 """Subscribers to feeds of keyed records."""
 
-from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwatch.concurrency import concurrently
 from shelfwatch.functions.strict_json import Layout
@@ -12,11 +10,11 @@ from shelfwatch.functions.times import MICROS, utc_date
 from shelfwatch.operators.lookup import lookup
 from shelfwatch.operators.rules import StepRule
 from shelfwatch.plans import records
-from shelfwatch.sources.batch_log import Journal
 from shelfwatch.sources.keyed_table import KeyedTable
 from shelfwatch.sources.scratch import materialize_measured
 from shelfwatch.streaming.fold import FoldJob
-from shelfwatch.streaming.job import StreamJob, highest_of
+from shelfwatch.streaming.job import StreamJob
+from shelfwatch.streaming.offsets import OffsetTracker
 
 
 class FeedConsumer(StreamJob):
@@ -40,11 +38,11 @@ class FeedConsumer(StreamJob):
         self.empty_deletes = empty_deletes
         self.delivered = self.output_log("delivered", partition_by)
         self.quarantine = self.output_log("quarantine")
-        self.offsets = Journal(spark, f"{progress}/offsets")
+        self.offsets = OffsetTracker(spark, progress, self._stored_offsets)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        reached = self.offsets.before(batch_id).get("highest")
-        fresh = batch if reached is None else self._without_stored(batch, batch_id, reached)
+        stragglers = self.offsets.stragglers(batch, batch_id)
+        fresh = self.offsets.ahead(batch, batch_id).unionByName(stragglers)
         decoded, offsets = materialize_measured(
             records.decode_once_per_offset(fresh, self.layout), highest="max(log_offset)"
         )
@@ -54,7 +52,7 @@ class FeedConsumer(StreamJob):
             lambda: self.deliver(readable, batch_id),
             lambda: self.quarantine.append(unreadable, batch_id),
         )
-        self.offsets.record(batch_id, highest=highest_of(offsets["highest"], reached))
+        self.offsets.advance(batch_id, offsets["highest"])
 
     def deliver(self, rows: DataFrame, batch_id: int) -> None:
         """Append a batch's new, readable records to ``delivered``."""
@@ -67,25 +65,9 @@ class FeedConsumer(StreamJob):
         )
         return self.delivered.read().unionByName(unreadable, allowMissingColumns=True)
 
-    def _without_stored(self, batch: DataFrame, batch_id: int, reached: int) -> DataFrame:
-        """Look up only offsets that can have been seen, and only in batches that got so far."""
-        offset = F.col("log_offset")
-        suspects = batch.where(offset <= reached)
-        lowest = suspects.agg(F.min(offset)).first()[0]
-        if lowest is None:
-            return batch
-
-        def got_so_far(earlier_batch: int) -> bool:
-            highest = self.offsets.read(earlier_batch)["highest"]
-            return highest is not None and highest >= lowest
-
-        candidates = range(bisect_left(range(batch_id), True, key=got_so_far), batch_id)
-        delivered, quarantined = (
-            log.read(candidates).select(offset).where(offset >= lowest)
-            for log in (self.delivered, self.quarantine)
-        )
-        stragglers = suspects.join(delivered.union(quarantined), "log_offset", "left_anti")
-        return batch.where(offset > reached).unionByName(stragglers)
+    def _stored_offsets(self, batches: range) -> DataFrame:
+        delivered = self.delivered.read(batches).select("log_offset")
+        return delivered.union(self.quarantine.read(batches).select("log_offset"))
 
 
 class TransactionArchive(FeedConsumer):

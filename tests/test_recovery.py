@@ -113,6 +113,7 @@ def test_records_that_cannot_be_decided_are_kept_with_their_bytes_and_reason(spa
         (key, b'{"itemId":', "malformed"),
         (None, f"{{{timed}}}".encode(), "missing_item"),
         (key, f'{{{timed},"transactionRequest":"SHIPPING"}}'.encode(), "quantity_required"),
+        (key, b"{}", "out_of_order"),
         (key, b'{"transactionRequest":"ADD"}', None),
     ]
     rows = [
@@ -120,9 +121,11 @@ def test_records_that_cannot_be_decided_are_kept_with_their_bytes_and_reason(spa
         for offset, (key, value, reason) in enumerate(sent)
     ]
     application = Application(*site.places, TUMBLING)
-    application.run(site.deliver(frame_of(spark, rows * 2, RECORD_SCHEMA)))
+    log = frame_of(spark, rows * 2, RECORD_SCHEMA)
+    application.run(site.deliver(log.where("log_offset != 6")))
+    application.run(site.deliver(log))
     assert_rows(application.quarantine.read(), rows[:-1])
-    assert tuples_of(application.ledger.rows.read(), "seq", "window_time") == [(6, at(3_600))]
+    assert tuples_of(application.ledger.rows.read(), "seq", "window_time") == [(7, at(3_600))]
 
 
 def test_stops_inside_bursts_and_empty_batches_change_no_alert(site, traffic):
