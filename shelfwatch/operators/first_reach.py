@@ -58,14 +58,14 @@ def first_reach(
         return scan_segments(labelled, segments, rules, openings={}, backwards=True)
 
     nearby = look_ahead(segments.label(rows))
-    if not segments.chains:
+    if not segments.has_cuts:
         return nearby.where(F.isnotnull(target)).drop(SEGMENT)
 
     nearby = materialize(nearby)
-    levels = nearby.where(segments.is_cut & F.isnotnull(level)).drop("reached", target)
+    levels = nearby.where(segments.in_chain & F.isnotnull(level)).drop("reached", target)
     peaks = dict(levels.groupBy(SEGMENT).agg(F.max(level)).collect())
     targets = nearby.where(F.isnotnull(target))
-    unanswered = segments.is_cut & F.isnull("reached")
+    unanswered = segments.in_chain & F.isnull("reached")
     forwarded = targets.where(unanswered).withColumn(
         SEGMENT, _router(segments.chains, peaks)(SEGMENT, target)
     )

@@ -31,7 +31,7 @@ _PACKED = f"{SEGMENT} int, rule string, chunk long, inputs binary"
 
 def find_openings(labelled: DataFrame, segments: Segments, rules: Mapping[str, Rule]) -> Openings:
     """Each rule's exact state at the start of the later segments, ``MAX_SEGMENTS`` at most."""
-    if not segments.chains:
+    if not segments.has_cuts:
         return {}
     frontiers = [_Frontier(*named, chain) for named in rules.items() for chain in segments.chains]
     trials: dict[Slot, Trial] = {}
@@ -83,7 +83,7 @@ class _Frontier:
 
 
 def _pack(labelled: DataFrame, segments: Segments, rules: Mapping[str, Rule]) -> DataFrame:
-    """Sort the rows of the cut keys once, and store each rule's inputs in chunks by segment."""
+    """Sort the oversized keys once, and store each rule's inputs in chunks by segment."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, batch in enumerate(batches):
@@ -97,7 +97,7 @@ def _pack(labelled: DataFrame, segments: Segments, rules: Mapping[str, Rule]) ->
     path = temporary_path(spark)
     reads = (value for rule in rules.values() for value in rule.reads)
     (
-        labelled.where(segments.is_cut)
+        labelled.where(segments.in_chain)
         .repartitionById(len(segments.starts), F.col(SEGMENT))
         .sortWithinPartitions(*segments.order)
         .selectExpr(SEGMENT, *(f"{value} as input_{index}" for index, value in enumerate(reads)))

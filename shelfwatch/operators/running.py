@@ -105,7 +105,7 @@ def with_running(rows: DataFrame, segments: Segments, **measures: Measure) -> Da
     local = segments.distribute(labelled).withColumns(
         {name: measure.within(window) for name, measure in measures.items()}
     )
-    if not segments.chains:
+    if not segments.has_cuts:
         return local.drop(SEGMENT)
     carried = {f"_carried_{name}": measure for name, measure in measures.items()}
     return (
@@ -117,13 +117,13 @@ def with_running(rows: DataFrame, segments: Segments, **measures: Measure) -> Da
 
 def settled(rows: DataFrame, segments: Segments) -> DataFrame:
     """Materialise costly rows only if work along ``segments`` would read them more than once."""
-    return materialize(rows) if segments.chains else rows
+    return materialize(rows) if segments.has_cuts else rows
 
 
 def _carries(rows: DataFrame, segments: Segments, measures: Mapping[str, Measure]) -> DataFrame:
     """What each segment inherits from the rest of its key: at most ``MAX_SEGMENTS`` rows."""
     summaries = (
-        rows.where(segments.is_cut)
+        rows.where(segments.in_chain)
         .groupBy(SEGMENT)
         .agg(*(m.summary(as_one(segments.order)).alias(name) for name, m in measures.items()))
         .toArrow()

@@ -30,6 +30,8 @@ DEFAULT_MAX_ROWS = 2_000_000
 MAX_SEGMENTS = 100_000
 MAX_SAMPLE_ROWS = 2_000_000
 
+# Several tasks per core even out their differences in length.
+_WAVES = 3
 _SAMPLES_PER_SEGMENT = 256
 _MIN_TASK_ROWS = 10_000
 
@@ -38,7 +40,7 @@ _MIN_TASK_ROWS = 10_000
 class Segments:
     """How rows that are grouped by ``keys`` and sorted by ``order`` are spread over tasks.
 
-    ``chains`` holds the segment numbers of each key that was cut, in order and counting from 0
+    ``chains`` holds the segment numbers of each oversized key, in order and counting from 0
     across those keys. ``starts`` holds the key and position, of type ``start_type``, at which
     each of these segments begins. The other keys share the ``shared`` segments after them.
     """
@@ -56,8 +58,13 @@ class Segments:
         return [*self.keys, SEGMENT] if self.chains or not self.keys else list(self.keys)
 
     @property
-    def is_cut(self) -> Column:
-        """Whether a labelled row belongs to a key that was cut."""
+    def has_cuts(self) -> bool:
+        """Whether anything has to be carried from one segment to the next."""
+        return len(self.starts) > len(self.chains)
+
+    @property
+    def in_chain(self) -> Column:
+        """Whether a labelled row belongs to an oversized key."""
         return F.col(SEGMENT) < len(self.starts)
 
     def label(self, rows: DataFrame) -> DataFrame:
@@ -115,8 +122,7 @@ class Census:
         self._schema = rows.schema
         self._cores = spark.sparkContext.defaultParallelism
         self.total = rows.count()
-        # A few waves of tasks even out their differences in length.
-        preferred = min(max(self.total // (3 * self._cores), fewest), most)
+        preferred = min(max(self.total // (_WAVES * self._cores), fewest), most)
         self._size = max(preferred, ceil(2 * self.total / MAX_SEGMENTS))
         self._rate = min(_SAMPLES_PER_SEGMENT / self._size, MAX_SAMPLE_ROWS / (self.total + 1), 1.0)
         self._sample = rows.sample(self._rate, 0).toArrow() if self.total > self._size else None
@@ -126,16 +132,19 @@ class Census:
 
         Rows that tie in ``order`` stay together, so it should be unique.
         """
-        chains, starts, uncut = [], [], self.total
+        # A key within one core's share of the work holds nothing up, given a task of its own.
+        whole = min(self.total // self._cores, _WAVES * self._size)
+        chains, starts, others = [], [], self.total
         for sampled in self._oversized(keys, order):
-            pieces = ceil(len(sampled) / self._rate / self._size)
+            rows = len(sampled) / self._rate
+            pieces = 1 if rows <= whole else ceil(rows / self._size)
             cuts = sampled.take([piece * len(sampled) // pieces for piece in range(pieces)])
             first, *later = cuts.to_pylist()
             chains.append(range(len(starts), len(starts) + pieces))
             starts += [first | dict.fromkeys(order), *later]
-            uncut -= len(sampled) / self._rate
-        free_cores = min(self._cores - len(starts), ceil(uncut / _MIN_TASK_ROWS))
-        shared = max(ceil(uncut / self._size), free_cores, 1)
+            others -= rows
+        free_cores = min(self._cores - len(starts), ceil(others / _MIN_TASK_ROWS))
+        shared = max(ceil(others / self._size), free_cores, 1)
         return Segments(keys, order, shared, chains, starts, self._schema)
 
     def _oversized(self, keys: Sequence[str], order: Sequence[str]) -> Iterator[pa.Table]:

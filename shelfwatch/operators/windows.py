@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import MICROS, floor_div
 
-BLOCK = "_block"
+_BLOCK = "_block"
 _WINDOWS_PER_BLOCK = 128
 
 
@@ -99,10 +99,10 @@ def count_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys, "first_window", "last_window").agg(F.count("*").alias("row_count"))
 
 
-def spread_over_windows(
+def _spread_over_windows(
     ranges: DataFrame, keys: Sequence[str], at_least: int | Column | None = None
 ) -> DataFrame:
-    """Repeat each counted range once per ``window`` in it, clustered by key and ``BLOCK``.
+    """Repeat each counted range once per ``window`` in it, clustered by key and block.
 
     A block is a fixed run of windows, so a busy key is spread over many tasks. Blocks that hold
     fewer than ``at_least`` rows in all are dropped before their ranges are repeated.
@@ -110,12 +110,12 @@ def spread_over_windows(
     first, last = F.col("first_window"), F.col("last_window")
     blocks = F.sequence(floor_div(first, _WINDOWS_PER_BLOCK), floor_div(last, _WINDOWS_PER_BLOCK))
     placed = (
-        ranges.where(first <= last).withColumn(BLOCK, F.explode(blocks)).repartition(*keys, BLOCK)
+        ranges.where(first <= last).withColumn(_BLOCK, F.explode(blocks)).repartition(*keys, _BLOCK)
     )
     if at_least is not None:
-        in_block = F.sum("row_count").over(Window.partitionBy(*keys, BLOCK))
+        in_block = F.sum("row_count").over(Window.partitionBy(*keys, _BLOCK))
         placed = placed.withColumn("_dense", in_block >= at_least).where("_dense").drop("_dense")
-    block_start = F.col(BLOCK) * _WINDOWS_PER_BLOCK
+    block_start = F.col(_BLOCK) * _WINDOWS_PER_BLOCK
     block_end = block_start + (_WINDOWS_PER_BLOCK - 1)
     windows = F.sequence(F.greatest(first, block_start), F.least(last, block_end))
     return placed.withColumn("window", F.explode(windows))
@@ -126,10 +126,10 @@ def sum_windows(
 ) -> DataFrame:
     """Total counted ranges per key and ``window``, keeping totals of ``at_least`` or more."""
     totals = (
-        spread_over_windows(ranges, keys, at_least)
-        .groupBy(*keys, BLOCK, "window")
+        _spread_over_windows(ranges, keys, at_least)
+        .groupBy(*keys, _BLOCK, "window")
         .agg(F.sum("row_count").alias("row_count"))
-        .drop(BLOCK)
+        .drop(_BLOCK)
     )
     return totals if at_least is None else totals.where(F.col("row_count") >= at_least)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.concurrency import concurrently
 from shelfwatch.functions.prices import MONEY_TYPE, worth
 from shelfwatch.functions.times import MICROS, utc_date
 from shelfwatch.operators.asof import asof_join
@@ -209,8 +210,11 @@ def retry_effects(transactions: DataFrame) -> DataFrame:
     """For items with retries, the outcome as booked and as it would be without them."""
     segments = item_segments(transactions)
     originals = without_retries(ledger.decidable(transactions)).select(*ledger.LEDGER_INPUT)
-    booked = ledger.item_totals(decide(transactions, segments))
-    clean = ledger.item_totals(decide(settled(originals, segments), segments))
+    booked, clean = concurrently(
+        transactions.sparkSession,
+        lambda: ledger.item_totals(decide(transactions, segments)),
+        lambda: ledger.item_totals(decide(settled(originals, segments), segments)),
+    )
     return (
         booked.alias("booked")
         .join(clean.alias("clean"), "item_id")

@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Watermarked windows hold a whole micro-batch in state, which must be able to spill.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One micro-batch needs more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a call site for every column expression slows the planning of each micro-batch.

@@ -69,7 +69,8 @@ class KeyedTable:
         for other in others:
             rows = rows.unionByName(other)
         if only is not None:
-            rows = rows.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
+            wanted = only.select(*self.keys).distinct()
+            rows = rows.join(wanted, [rows[k].eqNullSafe(wanted[k]) for k in self.keys], "semi")
         if len(snapshot) + len(recent) > 1:
             order = F.struct(self.version, BATCH) if self.version else BATCH
             rows = latest_per_key(rows, self.keys, order)

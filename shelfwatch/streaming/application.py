@@ -33,8 +33,8 @@ from shelfwatch.sources.topics import (
     FolderTopics,
     Topics,
 )
-from shelfwatch.streaming.job import StreamJob
-from shelfwatch.streaming.ledger import Consumer, StoredLedger, TimedBatch, TimedLedger
+from shelfwatch.streaming.job import Consumer, StreamJob
+from shelfwatch.streaming.ledger import StoredLedger, TimedBatch, TimedLedger
 from shelfwatch.streaming.offsets import OffsetTracker
 from shelfwatch.streaming.windows import AlertTracker
 

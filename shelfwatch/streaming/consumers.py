@@ -12,7 +12,7 @@ from shelfwatch.operators.rules import StepRule
 from shelfwatch.plans import records
 from shelfwatch.sources.keyed_table import KeyedTable
 from shelfwatch.sources.scratch import materialize_measured
-from shelfwatch.streaming.fold import FoldJob
+from shelfwatch.streaming.fold import StoredFold
 from shelfwatch.streaming.job import StreamJob
 from shelfwatch.streaming.offsets import OffsetTracker
 
@@ -119,21 +119,25 @@ class AlertNotifier(FeedConsumer):
     def __init__(self, spark: SparkSession, output: str, progress: str, pause_seconds: int = 600):
         super().__init__(spark, output, progress, records.ALERT)
         rule = pause_rule(pause_seconds)
-        self.pauses = FoldJob(spark, output, progress, ["item_id"], ["log_offset"], rule)
+        self.pauses = StoredFold(spark, f"{progress}/pauses", ["item_id"], ["log_offset"], rule)
         self.notifications = self.output_log("notifications")
 
     def deliver(self, rows: DataFrame, batch_id: int) -> None:
-        concurrently(
-            self.spark,
-            lambda: self.delivered.append(rows, batch_id),
-            lambda: self._notify(rows, batch_id),
-        )
+        def notify(judged: DataFrame) -> None:
+            notified = judged.where("state.muted_before is not null").selectExpr(
+                "log_offset",
+                "item_id",
+                "logged_at as notified_at",
+                "rejected_count",
+                "state.muted_before",
+            )
+            self.notifications.append(notified, batch_id)
 
-    def _notify(self, rows: DataFrame, batch_id: int) -> None:
         alerts = rows.where("key_item_id is not null").selectExpr(
             "log_offset", "key_item_id as item_id", "logged_at", "rejected_count"
         )
-        self.pauses.process(alerts, batch_id)
-        judged = self.pauses.folded.read([batch_id]).select(*alerts.columns, "state.muted_before")
-        notified = judged.where("muted_before is not null")
-        self.notifications.append(notified.withColumnRenamed("logged_at", "notified_at"), batch_id)
+        concurrently(
+            self.spark,
+            lambda: self.delivered.append(rows, batch_id),
+            lambda: self.pauses.extend(alerts, batch_id, notify),
+        )

@@ -10,36 +10,36 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.concurrency import concurrently
 from shelfwatch.operators.fold import fold
 from shelfwatch.operators.rules import StepRule
 from shelfwatch.operators.segments import as_one, plan_segments
 from shelfwatch.sources.keyed_table import KeyedTable
-from shelfwatch.streaming.job import StreamJob
+from shelfwatch.sources.scratch import materialize
+from shelfwatch.streaming.job import Consumer, StreamJob
 
 
-class FoldJob(StreamJob):
-    """Appends every row to ``folded`` with the ``state`` after it. States never expire.
+class StoredFold:
+    """A fold that goes on from batch to batch, saving each key's state, which never expires.
 
-    Rows must arrive in ``order`` across micro-batches, and the order columns must not be null.
+    Rows must arrive in ``order`` across batches, and the order columns must not be null.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        output: str,
-        progress: str,
+        path: str,
         keys: Sequence[str],
         order: Sequence[str],
         rule: StepRule,
     ):
-        super().__init__(spark, output, progress)
         self.keys = keys
         self.order = order
         self.rule = _resumable(rule)
-        self.folded = self.output_log("folded")
-        self.states = KeyedTable(spark, f"{progress}/states", keys)
+        self.states = KeyedTable(spark, path, keys)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def extend(self, batch: DataFrame, batch_id: int, consume: Consumer) -> None:
+        """Give each row the ``state`` after it, and hand the rows to ``consume``."""
         rows = batch.selectExpr(
             "*", "false as _resumes", f"cast(null as {self.rule.result_type}) as _saved"
         )
@@ -47,11 +47,33 @@ class FoldJob(StreamJob):
             resumptions = saved.selectExpr(*self.keys, "true as _resumes", "state as _saved")
             rows = rows.unionByName(resumptions, allowMissingColumns=True)
         results = fold(rows, plan_segments(batch, self.keys, self.order), state=self.rule)
-        stored = self.folded.append(
-            results.where("not _resumes").select(*batch.columns, "state"), batch_id
-        )
+        folded = materialize(results.where("not _resumes").select(*batch.columns, "state"))
         last_state = F.max_by("state", as_one(self.order)).alias("state")
-        self.states.merge(stored.groupBy(*self.keys).agg(last_state), batch_id)
+        concurrently(
+            batch.sparkSession,
+            lambda: self.states.merge(folded.groupBy(*self.keys).agg(last_state), batch_id),
+            lambda: consume(folded),
+        )
+
+
+class FoldJob(StreamJob):
+    """Appends every row of a stream to ``folded``, with the ``state`` that a rule gives it."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        progress: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        rule: StepRule,
+    ):
+        super().__init__(spark, output, progress)
+        self.fold = StoredFold(spark, f"{progress}/states", keys, order, rule)
+        self.folded = self.output_log("folded")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.fold.extend(batch, batch_id, lambda rows: self.folded.append(rows, batch_id))
 
 
 def _resumable(rule: StepRule) -> StepRule:

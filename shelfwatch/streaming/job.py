@@ -1,7 +1,7 @@
 """The frame shared by jobs that handle each micro-batch with the batch operators."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,9 @@ from shelfwatch.sources.batch_log import BatchLog
 from shelfwatch.sources.folders import Location
 from shelfwatch.sources.scratch import scratch_scope
 
+Consumer = Callable[[DataFrame], object]
+"""Receives the rows that a step made of a batch."""
+
 
 class StreamJob(ABC):
     """A job that writes results under ``output`` and what it needs to resume under ``progress``.

@@ -16,10 +16,7 @@ from shelfwatch.functions.times import instant
 from shelfwatch.plans import event_time, ledger
 from shelfwatch.sources.batch_log import BatchLog, Journal
 from shelfwatch.sources.keyed_table import KeyedTable
-from shelfwatch.streaming.job import StreamJob, highest_micros, highest_of
-
-Consumer = Callable[[DataFrame], object]
-"""Receives a batch's decided rows."""
+from shelfwatch.streaming.job import Consumer, StreamJob, highest_micros, highest_of
 
 
 class StoredLedger:

@@ -2,29 +2,45 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.concurrency import concurrently
 from shelfwatch.functions.times import HOUR, MICROS, instant
 from shelfwatch.operators.intervals import RUN, group_runs
+from shelfwatch.operators.rules import StepRule
 from shelfwatch.operators.running import next_row, with_running
 from shelfwatch.operators.segments import plan_segments
-from shelfwatch.operators.windows import BLOCK, WindowRule, spread_over_windows, with_window_range
+from shelfwatch.operators.windows import WindowRule, with_window_range
 from shelfwatch.plans import ledger
 from shelfwatch.plans.alerts import ITEM
 from shelfwatch.sources.batch_log import BatchLog, Journal
-from shelfwatch.sources.keyed_table import KeyedTable
 from shelfwatch.sources.scratch import materialize
+from shelfwatch.streaming.fold import StoredFold
 from shelfwatch.streaming.job import StreamJob, highest_micros, highest_of
 from shelfwatch.streaming.ledger import StoredLedger
 
 
+def open_window_counts(limit: int) -> StepRule:
+    """Count rows, up to ``limit``, in the windows of a key whose time never falls.
+
+    The state is the number of the ``newest`` window, and the ``counts`` from that one backwards.
+    """
+
+    def step(state: tuple, first_window: int, last_window: int) -> tuple:
+        newest, counts = state
+        length = last_window - first_window + 1
+        opened = length if newest is None else min(last_window - newest, length)
+        return last_window, [1] * opened + [min(n + 1, limit) for n in counts[: length - opened]]
+
+    state_type = "struct<newest: bigint, counts: array<int>>"
+    return StepRule(["first_window", "last_window"], state_type, (None, []), step)
+
+
 class EarlyAlertJob(StreamJob):
     """Alerts in the very batch in which a window reaches the threshold.
 
-    A missing time becomes the row's arrival, and no rejection is late. An item's window time never
-    falls, so its last ``threshold`` rejections are all that later batches need to know.
+    A missing time becomes the row's arrival, and no rejection is late.
     """
 
     def __init__(self, spark: SparkSession, output: str, progress: str, rule: WindowRule):
@@ -32,47 +48,27 @@ class EarlyAlertJob(StreamJob):
         self.rule = rule
         self.ledger = StoredLedger(spark, output, progress)
         self.alerts = self.output_log("alerts")
-        self.recent = KeyedTable(spark, f"{progress}/recent_rejections", ITEM)
+        counting = open_window_counts(limit=rule.threshold + 1)
+        self.counts = StoredFold(spark, f"{progress}/open_windows", ITEM, ["seq"], counting)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        timed = batch.withColumn("event_time", F.coalesce("txn_time", "logged_at"))
-        self.ledger.extend(timed, batch_id, lambda decided: self._watch(decided, batch_id))
-
-    def _watch(self, decided: DataFrame, batch_id: int) -> None:
-        rejected = ledger.rejections(decided).select("item_id", "seq", "window_time", "logged_at")
-        if (saved := self.recent.read(before=batch_id, only=rejected)) is not None:
-            earlier = saved.select("item_id", F.inline("rejections"))
-            rejected = rejected.unionByName(earlier, allowMissingColumns=True)
-        recent = (
-            self._first_few(rejected, ITEM, F.desc("seq"))
-            .groupBy("item_id")
-            .agg(F.collect_list(F.struct("seq", "window_time")).alias("rejections"))
-        )
-        concurrently(
-            self.spark,
-            lambda: self.alerts.append(self._triggers(rejected), batch_id),
-            lambda: self.recent.merge(recent, batch_id),
-        )
+        def count(decided: DataFrame) -> None:
+            rejected = ledger.rejections(decided).select(*ITEM, "seq", "window_time", "logged_at")
+            ranged = with_window_range(rejected, self.rule, "window_time")
+            self.counts.extend(ranged, batch_id, alert)
+
+        def alert(counted: DataFrame) -> None:
+            windows = counted.selectExpr("*", "posexplode(state.counts) as (age, count)")
+            triggers = windows.where(F.col("count") == self.rule.threshold).select(
+                "item_id",
+                *self.rule.bounds(F.expr("state.newest - age")),
+                F.col("seq").alias("trigger_seq"),
+                F.col("logged_at").alias("alerted_at"),
+            )
+            self.alerts.append(triggers, batch_id)
 
-    def _first_few(self, rows: DataFrame, group: list[str], order: Column) -> DataFrame:
-        """A group's first ``threshold`` rows. Spark trims each task's share before the shuffle."""
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(order))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= self.rule.threshold)
-
-    def _triggers(self, rejected: DataFrame) -> DataFrame:
-        """Of rejections that share all their windows, only the first few can be a trigger."""
-        rule = self.rule
-        ranged = with_window_range(rejected, rule, "window_time")
-        leading = self._first_few(ranged, [*ITEM, "first_window", "last_window"], F.col("seq"))
-        counted = leading.withColumn("row_count", F.lit(1))
-        spread = spread_over_windows(counted, ITEM, rule.threshold)
-        is_new = F.isnotnull("logged_at")
-        return (
-            self._first_few(spread, [*ITEM, BLOCK, "window"], F.col("seq"))
-            .where((F.col("rank") == rule.threshold) & is_new)
-            .select("item_id", *rule.bounds(), "seq", "logged_at")
-            .withColumnsRenamed({"seq": "trigger_seq", "logged_at": "alerted_at"})
-        )
+        timed = batch.withColumn("event_time", F.coalesce("txn_time", "logged_at"))
+        self.ledger.extend(timed, batch_id, count)
 
 
 class _ArrivalMonitor(StreamJob):

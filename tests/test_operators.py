@@ -73,6 +73,17 @@ def test_no_task_gets_much_more_than_a_segment(skewed):
     assert max(sizes) < 3_500
 
 
+def test_a_key_within_one_cores_share_gets_its_own_task_uncut(spark):
+    rows = spark.range(6_000 * spark.sparkContext.defaultParallelism).selectExpr(
+        "id", "greatest(id, 3500) as key"
+    )
+    with settings(spark, {MAX_ROWS_SETTING: "2000"}):
+        segments = plan_segments(rows, ["key"], ["id"])
+    assert segments.chains == [range(1)] and not segments.has_cuts
+    counted = running.with_running(rows, segments, number=running.tally())
+    assert counted.agg(F.max("number")).first()[0] == 3_501
+
+
 def test_stock_that_sells_out_needs_two_passes_for_all_its_segments(skewed, monkeypatch):
     passes, attempt = [], openings._attempt
     monkeypatch.setattr(openings, "_attempt", lambda *given: passes.append(1) or attempt(*given))
@@ -92,7 +103,7 @@ def test_fold_is_exact_for_a_rule_that_never_forgets(spark, small_segments, keys
         for row in group:
             row["digest"] = state = rule.step(state, row["value"])
     segments = plan_segments(frame, keys, ORDER)
-    assert segments.chains
+    assert segments.has_cuts
     assert_rows(fold(frame, segments, digest=rule), rows)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.jobs.backfill import AlertTable, settled_alerts
 from shelfwatch.jobs.ledger_runs import load_new_transactions
+from shelfwatch.operators.rules import StepRule
 from shelfwatch.operators.windows import HOPPING, TUMBLING, WindowRule
 from shelfwatch.plans import alerts, ledger, records
 from shelfwatch.sources.batch_log import BatchLog, stream_folder
@@ -16,6 +17,7 @@ from shelfwatch.sources.tables import RECORD_SCHEMA
 from shelfwatch.sources.topics import ALERTS_TOPIC, INVENTORY_TOPIC, REJECTIONS_TOPIC
 from shelfwatch.streaming.application import Application
 from shelfwatch.streaming.consumers import FeedConsumer
+from shelfwatch.streaming.fold import FoldJob
 from shelfwatch.streaming.ledger import LedgerJob
 from shelfwatch.streaming.monitors import EarlyAlertJob, StockoutEscalationJob
 from shelfwatch.streaming.windows import AlertJob
@@ -177,6 +179,23 @@ def test_an_early_alert_comes_with_the_batch_of_its_tenth_rejection(spark, site)
     assert tuples_of(job.alerts.read(with_batch=True), "batch", "trigger_seq") == [(1, 9)]
 
 
+def test_early_alerts_are_those_of_hindsight_when_the_hop_does_not_divide_the_size(spark, site):
+    rule = WindowRule(size=10, hop=3, threshold=4)
+    traffic = history(spark, [*burst(1, 30, 0, pace=2.9), *burst(1, 9, 500, pace=0)])
+    job = EarlyAlertJob(*site.places, rule)
+    job.run(site.deliver(traffic))
+    assert_rows(job.alerts.read().select("window_start"), rows_of(settled_alerts(traffic, rule)))
+
+
+def test_a_streaming_fold_keeps_the_state_of_idle_and_null_keys(spark, site):
+    traffic = history(spark, [add(1, 5), add(None, 7), add(2, 1), add(1, 1), add(None, 1)])
+    summing = StepRule(["quantity"], "bigint", 0, lambda total, units: total + units)
+    job = FoldJob(*site.places, ["item_id"], ["seq"], summing)
+    for piece in ("seq < 2", "seq = 2", "seq > 2"):
+        job.run(site.deliver(traffic.where(piece)))
+    assert tuples_of(job.folded.read(), "seq", "state") == list(enumerate([5, 7, 1, 6, 8]))
+
+
 def test_other_traffic_escalates_an_idle_item(spark, site):
     traffic = history(spark, [add(1, 5), ship(1, 5, 10), add(2, 1, 3_610), add(2, 1, 3_611)])
     job = StockoutEscalationJob(*site.places)
