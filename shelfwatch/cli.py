@@ -107,7 +107,8 @@ def queries(_: argparse.Namespace) -> None:
 
 def _topics(spark: SparkSession, options: argparse.Namespace) -> topics.Topics:
     if options.kafka:
-        return topics.KafkaTopics(spark, options.kafka)
+        settings = dict(setting.split("=", 1) for setting in options.kafka_option)
+        return topics.KafkaTopics(spark, options.kafka, settings)
     return topics.FolderTopics(spark, f"{options.home}/topics")
 
 
@@ -124,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     live = argparse.ArgumentParser(add_help=False)
     live.add_argument("--home", required=True, help="folder for topics, tables and progress")
     live.add_argument("--kafka", metavar="SERVERS", help="keep the topics on these Kafka servers")
+    live.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE")
     live.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. every "10 seconds"')
     live.add_argument("--twelve-hour", action="store_true", help="use the lossy 12-hour wire time")
     printing = argparse.ArgumentParser(add_help=False)

@@ -16,8 +16,9 @@ class InventoryMirror:
     The highest offset of a key wins, so loads may overlap, repeat or come in any order.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, twelve_hour: bool = True):
         self.spark = spark
+        self.layout = records.inventory_layout(twelve_hour)
         self.table = KeyedTable(spark, f"{output}/inventory", ["item_id"], version="last_offset")
         self.quarantine = BatchLog(spark, f"{output}/quarantine")
 
@@ -25,7 +26,7 @@ class InventoryMirror:
         """Merge some raw records of the feed into the table."""
         with scratch_scope():
             decoded = materialize(
-                records.decode_once_per_offset(feed, records.INVENTORY).drop("latest_transaction")
+                records.decode_once_per_offset(feed, self.layout).drop("latest_transaction")
             )
             readable, unreadable = records.split_unreadable(decoded, empty_deletes=True)
             changes = keyed_updates(readable).selectExpr(

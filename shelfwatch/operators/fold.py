@@ -43,14 +43,15 @@ def scan_segments(
     results = StructType.fromDDL(", ".join(f"{n} {rule.result_type}" for n, rule in rules.items()))
     fields = list(to_arrow_schema(results))
 
-    def states_at(name: str, segment: int) -> defaultdict:
+    def states_at(name: str, segment: int | None) -> defaultdict:
         opening = openings.get((name, segment), rules[name].initial)
         return defaultdict(lambda: opening)
 
     def apply_rules(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         states = {}
-        for segment, key, *inputs in batches:
-            states = states or {name: states_at(name, segment[0].as_py()) for name in rules}
+        for key, *inputs in batches:
+            segment = inputs.pop()[0].as_py() if openings else None
+            states = states or {name: states_at(name, segment) for name in rules}
             keys, columns = as_list(key), map(as_list, inputs)
             produced = (
                 rule.scan(states[name], keys, *islice(columns, len(rule.reads)))
@@ -63,9 +64,11 @@ def scan_segments(
     # below the rules, or from dropping the sort.
     udf = F.arrow_udf(apply_rules, results).asNondeterministic()
     reads = [F.expr(value) for rule in rules.values() for value in rule.reads]
+    if openings:
+        reads.append(F.col(SEGMENT))
     return (
         segments.distribute(labelled)
         .sortWithinPartitions(*segments.order, ascending=not backwards)
-        .withColumn("_results", udf(SEGMENT, as_one(segments.keys or [SEGMENT]), *reads))
+        .withColumn("_results", udf(as_one(segments.keys or [SEGMENT]), *reads))
         .select(*labelled.columns, "_results.*")
     )

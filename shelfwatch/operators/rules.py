@@ -93,10 +93,15 @@ class HighestRule(Rule):
 
 
 def as_list(values: pa.Array) -> list:
-    """The exact Python values of an Arrow array, with structs as tuples."""
+    """The exact Python values of an Arrow array, with structs as tuples.
+
+    For nulls, integers and booleans this is many times faster than ``to_pylist``.
+    """
+    if values.null_count:
+        present = iter(as_list(values.drop_null()))
+        return [next(present) if valid else None for valid in as_list(values.is_valid())]
     if pa.types.is_struct(values.type):
         return list(zip(*map(as_list, values.flatten())))
-    plain = pa.types.is_integer(values.type) or pa.types.is_boolean(values.type)
-    if plain and not values.null_count:
+    if pa.types.is_integer(values.type) or pa.types.is_boolean(values.type):
         return values.to_numpy(zero_copy_only=False).tolist()
     return values.to_pylist()

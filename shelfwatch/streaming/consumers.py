@@ -73,8 +73,9 @@ class FeedConsumer(StreamJob):
 class TransactionArchive(FeedConsumer):
     """Lands the raw transaction log as a typed history, laid out by date of arrival."""
 
-    def __init__(self, spark: SparkSession, output: str, progress: str):
-        super().__init__(spark, output, progress, records.TRANSACTION, partition_by=["log_date"])
+    def __init__(self, spark: SparkSession, output: str, progress: str, twelve_hour: bool = True):
+        layout = records.transaction_layout(twelve_hour)
+        super().__init__(spark, output, progress, layout, partition_by=["log_date"])
 
     def deliver(self, rows: DataFrame, batch_id: int) -> None:
         super().deliver(rows.withColumn("log_date", utc_date("logged_at")), batch_id)

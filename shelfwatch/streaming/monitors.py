@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.concurrency import concurrently
+from shelfwatch.functions.keys import KEY_BYTES, decode_key
 from shelfwatch.functions.times import HOUR, MICROS, instant
 from shelfwatch.operators.intervals import RUN, group_runs
 from shelfwatch.operators.rules import StepRule
@@ -21,20 +22,20 @@ from shelfwatch.streaming.job import StreamJob, highest_micros, highest_of
 from shelfwatch.streaming.ledger import StoredLedger
 
 
-def open_window_counts(limit: int) -> StepRule:
-    """Count rows, up to ``limit``, in the windows of a key whose time never falls.
+def _recent_windows(count: int) -> StepRule:
+    """The ``last_window`` of a key's last ``count`` rows, newest first.
 
-    The state is the number of the ``newest`` window, and the ``counts`` from that one backwards.
+    They are packed like record keys, as one binary value costs far less per row than an array.
     """
 
-    def step(state: tuple, first_window: int, last_window: int) -> tuple:
-        newest, counts = state
-        length = last_window - first_window + 1
-        opened = length if newest is None else min(last_window - newest, length)
-        return last_window, [1] * opened + [min(n + 1, limit) for n in counts[: length - opened]]
+    def step(recent: bytes, window: int) -> bytes:
+        return window.to_bytes(KEY_BYTES, "big", signed=True) + recent[: KEY_BYTES * (count - 1)]
 
-    state_type = "struct<newest: bigint, counts: array<int>>"
-    return StepRule(["first_window", "last_window"], state_type, (None, []), step)
+    return StepRule(["last_window"], "binary", b"", step)
+
+
+def _window_before(rows_back: int) -> Column:
+    return decode_key(F.substring("state", KEY_BYTES * rows_back + 1, KEY_BYTES))
 
 
 class EarlyAlertJob(StreamJob):
@@ -48,27 +49,32 @@ class EarlyAlertJob(StreamJob):
         self.rule = rule
         self.ledger = StoredLedger(spark, output, progress)
         self.alerts = self.output_log("alerts")
-        counting = open_window_counts(limit=rule.threshold + 1)
-        self.counts = StoredFold(spark, f"{progress}/open_windows", ITEM, ["seq"], counting)
+        remembering = _recent_windows(rule.threshold + 1)
+        self.recent = StoredFold(spark, f"{progress}/recent_rejections", ITEM, ["seq"], remembering)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def count(decided: DataFrame) -> None:
+        def watch(decided: DataFrame) -> None:
             rejected = ledger.rejections(decided).select(*ITEM, "seq", "window_time", "logged_at")
-            ranged = with_window_range(rejected, self.rule, "window_time")
-            self.counts.extend(ranged, batch_id, alert)
-
-        def alert(counted: DataFrame) -> None:
-            windows = counted.selectExpr("*", "posexplode(state.counts) as (age, count)")
-            triggers = windows.where(F.col("count") == self.rule.threshold).select(
-                "item_id",
-                *self.rule.bounds(F.expr("state.newest - age")),
-                F.col("seq").alias("trigger_seq"),
-                F.col("logged_at").alias("alerted_at"),
+            self.recent.extend(
+                with_window_range(rejected, self.rule, "window_time"),
+                batch_id,
+                lambda remembered: self.alerts.append(self._triggers(remembered), batch_id),
             )
-            self.alerts.append(triggers, batch_id)
 
         timed = batch.withColumn("event_time", F.coalesce("txn_time", "logged_at"))
-        self.ledger.extend(timed, batch_id, count)
+        self.ledger.extend(timed, batch_id, watch)
+
+    def _triggers(self, remembered: DataFrame) -> DataFrame:
+        """A rejection is the n-th in the windows that hold the last n of them, but not n + 1."""
+        n = self.rule.threshold
+        first = F.greatest("first_window", _window_before(n) + 1)
+        last = _window_before(n - 1)
+        return (
+            remembered.where(first <= last)
+            .withColumn("window", F.explode(F.sequence(first, last)))
+            .select("item_id", *self.rule.bounds(), "seq", "logged_at")
+            .withColumnsRenamed({"seq": "trigger_seq", "logged_at": "alerted_at"})
+        )
 
 
 class _ArrivalMonitor(StreamJob):

@@ -13,6 +13,8 @@ from shelfwatch.session import build_session
 from tests.support import awkward_tables
 from tests.support.frames import DataSet, settings
 
+TASK_ATTEMPTS = 2
+
 # The awkward tables are processed with busy items cut into many segments, Arrow batches that end
 # inside items, and a time zone that changes its clocks while the data runs.
 AWKWARD_SETTINGS = {
@@ -47,7 +49,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tests", "local[*]", local)
+    session = build_session("tests", f"local[*,{TASK_ATTEMPTS}]", local)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

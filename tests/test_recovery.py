@@ -3,25 +3,30 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.keys import decode_key
 from shelfwatch.jobs.backfill import AlertTable, settled_alerts
 from shelfwatch.jobs.ledger_runs import load_new_transactions
+from shelfwatch.operators.fold import fold
 from shelfwatch.operators.rules import StepRule
+from shelfwatch.operators.segments import plan_segments
 from shelfwatch.operators.windows import HOPPING, TUMBLING, WindowRule
 from shelfwatch.plans import alerts, ledger, records
 from shelfwatch.sources.batch_log import BatchLog, stream_folder
 from shelfwatch.sources.folders import Location
 from shelfwatch.sources.tables import RECORD_SCHEMA
 from shelfwatch.sources.topics import ALERTS_TOPIC, INVENTORY_TOPIC, REJECTIONS_TOPIC
-from shelfwatch.streaming.application import Application
+from shelfwatch.streaming.application import Application, InventoryTableJob
 from shelfwatch.streaming.consumers import FeedConsumer
 from shelfwatch.streaming.fold import FoldJob
 from shelfwatch.streaming.ledger import LedgerJob
 from shelfwatch.streaming.monitors import EarlyAlertJob, StockoutEscalationJob
 from shelfwatch.streaming.windows import AlertJob
-from tests.support.frames import assert_rows, frame_of, rows_of, tuples_of
+from tests.support.frames import assert_rows, frame_of, rows_of, settings, tuples_of
 from tests.support.scenarios import add, at, burst, history, ship, windows_of
 
 # Two bursts, the second with a timeless and a late rejection in it, and one to close all windows.
@@ -105,6 +110,38 @@ def test_the_application_survives_a_failure_at_each_step(site, traffic, log, fai
     assert application.updates_passed() == len(TRAFFIC)
 
 
+def test_tasks_that_die_halfway_are_repeated_without_a_trace(spark, small_segments, tmp_path):
+    def count_or_die(count, position):
+        if position % 5 == 4 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("staged failure")
+        return count + 1
+
+    rows, counting = spark.range(30), StepRule(["id"], "bigint", 0, count_or_die)
+    log = BatchLog(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        counted = fold(rows, plan_segments(rows, [], ["id"]), number=counting)
+        log.append(counted, 0, row_count="count(*)")
+    assert tuples_of(log.read(), "id", "number") == [(n, n + 1) for n in range(30)]
+    assert log.figures(0) == {"row_count": 30}
+
+
+def test_a_topic_with_a_partition_per_item_gives_the_same_stock(site, traffic, log):
+    in_order = Window.partitionBy("record_key").orderBy("log_offset")
+    partitioned = log.withColumns(
+        {
+            "is_early": F.col("log_offset") < 20,
+            "log_partition": decode_key("record_key"),
+            "log_offset": F.row_number().over(in_order).cast("bigint"),
+        }
+    )
+    job = InventoryTableJob(*site.places)
+    for piece in ("is_early", "not is_early"):
+        job.run(site.deliver(partitioned.where(piece)))
+    expected = rows_of(ledger.current_inventory(ledger.decide(traffic)))
+    assert_rows(job.table.read().drop("last_offset"), expected)
+    assert job.updates_passed() == len(TRAFFIC)
+
+
 def test_records_that_cannot_be_decided_are_kept_with_their_bytes_and_reason(spark, site):
     # Made up for the test, the cut-off value included.
     key, timed = bytes(8), '"time":"01-01-2024 01:00:00"'

@@ -2,8 +2,10 @@
 
 from pathlib import Path
 
+from shelfwatch.queries import feeds
 from shelfwatch.sources.keyed_table import KeyedTable
 from shelfwatch.sources.scratch import materialize, scratch_scope, shared_folder
+from shelfwatch.sources.tables import read_table
 from shelfwatch.sources.topics import from_kafka_rows, to_kafka_rows
 from shelfwatch.streaming.application import merge_partitions
 from tests.support.frames import frame_of, rows_of, tuples_of
@@ -46,6 +48,13 @@ def test_a_scope_discards_its_own_scratch_tables_and_nothing_else(spark):
     assert lasting.count() == 3
 
 
+def test_a_table_that_is_a_folder_of_files_streams_whole(spark, data, tmp_path):
+    feed = read_table(spark, data.path, "alert_feed")
+    feed.repartition(3).write.parquet(f"{tmp_path}/alert_feed.parquet")
+    consumed = feeds.consume_alert_feed(spark, f"{tmp_path}/")
+    assert tuples_of(consumed, "log_offset") == tuples_of(feed.distinct(), "log_offset")
+
+
 def test_kafka_partitions_merge_by_arrival_and_each_keeps_its_order(spark):
     arrivals = [(0, 7, 1, b"a"), (1, 3, 2, b"b"), (0, 8, 5, b"d"), (0, 9, 0, b"e"), (1, 4, 4, b"c")]
     consumed = [

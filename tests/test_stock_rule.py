@@ -39,7 +39,7 @@ def test_a_proven_prediction_is_right(pattern, repeats, guess, opening):
 def test_an_outline_knows_the_lowest_opening_that_it_holds_for():
     dice = random.Random(2)
     moves = [(dice.random() < 0.55, dice.randint(-2, 60)) for _ in range(1_500)]
-    outcomes = {opening: predicted(opening, moves, guess=-10**6) for opening in range(0, 9_000, 7)}
+    outcomes = {opening: predicted(opening, moves, guess=-99_999) for opening in range(0, 9_000, 7)}
     assert {proven for _, proven in outcomes.values()} == {False, True}
     for opening, (closing, proven) in outcomes.items():
         assert not proven or closing == closing_stock(opening, moves)
