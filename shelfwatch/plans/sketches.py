@@ -95,14 +95,14 @@ def hot_items(transactions: DataFrame, share: float = 0.005, tolerance: float =
     cut = share - tolerance / 2
     counters = round(8 / tolerance)
     most_items = int(1 / (share - tolerance)) + 1
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(items, {counters}), {most_items})"
     return (
         transactions.where("request_type = 'SHIPPING' and item_id is not null")
         .groupBy((F.spark_partition_id() % _MERGING_TASKS).alias("share"))
         .agg(F.expr(f"approx_top_k_accumulate(item_id, {counters}) as items"), F.expr("count(*) n"))
-        .selectExpr(
-            f"approx_top_k_estimate(approx_top_k_combine(items, {counters}), {most_items}) leaders",
-            "sum(n) as total_shipments",
-        )
+        # Without a group, a task that got no sketch would combine none, which Spark fails on.
+        .groupBy(F.lit("all").alias("scope"))
+        .agg(F.expr(leaders).alias("leaders"), F.sum("n").alias("total_shipments"))
         .selectExpr("inline(leaders) as (item_id, approx_shipments)", "total_shipments")
         .where(F.col("approx_shipments") >= cut * F.col("total_shipments"))
     )

@@ -14,7 +14,7 @@ from shelfwatch.queries import reports
 from shelfwatch.queries.reports import FIRST_HELD_OUT_DAY
 from shelfwatch.sources.tables import read_table
 from tests.support import one_by_one as slow
-from tests.support.frames import assert_rows, rows_of, tuples_of
+from tests.support.frames import assert_rows, rows_of, settings, tuples_of
 
 pytestmark = pytest.mark.data("awkward", "sf0.1")
 
@@ -83,10 +83,13 @@ def shipping_requests(data):
     return [r for r in rows if r["request_type"] == "SHIPPING" and r["item_id"] is not None]
 
 
-def test_hot_items(spark, data):
+@pytest.mark.data("awkward", "sf0.1", "empty")
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_hot_items(spark, data, adaptive):
     counts = Counter(row["item_id"] for row in shipping_requests(data))
     total = counts.total()
-    result = rows_of(reports.approx_hot_items(spark, data.path))
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        result = rows_of(reports.approx_hot_items(spark, data.path))
     required = {item for item, count in counts.items() if count >= 0.005 * total}
     assert required <= {row["item_id"] for row in result}
     for row in result:
