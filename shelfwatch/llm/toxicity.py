@@ -1,8 +1,8 @@
 """Toxic passages by maximum-scoring segment search.
 
-Every word scores its log-odds between toxic and clean texts under an informative Dirichlet prior
-(Monroe et al., "Fightin' Words", 2008). Ordinary words score slightly below zero, so a passage is
-a stretch whose sum stands out, and a short insult is not diluted by a long clean text around it.
+Every word scores its log-odds between toxic and clean texts, smoothed by Dirichlet priors.
+Ordinary words score slightly below zero, so a passage is a stretch whose sum stands out, and a
+short insult is not diluted by a long clean text around it.
 
 In clean text of ``n`` words, the best segment follows an extreme-value law: about ``K n exp(-S)``
 segments reach a log-odds sum of ``S`` (Karlin and Altschul, PNAS 1990). A passage is significant
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.frames import annotate, collect_at_most, id_table, text_or_empty
 from shelfwatch.llm.maximal_segments import maximal_segments
+from shelfwatch.llm.word_odds import WordPrior
 from shelfwatch.llm.words import (
     CHARACTER_START,
     HashIndex,
@@ -30,12 +31,13 @@ from shelfwatch.llm.words import (
     plain_words,
     shingles,
 )
-from shelfwatch.sources.scratch import materialize, materialize_measured, scratch_scope
+from shelfwatch.sources.scratch import materialize, scratch_scope
 
 MAX_LEXICON_WORDS = 500_000
 
 _PASSAGES_SCHEMA = "passages array<struct<start: int, end: int, evidence: double>>, evidence double"
 _COPY_KEYS = 4
+_TELLING_LOG_ODDS = 0.5
 
 
 class Lexicon:
@@ -113,14 +115,12 @@ def train_toxicity_model(
     text_col: str = "text",
     label_col: str = "toxic",
     max_examples: int = 100_000,
-    prior_words: float = 500.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` labelled ids, picked by their hash.
 
-    The prior is worth ``prior_words`` words, spread like those of all examples. Null labels are
-    ignored, and an id with several labels is toxic if one says so. Copies and near copies count
-    once, or every word of a much-copied toxic text would look toxic. If no word is telling, every
-    text gets the share of toxic examples as its score.
+    Null labels are ignored, and an id with several labels is toxic if one says so. Copies and near
+    copies count once, or every word of a much-copied toxic text would look toxic. If no word is
+    telling, every text gets the share of toxic examples as its score.
     """
     chosen = (
         labels.select(F.col(id_col).alias("doc"), F.col(label_col).cast("boolean").alias("toxic"))
@@ -133,8 +133,9 @@ def train_toxicity_model(
     texts = docs.select(F.col(id_col), text_or_empty(text_col)).toDF("doc", "text")
     with scratch_scope():
         examples = _without_copies(texts.join(id_table(chosen), "doc"))
-        lexicon = _fit_lexicon(examples, prior_words)
-        return ToxicityModel(lexicon, _fit_calibration(examples, lexicon))
+        lexicon, less_a_toxic_text, less_a_clean_text = _fit_lexicons(examples)
+        calibration = _fit_calibration(examples, less_a_toxic_text, less_a_clean_text)
+    return ToxicityModel(lexicon, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
@@ -188,48 +189,51 @@ def _distinct_words(texts: pa.Array) -> dict:
     return {"words": pa.ListArray.from_arrays(offsets, words.strings(distinct))}
 
 
-def _fit_lexicon(examples: DataFrame, prior_words: float) -> Lexicon:
-    """Count each word once per text. It is telling if its G-test beats the best that chance gives."""
-    counted = (
+def _fit_lexicons(examples: DataFrame) -> list[Lexicon]:
+    """The lexicon, and how it scores a text's words if a toxic or a clean one is left out.
+
+    A word counts once per text. Only the telling words and a histogram of the counts are fetched.
+    """
+    counted = materialize(
         annotate(examples, F.col("text"), "words array<string>", _distinct_words)
         .select(F.col("toxic").alias("label"), F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
     )
-    counted, totals = materialize_measured(
-        counted, toxic="sum(toxic)", clean="sum(clean)", tested="count_if(toxic + clean > 2)"
-    )
-    all_toxic, all_clean = totals["toxic"], totals["clean"]
-    if not all_toxic or not all_clean:
-        return Lexicon({}, 0.0, 1.0)
-
-    everything = all_toxic + all_clean
-    g_test = sum(
-        F.expr(f"coalesce(2 * {side} * ln({side} / (toxic + clean) / {size / everything!r}D), 0)")
-        for side, size in (("toxic", all_toxic), ("clean", all_clean))
-    )
-    significant = counted.where(g_test >= 2 * log(1 + 20 * totals["tested"]))
-    telling = sorted(collect_at_most(significant, MAX_LEXICON_WORDS, "telling words"))
-
-    def log_odds(toxic: int, clean: int) -> float:
-        prior = prior_words * (toxic + clean + 1) / (everything + 1)
-        in_toxic = (toxic + prior) / (all_toxic + prior_words)
-        return log(in_toxic * (all_clean + prior_words) / (clean + prior))
-
-    scores = {word: log_odds(toxic, clean) for word, toxic, clean in telling}
-    other_words = log_odds(
-        all_toxic - sum(row.toxic for row in telling), all_clean - sum(row.clean for row in telling)
+    alike = collect_at_most(counted.groupBy("toxic", "clean").count(), MAX_LEXICON_WORDS, "counts")
+    toxic, clean, words = np.array(sorted(alike), np.int64).reshape(-1, 3).T
+    if not toxic.any() or not clean.any():
+        return [Lexicon({}, 0.0, 1.0)] * 3
+
+    prior = WordPrior.fit(toxic, clean, words)
+    variants = ((toxic, clean), ((toxic - 1).clip(0), clean), (toxic, (clean - 1).clip(0)))
+    log_odds = np.array([prior.log_odds(*counts) for counts in variants])
+    telling = np.abs(log_odds) >= _TELLING_LOG_ODDS
+    cells = np.flatnonzero(telling.any(axis=0))
+    wanted = pa.table({"toxic": toxic[cells], "clean": clean[cells], "cell": cells})
+    named = counted.join(examples.sparkSession.createDataFrame(wanted), ["toxic", "clean"])
+    named = sorted(collect_at_most(named.select("word", "cell"), MAX_LEXICON_WORDS, "telling words"))
+
+    sightings = words * toxic
+    toxic_rate = (1 + sightings[log_odds[0] >= _TELLING_LOG_ODDS].sum()) / (2 + sightings.sum())
+    return [
+        Lexicon({word: odds[n] for word, n in named if counts[n]}, log(1 - toxic_rate), toxic_rate)
+        for odds, counts in zip(log_odds.tolist(), telling)
+    ]
+
+
+def _fit_calibration(examples: DataFrame, for_toxic: Lexicon, for_clean: Lexicon) -> Calibration:
+    """Fit to the evidence that each example would have had if it had not been learned from.
+
+    That is fetched as a histogram on a logarithmic scale, a few hundred rows at most.
+    """
+    toxic, clean = (
+        annotate(examples.where(which), F.col("text"), _PASSAGES_SCHEMA, lexicon.passages)
+        for which, lexicon in (("toxic", for_toxic), ("not toxic", for_clean))
     )
-    toxic_rate = (1 + sum(row.toxic for row in telling if scores[row.word] > 0)) / (1 + all_toxic)
-    return Lexicon(scores, min(other_words, -toxic_rate), toxic_rate)
-
-
-def _fit_calibration(examples: DataFrame, lexicon: Lexicon) -> Calibration:
-    """Fit to a histogram of the evidence on a logarithmic scale, a few hundred rows at most."""
-    level = F.expm1(F.ceil(F.log1p("evidence") * 20) / 20)
     histogram = (
-        annotate(examples, F.col("text"), _PASSAGES_SCHEMA, lexicon.passages)
-        .groupBy(level)
+        toxic.union(clean)
+        .groupBy(F.expm1(F.ceil(F.log1p("evidence") * 20) / 20))
         .agg(F.count_if("toxic"), F.count_if(~F.col("toxic")))
     )
     return Calibration.fit(*np.array(sorted(histogram.collect()), float).reshape(-1, 3).T)
