@@ -38,6 +38,7 @@ _PAUSES = ".,;:、。，；：،।"
 _NOISE_BYTES = byte_set(lambda byte: byte in _NOISE.encode())
 _IN_LINE = byte_set(lambda byte: byte != b"\n")
 _REPEAT_WINDOW = 3
+_WORDS_PER_SYMBOL = 10
 
 _COUNTS_SCHEMA = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
@@ -52,7 +53,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_char_distance: float = 0.2
-    max_word_distance: float = 0.3
+    max_word_distance: float = 0.2
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,8 @@ def fit_references(
 ) -> list[Reference]:
     """Count a reference for each language over all its texts that pass the counting rules.
 
-    Rows without a language are left out. Only the finished histograms leave the cluster.
+    Rows without a language are left out, as are texts with more than a symbol in ten words. Only
+    the finished histograms leave the cluster.
     """
     rows = docs.select(F.col(lang_col).cast("string"), F.col(text_col)).toDF("lang", "text")
     schema = "counted array<struct<is_word: boolean, name: string, times: bigint>>"
@@ -253,7 +255,9 @@ def _tallies(rules: QualityRules, texts: pa.Array) -> dict:
         }
     )
     text = np.append(text, np.searchsorted(words.offsets, distinct, "right") - 1)
-    sound = np.flatnonzero(~_counts(rules, texts)["base_failed"][text])
+    counts = _counts(rules, texts)
+    noisy = counts["n_symbols"] * _WORDS_PER_SYMBOL > counts["n_words"]
+    sound = np.flatnonzero(~(counts["base_failed"] | noisy)[text])
     by_text = sound[np.argsort(text[sound], kind="stable")]
     offsets = np.searchsorted(text[by_text], np.arange(len(texts) + 1))
     return {"counted": pa.ListArray.from_arrays(offsets, tallies.take(by_text).to_struct_array())}
