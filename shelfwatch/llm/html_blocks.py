@@ -77,8 +77,21 @@ class Block:
     linked: int
 
 
-def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
-    """The block elements, parents first, and the non-empty blocks in page order."""
+@dataclass(frozen=True)
+class Page:
+    """A page's title, its block elements with parents first, and its non-empty blocks in order."""
+
+    title: str
+    elements: list[Element]
+    blocks: list[Block]
+
+    def is_titled_by(self, block: Block) -> bool:
+        """Whether a block is the headline with which the title begins."""
+        return block.element.tag == "h1" and self.title.startswith(block.text)
+
+
+def read_page(html: str) -> Page:
+    """Parse a page as leniently as a browser would."""
     reader = _BlockReader()
     last_tag = html.rfind("<")
     whole_tags = html[:last_tag] if _CUT_OFF_TAG.match(html, max(last_tag, 0)) else html
@@ -86,7 +99,7 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     reader.feed(whole_tags.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
-    return reader.elements, reader.blocks
+    return Page(" ".join(reader.title.split()), reader.elements, reader.blocks)
 
 
 class _BlockReader(HTMLParser):
@@ -94,6 +107,7 @@ class _BlockReader(HTMLParser):
 
     def __init__(self):
         super().__init__()
+        self.title = ""
         self.elements = [Element(None, "body", "body")]
         self.blocks: list[Block] = []
         self._open = [("body", self.elements[0], False, False)]
@@ -117,12 +131,12 @@ class _BlockReader(HTMLParser):
 
         _, around, unread, in_link = self._open[-1]
         attributes = dict(attrs)
-        element = _describe(around, tag, attributes)
         unread = unread or tag in _UNREAD_TAGS or _invisible(attributes)
         if is_block and not unread:
-            self.elements.append(around := element)
-        else:
-            unread = unread or element.furniture or element.suspect
+            self.elements.append(around := _describe(around, tag, attributes))
+        elif not unread and ("class" in attributes or "role" in attributes):
+            inline = _describe(around, tag, attributes)
+            unread = inline.furniture or inline.suspect
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append((tag, around, unread, in_link or (tag == "a" and "href" in attributes)))
 
@@ -130,8 +144,10 @@ class _BlockReader(HTMLParser):
         self._close_from(self._innermost(HEADINGS if tag in HEADINGS else (tag,)))
 
     def handle_data(self, data: str) -> None:
-        _, _, unread, in_link = self._open[-1]
-        if not unread:
+        tag, _, unread, in_link = self._open[-1]
+        if tag == "title":
+            self.title += data
+        elif not unread:
             self._pieces.append(data)
             self._linked += in_link * len(data)
 
@@ -143,7 +159,7 @@ class _BlockReader(HTMLParser):
 
     def _innermost(self, tags) -> int:
         """The depth of the innermost open element with one of the tags, or 0."""
-        return max((self._depths.get(tag) or (0,))[-1] for tag in tags) if tags else 0
+        return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))] or [0])
 
     def _close_from(self, depth: int) -> None:
         while 0 < depth < len(self._open):
@@ -158,6 +174,8 @@ def _invisible(attributes: dict) -> bool:
 
 
 def _describe(parent: Element, tag: str, attributes: dict) -> Element:
+    if not attributes and tag in FLOW_TAGS:
+        return Element(parent, tag, tag)
     classes, own_name = attributes.get("class") or "", attributes.get("id") or ""
     words = set()
     if classes or own_name:

@@ -11,9 +11,7 @@ path. Each page is judged alone, so no site needs a template and a large site is
 """
 
 import re
-from collections import Counter
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import prod
 
@@ -21,17 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwatch.llm.frames import annotate, text_or_empty
-from shelfwatch.llm.html_blocks import FLOW_TAGS, HEADINGS, Block, Element, read_blocks
+from shelfwatch.llm.html_blocks import FLOW_TAGS, HEADINGS, Element, Page, read_page
+from shelfwatch.llm.html_furniture import marked_article, without_furniture
 
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 
 # The share of a region's figures that reaches a region inside it, and the one around it.
 _INWARDS, _OUTWARDS = 0.8, 0.2
 
-# What figures count outside a page's marked article, and the share of the prose that must stand
-# with a headline for it to mark one.
-_OUTSIDE_LANDMARK = 0.001
-_HEADED_SHARE = 0.15
+# The weight of the figures outside an article that the page itself marks, however short that is.
+_OUTSIDE_ARTICLE = 0.001
 
 
 @dataclass(eq=False, slots=True)
@@ -40,15 +37,16 @@ class _TagPath:
 
     parent: "_TagPath | None"
     same_region: bool
+    weight: float
     nodes: int = 0
     length: int = 0
     punctuation: int = 0
 
-    def features(self) -> tuple[float, float, float]:
+    def features(self) -> list[float]:
         """Its text, its text per node, and its punctuation per node."""
-        if not self.nodes:
-            return 0, 0, 0
-        return self.length, self.length / self.nodes, 1 + self.punctuation / self.nodes
+        nodes = max(1, self.nodes)
+        ratios = self.length, self.length / nodes, (self.nodes + self.punctuation) / nodes
+        return [self.weight * ratio for ratio in ratios]
 
 
 def extract_main_text(
@@ -69,35 +67,48 @@ def _extract(threshold: float, pages: pa.Array) -> dict:
 
 
 def main_text(html: str, threshold: float) -> str:
-    """The main text of one page."""
-    elements, blocks = read_blocks(html)
-    blocks = _without_furniture(elements, blocks)
-    in_landmark = _landmark(elements, blocks)
+    """The main text of one page. A headline right above the selected blocks belongs to them."""
+    page = read_page(html)
+    page = replace(page, blocks=without_furniture(page))
+    path_of = _tag_paths(page)
+    paths = list(dict.fromkeys(path_of.values()))
+    features = zip(*(path.features() for path in paths))
+    smoothed = [_smooth(dict(zip(paths, feature))) for feature in features]
+    score = {path: prod(each[path] for each in smoothed) ** (1 / len(smoothed)) for path in paths}
+
+    needed, blocks = threshold * max(score.values()), page.blocks
+    chosen = [n for n, block in enumerate(blocks) if 0 < needed <= score[path_of[block.element]]]
+    if chosen and (first := chosen[0]) and blocks[first].element.tag not in HEADINGS:
+        chosen[:0] = [first - 1] if blocks[first - 1].element.tag == "h1" else []
+    return "\n".join(blocks[n].text for n in chosen)
+
+
+def _tag_paths(page: Page) -> dict[Element, _TagPath]:
+    """Each element's path, parents first, with the totals of the blocks that it leads to.
+
+    Boxes without a class say nothing about their role, so each one starts a path of its own.
+    """
+    article = marked_article(page)
+    boxes = {element.parent for element in page.elements}
+    headed = {element.parent for element in page.elements if element.tag in HEADINGS}
     paths: dict[tuple, _TagPath] = {}
-    path_of: dict[Element | None, _TagPath | None] = {None: None}
-    for element in elements:
-        parent = path_of[element.parent]
-        key = (parent, element.step, element in in_landmark)
+    path_of: dict[Element, _TagPath] = {}
+    for element in page.elements:
+        parent, tag, is_box = path_of.get(element.parent), element.tag, element in boxes
+        divides = tag not in FLOW_TAGS or (tag == "td" and is_box)
+        is_chapter = tag == "section" and element in headed
+        nameless_box = divides and is_box and element.step == tag and not is_chapter
+        key = (parent, element if nameless_box else element.step, element in article)
         if key not in paths:
-            arranges = element.tag in FLOW_TAGS or element.tag == "section"
-            paths[key] = _TagPath(parent, arranges or element.parent in in_landmark)
+            weight = _OUTSIDE_ARTICLE if article and element not in article else 1
+            paths[key] = _TagPath(parent, not divides or element.parent in article, weight)
         path_of[element] = paths[key]
-    for block in blocks:
+    for block in page.blocks:
         path = path_of[block.element]
         path.nodes += 1
         path.length += len(block.text) - block.linked
         path.punctuation += len(_PUNCTUATION.findall(block.text))
-
-    tree = list(paths.values())
-    weights = [_OUTSIDE_LANDMARK if in_landmark and not inside else 1 for _, _, inside in paths]
-    smoothed = [
-        _smooth({path: weight * value for path, weight, value in zip(tree, weights, feature)})
-        for feature in zip(*(path.features() for path in tree))
-    ]
-    score = {path: prod(values[path] for values in smoothed) ** (1 / len(smoothed)) for path in tree}
-    needed = threshold * max(score.values())
-    chosen = (block for block in blocks if 0 < needed <= score[path_of[block.element]])
-    return "\n".join(block.text for block in chosen)
+    return path_of
 
 
 def _smooth(values: dict[_TagPath, float]) -> dict[_TagPath, float]:
@@ -109,88 +120,3 @@ def _smooth(values: dict[_TagPath, float]) -> dict[_TagPath, float]:
     for path in below_root:
         values[path] = max(values[path], values[path.parent] * (1 if path.same_region else _INWARDS))
     return values
-
-
-def _totals(elements: list[Element], own: Iterable[tuple[Element, int]]) -> Counter:
-    """The non-zero sums over each element and all inside it; the page's is under ``None``."""
-    totals: Counter = Counter()
-    for element, amount in own:
-        if amount:
-            totals[element] += amount
-    if totals:
-        for element in reversed(elements):
-            if element in totals:
-                totals[element.parent] += totals[element]
-    return totals
-
-
-def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Drop menus, notices, adverts, comments and headers, but not an article's own headline.
-
-    A suspect name is overlooked on a wrapper, which holds the page's ``main`` element, or a
-    headline together with most of the text. A list or box in which every block but a heading is
-    mostly links is a menu, whatever its name.
-    """
-
-    def total(amount: Callable[[Block], int]) -> Counter:
-        return _totals(elements, ((block.element, amount(block)) for block in blocks))
-
-    length = total(lambda block: len(block.text))
-    headlines = total(lambda block: block.element.tag == "h1")
-    links = total(_is_link)
-    prose = total(lambda block: not _is_link(block) and block.element.tag not in HEADINGS)
-    mains = _totals(elements, ((element, element.tag == "main") for element in elements))
-    dropped, in_header, in_article = set(), set(), set()
-    for element in elements[1:]:
-        has_headline = element in headlines
-        wrapper = element in mains or (has_headline and 2 * length[element] > length[None])
-        is_menu = element in links and element not in prose and not has_headline
-        if element.parent in in_article or element.tag in ("article", "main"):
-            in_article.add(element)
-        if element.parent in in_header or element.tag == "header" or (element.header and not wrapper):
-            in_header.add(element)
-        if (
-            element.parent in dropped
-            or element.furniture
-            or (element.suspect and not wrapper)
-            or (element in in_header and element not in in_article)
-            or (is_menu and element.tag in ("ul", "ol", "div", "section"))
-        ):
-            dropped.add(element)
-    return [
-        block
-        for block in blocks
-        if block.element not in dropped
-        and (block.element not in in_header or block.element.tag in HEADINGS)
-    ]
-
-
-def _is_link(block: Block) -> bool:
-    return 2 * block.linked > len(block.text)
-
-
-def _landmark(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements that the page itself presents as its article; none if it gives no sign.
-
-    That is the fullest ``article``, else the fullest region that is the first to hold both a
-    headline and prose, else ``main``. A headline counts for more than any amount of prose.
-    """
-    prose = _totals(
-        elements,
-        ((b.element, len(b.text) - b.linked) for b in blocks if b.element.tag not in HEADINGS),
-    )
-    headlines = _totals(elements, ((block.element, block.element.tag == "h1") for block in blocks))
-    headed = {element.parent for element in headlines if element and element not in prose}
-    articles = [e for e in elements if e.tag == "article" and (e in headlines or e in prose)]
-    candidates = (
-        [e for e in articles if e in headlines or not headlines or 3 * prose[e] > prose[None]]
-        or [e for e in elements[1:] if e in headed and _HEADED_SHARE * prose[None] < prose[e]]
-        or [e for e in elements if e.tag == "main" and e in prose]
-    )
-    if not candidates:
-        return set()
-    inside = {max(candidates, key=lambda element: (element in headlines, prose[element]))}
-    for element in elements:
-        if element.parent in inside:
-            inside.add(element)
-    return inside
