@@ -29,6 +29,7 @@ from shelfwatch.llm.words import (
     plain_words,
     ranges,
     shingles,
+    shortened,
 )
 
 
@@ -132,7 +133,7 @@ class _SizePartition:
         windows = np.where(docs.counts >= self._fewest_shingles, -(-docs.counts // width), 0)
         doc = np.repeat(np.arange(len(docs)), windows)
         places = ranges(docs.offsets[:-1], windows, width) + np.arange(width)[:, None]
-        content = docs.values.astype(np.uint32)[np.minimum(places, docs.offsets[doc + 1] - 1)]
+        content = shortened(docs.values)[np.minimum(places, docs.offsets[doc + 1] - 1)]
         smallest = np.stack([(content * by).min(axis=0) for by in permutations(self._hashes)])
         ours, theirs = self._index.matches(smallest.ravel())
         our_hash, window = np.divmod(ours, max(1, len(doc)))

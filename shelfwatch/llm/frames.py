@@ -79,10 +79,10 @@ def runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by ``key`` so that none ends inside a group."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in filter(len, batches):
         keys = batch[key].to_numpy()
-        last_start = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-        if last_start:
+        last_start = int(np.searchsorted(keys, keys[-1]))
+        if last_start or (held and held[0][key][0].as_py() != keys[-1]):
             yield pa.concat_batches([*held, batch[:last_start]])
             held = []
         held.append(batch[last_start:])

@@ -213,9 +213,14 @@ def permutations(count: int) -> np.ndarray:
     return mix(np.arange(1, count + 1, dtype=np.uint64) * _GOLDEN).astype(np.uint32) | np.uint32(1)
 
 
+def shortened(hashes: np.ndarray) -> np.ndarray:
+    """Hashes as ``permutations`` take them. They are odd, since 0 would come first in every order."""
+    return hashes.astype(np.uint32) | np.uint32(1)
+
+
 def minhashes(sets: Ragged, count: int) -> np.ndarray:
     """Each row's smallest value under ``count`` permutations; zeros for an empty row."""
-    short = sets.values.astype(np.uint32)
+    short = shortened(sets.values)
     filled = np.flatnonzero(sets.counts)
     starts = sets.offsets[filled]
     smallest = np.zeros((len(sets), count), np.uint32)
