@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwatch.operators.openings import Openings, find_openings
-from shelfwatch.operators.rules import Rule, as_list
+from shelfwatch.operators.rules import Rule, as_list, copier
 from shelfwatch.operators.segments import SEGMENT, Segments, as_one
 
 
@@ -44,8 +44,8 @@ def scan_segments(
     fields = list(to_arrow_schema(results))
 
     def states_at(name: str, segment: int | None) -> defaultdict:
-        opening = openings.get((name, segment), rules[name].initial)
-        return defaultdict(lambda: opening)
+        slot = name, segment
+        return defaultdict(copier(openings[slot]) if slot in openings else rules[name].starter())
 
     def apply_rules(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         states = {}

@@ -2,8 +2,8 @@
 
 All segments are tried side by side from guessed states, and an outcome counts only once the
 segment before has confirmed its guess. Each pass confirms at least one more segment of every key,
-so the result is exact for any rule. A rule that forgets its past, as stock does when it sells out,
-needs about two passes however long the key is. One that never does takes a pass per segment, over
+so the result is exact for any rule. A rule that forgets its past, or whose trials cover a range of
+openings, needs about two passes however long the key is. Any other takes a pass per segment, over
 its packed inputs alone.
 """
 
@@ -14,6 +14,7 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ class _Frontier:
     def __init__(self, name: str, rule: Rule, chain: range):
         self.name = name
         self.rule = rule
-        self.state = rule.initial
+        self.start = self.state = rule.starter()()
         self.unproven = chain[:-1]
         self.reach = 4 * len(chain)
         self.proven: dict[Slot, Any] = {}
@@ -61,7 +62,7 @@ class _Frontier:
         for segment in self.unproven[: self.reach]:
             slot = self.name, segment
             if slot not in trials:
-                yield slot, self.rule.initial
+                yield slot, self.start
                 continue
             closing, exact = self.rule.predict(state, trials[slot])
             if not exact:
@@ -69,10 +70,14 @@ class _Frontier:
             state = closing
 
     def advance(self, trials: Mapping[Slot, Trial]) -> None:
-        """Move past the segments whose closing state the trials prove."""
+        """Move past the segments whose closing state the trials prove.
+
+        The first was just tried from its proven state, so it counts whatever the rule predicts.
+        """
         passed = 0
         for segment in self.unproven:
-            closing, exact = self.rule.predict(self.state, trials[self.name, segment])
+            trial = trials[self.name, segment]
+            closing, exact = self.rule.predict(self.state, trial) if passed else (trial.closing, True)
             if not exact:
                 break
             self.proven[self.name, segment + 1] = self.state = closing
@@ -116,7 +121,7 @@ def _attempt(packed: DataFrame, rules: Mapping[str, Rule], guesses: Openings) ->
             if slot in guesses:
                 chunks = ([*map(as_list, pickle.loads(row["inputs"]))] for row in rows)
                 trial = rules[slot[0]].attempt(guesses[slot], chunks)
-                yield pa.record_batch({"outcome": [pickle.dumps((slot, *trial))]})
+                yield pa.record_batch({"outcome": [cloudpickle.dumps((slot, *trial))]})
 
     wanted = {segment for _, segment in guesses}
     results = (

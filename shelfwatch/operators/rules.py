@@ -2,11 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, MutableMapping, Sequence
+from copy import deepcopy
 from dataclasses import dataclass
 from itertools import repeat
 from typing import Any, NamedTuple
 
 import pyarrow as pa
+from pyspark import cloudpickle
 
 
 class Trial(NamedTuple):
@@ -21,36 +23,45 @@ class Rule(ABC):
     """A rule that ``fold`` applies to each key's rows in order.
 
     ``reads`` holds its inputs as SQL expressions, ``result_type`` is the type of the value that it
-    gives every row, and ``initial`` is the state of a key before its first row. Rules must be
-    deterministic. Only ``scan`` is required; the other methods let a rule that knows its own
-    structure get through an oversized key in fewer passes.
+    gives every row, and ``initial`` is the state of a key before its first row, or a function that
+    makes it. Rules must be deterministic. Only ``scan`` is required; ``attempt`` and ``predict``
+    let a rule that knows its own structure get through an oversized key in fewer passes.
     """
 
     reads: Sequence[str]
     result_type: str
     initial: Any
 
+    def starter(self) -> Callable[[], Any]:
+        """A function that gives each key a start value that no other key can change."""
+        return self.initial if callable(self.initial) else copier(self.initial)
+
     @abstractmethod
     def scan(self, states: MutableMapping, keys: Iterable, *columns: list) -> list:
         """Give each of some ordered rows its result, updating the ``states`` of their keys."""
 
     def attempt(self, opening: Any, chunks: Iterable[Sequence[list]]) -> Trial:
         """Run over a whole segment of one key from ``opening``, keeping only the outcome."""
-        states = {None: opening}
+        states = {None: deepcopy(opening)}
         for columns in chunks:
             self.scan(states, repeat(None), *columns)
         return Trial(opening, states[None])
 
     def predict(self, opening: Any, trial: Trial) -> tuple[Any, bool]:
-        """A segment's likely closing state from ``opening``, and whether the trial proves it."""
-        return trial.closing, trial.opening == opening
+        """A segment's likely closing state from ``opening``, and whether the trial proves it.
+
+        States are compared by their bytes, which also works for NaN and for arbitrary objects.
+        """
+        return trial.closing, cloudpickle.dumps(trial.opening) == cloudpickle.dumps(opening)
 
 
 @dataclass
 class StepRule(Rule):
     """A caller's own rule: ``step(state, *values)`` returns the state after one row.
 
-    That state is also the row's result, so make it a tuple for a struct. Keep it to what decisions
+    The step may change the state in place: every key starts from a value of its own, and every
+    row gets a copy. That state is the row's result, so make it a tuple or dict for a struct, or
+    give a ``result`` function that reads the result off it. Keep the state to what decisions
     depend on and count in Spark afterwards: a state that forgets its past lets the segments of a
     very large key run side by side.
     """
@@ -59,15 +70,32 @@ class StepRule(Rule):
     result_type: str
     initial: Any
     step: Callable[..., Any]
+    result: Callable[[Any], Any] | None = None
 
     def scan(self, states: MutableMapping, keys: Iterable, *columns: list) -> list:
-        step, results = self.step, []
+        step, result, results = self.step, self.result, []
         for key, values in zip(keys, zip(*columns)):
             states[key] = state = step(states[key], *values)
-            results.append(state)
+            results.append(_detached(result(state) if result else state))
         return results
 
 
+def copier(value: Any) -> Callable[[], Any]:
+    """A function that returns ``value``, as a new copy each time if it can be changed in place."""
+    if deepcopy(value) is value:
+        return repeat(value).__next__
+    return lambda: deepcopy(value)
+
+
+def _detached(value: Any) -> Any:
+    """A result that later steps cannot change. Lists, dicts and sets are what has no hash."""
+    try:
+        hash(value)
+    except TypeError:
+        return deepcopy(value)
+    return value
+
+
 class HighestRule(Rule):
     """The highest value so far of a ``bigint``, for use beside another rule in the same pass.
 

@@ -8,6 +8,7 @@ was made from. Without an oversized key, operators reduce to their plain per-key
 """
 
 import json
+from base64 import b64encode
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil
@@ -70,9 +71,8 @@ class Segments:
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the ``SEGMENT`` column."""
         if not self.chains:
-            # Always 0. A literal would make Spark warn, in every micro-batch, of a window over
-            # all rows, although they have been counted and found to be few.
-            return rows.withColumn(SEGMENT, F.lit(0) if self.keys else F.hash(*self.order) % 1)
+            # Without keys this is one group, which has been counted and fits one segment.
+            return rows.withColumn(SEGMENT, F.lit(0))
         number = F.col(SEGMENT)
         if self.keys:
             owner = F.get(self._constant(self.starts, self.keys), SEGMENT)
@@ -100,10 +100,15 @@ class Segments:
     def _constant(self, starts: Sequence[dict], columns: Sequence[str]) -> Column:
         """Some columns of some starts, as JSON text that Spark folds into one typed array."""
         wanted = ArrayType(StructType([self.start_type[name] for name in columns]))
-        array = F.from_json(F.lit(json.dumps(starts, default=str)), wanted)
+        array = F.from_json(F.lit(json.dumps(starts, default=_as_json_text)), wanted)
         return array[columns[0]] if len(columns) == 1 else array
 
 
+def _as_json_text(value: object) -> str:
+    """A value that JSON has no type for, as the text that Spark's reader expects."""
+    return b64encode(value).decode() if isinstance(value, bytes) else str(value)
+
+
 def as_one(columns: Sequence[str]) -> Column:
     """One or more columns as a single comparable value."""
     return F.col(columns[0]) if len(columns) == 1 else F.struct(*columns)
@@ -112,16 +117,17 @@ def as_one(columns: Sequence[str]) -> Column:
 class Census:
     """The number of some rows and, if they are too many for one task, a sample of them.
 
-    Pass only the columns to plan by. One census can serve several plans.
+    Pass only the columns to plan by, and their ``total`` if it is known. One census can serve
+    several plans.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, total: int | None = None):
         spark = rows.sparkSession
         fewest = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
         most = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
         self._schema = rows.schema
         self._cores = spark.sparkContext.defaultParallelism
-        self.total = rows.count()
+        self.total = rows.count() if total is None else total
         preferred = min(max(self.total // (_WAVES * self._cores), fewest), most)
         self._size = max(preferred, ceil(2 * self.total / MAX_SEGMENTS))
         self._rate = min(_SAMPLES_PER_SEGMENT / self._size, MAX_SAMPLE_ROWS / (self.total + 1), 1.0)

@@ -1,5 +1,13 @@
-"""The ledger's step, and two shortcuts that carry the stock across a segment of a busy item."""
+"""The ledger's step, and three shortcuts that carry the stock across a segment of a busy item.
 
+One trial of a segment proves its closing stock for every opening that
+
+* leads to the same decisions as the guess did, as with a flood of refused shipments;
+* lies near the guess, as with an item that sells out but keeps the remainder of its pack size;
+* is so high that only the largest shipments can be refused.
+"""
+
+import zlib
 from collections.abc import Iterable, MutableMapping, Sequence
 from math import inf
 
@@ -17,6 +25,8 @@ Each of them, and an empty one at the end, has a row: the lowest point of the or
 total since the shipment before, that total now, and the units asked for.
 """
 
+NEARBY_UNITS = 4_096
+
 _OUTLINED_SHIPMENTS = 255
 _NO_ROWS: Outline = np.zeros((1, 3), dtype=np.int64)
 
@@ -41,8 +51,9 @@ class StockRule(Rule):
         return met
 
     def attempt(self, opening: int, chunks: Iterable[Sequence[list]]) -> Trial:
-        """Also find the openings for which every decision stays the same, and an outline."""
-        stock, least_spare, least_short, outline = opening, inf, inf, _NO_ROWS
+        """Also gather what the three shortcuts need."""
+        stock, least_spare, least_short = opening, inf, inf
+        nearby, outline = _NearbyRuns(opening), _NO_ROWS
         for ships, units in chunks:
             for shipment, count in zip(ships, units):
                 if not shipment:
@@ -53,18 +64,73 @@ class StockRule(Rule):
                         least_spare = stock
                 elif count - stock < least_short:
                     least_short = count - stock
+            nearby.advance(ships, units)
             outline = _extended(outline, np.array(ships), np.array(units, dtype=np.int64))
-        return Trial(opening, stock, (opening - least_spare, opening + least_short, outline))
+        same_decisions = opening - least_spare, opening + least_short
+        return Trial(opening, stock, (*same_decisions, nearby.closings_beyond(stock), outline))
 
     def predict(self, opening: int, trial: Trial) -> tuple[int, bool]:
-        """Where neither shortcut applies the item sells out, which tends to erase its opening."""
-        low, high, outline = trial.detail
+        """Where no shortcut applies the item sells out, and so closes near where the trial did."""
+        low, high, nearby, outline = trial.detail
         if low <= opening < high:
             return trial.closing + opening - trial.opening, True
+        if nearby is not None and opening in (tried := _openings_near(trial.opening)):
+            steps = np.frombuffer(zlib.decompress(nearby), np.int64)
+            return trial.closing + int(steps[: opening - tried.start + 1].sum()), True
         closing = None if outline is None else _follow(outline, opening)
         return (trial.closing, False) if closing is None else (closing, True)
 
 
+def _openings_near(guess: int) -> range:
+    return range(max(guess - NEARBY_UNITS, min(guess, 0)), guess + NEARBY_UNITS)
+
+
+class _NearbyRuns:
+    """The runs from all openings near a guess, side by side. Runs whose stocks meet become one.
+
+    Stocks are held as their distance above the lowest. So a row costs one addition, unless it is
+    a shipment that some runs cover and others do not.
+    """
+
+    _MERGE_EVERY = 16
+    _WIDEST = 2**61
+
+    def __init__(self, guess: int):
+        openings = _openings_near(guess)
+        self.lowest = openings.start
+        self.above: np.ndarray | None = np.arange(len(openings))
+        self.run_of_opening = np.arange(len(openings))
+
+    def advance(self, ships: Sequence[bool], units: Sequence[int]) -> None:
+        if self.above is None or len(self.above) == 1:
+            return
+        lowest, above, spread, splits = self.lowest, self.above, int(self.above.max()), 0
+        for shipment, count in zip(ships, units):
+            if not shipment:
+                lowest += count
+            elif lowest >= count:
+                lowest -= count
+            elif lowest + spread >= count:
+                if spread + abs(count) > self._WIDEST:
+                    self.above = None
+                    return
+                above[above >= count - lowest] -= count
+                drop = int(above.min())
+                above -= drop
+                lowest, spread, splits = lowest + drop, int(above.max()), splits + 1
+                if splits % self._MERGE_EVERY == 0 or not spread:
+                    above, merged = np.unique(above, return_inverse=True)
+                    self.run_of_opening = merged[self.run_of_opening]
+        self.lowest, self.above = lowest, above
+
+    def closings_beyond(self, closing: int) -> bytes | None:
+        """By how much each run ends above the guess's, as compressed steps from one to the next."""
+        if self.above is None:
+            return None
+        base = 0 if len(self.above) == 1 else self.lowest - closing
+        return zlib.compress(np.diff(self.above[self.run_of_opening] + base, prepend=0).tobytes())
+
+
 def _extended(outline: Outline | None, ships: np.ndarray, units: np.ndarray) -> Outline | None:
     """The outline after some more rows; None once its sums might not fit 64 bits."""
     if outline is None:

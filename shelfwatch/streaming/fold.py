@@ -4,15 +4,17 @@ Each micro-batch goes through the same ``fold`` as a table does, so a key that f
 still split over tasks. Spark's per-key state operators would hand all its rows to one task.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Iterable, MutableMapping, Sequence
+from itertools import chain
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from shelfwatch.concurrency import concurrently
 from shelfwatch.operators.fold import fold
-from shelfwatch.operators.rules import StepRule
+from shelfwatch.operators.rules import Rule, Trial
 from shelfwatch.operators.segments import as_one, plan_segments
 from shelfwatch.sources.keyed_table import KeyedTable
 from shelfwatch.sources.scratch import materialize
@@ -22,7 +24,8 @@ from shelfwatch.streaming.job import Consumer, StreamJob
 class StoredFold:
     """A fold that goes on from batch to batch, saving each key's state, which never expires.
 
-    Rows must arrive in ``order`` across batches, and the order columns must not be null.
+    Rows must arrive in ``order`` across batches, and the order columns must not be null. What is
+    saved is the result of a key's last row, so a rule's result must be its whole state.
     """
 
     def __init__(
@@ -31,11 +34,11 @@ class StoredFold:
         path: str,
         keys: Sequence[str],
         order: Sequence[str],
-        rule: StepRule,
+        rule: Rule,
     ):
         self.keys = keys
         self.order = order
-        self.rule = _resumable(rule)
+        self.rule = _Resumable(rule)
         self.states = KeyedTable(spark, path, keys)
 
     def extend(self, batch: DataFrame, batch_id: int, consume: Consumer) -> None:
@@ -66,7 +69,7 @@ class FoldJob(StreamJob):
         progress: str,
         keys: Sequence[str],
         order: Sequence[str],
-        rule: StepRule,
+        rule: Rule,
     ):
         super().__init__(spark, output, progress)
         self.fold = StoredFold(spark, f"{progress}/states", keys, order, rule)
@@ -76,11 +79,40 @@ class FoldJob(StreamJob):
         self.fold.extend(batch, batch_id, lambda rows: self.folded.append(rows, batch_id))
 
 
-def _resumable(rule: StepRule) -> StepRule:
-    """Let a saved state come in as a row without a position, which sorts first in its key."""
-    step = rule.step
-    return replace(
-        rule,
-        reads=["_resumes", "_saved", *rule.reads],
-        step=lambda state, resumes, saved, *values: saved if resumes else step(state, *values),
-    )
+class _Resumable(Rule):
+    """Lets a saved state come in as a row without a position, which sorts first in its task."""
+
+    def __init__(self, rule: Rule):
+        if getattr(rule, "result", None):
+            raise ValueError("on a stream, a rule's result must be its state, which is saved")
+        self.rule = rule
+        self.reads = ["_resumes", "_saved", *rule.reads]
+        self.result_type = rule.result_type
+        self.initial = rule.initial
+        self._start_type = type(rule.starter()())
+        self._fields = getattr(DataType.fromDDL(rule.result_type), "names", None)
+
+    def scan(self, states: MutableMapping, keys: Iterable, *columns: list) -> list:
+        resumes, saved, *values = columns
+        keys, resumed = iter(keys), sum(resumes)
+        for state, key in zip(saved[:resumed], keys):
+            states[key] = self._restored(state)
+        return [None] * resumed + self.rule.scan(states, keys, *(v[resumed:] for v in values))
+
+    def attempt(self, opening: Any, chunks: Iterable[Sequence[list]]) -> Trial:
+        chunks, head = iter(chunks), []
+        if first := next(chunks, None):
+            (resumes, *_), saved, *values = first
+            opening = self._restored(saved[0]) if resumes else opening
+            head = [[column[resumes:] for column in values]]
+        return self.rule.attempt(opening, chain(head, (columns[2:] for columns in chunks)))
+
+    def predict(self, opening: Any, trial: Trial) -> tuple[Any, bool]:
+        return self.rule.predict(opening, trial)
+
+    def _restored(self, saved: Any) -> Any:
+        """Structs come back as tuples and maps as pairs; give the step the form it started with."""
+        if saved is None or self._start_type not in (dict, list, set):
+            return saved
+        named = self._start_type is dict and self._fields
+        return self._start_type(zip(self._fields, saved) if named else saved)

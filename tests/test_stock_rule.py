@@ -1,10 +1,13 @@
-"""The shortcuts across a segment never claim a wrong stock, and apply where they are meant to."""
+"""The shortcuts across a segment never claim a wrong state, and apply where they are meant to."""
 
 import random
+from itertools import accumulate, repeat
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfwatch.functions.times import MICROS
+from shelfwatch.plans.pause_rule import PauseRule
 from shelfwatch.plans.stock_rule import StockRule
 
 RULE = StockRule()
@@ -57,3 +60,25 @@ def test_a_well_stocked_item_is_crossed_despite_giant_shipments():
     ]
     for opening in (10**9, 7 * 10**9, 10**11):
         assert predicted(opening, moves) == (closing_stock(opening, moves), True)
+
+
+def test_every_opening_near_the_guess_is_proven_whatever_the_pack_size():
+    dice = random.Random(3)
+    for pack in (1, 12, 1_000):
+        moves = [(True, pack) if n % 9 else (False, dice.randint(1, 9 * pack)) for n in range(900)]
+        chunks = [list(zip(*moves[begin : begin + 97])) for begin in range(0, len(moves), 97)]
+        trial = RULE.attempt(5_000, chunks)
+        for opening in range(1_000, 9_000, 37):
+            assert RULE.predict(opening, trial) == (closing_stock(opening, moves), True)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.integers(-3, 9), max_size=40), *[st.none() | st.integers(-20, 60)] * 2)
+def test_a_pause_is_carried_across_a_segment_from_any_opening(gaps, guess, notified):
+    rule = PauseRule(10)
+    times = [second * MICROS for second in accumulate(gaps)]
+    guess, opening = ((second and second * MICROS, 4, None) for second in (guess, notified))
+    states = {"item": opening}
+    rule.scan(states, repeat("item"), times)
+    closing, proven = rule.predict(opening, rule.attempt(guess, [[times]]))
+    assert proven and closing[:2] == states["item"][:2]
