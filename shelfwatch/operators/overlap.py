@@ -4,19 +4,29 @@ If two sets share ``t`` elements and the elements are hashed into fewer than ``t
 of the shared ones land in the same bucket. Such same-bucket couples are the signatures that sets
 are joined on (the pigeonhole scheme of Arasu et al., "Efficient Exact Set-Similarity Joins",
 VLDB 2006). No qualifying pair is missed, and an element that every set holds pairs up nothing.
+
+The shared elements must also come from two parts, such as dates. A couple within one part that
+many sets hold, as after a general rush, would pair them all up in vain. So such a couple is a
+signature only together with a third element, from another part.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.lookup import lookup
+from shelfwatch.sources.scratch import materialize
+
+_FEW_HOLDERS = 8
+
 
 def shared_elements(members: DataFrame) -> DataFrame:
-    """The shared elements of every pair of sets that may meet both sets' minimum overlap.
+    """The shared elements of every pair of sets that may overlap enough, and in two parts.
 
-    ``members`` has one row per ``set_id`` and ``element``, with the set's ``set_size`` and its
-    ``min_overlap`` (2 or more). When that is a fixed fraction of the size, the signatures are
-    linear in the input. The result has one row per pair (``left_id`` < ``right_id``) and shared
-    ``element``, with the pair's ``min_overlap``; callers count and apply their own test.
+    ``members`` is a stored table with one row per ``set_id`` and ``element``, with the element's
+    ``part``, the set's ``set_size`` and its ``min_overlap`` (2 or more). When that is a fixed
+    fraction of the size, the couples are linear in the input. The result has one row per pair
+    (``left_id`` < ``right_id``) and shared ``element``, with the pair's ``min_overlap``; callers
+    count and apply their own test.
     """
     pairs = _candidate_pairs(members)
     smaller = members.selectExpr("set_id as smaller_id", "element")
@@ -38,24 +48,54 @@ def _level(overlap: str) -> Column:
     return F.length(F.bin(F.col(overlap) - 1)) - 1
 
 
-def _candidate_pairs(members: DataFrame) -> DataFrame:
-    """Pairs that share a signature at the bucket count of the more demanding set."""
+def _couples(members: DataFrame) -> DataFrame:
+    """Each set's same-bucket couples, hashed with their level; ``part`` is set if both are in it.
+
+    An overlap of two must itself span two parts, so level 0 needs no couple within one.
+    """
     levels = F.sequence(_level("min_overlap"), _level("set_size"))
     bucket = Window.partitionBy("set_id", "level", "bucket").orderBy("element")
-    earlier = F.collect_list("element").over(bucket.rowsBetween(Window.unboundedPreceding, -1))
-    signatures = (
+    before = bucket.rowsBetween(Window.unboundedPreceding, -1)
+    return (
         members.where("set_size >= min_overlap")
         .withColumn("level", F.explode(levels))
         .withColumn("bucket", F.expr("pmod(xxhash64(element), shiftleft(1L, level))"))
-        .withColumn("earlier", earlier)
-        .select("set_id", "min_overlap", "level", "element", F.explode("earlier").alias("partner"))
+        .withColumn("earlier", F.collect_list(F.struct("element", "part")).over(before))
+        .withColumn("partner", F.explode("earlier"))
+        .where("level > 0 or part != partner.part")
+        .selectExpr(
+            "set_id",
+            "min_overlap",
+            "level",
+            "xxhash64(level, element, partner.element) as signature",
+            "if(part = partner.part, part, null) as part",
+        )
+    )
+
+
+def _signatures(members: DataFrame) -> DataFrame:
+    couples = materialize(_couples(members))
+    holders = couples.where("part is not null").groupBy("signature").count()
+    couples = lookup(couples, holders.where(F.col("count") > _FEW_HOLDERS), ["signature"], "left")
+    thirds = members.selectExpr("set_id", "element as third", "part as third_part")
+    triples = (
+        couples.where("count is not null")
+        .join(thirds, "set_id")
+        .where("third_part != part")
+        .selectExpr("set_id", "min_overlap", "level", "xxhash64(signature, third) as signature")
     )
+    return materialize(couples.where("count is null").select(*triples.columns).union(triples))
+
+
+def _candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs that share a signature at the bucket count of the more demanding set."""
+    signatures = _signatures(members)
     larger = signatures.where(F.col("level") == _level("min_overlap")).withColumnRenamed(
         "set_id", "larger_id"
     )
     smaller = signatures.withColumnsRenamed({"set_id": "smaller_id", "min_overlap": "its_overlap"})
     return (
-        larger.join(smaller, ["level", "element", "partner"])
+        larger.join(smaller, "signature")
         .where("its_overlap < min_overlap or its_overlap = min_overlap and smaller_id < larger_id")
         .select("smaller_id", "larger_id", "min_overlap")
         .distinct()

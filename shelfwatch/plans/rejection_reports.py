@@ -123,9 +123,12 @@ def _in_company(bursts: DataFrame) -> DataFrame:
     return lookup(bursts, crowded.selectExpr("window", "window as element"), ["window"], "left")
 
 
+def _day(rule: WindowRule) -> Column:
+    return floor_div(F.col("element") * rule.hop, DAY)
+
+
 def _spans_dates(rule: WindowRule) -> Column:
-    day = floor_div(F.col("element") * rule.hop, DAY)
-    return (F.min(day) < F.max(day)).alias("spans_dates")
+    return (F.min(_day(rule)) < F.max(_day(rule))).alias("spans_dates")
 
 
 def _burst_profiles(shared: DataFrame, rule: WindowRule, one_in: int) -> DataFrame:
@@ -149,6 +152,7 @@ def _burst_profiles(shared: DataFrame, rule: WindowRule, one_in: int) -> DataFra
 def _cohort_links(cohorts: DataFrame, shared: DataFrame, rule: WindowRule) -> DataFrame:
     """The linked pairs of cohorts, judged by the windows of one item of each."""
     windows = shared.selectExpr("item_id as set_id", "element").dropna()
+    windows = windows.withColumn("part", _day(rule))
     members = cohorts.select("set_id", "set_size", "min_overlap").join(windows, "set_id")
     return (
         shared_elements(materialize(members))

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,9 +15,12 @@ from shelfwatch.operators.fold import fold
 from shelfwatch.operators.numbering import number_rows
 from shelfwatch.operators.overlap import shared_elements
 from shelfwatch.operators.rules import StepRule
-from shelfwatch.operators.segments import MAX_ROWS_SETTING, plan_segments
+from shelfwatch.operators.segments import MAX_ROWS_SETTING, SEGMENT, plan_segments
 from shelfwatch.operators.windows import WindowRule, find_bursts
 from shelfwatch.plans import ledger
+from shelfwatch.plans.pause_rule import PauseRule
+from shelfwatch.plans.stock_rule import StockRule
+from tests.support import one_by_one as slow
 from tests.support.frames import assert_rows, frame_of, rows_of, settings, tuples_of
 from tests.support.scenarios import at
 
@@ -84,15 +87,79 @@ def test_a_key_within_one_cores_share_gets_its_own_task_uncut(spark):
     assert counted.agg(F.max("number")).first()[0] == 3_501
 
 
-def test_stock_that_sells_out_needs_two_passes_for_all_its_segments(skewed, monkeypatch):
-    passes, attempt = [], openings._attempt
-    monkeypatch.setattr(openings, "_attempt", lambda *given: passes.append(1) or attempt(*given))
+@pytest.fixture
+def passes(monkeypatch):
+    """Gains an entry for every Spark job that tries segments from guessed states."""
+    made, attempt = [], openings._attempt
+    monkeypatch.setattr(openings, "_attempt", lambda *given: made.append(1) or attempt(*given))
+    return made
+
+
+def test_stock_that_sells_out_needs_two_passes_for_all_its_segments(skewed, passes):
     decided = tuples_of(ledger.decide(skewed), "seq", "stock_after")
     assert len(passes) <= 2
     with settings(skewed.sparkSession, {MAX_ROWS_SETTING: "100000"}):
         assert decided == tuples_of(ledger.decide(skewed), "seq", "stock_after")
 
 
+@pytest.mark.parametrize("pieces", [30, 120])
+def test_pack_sizes_and_steady_alerts_do_not_make_a_busy_item_serial(spark, passes, pieces):
+    rows = spark.range(400 * pieces).selectExpr(
+        "id",
+        "if(pmod(hash(id), 9) = 0, 'ADD', 'SHIPPING') as request_type",
+        "if(request_type = 'ADD', pmod(xxhash64(id), 150) + 1, 12) as quantity",
+        "timestamp_seconds(id * 7 + pmod(hash(id), 11)) as logged_at",
+    )
+    with settings(spark, {MAX_ROWS_SETTING: "400"}):
+        segments = plan_segments(rows, [], ["id"])
+    folded = fold(rows, segments, met=StockRule(), pause=PauseRule(600))
+    assert len(segments.starts) >= pieces and len(passes) <= 3
+
+    stock, notified = 0, None
+    for row in rows_of(folded.orderBy("id")):
+        is_due = notified is None or (row["logged_at"] - notified).total_seconds() >= 600
+        assert (row["met"], row["pause"]["muted_before"] is not None) == (stock, is_due)
+        stock, _ = slow.step(stock, row)
+        notified = row["logged_at"] if is_due else notified
+
+
+def test_a_state_that_is_not_equal_to_itself_folds_the_same_cut_and_uncut(spark):
+    rule = StepRule(["if(id = 3, double('nan'), id)"], "double", 0.0, lambda total, n: total + n)
+    rows = spark.range(30)
+
+    def totals():
+        folded = fold(rows, plan_segments(rows, [], ["id"]), total=rule)
+        return tuples_of(folded.selectExpr("id", "string(total)"), "id", "total")
+
+    uncut = totals()
+    with settings(spark, {MAX_ROWS_SETTING: "7"}):
+        assert totals() == uncut and uncut[-1] == (29, "NaN")
+
+
+@pytest.mark.parametrize("start", [[0], lambda: [0]])
+def test_a_step_may_change_its_state_in_place(spark, small_segments, start):
+    def add_up(total, value):
+        total[0] += value or 0
+        return total
+
+    rows = ordered_rows(40)
+    frame = shuffled_frame(spark, rows)
+    for group in groups_of(rows, ["site"]):
+        for row, total in zip(group, accumulate(row["value"] or 0 for row in group)):
+            row["total"] = total
+    rule = StepRule(["value"], "array<bigint>", start, add_up)
+    folded = fold(frame, plan_segments(frame, ["site"], ORDER), total=rule)
+    assert_rows(folded.withColumn("total", F.col("total")[0]), rows)
+
+
+def test_a_busy_binary_key_is_spread_over_its_segments(spark):
+    rows = spark.range(2_000).selectExpr("id", "if(id % 10 = 0, X'00', X'FF00FE') as key")
+    with settings(spark, {MAX_ROWS_SETTING: "200"}):
+        segments = plan_segments(rows, ["key"], ["id"])
+    sizes = segments.label(rows).groupBy(SEGMENT).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 250
+
+
 @pytest.mark.parametrize("keys", [KEYS, []])
 def test_fold_is_exact_for_a_rule_that_never_forgets(spark, small_segments, keys):
     rule = StepRule(["value"], "bigint", 1, lambda state, value: (state * 31 + (value or 0)) % 9973)
@@ -197,21 +264,36 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert dict(tuples_of(connected_components(frame, "a", "b"), "node", "component")) == expected
 
 
-def test_overlapping_sets_are_all_found_and_a_common_element_pairs_nothing(spark):
-    dice = random.Random(6)
-    sets = {n: set(dice.sample(range(80), dice.randint(2, 40))) for n in range(25)}
-    sets |= {n: {-1, n} for n in range(100, 160)}
-    needed = {name: max(len(members) // 4, 2) for name, members in sets.items()}
+def overlaps_found(spark, sets, needed):
+    """The shared elements of each candidate pair. Ten consecutive elements make a part."""
     members = [
         {"set_id": name, "element": element, "set_size": len(held), "min_overlap": needed[name]}
         for name, held in sets.items()
         for element in held
     ]
     schema = "set_id bigint, element bigint, set_size bigint, min_overlap bigint"
+    frame = frame_of(spark, members, schema).withColumn("part", F.expr("floor(element / 10)"))
     found = defaultdict(set)
-    for row in rows_of(shared_elements(frame_of(spark, members, schema))):
+    for row in rows_of(shared_elements(frame)):
         found[row["left_id"], row["right_id"]].add(row["element"])
+    return found
+
+
+def test_overlapping_sets_are_all_found_and_a_common_element_pairs_nothing(spark):
+    dice = random.Random(6)
+    sets = {n: {1, 2, 3, *dice.sample(range(80), dice.randint(1, 40))} for n in range(60)}
+    sets |= {n: {-1, n} for n in range(100, 160)}
+    needed = {name: max(len(members) // 4, 2) for name, members in sets.items()}
+    found = overlaps_found(spark, sets, needed)
+    assert max(right for _, right in found) < 100
     for left, right in combinations(sets, 2):
-        if len(common := sets[left] & sets[right]) >= max(needed[left], needed[right]):
+        common = sets[left] & sets[right]
+        if len(common) >= max(needed[left], needed[right]) and max(common) // 10 > min(common) // 10:
             assert found[left, right] == common
-    assert max(right for _, right in found) < 100
+
+
+@pytest.mark.parametrize("overlap", [2, 5])
+def test_a_rush_that_all_sets_share_pairs_only_real_partners(spark, overlap):
+    sets = {n: {*range(overlap), 100 + n // 2} for n in range(2_000)}
+    found = overlaps_found(spark, sets, dict.fromkeys(sets, overlap))
+    assert set(found) == {(n, n + 1) for n in range(0, 2_000, 2)}
