@@ -10,16 +10,38 @@ building them one by one from Python would take longer than a small micro-batch.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from shelfwatch.functions.times import parse_wire_time_sql
 
+# A name that no sender can know, and so cannot use to pass off the end of a text as its own.
+_SEAL = f"seal_{uuid4().hex}"
+
+
+@dataclass(frozen=True)
+class Source:
+    """Where a value stands: the SQL for a JSON text, and the field names that lead into it."""
+
+    text: str
+    path: tuple[str, ...] = ()
+
+    def __truediv__(self, name: str) -> "Source":
+        return Source(self.text, (*self.path, name))
+
+    def read_as(self, sql_type: str) -> str:
+        """Parse the text once more, for this value alone."""
+        for name in reversed(self.path):
+            sql_type = f"struct<{name}:{sql_type}>"
+        return ".".join([f"from_json({self.text}, '{sql_type}')", *self.path])
+
 
 @dataclass(frozen=True)
 class Kind:
     """What a field may hold. In the SQL templates ``$`` stands for the value.
 
     ``from_variant`` gives a value of ``sql_type``, and ``refine`` the final value from that; both
-    give null for anything unfit. ``lenient`` marks types that ``from_json`` takes too much for.
+    give null for anything unfit. In the former, ``@`` is the field read anew from its text as
+    ``sql_type``. ``lenient`` marks types that ``from_json`` takes too much for.
     """
 
     sql_type: str
@@ -37,8 +59,13 @@ INT = Kind("int", "if(schema_of_variant($) = 'BIGINT', try_cast($ as int), null)
 
 
 def decimal(sql_type: str) -> Kind:
-    """Any JSON number that fits the type once it is rounded half-up."""
-    return Kind(sql_type, f"try_cast(to_json($) as {sql_type})", lenient=True)
+    """Any JSON number that fits the type once it is rounded half-up.
+
+    A variant holds a number with an exponent or very many digits as a double, which loses digits.
+    Those rare numbers are read again from the text, unless they are out of any decimal's range.
+    """
+    inexact = "schema_of_variant($) = 'DOUBLE' and abs(try_cast($ as double)) between 1e-39 and 1e39"
+    return Kind(sql_type, f"if({inexact}, @, try_cast(to_json($) as {sql_type}))", lenient=True)
 
 
 def word(*allowed: str) -> Kind:
@@ -65,9 +92,10 @@ class Field:
     def raw_type(self) -> str:
         return "variant" if self.kind.lenient or self.default else self.kind.sql_type
 
-    def read(self, sent: str) -> str:
+    def read(self, sent: str, source: Source) -> str:
         plain = self.kind.from_variant if self.raw_type == "variant" else "$"
         value = self.kind.refine.replace("$", plain).replace("$", sent)
+        value = value.replace("@", source.read_as(self.kind.sql_type))
         return f"if({sent} is null, {self.default}, {value})" if self.default else value
 
     def is_mistyped(self, sent: str, value: str) -> str:
@@ -90,8 +118,8 @@ class Nested:
     def raw_type(self) -> str:
         return raw_type(self.fields)
 
-    def read(self, sent: str) -> str:
-        return f"if({sent} is null, null, {read_record(sent, self.fields)})"
+    def read(self, sent: str, source: Source) -> str:
+        return f"if({sent} is null, null, {read_record(sent, self.fields, source)})"
 
     def is_mistyped(self, sent: str, value: str) -> str:
         return is_mistyped(sent, value, self.fields)
@@ -109,32 +137,44 @@ def raw_type(layout: Layout) -> str:
     return f"struct<{members}>"
 
 
-def parse_document(text: str, value_type: str) -> str:
-    """Parse a text that should be exactly one JSON value. See ``is_broken`` and ``value_of``.
+def parse_document(text: str, layout: Layout, in_array: bool = False) -> str:
+    """Parse a text that should be one record, or array of them. See ``is_broken``, ``value_of``.
 
-    The text is parsed as the first of two list elements, so that anything after its first value
-    becomes a syntax error or changes the length of the list.
+    The text is parsed as the first of two list elements. Anything after its first value becomes a
+    syntax error, changes the length of the list, or keeps the sealed second element out of it.
     """
+    value_type = raw_type([*layout, Field(_SEAL, _SEAL, INT)])
+    sealed = f'{{"{_SEAL}":1}}'
+    if in_array:
+        value_type, sealed = f"array<{value_type}>", f"[{sealed}]"
     return f"""from_json(
-        concat('{{"items":[', {text}, ',null]}}'),
-        'items array<{value_type}>, corrupt string',
+        concat('{{"{_SEAL}":[', {text}, ',{sealed}]}}'),
+        '{_SEAL} array<{value_type}>, corrupt string',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
             'columnNameOfCorruptRecord', 'corrupt'))"""
 
 
-def is_broken(parsed: str) -> str:
+def is_broken(parsed: str, in_array: bool = False) -> str:
     """Whether a parsed text was anything but the JSON null or one value of the expected shape."""
-    return f"({parsed}.corrupt is not null or not array_size({parsed}.items) <=> 2)"
+    second = f"get({parsed}.{_SEAL}, 1)"
+    sealed = f"get({second}, 0)" if in_array else second
+    return f"({parsed}.corrupt is not null or {sealed}.{_SEAL} is null)"
 
 
 def value_of(parsed: str) -> str:
     """The raw value in a parsed text; null for the JSON ``null``."""
-    return f"get({parsed}.items, 0)"
+    return f"get({parsed}.{_SEAL}, 0)"
 
 
-def read_record(raw: str, layout: Layout) -> str:
-    """A raw record as a struct of typed columns, in which mistyped fields are null."""
-    members = (f"'{field.name}', " + field.read(f"{raw}.{field.wire_name}") for field in layout)
+def read_record(raw: str, layout: Layout, source: Source = Source("null")) -> str:
+    """A raw record as a struct of typed columns, in which mistyped fields are null.
+
+    Only a layout with a decimal needs to be told the record's ``source``.
+    """
+    members = (
+        f"'{field.name}', " + field.read(f"{raw}.{field.wire_name}", source / field.wire_name)
+        for field in layout
+    )
     return f"named_struct({', '.join(members)})"
 
 

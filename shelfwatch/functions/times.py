@@ -1,5 +1,7 @@
 """UTC time arithmetic and the text form that times have in JSON records."""
 
+from enum import Enum
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,22 @@ WIRE_24H = "dd-MM-yyyy HH:mm:ss"
 _WIRE_SHAPE = r"\A\d\d-\d\d-(?!0000)\d{4} \d\d:\d\d:\d\d\z"
 
 
+class WireClock(Enum):
+    """The clock of the times in the records that a job reads and in those that it writes."""
+
+    FULL_DAY = "24h"
+    HALF_DAY = "12h"
+    HALF_DAY_IN_FULL_DAY_OUT = "12h-to-24h"
+
+    @property
+    def reads_twelve_hour(self) -> bool:
+        return self is not WireClock.FULL_DAY
+
+    @property
+    def writes_twelve_hour(self) -> bool:
+        return self is WireClock.HALF_DAY
+
+
 def floor_div(value: Column, divisor: Column | int) -> Column:
     """Integer division towards minus infinity."""
     divisor = F.lit(divisor)

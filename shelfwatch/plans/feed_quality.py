@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.strict_json import Layout
 from shelfwatch.functions.times import DAY, HOUR, seconds_between, truncate, utc_date
 from shelfwatch.operators.running import highest, previous_row, with_running
 from shelfwatch.operators.segments import plan_segments
 from shelfwatch.plans.ledger import IS_UNQUANTIFIED
-from shelfwatch.plans.records import RECORD_COLUMNS, TRANSACTION, decode_records
+from shelfwatch.plans.records import RECORD_COLUMNS, decode_records
 from shelfwatch.sources.scratch import materialize
 
 _HALF_DAY = 12 * HOUR
@@ -70,7 +71,7 @@ def with_repaired_time(decoded: DataFrame, clock_skew_seconds: int = 60) -> Data
     return decoded.withColumns({"repaired_time": repaired, "repair_kind": kind})
 
 
-def daily_log_quality(records: DataFrame) -> DataFrame:
+def daily_log_quality(records: DataFrame, layout: Layout) -> DataFrame:
     """Per day of arrival, how many raw transaction records have each kind of defect."""
     delivered = records.groupBy(*RECORD_COLUMNS).agg(F.count("*").alias("deliveries"))
     defects = {
@@ -86,7 +87,7 @@ def daily_log_quality(records: DataFrame) -> DataFrame:
         "timeless_count": "status = 'ok' and txn_time is null",
     }
     flagged = materialize(
-        decode_records(delivered, TRANSACTION).select(
+        decode_records(delivered, layout).select(
             "log_offset",
             "deliveries",
             "txn_time",

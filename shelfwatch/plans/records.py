@@ -10,6 +10,7 @@ from shelfwatch.functions.keys import decode_key, encode_key
 from shelfwatch.functions.prices import PRICE_TYPE
 from shelfwatch.functions.strict_json import Field, Layout, Nested
 from shelfwatch.functions.times import WIRE_12H, WIRE_24H
+from shelfwatch.operators.partitions import partition_keys
 
 RECORD_COLUMNS = ("log_offset", "record_key", "record_value", "logged_at")
 STATES = ("CREATED", "APPROVED", "REJECTED")
@@ -18,7 +19,7 @@ REQUEST_TYPES = ("ADD", "SHIPPING")
 _PRICE = Field("price", "price", sj.decimal(PRICE_TYPE), default="0.00")
 
 
-def transaction_layout(twelve_hour: bool = True) -> Layout:
+def transaction_layout(twelve_hour: bool = False) -> Layout:
     """The Transaction record. On the 12-hour clock, hour 12 is read as 00."""
     return (
         Field("itemId", "item_id", sj.BIGINT),
@@ -32,7 +33,7 @@ def transaction_layout(twelve_hour: bool = True) -> Layout:
     )
 
 
-def inventory_layout(twelve_hour: bool = True) -> Layout:
+def inventory_layout(twelve_hour: bool = False) -> Layout:
     """The Inventory record, with the transaction that led to it nested inside."""
     return (
         Field("itemId", "item_id", sj.BIGINT, default="0"),
@@ -47,6 +48,8 @@ def inventory_layout(twelve_hour: bool = True) -> Layout:
 TRANSACTION = transaction_layout()
 TRANSACTION_COLUMNS = tuple(field.name for field in TRANSACTION)
 INVENTORY = inventory_layout()
+TRANSACTION_12H = transaction_layout(twelve_hour=True)
+INVENTORY_12H = inventory_layout(twelve_hour=True)
 ALERT = (
     Field("itemId", "item_id", sj.BIGINT),
     Field("rejectedTransactionCount", "rejected_count", sj.BIGINT),
@@ -54,9 +57,14 @@ ALERT = (
 )
 
 
+def record_columns(records: DataFrame) -> list[str]:
+    """The columns that make up a raw record, with its partition if it has one."""
+    return [*partition_keys(records), *RECORD_COLUMNS]
+
+
 def once_per_offset(records: DataFrame) -> DataFrame:
-    """Drop redelivered records, which are exact copies, and keep the four record columns."""
-    return records.select(*RECORD_COLUMNS).distinct()
+    """Drop redelivered records, which are exact copies, and keep the ``record_columns``."""
+    return records.select(*record_columns(records)).distinct()
 
 
 def with_computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
@@ -75,9 +83,9 @@ def with_parsed_record(rows: DataFrame, text: str, layout: Layout) -> DataFrame:
     """
     malformed = f"{sj.is_broken('_parsed')} or {sj.is_mistyped('_raw', '_typed', layout)}"
     parsed = (
-        rows.selectExpr("*", f"{sj.parse_document(text, sj.raw_type(layout))} as _parsed")
+        rows.selectExpr("*", f"{sj.parse_document(text, layout)} as _parsed")
         .selectExpr("*", f"{sj.value_of('_parsed')} as _raw")
-        .selectExpr("*", f"{sj.read_record('_raw', layout)} as _typed")
+        .selectExpr("*", f"{sj.read_record('_raw', layout, sj.Source(text))} as _typed")
         .selectExpr("*", f"{malformed} as _malformed")
     )
     return with_computed_once(
@@ -90,8 +98,8 @@ def decode_records(records: DataFrame, layout: Layout, strict: bool = False) ->
 
     ``status`` is the first that applies of ``bad_key`` (neither null nor 8 bytes), ``empty`` (no
     value, or the JSON null), ``malformed`` (not one JSON object, or a field of the wrong type)
-    and ``ok``. Fields are null unless it is ``ok``. In ``strict`` mode a bad key or a malformed
-    value fails the job instead.
+    and ``ok``. Fields are null unless it is ``ok``. In ``strict`` mode any other status fails
+    the job instead.
     """
     parsed = with_parsed_record(records, "try_validate_utf8(string(record_value))", layout)
     judged = parsed.withColumn("key_item_id", decode_key("record_key")).selectExpr(
@@ -103,7 +111,7 @@ def decode_records(records: DataFrame, layout: Layout, strict: bool = False) ->
     )
     if strict:
         complaint = "format_string('record at offset %d is unreadable: %s', log_offset, status)"
-        judged = judged.where(f"assert_true(status in ('ok', 'empty'), {complaint}) is null")
+        judged = judged.where(f"assert_true(status = 'ok', {complaint}) is null")
     return judged.selectExpr(
         *records.columns,
         "status",
@@ -126,9 +134,10 @@ def split_unreadable(
     ``empty_deletes`` counts empty records as readable, for feeds where they stand for a deletion.
     """
     is_readable = F.col("status").isin(["ok", "empty"] if empty_deletes else ["ok"])
+    raw = record_columns(decoded)
     return (
         decoded.where(is_readable).drop("record_key", "record_value"),
-        decoded.where(~is_readable).selectExpr(*RECORD_COLUMNS, "key_item_id", "status as reason"),
+        decoded.where(~is_readable).selectExpr(*raw, "key_item_id", "status as reason"),
     )
 
 

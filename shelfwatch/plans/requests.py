@@ -74,7 +74,8 @@ def validate_bulk_bodies(bodies: DataFrame) -> DataFrame:
     single ``malformed`` row with index -1.
     """
     mistyped = f"zip_with(_raw, _typed, (sent, read) -> {sj.is_mistyped('sent', 'read', REQUEST)})"
-    document = sj.parse_document("body", f"array<{sj.raw_type(REQUEST)}>")
+    document = sj.parse_document("body", REQUEST, in_array=True)
+    broken = sj.is_broken("_parsed", in_array=True)
     parsed = (
         bodies.selectExpr("*", f"{document} as _parsed")
         .selectExpr("*", f"{sj.value_of('_parsed')} as _raw")
@@ -82,7 +83,7 @@ def validate_bulk_bodies(bodies: DataFrame) -> DataFrame:
     )
     judged = with_computed_once(
         parsed,
-        _malformed=f"{sj.is_broken('_parsed')} or _raw is null or array_contains({mistyped}, true)",
+        _malformed=f"{broken} or _raw is null or array_contains({mistyped}, true)",
         _reached=f"array_position(transform(_typed, r -> {_outcome('r.')} != 'accepted'), true)",
     )
     elements = judged.selectExpr(

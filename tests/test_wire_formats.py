@@ -72,17 +72,53 @@ def test_nothing_is_coerced(spark):
     assert [row["status"] for row in decoded(spark, *texts)] == ["malformed"] * len(texts)
 
 
+def test_a_text_cannot_close_the_wrapper_that_it_is_parsed_in(spark):
+    request = '{"itemId":1,"quantity":2,"price":1.5,"requestState":"ADD"}'
+    endings = [",null]} trailing prose", ",null]}", ',null],"more":[1', "]}", ",{}]}", ",[{}]]}"]
+
+    def outcomes(validate, *values):
+        bodies = [{"body": value + ending} for value in values for ending in endings]
+        judged = validate(frame_of(spark, bodies, SCHEMAS["request_bodies"]))
+        return {row["outcome"] for row in rows_of(judged)}
+
+    assert outcomes(requests.validate_bodies, request, "null") == {"malformed"}
+    assert outcomes(requests.validate_bulk_bodies, f"[{request}]", "[]", "null") == {"malformed"}
+    texts = [value + ending for value in ('{"itemId":1}', "null") for ending in endings]
+    assert {row["status"] for row in decoded(spark, *texts)} == {"malformed"}
+
+
+def test_prices_keep_every_digit_whatever_their_notation(spark):
+    prices = {
+        "1.2345678901234567e15": "1234567890123456.70",
+        "0.00499999999999999999999999999999999999999": "0.00",
+        "-999999999999999999.4E-2": "-9999999999999999.99",
+        "1005e-3": "1.01",
+        "1e-999999999": "0.00",
+    }
+    found = decoded(spark, *(f'{{"itemName":"a","price":{sent}}}' for sent in prices))
+    assert [row["price"] for row in found] == list(map(Decimal, prices.values()))
+    too_large = decoded(spark, '{"price":9.999999999999999995e15}', '{"price":1e999999999}')
+    assert [row["status"] for row in too_large] == ["malformed"] * 2
+    value = b'{"price":1e0,"latestTransaction":{"price":1.2345678901234567e15}}'
+    feed = frame_of(spark, [{"record_value": value}], RECORD_SCHEMA)
+    [update] = rows_of(records.decode_records(feed, records.INVENTORY))
+    assert (update["price"], update["latest_transaction"]["price"]) == (1, found[0]["price"])
+
+
 def test_strict_mode_names_the_unreadable_record(spark):
-    assert [row["status"] for row in decoded(spark, "{}", "null", strict=True)] == ["ok", "empty"]
+    assert [row["status"] for row in decoded(spark, "{}", strict=True)] == ["ok"]
+    with pytest.raises(Exception, match="offset 1 is unreadable: empty"):
+        decoded(spark, "{}", "null", strict=True)
     with pytest.raises(Exception, match="offset 1 is unreadable: malformed"):
         decoded(spark, "{}", '{"itemId":1 "quantity":2}', strict=True)
 
 
-def test_transactions_survive_the_24_hour_wire_form(spark):
+def test_transactions_of_every_hour_survive_the_default_wire_form(spark):
     noon, name = 12 * 3_600, 'a "b" \\ \n \x01 \U0001f4e6'
-    sent = history(spark, [ship(-1, 2**63 - 1, noon, item_name=name), ship(1, 1, 2 * noon - 1), {}])
+    hourly = [ship(1, 1, 3_600 * hour - 1) for hour in range(1, 25)]
+    sent = history(spark, [ship(-1, 2**63 - 1, noon, item_name=name), *hourly, {}])
     encoded = records.encode_records(sent, records.TRANSACTION, ["seq"])
-    back = records.decode_records(encoded, records.transaction_layout(twelve_hour=False))
+    back = records.decode_records(encoded, records.TRANSACTION)
     assert_rows(back.select("seq", *records.TRANSACTION_COLUMNS), rows_of(sent))
 
 
