@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfwatch.sources.folders import Location
+from shelfwatch.sources.folders import Location, OwnLocation
 from shelfwatch.sources.measured import write_measured
+from shelfwatch.sources.tables import file_stream
 
 BATCH = "batch"
 _PREFIX = f"{BATCH}="
@@ -19,7 +20,7 @@ _PREFIX = f"{BATCH}="
 
 def stream_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Follow the Parquet files that appear anywhere under a folder, from the earliest one."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return file_stream(spark).schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
 class _Batches:
@@ -47,6 +48,7 @@ class BatchLog(_Batches):
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         super().__init__(spark, path)
         self.partition_by = list(partition_by)
+        self._own: dict[int, OwnLocation] = {}
 
     def append(self, rows: DataFrame, batch_id: int, **figures: str) -> DataFrame:
         """Store ``rows`` as that batch unless it is already there, and return what is stored.
@@ -61,9 +63,15 @@ class BatchLog(_Batches):
 
         schema = rows.schema
         (self.folder / "_schema").create_once(lambda draft: draft.write_text(schema.json()))
-        self._entry(batch_id).create_once(write)
+        if made := self._entry(batch_id).create_once(write):
+            self._own[batch_id] = made
         return self._scan(schema, [batch_id]).selectExpr(*schema.names)
 
+    def expire(self, before: int) -> None:
+        """Remove the earlier batches that this very object wrote. Those of other runs stay."""
+        for batch_id in [written for written in self._own if written < before]:
+            self._own.pop(batch_id).discard()
+
     def figures(self, batch_id: int) -> dict:
         return json.loads((self._entry(batch_id) / "_figures").read_text())
 
@@ -72,6 +80,9 @@ class BatchLog(_Batches):
         schema = self.schema()
         return self._scan(schema, batch_ids).selectExpr(*schema.names, *[BATCH] * with_batch)
 
+    def has_schema(self) -> bool:
+        return (self.folder / "_schema").exists()
+
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads((self.folder / "_schema").read_text()))
 
@@ -85,7 +96,7 @@ class BatchLog(_Batches):
 class Journal(_Batches):
     """A few numbers per batch, such as the position reached, a clock or row counts."""
 
-    def record(self, batch_id: int, **values: object) -> None:
+    def record(self, batch_id: int, /, **values: object) -> None:
         self._entry(batch_id).create_once(lambda draft: draft.write_text(json.dumps(values)))
 
     def read(self, batch_id: int) -> dict:
@@ -97,3 +108,7 @@ class Journal(_Batches):
 
     def latest(self) -> dict:
         return self.before(self.next_batch())
+
+    def table(self, schema: str) -> DataFrame:
+        """What all batches recorded, one row each."""
+        return self.spark.read.schema(schema).json(self.folder.path)

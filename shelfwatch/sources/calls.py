@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.sources.tables import file_stream
+
 
 def merge_calls(single_bodies: DataFrame, bulk_bodies: DataFrame) -> DataFrame:
     """The calls in the captures of the single and of the bulk endpoint."""
@@ -15,7 +17,7 @@ def stream_call_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A call is named by its file, and was received when that was last modified.
     """
-    return spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
+    return file_stream(spark).text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path as call_id",
         "_metadata.file_modification_time as received_at",
         r"value rlike r'\A\s*\[' as in_bulk",

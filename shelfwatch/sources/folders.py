@@ -54,21 +54,29 @@ class Location:
         finally:
             stream.close()
 
-    def create_once(self, write: Callable[[Location], None]) -> None:
-        """Make this file or folder appear whole or not at all, unless it is there already.
+    def create_once(self, write: Callable[[Location], None]) -> OwnLocation | None:
+        """Make this file or folder appear whole or not at all; None if it is there already.
 
         ``write`` fills a hidden draft beside it, which is then renamed. Nothing is ever replaced,
         so a step that runs again after a failure keeps what its first attempt finished.
         """
         if self.exists():
-            return
+            return None
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid4().hex}")
         write(draft)
         if self.exists() or not self._files.rename(draft._handle, self._handle):
             raise OSError(f"cannot create {self.path}; is another job writing to it?")
+        return OwnLocation(self.spark, self.path)
 
 
-class TemporaryFolder(Location):
+class OwnLocation(Location):
+    """A file or folder that this run has made. No other kind can be removed."""
+
+    def discard(self) -> None:
+        self._files.delete(self._handle, True)
+
+
+class TemporaryFolder(OwnLocation):
     """A folder under a new random name, which is gone at the latest when the application ends."""
 
     def __init__(self, parent: Location):
@@ -77,5 +85,5 @@ class TemporaryFolder(Location):
         self._files.deleteOnExit(self._handle)
 
     def discard(self) -> None:
-        self._files.delete(self._handle, True)
+        super().discard()
         self._files.cancelDeleteOnExit(self._handle)

@@ -1,22 +1,30 @@
 """Inserts, updates and deletes by key on plain Parquet."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.latest import latest_per_key
+from shelfwatch.operators.partitions import partition_keys
 from shelfwatch.sources.batch_log import BATCH, BatchLog
 
 DELETED = "deleted"
+BUCKETS = 64
+
+_BUCKET = "key_bucket"
+_SEED = -1
 
 
 class KeyedTable:
-    """A table with one row per key, changed by merging batches into it.
+    """A table with one row per key, and per log partition if its rows have one.
 
     A merge writes only its own rows, so its cost does not depend on the size of the table.
     Reading takes the newest row of each key from the last snapshot and the merges since, and
-    every ``snapshot_every`` merges that result becomes the next snapshot.
+    every ``snapshot_every`` merges that result becomes the next snapshot. Rows are laid out by
+    a hash of their key, so a lookup of a few keys reads only their buckets. What this object
+    wrote before its last snapshot but one is removed again.
 
     A row with ``deleted`` true removes its key. With a ``version`` column the highest version
     wins whenever it is merged, so an old load can be repeated without effect; otherwise the
@@ -36,42 +44,63 @@ class KeyedTable:
         self.version = version
         self.snapshot_every = snapshot_every
         self.changes = BatchLog(spark, f"{path}/changes", partition_by)
-        self.snapshots = BatchLog(spark, f"{path}/snapshots", partition_by)
+        self.snapshots = BatchLog(spark, f"{path}/snapshots", partition_by or [_BUCKET])
+
+    def seed(self, rows: DataFrame) -> None:
+        """Give a table that has had no merge its first rows, one per key."""
+        self.snapshots.append(self._as_stored(rows), _SEED)
+
+    def is_seeded(self) -> bool:
+        return self.snapshots.has(_SEED)
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Apply ``changes`` as the given batch, by default as the one after the last."""
         if batch_id is None:
             batch_id = self.changes.next_batch()
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
         if self.version:
-            changes = latest_per_key(changes, self.keys, self.version)
-        self.changes.append(changes, batch_id)
+            changes = latest_per_key(changes, self._identity(changes), self.version)
+        self.changes.append(self._as_stored(changes).sortWithinPartitions(_BUCKET), batch_id)
         if (batch_id + 1) % self.snapshot_every == 0:
-            self.snapshots.append(self._newest_rows(batch_id + 1), batch_id)
+            self.snapshots.append(self._as_stored(self._newest_rows(batch_id + 1)), batch_id)
+            # This batch may yet be repeated, from the snapshot before and the merges since.
+            self.snapshots.expire(before=batch_id - self.snapshot_every)
+            self.changes.expire(before=batch_id - self.snapshot_every + 1)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
-        """The table as it was before a batch (by default, as it is); None before any merge.
+        """The table as it was before a recent batch (by default, as it is); None if it was not.
 
         ``only`` narrows the result to the keys that occur in it, ahead of any shuffle.
         """
         before = self.changes.next_batch() if before is None else before
-        if before == 0:
+        if before == 0 and not self.is_seeded():
             return None
         return self._newest_rows(before, only).where(f"not {DELETED}").drop(DELETED)
 
     def _newest_rows(self, before: int, only: DataFrame | None = None) -> DataFrame:
-        due = reversed(range(self.snapshot_every - 1, before, self.snapshot_every))
+        due = reversed(range(_SEED, before, self.snapshot_every))
         snapshot = next(([batch_id] for batch_id in due if self.snapshots.has(batch_id)), [])
         recent = range(snapshot[0] + 1 if snapshot else 0, before)
         parts = ((self.snapshots, snapshot), (self.changes, recent))
-        rows, *others = (log.read(batches, with_batch=True) for log, batches in parts if batches)
-        for other in others:
-            rows = rows.unionByName(other)
+        stored = (log.read(batches, with_batch=True) for log, batches in parts if batches)
+        rows = reduce(DataFrame.unionByName, stored)
+        identity = self._identity(rows)
         if only is not None:
-            wanted = only.select(*self.keys).distinct()
-            rows = rows.join(wanted, [rows[k].eqNullSafe(wanted[k]) for k in self.keys], "semi")
+            wanted = only.select(*identity).to(rows.select(*identity).schema)
+            touched = [bucket for (bucket,) in wanted.select(self._bucket()).distinct().collect()]
+            rows, wanted = rows.where(F.col(_BUCKET).isin(touched)), wanted.distinct()
+            rows = rows.join(wanted, [rows[k].eqNullSafe(wanted[k]) for k in identity], "semi")
+        rows = rows.drop(_BUCKET)
         if len(snapshot) + len(recent) > 1:
             order = F.struct(self.version, BATCH) if self.version else BATCH
-            rows = latest_per_key(rows, self.keys, order)
+            rows = latest_per_key(rows, identity, order)
         return rows.drop(BATCH)
+
+    def _identity(self, rows: DataFrame) -> list[str]:
+        return [*partition_keys(rows), *self.keys]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(BUCKETS)).cast("int")
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        return flagged.withColumn(_BUCKET, self._bucket())

@@ -1,9 +1,12 @@
 """Intermediate results on shared storage, where they survive the loss of any executor."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +24,18 @@ def shared_folder(spark: SparkSession) -> Location:
     if not path:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwatch-"))
-        path = context.getCheckpointDir()
+        path = _local_folder()
     return Location(spark, path)
 
 
+@cache
+def _local_folder() -> str:
+    """A folder for all local sessions of this process, which is removed when the process ends."""
+    path = tempfile.mkdtemp(prefix="shelfwatch-")
+    atexit.register(shutil.rmtree, path, ignore_errors=True)
+    return path
+
+
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for the outputs and progress of a one-off run."""
     return (shared_folder(spark) / f"shelfwatch-{purpose}-{uuid4().hex}").path

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfwatch.functions.times import wall_clock_as_utc
 
@@ -27,18 +28,29 @@ SCHEMAS = {
         "review_id bigint, item_id bigint, activity_date date, is_fraud boolean, "
         "reviewed_at timestamp"
     ),
+    "record_corrections": (
+        "correction_id bigint, log_offset bigint, record_key binary, record_value binary, "
+        "corrected_at timestamp"
+    ),
 }
 
+_LONGER_THAN_ANY_AGE = "3650000d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file. Spark's default ignores those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", _LONGER_THAN_ANY_AGE)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table in place as a stream, in no particular order."""
     # The file stream source accepts a single file only in the form of a pattern.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.sources.batch_log import BatchLog, stream_folder
-from shelfwatch.sources.folders import Location
 from shelfwatch.sources.tables import RECORD_SCHEMA
 
 # The names of the application's topics.
@@ -18,7 +18,10 @@ ALL_TOPICS = (TRANSACTIONS_TOPIC, INVENTORY_TOPIC, REJECTIONS_TOPIC, ALERTS_TOPI
 
 
 class Topics(Protocol):
-    """Carries records of ``log_offset``, ``record_key``, ``record_value`` and ``logged_at``."""
+    """Carries records of ``log_offset``, ``record_key``, ``record_value`` and ``logged_at``.
+
+    They may also have a ``log_partition``, and name the ``sender`` that numbered them.
+    """
 
     def subscribe(self, topic: str) -> DataFrame:
         """Stream a topic from its earliest record."""
@@ -26,6 +29,9 @@ class Topics(Protocol):
     def publish(self, topic: str, records: DataFrame, batch_id: int) -> None:
         """Add one batch of records to a topic."""
 
+    def read(self, topic: str) -> DataFrame:
+        """Everything published so far, as a table."""
+
 
 class FolderTopics:
     """One Parquet log per topic under a common folder. Publishing is exactly-once."""
@@ -38,21 +44,23 @@ class FolderTopics:
         return f"{self.root}/{topic}"
 
     def subscribe(self, topic: str) -> DataFrame:
-        Location(self.spark, self.path(topic)).make_folder()
-        return stream_folder(self.spark, self.path(topic), RECORD_SCHEMA)
+        log = BatchLog(self.spark, self.path(topic))
+        log.folder.make_folder()
+        schema = log.schema() if log.has_schema() else RECORD_SCHEMA
+        return stream_folder(self.spark, self.path(topic), schema)
 
     def publish(self, topic: str, records: DataFrame, batch_id: int) -> None:
-        BatchLog(self.spark, self.path(topic)).append(records, batch_id)
+        BatchLog(self.spark, self.path(topic)).append(records.drop("sender"), batch_id)
 
     def read(self, topic: str) -> DataFrame:
-        """Everything published so far, as a table."""
         return BatchLog(self.spark, self.path(topic)).read()
 
 
 class KafkaTopics:
     """Topics on Kafka; needs Spark's ``spark-sql-kafka-0-10`` package.
 
-    Publishing is at-least-once: a micro-batch that fails midway sends its records again.
+    Publishing is at-least-once: a micro-batch that fails midway sends its records again. They
+    carry their sender's own offset as a header, by which the application books them only once.
     """
 
     def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
@@ -60,28 +68,52 @@ class KafkaTopics:
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def subscribe(self, topic: str) -> DataFrame:
-        options = {"subscribe": topic, "startingOffsets": "earliest", **self.options}
-        return from_kafka_rows(self.spark.readStream.load(format="kafka", **options))
+        return from_kafka_rows(self.spark.readStream.load(format="kafka", **self._reading(topic)))
 
     def publish(self, topic: str, records: DataFrame, batch_id: int) -> None:
         to_kafka_rows(records).write.save(format="kafka", topic=topic, **self.options)
 
+    def read(self, topic: str) -> DataFrame:
+        return from_kafka_rows(self.spark.read.load(format="kafka", **self._reading(topic)))
+
+    def _reading(self, topic: str) -> dict[str, str]:
+        whole = {"subscribe": topic, "startingOffsets": "earliest", "includeHeaders": "true"}
+        return whole | self.options
+
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
-    """Rows of the Kafka source as records, with the ``log_partition`` that they came from."""
+    """Rows of the Kafka source as records, with their partition and any sender's own offset."""
+
+    def header(name: str) -> str:
+        return f"string(get(filter(headers, header -> header.key = '{name}'), 0).value)"
+
     return rows.selectExpr(
         "partition as log_partition",
         "offset as log_offset",
         "key as record_key",
         "value as record_value",
         "timestamp as logged_at",
+        f"{header('sender')} as sender",
+        f"if(sender is null, null, try_cast({header('sender_offset')} as bigint)) as sender_offset",
     )
 
 
 def to_kafka_rows(records: DataFrame) -> DataFrame:
-    """Records as rows for the Kafka sink. A key keeps its order only through a single producer."""
+    """Records as rows for the Kafka sink.
+
+    A key keeps its order only through a single producer, so all its records go through one task.
+    Records without a key have no order to keep, and are spread.
+    """
+    sent = {"sender_offset": "log_offset", "sender": "sender"}
+    headers = (
+        f"struct('{name}' as key, binary(string({column})) as value)"
+        for name, column in sent.items()
+        if column in records.columns
+    )
     return (
-        records.repartition("record_key")
+        records.repartition("record_key", F.expr("if(record_key is null, log_offset, null)"))
         .sortWithinPartitions("log_offset")
-        .selectExpr("record_key as key", "record_value as value")
+        .selectExpr(
+            "record_key as key", "record_value as value", f"array({', '.join(headers)}) as headers"
+        )
     )

@@ -1,15 +1,17 @@
 """Keyed tables, scratch space, and the rows that are exchanged with Kafka."""
 
+import os
+import re
+import time
 from pathlib import Path
 
 from shelfwatch.queries import feeds
+from shelfwatch.sources.calls import stream_call_files
 from shelfwatch.sources.keyed_table import KeyedTable
 from shelfwatch.sources.scratch import materialize, scratch_scope, shared_folder
 from shelfwatch.sources.tables import read_table
-from shelfwatch.sources.topics import from_kafka_rows, to_kafka_rows
-from shelfwatch.streaming.application import merge_partitions
-from tests.support.frames import frame_of, rows_of, tuples_of
-from tests.support.scenarios import at
+from shelfwatch.sources.topics import to_kafka_rows
+from tests.support.frames import frame_of, rows_of, settings, tuples_of
 
 
 def changes(spark, *rows: tuple):
@@ -55,14 +57,47 @@ def test_a_table_that_is_a_folder_of_files_streams_whole(spark, data, tmp_path):
     assert tuples_of(consumed, "log_offset") == tuples_of(feed.distinct(), "log_offset")
 
 
-def test_kafka_partitions_merge_by_arrival_and_each_keeps_its_order(spark):
-    arrivals = [(0, 7, 1, b"a"), (1, 3, 2, b"b"), (0, 8, 5, b"d"), (0, 9, 0, b"e"), (1, 4, 4, b"c")]
-    consumed = [
-        {"partition": partition, "offset": offset, "timestamp": at(second), "value": value}
-        for partition, offset, second, value in arrivals
-    ]
-    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    log = merge_partitions(from_kafka_rows(frame_of(spark, consumed, schema)), first_offset=10)
-    in_order = [b"a", b"b", b"c", b"d", b"e"]
-    assert tuples_of(log, "log_offset", "record_value") == list(enumerate(in_order, 10))
-    assert rows_of(to_kafka_rows(log)) == [{"key": None, "value": value} for value in in_order]
+def test_state_stays_bounded_and_a_lookup_reads_only_its_bucket(spark, tmp_path, capsys):
+    KeyedTable(spark, str(tmp_path), ["key"]).merge(changes(spark, ("of an earlier run", 0, False)))
+    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+    for version in range(1, 8):
+        table.merge(changes(spark, (f"key {version}", version, False), ("busy", version, False)))
+    stored = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/batch=*"))
+    kept = {"changes": (0, 6, 7), "snapshots": (5, 7)}
+    assert stored == [f"{log}/batch={number}" for log in kept for number in kept[log]]
+    assert table.read().count() == 9 and table.read(before=7).count() == 8
+
+    found = table.read(only=changes(spark, ("busy",)))
+    assert tuples_of(found, "key", "version") == [("busy", 7)]
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: .*key_bucket#\d+ = \d+", capsys.readouterr().out)
+
+
+def test_a_file_is_streamed_however_old_it_is(spark, tmp_path):
+    seen = []
+    for name, age_in_days in (("new", 0), ("old", 8), ("ancient", 4_000)):
+        file = tmp_path / "calls" / name
+        file.parent.mkdir(exist_ok=True)
+        file.write_text(name)
+        os.utime(file, (time.time() - age_in_days * 86_400,) * 2)
+        (
+            stream_call_files(spark, str(file.parent))
+            .writeStream.foreachBatch(lambda batch, _: seen.extend(tuples_of(batch, "body")))
+            .trigger(availableNow=True)
+            .start(checkpointLocation=f"{tmp_path}/progress")
+            .awaitTermination()
+        )
+    assert seen == [("new",), ("old",), ("ancient",)]
+
+
+def test_rows_for_kafka_keep_a_keys_order_and_spread_those_without_a_key(spark):
+    log = spark.range(400).selectExpr(
+        "id as log_offset",
+        "if(id % 2 = 0, X'01', null) as record_key",
+        "binary(string(id)) as record_value",
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sent = rows_of(to_kafka_rows(log).selectExpr("*", "spark_partition_id() as task"))
+    assert [int(row["value"]) for row in sent if row["key"]] == list(range(0, 400, 2))
+    assert len({row["task"] for row in sent if not row["key"]}) > 1
+    assert all(row["headers"] == [{"key": "sender_offset", "value": row["value"]}] for row in sent)
