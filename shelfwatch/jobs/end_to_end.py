@@ -17,13 +17,7 @@ def process_calls(calls: DataFrame, output: str, progress: str, rule: WindowRule
     spark = calls.sparkSession
     topics = FolderTopics(spark, f"{output}/topics")
     CallGateway(spark, f"{output}/gateway", f"{progress}/gateway", topics).run(calls)
-    application = Application(
-        spark,
-        f"{output}/application",
-        f"{progress}/application",
-        rule,
-        topics,
-        reads_twelve_hour=False,
-    )
+    places = f"{output}/application", f"{progress}/application"
+    application = Application(spark, *places, rule, topics)
     application.run(topics.subscribe(TRANSACTIONS_TOPIC))
     return application

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.concurrency import concurrently
+from shelfwatch.operators.partitions import partition_keys
 from shelfwatch.plans import ledger, records
 from shelfwatch.plans.feed_quality import keyed_updates
 from shelfwatch.sources.batch_log import BatchLog
@@ -16,7 +17,7 @@ class InventoryMirror:
     The highest offset of a key wins, so loads may overlap, repeat or come in any order.
     """
 
-    def __init__(self, spark: SparkSession, output: str, twelve_hour: bool = True):
+    def __init__(self, spark: SparkSession, output: str, twelve_hour: bool = False):
         self.spark = spark
         self.layout = records.inventory_layout(twelve_hour)
         self.table = KeyedTable(spark, f"{output}/inventory", ["item_id"], version="last_offset")
@@ -30,6 +31,7 @@ class InventoryMirror:
             )
             readable, unreadable = records.split_unreadable(decoded, empty_deletes=True)
             changes = keyed_updates(readable).selectExpr(
+                *partition_keys(readable),
                 "key_item_id as item_id",
                 "item_name",
                 "stock",
@@ -44,9 +46,14 @@ class InventoryMirror:
                 lambda: self.table.merge(changes),
             )
 
+    def stocks(self) -> DataFrame:
+        """The mirrored stocks as a ledger opens with them, or an ``Application`` is seeded."""
+        items = self.table.read()
+        return items.selectExpr(*partition_keys(items), "item_id", "coalesce(stock, 0) as stock")
+
     def continue_ledger(self, transactions: DataFrame) -> DataFrame:
         """Decide transactions from the mirrored stocks; return each item's opening and closing."""
-        opening = self.table.read().selectExpr("item_id", "coalesce(stock, 0) as stock")
+        opening = self.stocks()
         decided = ledger.decide(transactions.select(*ledger.LEDGER_INPUT), opening=opening)
         return (
             opening.withColumnRenamed("stock", "saved_stock")

@@ -9,7 +9,7 @@ from shelfwatch.plans import ledger
 from shelfwatch.sources.batch_log import Journal
 from shelfwatch.sources.measured import write_measured
 from shelfwatch.sources.scratch import scratch_scope
-from shelfwatch.streaming.ledger import StoredLedger
+from shelfwatch.streaming.ledger import StoredLedger, TransactionGate
 
 _SKIP_METRICS = {
     "keyless_rows": "count_if(item_id is null)",
@@ -44,21 +44,26 @@ def load_new_transactions(transactions: DataFrame, output: str, progress: str) -
     """Extend a ledger, laid out by date, with the transactions after the saved position.
 
     A run records how far it will go before it writes anything. If it is interrupted, the next run
-    first completes exactly that range and then takes what has arrived since.
+    first completes exactly that range and then takes what has arrived since. Rows that cannot be
+    decided go to ``quarantine``, and so do new rows from before the saved position.
     """
     spark = transactions.sparkSession
     stored = StoredLedger(spark, output, progress, partition_by=["log_date"])
+    gate = TransactionGate(spark, output, progress, stored)
     planned = Journal(spark, f"{progress}/planned_runs")
-    dated = ledger.decidable(transactions).withColumn("log_date", utc_date("logged_at"))
+    dated = transactions.withColumn("log_date", utc_date("logged_at"))
 
     def load(run: int) -> None:
         with scratch_scope():
-            stored.extend(dated.where(F.col("seq") <= planned.read(run)["until"]), run)
+            due = dated.where(F.col("seq") <= planned.read(run)["until"])
+            gate.admit(due, run, lambda intake: stored.extend(intake, run))
 
     run = planned.next_batch()
-    if run > 0 and not stored.positions.has(run - 1):
+    if run > 0 and not gate.positions.journal.has(run - 1):
         load(run - 1)
-    until = stored.unseen(dated, run).agg(F.max("seq")).first()[0]
+    positions = dated.select("seq")
+    new = gate.positions.ahead(positions, run).union(gate.positions.stragglers(positions, run))
+    until = new.agg(F.max("seq")).first()[0]
     if until is not None or run == 0:
         planned.record(run, until=until)
         load(run)

@@ -10,12 +10,12 @@ from shelfwatch.operators.segments import Census
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, first: int = 0
+    rows: DataFrame, order: Sequence[str], name: str, first: int = 0, total: int | None = None
 ) -> tuple[DataFrame, int]:
     """Add the column ``name``, counting from ``first`` in ``order``; also return the row count.
 
-    ``rows`` is read more than once.
+    ``rows`` is read more than once, and one time less if its ``total`` is given.
     """
-    census = Census(rows.select(*order))
+    census = Census(rows.select(*order), total)
     numbered = with_running(rows, census.plan([], order), _ordinal=tally())
     return numbered.withColumn(name, F.col("_ordinal") + first - 1).drop("_ordinal"), census.total

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.times import instant
 from shelfwatch.operators.intervals import RUN, group_runs
 from shelfwatch.operators.lookup import lookup
+from shelfwatch.operators.partitions import partition_keys
 from shelfwatch.operators.windows import (
     WindowRule,
     count_ranges,
@@ -33,7 +34,7 @@ HOPPING_MESSAGE = "Hopping Window captured Potential Fraud Alerts as itemId %s C
 def describe_windows(counts: DataFrame, rule: WindowRule, *extra: Column | str) -> DataFrame:
     """Numbered window counts as ``window_start``, ``window_end`` and ``rejected_count``."""
     rejected_count = F.col("row_count").alias("rejected_count")
-    return counts.select("item_id", *rule.bounds(), rejected_count, *extra)
+    return counts.select(*partition_keys(counts), "item_id", *rule.bounds(), rejected_count, *extra)
 
 
 def describe_alerts(counts: DataFrame, rule: WindowRule) -> DataFrame:
@@ -78,8 +79,13 @@ def arrival_time_alerts(transactions: DataFrame, rule: WindowRule) -> DataFrame:
 
 
 def pending(rejected: DataFrame, clock: Column, rule: WindowRule) -> DataFrame:
-    """Windows at the threshold that wait for a later rejection to close them."""
-    waiting = _live_bursts(rejected, rule).where(F.col("window") >= rule.first_open(clock))
+    """Windows at the threshold that wait for a later rejection to close them.
+
+    They hold only the latest rejections, and none of those can have been late for them.
+    """
+    first_open = rule.first_open(clock)
+    recent = rejected.where(F.col("window_time") >= rule.start(first_open))
+    waiting = find_bursts(recent, ITEM, "window_time", rule).where(F.col("window") >= first_open)
     return describe_windows(waiting, rule, clock.alias("stream_time"))
 
 

@@ -12,8 +12,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.concurrency import concurrently
 from shelfwatch.functions.times import instant
+from shelfwatch.operators.partitions import partition_keys
 from shelfwatch.operators.running import highest, settled, with_running
 from shelfwatch.operators.segments import Census, Segments
 from shelfwatch.plans import ledger
@@ -32,7 +32,7 @@ def with_event_time(
     """
     timed = transactions.where("txn_time is not null")
     timeless = transactions.where("txn_time is null")
-    first_seen = timed.groupBy("txn_time").agg(F.min("seq").alias("seq"))
+    first_seen = timed.groupBy(*log.keys, "txn_time").agg(F.min("seq").alias("seq"))
     marks = settled(timeless.unionByName(first_seen, allowMissingColumns=True), log)
     filled = with_running(marks, log, event_time=highest("txn_time")).where("txn_time is null")
     if highest_before is not None:
@@ -52,15 +52,18 @@ def with_stream_time(
 
 
 def prepare(
-    transactions: DataFrame, highest_before: Column | None = None
+    transactions: DataFrame,
+    highest_before: Column | None = None,
+    known: tuple[int, bool] | None = None,
 ) -> tuple[DataFrame, Segments, Segments]:
-    """Transactions with their event time, and the segment plans for the log and for its items."""
-    census, all_timed = concurrently(
-        transactions.sparkSession,
-        lambda: Census(transactions.select("item_id", "seq")),
-        transactions.where("txn_time is null").isEmpty,
-    )
-    log, items = census.plan([], ["seq"]), census.plan(["item_id"], ["seq"])
+    """Transactions with their event time, and the segment plans for the log and for its items.
+
+    It saves a scan if the number of rows, and whether all have a time, are ``known``.
+    """
+    total, all_timed = known or transactions.selectExpr("count(*)", "count(*) = count(txn_time)").first()
+    partition = partition_keys(transactions)
+    census = Census(transactions.select(*partition, "item_id", "seq"), total)
+    log, items = census.plan(partition, ["seq"]), census.plan([*partition, "item_id"], ["seq"])
     if all_timed:
         return transactions.withColumn("event_time", F.col("txn_time")), log, items
     return with_event_time(transactions, log, highest_before), log, items
@@ -72,6 +75,12 @@ def timed_rejections(transactions: DataFrame, *carry: str) -> tuple[DataFrame, C
     The rejections have ``seq``, ``item_id``, ``window_time``, ``stream_time`` and the ``carry``
     columns, of which ``stock`` may be one. They are stored, so the ledger runs only once.
     """
+    rejected, clock, log = stored_rejections(transactions, *carry)
+    return with_stream_time(rejected, log), clock
+
+
+def stored_rejections(transactions: DataFrame, *carry: str) -> tuple[DataFrame, Column, Segments]:
+    """Like ``timed_rejections``, but with the log's segment plan in place of ``stream_time``."""
     needed = [name for name in transactions.columns if name in (*TIMED_INPUT, *carry)]
     timed, log, items = prepare(transactions.select(*needed))
     rejected, figures = materialize_measured(
@@ -80,7 +89,7 @@ def timed_rejections(transactions: DataFrame, *carry: str) -> tuple[DataFrame, C
         .select("seq", "item_id", "txn_state", *carry, "window_time"),
         clock="unix_micros(max(window_time))",
     )
-    return with_stream_time(rejected, log), instant(figures["clock"])
+    return rejected, instant(figures["clock"]), log
 
 
 def all_times(transactions: DataFrame) -> DataFrame:

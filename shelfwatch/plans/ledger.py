@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators.fold import fold
 from shelfwatch.operators.latest import latest_per_key
+from shelfwatch.operators.partitions import partition_keys
 from shelfwatch.operators.rules import HighestRule, Rule
-from shelfwatch.operators.segments import Segments, plan_segments
+from shelfwatch.operators.segments import Census, Segments
 from shelfwatch.plans.records import TRANSACTION_COLUMNS
 from shelfwatch.plans.stock_rule import SHIPS, UNITS, StockRule
 
@@ -48,9 +49,17 @@ def undecidable(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("reason", skip_reason()).where("reason is not null")
 
 
-def item_segments(transactions: DataFrame) -> Segments:
+def require_quantities(transactions: DataFrame) -> DataFrame:
+    """The same rows, but reading a shipment of an item without a quantity fails the job."""
+    complaint = "format_string('the shipment at seq %d has no quantity', seq)"
+    sound = f"item_id is null or not ({IS_UNQUANTIFIED})"
+    return transactions.withColumn("quantity", F.expr(f"if({sound}, quantity, raise_error({complaint}))"))
+
+
+def item_segments(transactions: DataFrame, total: int | None = None) -> Segments:
     """Plan per-item work in arrival order. The plan also serves the ledger and its subsets."""
-    return plan_segments(transactions, ["item_id"], ["seq"])
+    keys = [*partition_keys(transactions), "item_id"]
+    return Census(transactions.select(*keys, "seq"), total).plan(keys, ["seq"])
 
 
 def decide(
@@ -70,6 +79,8 @@ def decide(
     segments = segments or item_segments(transactions)
     rows = decidable(transactions)
     if opening is not None:
+        if partition_keys(opening) != partition_keys(transactions):
+            raise ValueError("opening stocks must have partitions exactly if the log has")
         rows = rows.unionByName(_as_first_additions(opening), allowMissingColumns=True)
     rules: dict[str, Rule] = {"stock_before": StockRule()}
     outcome = {"txn_state": _DECISION, "stock_after": _STOCK_AFTER}
@@ -83,7 +94,8 @@ def decide(
 def _as_first_additions(opening: DataFrame) -> DataFrame:
     """Opening stocks as ADD rows without a ``seq``, which sort first: no join on a busy item."""
     timed = ["window_time as event_time"] if "window_time" in opening.columns else []
-    return opening.selectExpr("item_id", "'ADD' as request_type", "stock as quantity", *timed)
+    item = *partition_keys(opening), "item_id"
+    return opening.selectExpr(*item, "'ADD' as request_type", "stock as quantity", *timed)
 
 
 def rejections(ledger: DataFrame) -> DataFrame:
@@ -104,20 +116,42 @@ def inventory_updates(ledger: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def current_inventory(ledger: DataFrame) -> DataFrame:
-    """One row per item: its stock, what its last transaction said and how many there were."""
-    last = ledger.selectExpr(
+def current_inventory(transactions: DataFrame) -> DataFrame:
+    """One row per item: its stock, what its last transaction said and how many there were.
+
+    Only the narrow columns are folded. Names and prices are reduced per item before any shuffle.
+    """
+    said = decidable(transactions).selectExpr(
         "item_id",
         "item_name",
-        "stock_after as stock",
         "price",
         "txn_time as last_update",
         "seq as last_seq",
-        "request_type as last_request_type",
-        "quantity as last_quantity",
-        "txn_state as last_state",
+        "request_type",
+        "quantity",
+        "txn_state",
+    )
+    met = (
+        decide(transactions.select(*LEDGER_INPUT))
+        .groupBy("item_id")
+        .agg(F.max_by("stock_before", "seq").alias("stock_before"), F.count("*").alias("txn_count"))
+    )
+    return (
+        latest_per_key(said, ["item_id"], "last_seq")
+        .join(met, "item_id")
+        .selectExpr(
+            "item_id",
+            "item_name",
+            f"{_STOCK_AFTER} as stock",
+            "price",
+            "last_update",
+            "last_seq",
+            "request_type as last_request_type",
+            "quantity as last_quantity",
+            f"{_DECISION} as last_state",
+            "txn_count",
+        )
     )
-    return latest_per_key(last, ["item_id"], "last_seq", txn_count=F.count("*"))
 
 
 def item_totals(ledger: DataFrame) -> DataFrame:

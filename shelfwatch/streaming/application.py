@@ -9,21 +9,22 @@ Under its output folder it writes::
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.concurrency import concurrently
+from shelfwatch.functions.times import WireClock, instant
 from shelfwatch.operators.numbering import number_rows
-from shelfwatch.operators.running import highest, with_running
-from shelfwatch.operators.segments import plan_segments
+from shelfwatch.operators.partitions import Marks, partition_keys
 from shelfwatch.operators.windows import WindowRule
 from shelfwatch.plans import ledger, records
-from shelfwatch.sources.batch_log import Journal, stream_folder
+from shelfwatch.sources.batch_log import stream_folder
 from shelfwatch.sources.keyed_table import KeyedTable
-from shelfwatch.sources.scratch import materialize, materialize_measured
+from shelfwatch.sources.scratch import materialize, scratch_scope
 from shelfwatch.sources.tables import RECORD_SCHEMA
 from shelfwatch.sources.topics import (
     ALERTS_TOPIC,
@@ -33,25 +34,38 @@ from shelfwatch.sources.topics import (
     FolderTopics,
     Topics,
 )
+from shelfwatch.streaming.admission import BadRecordError, RecordGate
+from shelfwatch.streaming.commits import CommitLog, Extent, cut_into_extents
 from shelfwatch.streaming.job import Consumer, StreamJob
-from shelfwatch.streaming.ledger import StoredLedger, TimedBatch, TimedLedger
-from shelfwatch.streaming.offsets import OffsetTracker
+from shelfwatch.streaming.ledger import Intake, StoredLedger, TimedBatch, TimedLedger
 from shelfwatch.streaming.windows import AlertTracker
 
 logger = logging.getLogger(__name__)
 
-_POSITION = ("log_offset", "logged_at")
-_REASON = f"""case when status != 'ok' then status
-                   when key_item_id is null then 'missing_item'
-                   when {ledger.IS_UNQUANTIFIED} then 'quantity_required' end"""
+_REPORT_LINE = (
+    "commit %(commit_no)d: %(record_count)d records up to %(last_offset)s, %(backlog)d waiting; "
+    "%(update_count)d updates, %(rejected_count)d rejections (%(late_count)d late), "
+    "%(alert_count)d alerts, %(quarantined_count)d quarantined; clock %(clock)s"
+)
+_NOTHING_READ = {
+    "first_offset": {},
+    "last_offset": {},
+    **dict.fromkeys(("record_count", "backlog", "unreadable_count", "skipped_count"), 0),
+    "quarantined_count": 0,
+}
 
 
 class Application(StreamJob):
     """Decides a stream of keyed Transaction records and publishes what follows from them.
 
-    Stock is kept per record key, whatever ``itemId`` the value names. Redeliveries are dropped.
+    Stock is kept per record key, whatever ``itemId`` the value names. If the records have a
+    ``log_partition``, each partition has its own offsets and clock. Redeliveries are dropped.
     A record that comes after a batch with higher offsets can no longer be decided in order, and is
     quarantined. Without a ``rule`` times play no role and no alerts are raised.
+
+    A commit takes at most ``max_records`` records, so a backlog is published as it is worked off.
+    Each commit's figures and alerts are logged. A ``strict`` application commits everything before
+    the first bad record and then fails, where any other quarantines that record and goes on.
     """
 
     def __init__(
@@ -61,68 +75,99 @@ class Application(StreamJob):
         progress: str,
         rule: WindowRule | None = None,
         topics: Topics | None = None,
-        reads_twelve_hour: bool = True,
-        writes_twelve_hour: bool = False,
+        *,
+        wire_clock: WireClock = WireClock.FULL_DAY,
+        max_records: int | None = None,
+        strict: bool = False,
     ):
+        if max_records is not None and max_records < 1:
+            raise ValueError("a commit must be allowed at least one record")
         super().__init__(spark, output, progress)
         self.topics = topics or FolderTopics(spark, f"{output}/topics")
-        self.layout = records.transaction_layout(reads_twelve_hour)
-        self.writes_twelve_hour = writes_twelve_hour
+        self.wire_clock = wire_clock
+        self.max_records = max_records
+        self.strict = strict
         self.tracker = AlertTracker(spark, output, progress, rule) if rule else None
         self.ledger = (
             TimedLedger(spark, output, progress, self._raise_alerts)
             if rule
             else StoredLedger(spark, output, progress)
         )
-        self.quarantine = self.output_log("quarantine")
-        self.offsets = OffsetTracker(spark, progress, self._stored_offsets)
-        self.reports = Journal(spark, f"{progress}/reports")
-        self.alert_offsets = Journal(spark, f"{progress}/alert_offsets")
+        layout = records.transaction_layout(wire_clock.reads_twelve_hour)
+        self.gate = RecordGate(spark, output, progress, layout, self.ledger)
+        self.quarantine = self.gate.quarantine
+        self.commits = CommitLog(spark, progress)
+        self._halted_by: BadRecordError | None = None
 
     def updates_passed(self) -> int:
         """How many inventory updates all runs have published."""
-        return self.reports.latest().get("total_updates", 0)
+        return self.commits.reports.latest().get("total_updates", 0)
+
+    def has_state(self) -> bool:
+        """Whether the application has been seeded or has begun a commit."""
+        return self.ledger.stock.is_seeded() or self.commits.extent(0) is not None
+
+    def seed(self, stocks: DataFrame) -> None:
+        """Start a new application from rows of ``item_id`` and ``stock``; nothing is published.
+
+        For a topic with partitions, each row must also name its item's ``log_partition``.
+        """
+        if self.has_state():
+            raise ValueError(f"{self.progress} holds saved stock, which seeding would overwrite")
+        self.ledger.seed(stocks.select(*partition_keys(stocks), "item_id", "stock"))
+
+    def run(self, stream: DataFrame) -> None:
+        """Handle what has arrived and stop; a strict run may stop with a ``BadRecordError``."""
+        self._halted_by = None
+        try:
+            super().run(stream)
+        except StreamingQueryException:
+            if self._halted_by:
+                raise self._halted_by from None
+            raise
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        saved = self.reports.before(batch_id)
-        if saved and saved["windowed"] != bool(self.tracker):
-            raise ValueError("windows cannot be turned on or off in a job that has already run")
-        if "log_partition" in batch.columns:
-            reached = self.offsets.reached(batch_id)
-            batch = merge_partitions(batch, 0 if reached is None else reached + 1)
-        decoded = self._decode(batch, batch_id)
-        # Readable records that the ledger will skip stay in, as their times fill in missing ones.
-        transactions = (
-            decoded.where("reason is null or txn_time is not null")
-            .select("key_item_id", *_POSITION, *records.TRANSACTION_COLUMNS)
-            .withColumnRenamed("item_id", "stated_item_id")
-            .withColumnsRenamed({"key_item_id": "item_id", "log_offset": "seq"})
-        )
-        refused, _ = concurrently(
-            self.spark,
-            lambda: self._quarantine(batch, decoded, batch_id),
-            lambda: self.ledger.extend(transactions, batch_id, *self.consumers(batch_id)),
-        )
-        updates = self.ledger.rows.figures(batch_id)["row_count"]
-        self.reports.record(
-            batch_id,
-            windowed=bool(self.tracker),
-            updates=updates,
-            quarantined=refused,
-            total_updates=saved.get("total_updates", 0) + updates,
-        )
-        logger.info("batch %d: %d updates, %d records quarantined", batch_id, updates, refused)
-
-    def consumers(self, batch_id: int) -> Sequence[Consumer]:
-        """What to do with a batch's decided rows."""
+        if self.max_records:
+            # Stored by range, a backlog is read about once however many commits it takes.
+            batch = materialize(batch.repartitionByRange(*partition_keys(batch), "log_offset"))
+        upcoming, is_first = None, True
+        for commit in count(self.commits.first_of(batch_id)):
+            if (extent := self.commits.extent(commit)) is None:
+                upcoming = upcoming or self._extents(batch, batch_id, commit)
+                extent = self.commits.begin(commit, next(upcoming))
+            if not self.commits.reports.has(commit):
+                if extent.batch_id != batch_id:
+                    raise ValueError("corrections were interrupted; apply them again first")
+                with scratch_scope():
+                    self._commit(batch, commit, extent, is_first)
+            if extent.batch_id == batch_id:
+                if not extent.backlog:
+                    return
+                is_first = False
+
+    def book_corrections(self, intake: Intake, commit: int) -> None:
+        """Decide and publish, as a commit of their own, transactions that are not in the log.
+
+        They take the next positions in the ledger and the feeds. Later records move up by as many.
+        """
+        self.gate.pass_over(commit)
+        self.ledger.extend(intake, commit, *self.consumers(commit))
+        self._report(commit, {**_NOTHING_READ, "shift": self.shift(commit) + intake.count})
+
+    def shift(self, commit: int) -> int:
+        """How many corrections the commits before have booked."""
+        return self.commits.reports.before(commit).get("shift", 0)
+
+    def consumers(self, commit: int) -> Sequence[Consumer]:
+        """What to do with a commit's decided rows."""
 
         def publish(topic: str, rows: DataFrame, layout: records.Layout) -> None:
-            twelve_hour = self.writes_twelve_hour
-            encoded = records.encode_records(rows, layout, _POSITION, "key", twelve_hour)
-            self.topics.publish(topic, encoded, batch_id)
+            twelve_hour = self.wire_clock.writes_twelve_hour
+            encoded = records.encode_records(rows, layout, _position(rows), "key", twelve_hour)
+            self.topics.publish(topic, encoded, commit)
 
         def publish_updates(decided: DataFrame) -> None:
-            updates = ledger.inventory_updates(_as_sent(decided), "key", *_POSITION)
+            updates = ledger.inventory_updates(_as_sent(decided), "key", *_position(decided))
             publish(INVENTORY_TOPIC, updates, records.INVENTORY)
 
         def publish_rejections(decided: DataFrame) -> None:
@@ -130,78 +175,96 @@ class Application(StreamJob):
 
         return [publish_updates, publish_rejections]
 
-    def _decode(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The records beyond the offset reached, with a ``reason`` if they cannot be decided."""
-        fresh = records.once_per_offset(self.offsets.ahead(batch, batch_id))
-        needed_bytes = "if(reason is null and txn_time is not null, null, record_value)"
-        decoded, offsets = materialize_measured(
-            records.decode_records(fresh, self.layout)
-            .withColumn("reason", F.expr(_REASON))
-            .withColumn("record_value", F.expr(needed_bytes)),
-            last="max(log_offset)",
-            first_timed="min(if(txn_time is null, null, log_offset))",
+    def _extents(self, batch: DataFrame, batch_id: int, commit: int) -> Iterator[Extent]:
+        fresh = self.gate.offsets.ahead(batch, commit)
+        faults = self.gate.first_faults(fresh) if self.strict else []
+        stop_at = Marks({fault.partition: fault.offset for fault in faults})
+        yield from cut_into_extents(fresh, batch_id, self.max_records, stop_at)
+        # Only a fault leaves a backlog after the last extent.
+        self._halted_by = faults[0]
+        raise self._halted_by
+
+    def _commit(self, batch: DataFrame, commit: int, extent: Extent, is_first: bool) -> None:
+        saved = self.commits.reports.before(commit)
+        if saved and saved["windowed"] != bool(self.tracker):
+            raise ValueError("windows cannot be turned on or off in a job that has already run")
+        decoded = self.gate.decode(extent.select(self.gate.offsets.ahead(batch, commit)), commit)
+        shift = saved.get("shift", 0)
+        quarantined, _ = concurrently(
+            self.spark,
+            lambda: self.gate.set_aside(decoded, commit, batch if is_first else None),
+            lambda: self.ledger.extend(decoded.intake(shift), commit, *self.consumers(commit)),
         )
-        self.offsets.advance(batch_id, offsets["last"])
-        if self.tracker and self.ledger.highest_time(batch_id) is None:
-            # Until some record has had a time, there is none to give to those that lack it.
-            first_timed = offsets["first_timed"]
-            too_early = F.lit(True) if first_timed is None else F.col("log_offset") < first_timed
-            reason = F.coalesce("reason", F.when(too_early, "missing_time"))
-            decoded = decoded.withColumn("reason", reason)
-        return decoded
-
-    def _quarantine(self, batch: DataFrame, decoded: DataFrame, batch_id: int) -> int:
-        """Set aside the records that are not decided, and return their number."""
-        stragglers = records.once_per_offset(self.offsets.stragglers(batch, batch_id))
-        refused = (
-            decoded.where("reason is not null")
-            .select(*records.RECORD_COLUMNS, "reason")
-            .unionByName(stragglers.withColumn("reason", F.lit("out_of_order")))
+        read, unreadable = (
+            sum(decoded.measured[name].values()) for name in ("record_count", "unreadable_count")
         )
-        self.quarantine.append(refused, batch_id, row_count="count(*)")
-        return self.quarantine.figures(batch_id)["row_count"]
-
-    def _stored_offsets(self, batches: range) -> DataFrame:
-        refused = self.quarantine.read(batches).select("log_offset")
-        return refused.union(self.ledger.rows.read(batches).select("seq"))
+        taken = {
+            "first_offset": decoded.measured["first_offset"],
+            "last_offset": decoded.measured["last_offset"],
+            "record_count": read,
+            "backlog": extent.backlog,
+            "unreadable_count": unreadable,
+            "skipped_count": read - unreadable - self.ledger.rows.figures(commit)["row_count"],
+            "quarantined_count": quarantined,
+            "shift": shift,
+        }
+        self._report(commit, taken)
+
+    def _report(self, commit: int, taken: dict) -> None:
+        """Finish a commit by saving what it took from the log and what came of that."""
+        saved, decided = self.commits.reports.before(commit), self.ledger.rows.figures(commit)
+        windows = {"late_count": 0, "alert_count": 0, "clock": {}}
+        if self.tracker:
+            windows = {**self.tracker.figures(commit), "clock": self.ledger.clock(commit + 1)}
+        report = {
+            "commit_no": commit + 1,
+            **taken,
+            "update_count": decided["row_count"],
+            "rejected_count": decided["rejected_count"],
+            **windows,
+            "windowed": bool(self.tracker),
+            "total_updates": saved.get("total_updates", 0) + decided["row_count"],
+            "total_alerts": saved.get("total_alerts", 0) + windows["alert_count"],
+        }
+        self.commits.reports.record(commit, **report)
+        logger.info(_REPORT_LINE, report)
 
     def _raise_alerts(self, batch: TimedBatch) -> None:
         """Alerts get offsets of their own, since equal ones must be told from redeliveries."""
-        alerts = self.tracker.update(batch)
-        first = self.alert_offsets.before(batch.batch_id).get("next", 0)
-        numbered, count = number_rows(alerts, ["window_end", "item_id"], "log_offset", first)
-        arrival = self.ledger.rows.read([batch.batch_id]).agg(F.max("logged_at")).scalar()
-        position = ["log_offset", arrival.alias("logged_at")]
-        encoded = records.encode_records(numbered, records.ALERT, position)
-        self.topics.publish(ALERTS_TOPIC, encoded, batch.batch_id)
-        self.alert_offsets.record(batch.batch_id, next=first + count)
+        commit, alerts = batch.batch_id, self.tracker.update(batch)
+        first = self.commits.reports.before(commit).get("total_alerts", 0)
+        raised = self.tracker.figures(commit)["alert_count"]
+        order = ["window_end", "item_id", *partition_keys(alerts)]
+        numbered, _ = number_rows(alerts, order, "log_offset", first, raised)
+        arrival = instant(self.ledger.rows.figures(commit)["last_arrival"]).alias("logged_at")
+        encoded = records.encode_records(numbered, records.ALERT, ["log_offset", arrival])
+        self.topics.publish(ALERTS_TOPIC, encoded, commit)
+        if raised and logger.isEnabledFor(logging.INFO):
+            for alert in alerts.select("message").toLocalIterator():
+                logger.info("commit %d: %s", commit + 1, alert.message)
 
 
-def _as_sent(decided: DataFrame) -> DataFrame:
-    """Ledger rows with the record's ``key``, its offset and the item id that its value named."""
-    return decided.withColumnRenamed("item_id", "key").withColumnsRenamed(
-        {"stated_item_id": "item_id", "seq": "log_offset"}
-    )
+def _position(rows: DataFrame) -> list[str]:
+    return [*partition_keys(rows), "log_offset", "logged_at"]
 
 
-def merge_partitions(batch: DataFrame, first_offset: int) -> DataFrame:
-    """Interleave the partitions of a topic by arrival into one log, keeping the order of each."""
-    batch = materialize(batch)
-    partitions = plan_segments(batch, ["log_partition"], ["log_offset"])
-    paced = materialize(with_running(batch, partitions, arrival=highest("logged_at")))
-    order = ["arrival", "log_partition", "log_offset"]
-    numbered, _ = number_rows(paced, order, "log_offset", first_offset)
-    return numbered.select(*records.RECORD_COLUMNS)
+def _as_sent(decided: DataFrame) -> DataFrame:
+    """Ledger rows with the record's ``key``, its place in the feeds and the item id it named."""
+    return (
+        decided.drop("log_offset")
+        .withColumnRenamed("item_id", "key")
+        .withColumnsRenamed({"stated_item_id": "item_id", "seq": "log_offset"})
+    )
 
 
 class InventoryTableJob(Application):
     """Keeps a table with each item's current inventory instead of publishing feeds."""
 
-    def __init__(self, spark: SparkSession, output: str, progress: str):
-        super().__init__(spark, output, progress)
+    def __init__(self, spark: SparkSession, output: str, progress: str, **options):
+        super().__init__(spark, output, progress, **options)
         self.table = KeyedTable(spark, f"{output}/inventory", ["item_id"], version="last_offset")
 
-    def consumers(self, batch_id: int) -> Sequence[Consumer]:
+    def consumers(self, commit: int) -> Sequence[Consumer]:
         def upsert(decided: DataFrame) -> None:
             updates = decided.selectExpr(
                 "item_id",
@@ -212,16 +275,24 @@ class InventoryTableJob(Application):
                 "txn_state as last_state",
                 "seq as last_offset",
             )
-            self.table.merge(updates, batch_id)
+            self.table.merge(updates, commit)
 
         return [upsert]
 
 
 def run_application(
-    spark: SparkSession, source: str, output: str, progress: str, rule: WindowRule | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    progress: str,
+    rule: WindowRule | None = None,
+    **options,
 ) -> Application:
-    """Process the records that have arrived in the folder ``source`` since the last run."""
-    application = Application(spark, output, progress, rule)
+    """Process the records that have arrived in the folder ``source`` since the last run.
+
+    ``options`` are those of ``Application``: ``wire_clock``, ``max_records`` and ``strict``.
+    """
+    application = Application(spark, output, progress, rule, **options)
     application.run(stream_folder(spark, source, RECORD_SCHEMA))
     return application
 

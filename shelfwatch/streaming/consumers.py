@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.concurrency import concurrently
 from shelfwatch.functions.strict_json import Layout
-from shelfwatch.functions.times import MICROS, utc_date
+from shelfwatch.functions.times import utc_date
 from shelfwatch.operators.lookup import lookup
-from shelfwatch.operators.rules import StepRule
+from shelfwatch.operators.partitions import measure, partition_keys
 from shelfwatch.plans import records
+from shelfwatch.plans.pause_rule import PauseRule
 from shelfwatch.sources.keyed_table import KeyedTable
 from shelfwatch.sources.scratch import materialize_measured
 from shelfwatch.streaming.fold import StoredFold
@@ -38,13 +39,17 @@ class FeedConsumer(StreamJob):
         self.empty_deletes = empty_deletes
         self.delivered = self.output_log("delivered", partition_by)
         self.quarantine = self.output_log("quarantine")
-        self.offsets = OffsetTracker(spark, progress, self._stored_offsets)
+        outputs = self.delivered, self.quarantine
+        self.offsets = OffsetTracker(
+            spark, progress, lambda batches: [log.read(batches) for log in outputs]
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stragglers = self.offsets.stragglers(batch, batch_id)
         fresh = self.offsets.ahead(batch, batch_id).unionByName(stragglers)
-        decoded, offsets = materialize_measured(
-            records.decode_once_per_offset(fresh, self.layout), highest="max(log_offset)"
+        highest = {"highest": "max(log_offset)"}
+        decoded, observed = materialize_measured(
+            records.decode_once_per_offset(fresh, self.layout), **highest
         )
         readable, unreadable = records.split_unreadable(decoded, self.empty_deletes)
         concurrently(
@@ -52,7 +57,7 @@ class FeedConsumer(StreamJob):
             lambda: self.deliver(readable, batch_id),
             lambda: self.quarantine.append(unreadable, batch_id),
         )
-        self.offsets.advance(batch_id, offsets["highest"])
+        self.offsets.advance(batch_id, measure(decoded, highest, observed)["highest"])
 
     def deliver(self, rows: DataFrame, batch_id: int) -> None:
         """Append a batch's new, readable records to ``delivered``."""
@@ -60,20 +65,15 @@ class FeedConsumer(StreamJob):
 
     def outcomes(self) -> DataFrame:
         """Every record consumed so far with its ``status``, read back from both outputs."""
-        unreadable = self.quarantine.read().selectExpr(
-            "log_offset", "logged_at", "reason as status", "key_item_id"
-        )
+        unreadable = self.quarantine.read().drop("record_key", "record_value")
+        unreadable = unreadable.withColumnRenamed("reason", "status")
         return self.delivered.read().unionByName(unreadable, allowMissingColumns=True)
 
-    def _stored_offsets(self, batches: range) -> DataFrame:
-        delivered = self.delivered.read(batches).select("log_offset")
-        return delivered.union(self.quarantine.read(batches).select("log_offset"))
-
 
 class TransactionArchive(FeedConsumer):
     """Lands the raw transaction log as a typed history, laid out by date of arrival."""
 
-    def __init__(self, spark: SparkSession, output: str, progress: str, twelve_hour: bool = True):
+    def __init__(self, spark: SparkSession, output: str, progress: str, twelve_hour: bool = False):
         layout = records.transaction_layout(twelve_hour)
         super().__init__(spark, output, progress, layout, partition_by=["log_date"])
 
@@ -89,37 +89,20 @@ class AlertEnricher(FeedConsumer):
         self.inventory = inventory
 
     def deliver(self, rows: DataFrame, batch_id: int) -> None:
-        alerts = rows.selectExpr("log_offset", "key_item_id as item_id", "rejected_count")
+        position = *partition_keys(rows), "log_offset"
+        alerts = rows.selectExpr(*position, "key_item_id as item_id", "rejected_count")
         enriched = lookup(alerts, self.inventory.read(only=alerts), ["item_id"], "left").selectExpr(
             *alerts.columns, "last_offset is not null as item_known", "item_name", "stock", "price"
         )
         super().deliver(enriched, batch_id)
 
 
-def pause_rule(pause_seconds: int) -> StepRule:
-    """Let an alert through unless the last one let through came less than a pause before it.
-
-    The state holds that one's time, the number muted since, and for an alert that is let through
-    the number that were muted before it.
-    """
-    pause = pause_seconds * MICROS
-
-    def step(state: tuple, time: int) -> tuple:
-        notified, muted, _ = state
-        if notified is None or time - notified >= pause:
-            return time, 0, muted
-        return notified, muted + 1, None
-
-    state_type = "struct<notified_micros: bigint, muted: bigint, muted_before: bigint>"
-    return StepRule(["unix_micros(logged_at)"], state_type, (None, 0, None), step)
-
-
 class AlertNotifier(FeedConsumer):
     """Thins an alert feed, which must arrive in order, to one notification per item and pause."""
 
     def __init__(self, spark: SparkSession, output: str, progress: str, pause_seconds: int = 600):
         super().__init__(spark, output, progress, records.ALERT)
-        rule = pause_rule(pause_seconds)
+        rule = PauseRule(pause_seconds)
         self.pauses = StoredFold(spark, f"{progress}/pauses", ["item_id"], ["log_offset"], rule)
         self.notifications = self.output_log("notifications")
 

@@ -1,6 +1,7 @@
 """Turning callers' requests into published transaction records."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,16 +104,20 @@ class CallGateway(StreamJob):
         self.twelve_hour = twelve_hour
         self.quarantine = self.output_log("quarantine")
         self.offsets = Journal(spark, f"{progress}/offsets")
+        self.identity = Journal(spark, f"{progress}/identity")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         judged = _stored_for_splitting(requests.validate_calls(_spread(batch), self.spacing))
         first = self.offsets.before(batch_id).get("next", 0)
         accepted = requests.accepted_transactions(judged, *self.order)
         numbered, count = number_rows(accepted, self.order, "log_offset", first)
+        # The name lasts exactly as long as the offsets do, so the two identify a record.
+        self.identity.record(0, sender=uuid4().hex)
+        sender = F.lit(self.identity.read(0)["sender"]).alias("sender")
         encoded = records.encode_records(
             numbered,
             records.TRANSACTION,
-            ["log_offset", F.col("received_at").alias("logged_at")],
+            ["log_offset", F.col("received_at").alias("logged_at"), sender],
             twelve_hour=self.twelve_hour,
         )
         refused = requests.refused_requests(judged, *self.order, "body")

@@ -73,13 +73,3 @@ def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
 def trigger_for(interval: str | None) -> dict:
     """Trigger options: a micro-batch every ``interval`` for ever, or else until input runs out."""
     return {"processingTime": interval} if interval else {"availableNow": True}
-
-
-def highest_of(*values: int | None) -> int | None:
-    """The maximum of some saved positions or clocks, any of which may be unset."""
-    return max((value for value in values if value is not None), default=None)
-
-
-def highest_micros(rows: DataFrame, time: str) -> int | None:
-    """The highest value of a time column in epoch microseconds, the form that journals hold."""
-    return rows.selectExpr(f"unix_micros(max({time}))").first()[0]

@@ -4,7 +4,7 @@ The state lives in tables instead of Spark's per-key state store. That lets a ba
 fold as a whole history does, which splits a busy item, and lets all items share one exact clock.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,15 +12,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.concurrency import concurrently
-from shelfwatch.functions.times import instant
+from shelfwatch.operators.partitions import Marks, measure, partition_keys
 from shelfwatch.plans import event_time, ledger
 from shelfwatch.sources.batch_log import BatchLog, Journal
 from shelfwatch.sources.keyed_table import KeyedTable
-from shelfwatch.streaming.job import Consumer, StreamJob, highest_micros, highest_of
+from shelfwatch.sources.scratch import materialize
+from shelfwatch.streaming.job import Consumer, StreamJob
+from shelfwatch.streaming.offsets import OffsetTracker
+
+_CLOCK = {"clock": f"unix_micros(max(if({ledger.IS_REJECTED}, window_time, null)))"}
+
+
+@dataclass(frozen=True)
+class Intake:
+    """A batch's new transactions, and what was learned about them while they were admitted."""
+
+    transactions: DataFrame
+    count: int
+    all_timed: bool
+    highest_time: Marks
+
+    @staticmethod
+    def aggregates(timed: bool, admitted: str = "true") -> dict[str, str]:
+        """What to measure on rows of which those ``admitted`` are the transactions."""
+        time = "txn_time" if timed else "timestamp(null)"
+        return {
+            "admitted": f"count_if({admitted})",
+            "timeless": f"count_if(({admitted}) and {time} is null)",
+            "highest_time": f"unix_micros(max({time}))",
+        }
+
+    @classmethod
+    def of(cls, transactions: DataFrame, measured: Mapping[str, Marks]) -> "Intake":
+        count, timeless = (sum(measured[name].values()) for name in ("admitted", "timeless"))
+        return cls(transactions, count, not timeless, measured["highest_time"])
 
 
 class StoredLedger:
-    """Appends decided rows to ``<output>/ledger``; saves stock and position under ``progress``."""
+    """Appends decided rows to ``<output>/ledger`` and saves the stock under ``progress``."""
 
     def __init__(
         self, spark: SparkSession, output: str, progress: str, partition_by: Sequence[str] = ()
@@ -28,44 +57,42 @@ class StoredLedger:
         self.spark = spark
         self.rows = BatchLog(spark, f"{output}/ledger", partition_by)
         self.stock = KeyedTable(spark, f"{progress}/stock", ["item_id"])
-        self.positions = Journal(spark, f"{progress}/position")
 
-    def unseen(self, transactions: DataFrame, batch_id: int) -> DataFrame:
-        """The transactions beyond the position that earlier batches reached."""
-        position = self.positions.before(batch_id).get("seq")
-        return transactions if position is None else transactions.where(F.col("seq") > position)
+    def seed(self, stocks: DataFrame) -> None:
+        """Let the first batch start from these rows of ``item_id`` and ``stock``."""
+        self.stock.seed(stocks)
 
-    def extend(self, transactions: DataFrame, batch_id: int, *consumers: Consumer) -> None:
+    def extend(self, intake: Intake, batch_id: int, *consumers: Consumer) -> None:
         """Decide a batch once, store it, and hand it to all consumers side by side."""
-        fresh = self.unseen(transactions, batch_id)
+        fresh = intake.transactions
         opening = self.stock.read(before=batch_id, only=fresh)
-        self._store(ledger.decide(fresh, opening=opening), batch_id, *consumers)
+        decided = ledger.decide(fresh, ledger.item_segments(fresh, intake.count), opening)
+        self._store(decided, batch_id, *consumers)
 
     def _store(self, decided: DataFrame, batch_id: int, *consumers: Consumer) -> None:
-        figures = {"row_count": "count(*)", "last_seq": "max(seq)"}
+        figures = {"row_count": "count(*)", "rejected_count": f"count_if({ledger.IS_REJECTED})"}
         closing = [F.max_by("stock_after", "seq").alias("stock")]
+        if "logged_at" in decided.columns:
+            figures["last_arrival"] = "unix_micros(max(logged_at))"
         if "window_time" in decided.columns:
-            figures["clock"] = f"unix_micros(max(if({ledger.IS_REJECTED}, window_time, null)))"
+            figures |= _CLOCK
             closing.append(F.max("window_time").alias("window_time"))
         stored = self.rows.append(decided, batch_id, **figures)
+        stocks = stored.groupBy(*partition_keys(stored), "item_id").agg(*closing)
         concurrently(
             self.spark,
-            lambda: self.stock.merge(stored.groupBy("item_id").agg(*closing), batch_id),
+            lambda: self.stock.merge(stocks, batch_id),
             *(partial(consume, stored) for consume in consumers),
         )
-        last_seq = self.rows.figures(batch_id)["last_seq"]
-        position = highest_of(last_seq, self.positions.before(batch_id).get("seq"))
-        self.positions.record(batch_id, seq=position)
 
 
 @dataclass(frozen=True)
 class TimedBatch:
-    """One batch's timed rejections, and the clock before and after it in epoch microseconds."""
+    """One batch's timed rejections, and the clock after it in epoch microseconds."""
 
     batch_id: int
     rejections: DataFrame
-    clock_before: int | None
-    clock: int | None
+    clock: Marks
 
 
 class TimedLedger(StoredLedger):
@@ -85,45 +112,89 @@ class TimedLedger(StoredLedger):
         self.on_rejections = on_rejections
         self.clocks = Journal(spark, f"{progress}/clocks")
 
-    def highest_time(self, batch_id: int) -> int | None:
+    def seed(self, stocks: DataFrame) -> None:
+        super().seed(stocks.withColumn("window_time", F.lit(None).cast("timestamp")))
+
+    def highest_time(self, batch_id: int) -> Marks:
         """The highest ``txn_time`` in the batches before, in epoch microseconds."""
-        return self.clocks.before(batch_id).get("highest_time")
+        return Marks(self.clocks.before(batch_id).get("highest_time", {}))
+
+    def clock(self, batch_id: int) -> Marks:
+        """The clock after the batches before."""
+        return Marks(self.clocks.before(batch_id).get("clock", {}))
 
-    def extend(self, transactions: DataFrame, batch_id: int, *consumers: Consumer) -> None:
-        saved = self.clocks.before(batch_id)
-        time_before, clock_before = saved.get("highest_time"), saved.get("clock")
-        fresh = self.unseen(transactions, batch_id)
-        (timed, log, items), opening, batch_time = concurrently(
+    def extend(self, intake: Intake, batch_id: int, *consumers: Consumer) -> None:
+        time_before, clock_before = self.highest_time(batch_id), self.clock(batch_id)
+        fresh = intake.transactions
+        (timed, log, items), opening = concurrently(
             self.spark,
-            lambda: event_time.prepare(fresh, instant(time_before)),
+            lambda: event_time.prepare(fresh, time_before.instant, (intake.count, intake.all_timed)),
             lambda: self.stock.read(before=batch_id, only=fresh),
-            lambda: highest_micros(fresh, "txn_time"),
         )
 
         def advance_clock(decided: DataFrame) -> None:
-            clock = highest_of(clock_before, self.rows.figures(batch_id)["clock"])
+            ticks = measure(decided, _CLOCK, self.rows.figures(batch_id))
+            clock = clock_before.raised_to(ticks["clock"])
             if self.on_rejections:
                 rejected = ledger.rejections(decided).where("window_time is not null")
-                clocked = event_time.with_stream_time(rejected, log, instant(clock_before))
-                self.on_rejections(TimedBatch(batch_id, clocked, clock_before, clock))
-            highest_time = highest_of(time_before, batch_time)
+                clocked = event_time.with_stream_time(rejected, log, clock_before.instant)
+                self.on_rejections(TimedBatch(batch_id, clocked, clock))
+            highest_time = time_before.raised_to(intake.highest_time)
             self.clocks.record(batch_id, highest_time=highest_time, clock=clock)
 
         self._store(ledger.decide(timed, items, opening), batch_id, advance_clock, *consumers)
 
 
+class TransactionGate:
+    """Lets each typed transaction through to a ledger once, and accounts for all the others.
+
+    A redelivered row is dropped. A row that the ledger must skip goes to ``quarantine``, and so
+    does one that arrives after a batch with a higher ``seq``, since its turn has passed.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, progress: str, stored: StoredLedger):
+        self.quarantine = BatchLog(spark, f"{output}/quarantine")
+        outputs = stored.rows, self.quarantine
+        self.positions = OffsetTracker(
+            spark, progress, lambda batches: [log.read(batches) for log in outputs], "seq"
+        )
+
+    def admit(self, batch: DataFrame, batch_id: int, decide: Callable[[Intake], object]) -> None:
+        fresh = self.positions.ahead(batch, batch_id)
+
+        def let_through() -> Marks:
+            own = {"last": "max(seq)", "copies": "count(*) - count(distinct seq)"}
+            measured = measure(fresh, own | Intake.aggregates("txn_time" in fresh.columns))
+            single = materialize(fresh.distinct()) if any(measured["copies"].values()) else fresh
+            decide(Intake.of(single, measured))
+            return measured["last"]
+
+        def set_aside() -> None:
+            stragglers = self.positions.stragglers(batch, batch_id)
+            too_late = stragglers.withColumn("reason", F.lit("out_of_order"))
+            self.quarantine.append(ledger.undecidable(fresh).union(too_late).distinct(), batch_id)
+
+        last, _ = concurrently(batch.sparkSession, let_through, set_aside)
+        self.positions.advance(batch_id, last)
+
+
 class LedgerJob(StreamJob):
-    """Decides a stream of typed transactions, which must arrive in ``seq`` order across batches."""
+    """Decides a stream of typed transactions, which should arrive in ``seq`` order across batches.
+
+    Every row ends up once in either ``ledger`` or ``quarantine``.
+    """
 
-    def __init__(self, spark: SparkSession, output: str, progress: str):
+    def __init__(
+        self, spark: SparkSession, output: str, progress: str, stored: StoredLedger | None = None
+    ):
         super().__init__(spark, output, progress)
-        self.ledger = StoredLedger(spark, output, progress)
-        self.quarantine = self.output_log("quarantine")
+        self.ledger = stored or StoredLedger(spark, output, progress)
+        self.gate = TransactionGate(spark, output, progress, self.ledger)
+        self.quarantine = self.gate.quarantine
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        skipped = ledger.undecidable(self.ledger.unseen(batch, batch_id))
-        concurrently(
-            self.spark,
-            lambda: self.ledger.extend(batch, batch_id),
-            lambda: self.quarantine.append(skipped, batch_id),
-        )
+        self.gate.admit(batch, batch_id, lambda intake: self.decide(intake, batch_id))
+
+    def decide(self, intake: Intake, batch_id: int) -> None:
+        """Extend the ledger. Jobs that do more with the decided rows add their consumers here."""
+        self.ledger.extend(intake, batch_id)

@@ -1,6 +1,7 @@
 """Monitors on a streaming ledger that do not wait for fixed windows to close."""
 
 from abc import abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,7 @@ from shelfwatch.plans.alerts import ITEM
 from shelfwatch.sources.batch_log import BatchLog, Journal
 from shelfwatch.sources.scratch import materialize
 from shelfwatch.streaming.fold import StoredFold
-from shelfwatch.streaming.job import StreamJob, highest_micros, highest_of
-from shelfwatch.streaming.ledger import StoredLedger
+from shelfwatch.streaming.ledger import Intake, LedgerJob
 
 
 def _recent_windows(count: int) -> StepRule:
@@ -38,7 +38,7 @@ def _window_before(rows_back: int) -> Column:
     return decode_key(F.substring("state", KEY_BYTES * rows_back + 1, KEY_BYTES))
 
 
-class EarlyAlertJob(StreamJob):
+class EarlyAlertJob(LedgerJob):
     """Alerts in the very batch in which a window reaches the threshold.
 
     A missing time becomes the row's arrival, and no rejection is late.
@@ -47,12 +47,11 @@ class EarlyAlertJob(StreamJob):
     def __init__(self, spark: SparkSession, output: str, progress: str, rule: WindowRule):
         super().__init__(spark, output, progress)
         self.rule = rule
-        self.ledger = StoredLedger(spark, output, progress)
         self.alerts = self.output_log("alerts")
         remembering = _recent_windows(rule.threshold + 1)
         self.recent = StoredFold(spark, f"{progress}/recent_rejections", ITEM, ["seq"], remembering)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def decide(self, intake: Intake, batch_id: int) -> None:
         def watch(decided: DataFrame) -> None:
             rejected = ledger.rejections(decided).select(*ITEM, "seq", "window_time", "logged_at")
             self.recent.extend(
@@ -61,8 +60,8 @@ class EarlyAlertJob(StreamJob):
                 lambda remembered: self.alerts.append(self._triggers(remembered), batch_id),
             )
 
-        timed = batch.withColumn("event_time", F.coalesce("txn_time", "logged_at"))
-        self.ledger.extend(timed, batch_id, watch)
+        timed = intake.transactions.withColumn("event_time", F.coalesce("txn_time", "logged_at"))
+        self.ledger.extend(replace(intake, transactions=timed), batch_id, watch)
 
     def _triggers(self, remembered: DataFrame) -> DataFrame:
         """A rejection is the n-th in the windows that hold the last n of them, but not n + 1."""
@@ -77,18 +76,19 @@ class EarlyAlertJob(StreamJob):
         )
 
 
-class _ArrivalMonitor(StreamJob):
-    """Tracks open cases on the ``logged_at`` clock and reports each once it can no longer change.
+class _ArrivalMonitor(LedgerJob):
+    """Tracks open cases on the ``logged_at`` clock and reports each once that has passed it.
 
-    ``lateness`` is the number of seconds by which a row's ``logged_at`` may lie behind that of an
-    earlier micro-batch. Reports wait that much longer.
+    Reports wait ``lateness`` seconds longer, for rows that lie behind an earlier micro-batch.
+    A row that is later still is not lost: its item's cases are rebuilt from the ledger. Missing
+    reports are then added, and wrong ones go to ``withdrawals``.
     """
 
     def __init__(self, spark: SparkSession, output: str, progress: str, name: str, lateness: int):
         super().__init__(spark, output, progress)
         self.lateness = lateness
-        self.ledger = StoredLedger(spark, output, progress)
         self.reports = self.output_log(name)
+        self.withdrawals = self.output_log(f"withdrawn_{name}")
         self.open_cases = BatchLog(spark, f"{progress}/open_{name}")
         self.clocks = Journal(spark, f"{progress}/clocks")
 
@@ -107,7 +107,14 @@ class _ArrivalMonitor(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.clocks.has(batch_id) and self.clocks.read(batch_id).get("finished"):
             raise ValueError("this job was finished and cannot take more input")
-        self.ledger.extend(batch, batch_id, lambda decided: self._watch(decided, batch_id))
+        super().process(batch, batch_id)
+
+    def decide(self, intake: Intake, batch_id: int) -> None:
+        self.ledger.extend(intake, batch_id, lambda decided: self._watch(decided, batch_id))
+
+    def standing(self, batches: range | None = None) -> DataFrame:
+        """The reports that have not been withdrawn, by default of all batches."""
+        return self.reports.read(batches).exceptAll(self.withdrawals.read(batches))
 
     def finish(self) -> None:
         """Declare the stream ended for good, which makes the open cases final."""
@@ -120,21 +127,42 @@ class _ArrivalMonitor(StreamJob):
         self.clocks.record(batch_id, finished=True)
 
     def _watch(self, decided: DataFrame, batch_id: int) -> None:
+        saved = self.clocks.before(batch_id)
         still_open = self.open_cases.read([batch_id - 1]) if batch_id else None
-        cases, arrival = concurrently(
-            self.spark,
-            lambda: materialize(self.update_cases(decided, still_open)),
-            lambda: highest_micros(decided, "logged_at"),
-        )
-        clock = highest_of(arrival, self.clocks.before(batch_id).get("clock"))
-        certain = instant(None if clock is None else clock - self.lateness * MICROS)
-        final = self.is_final(certain)
+        reported = None
+        if (overtaken := self._overtaken_items(decided, saved.get("certain"))) is not None:
+            history = self.ledger.rows.read(range(batch_id))
+            decided = decided.unionByName(history.join(overtaken, ITEM, "semi"))
+            still_open = still_open.join(overtaken, ITEM, "anti")
+            reported = self.standing(range(batch_id)).join(overtaken, ITEM, "semi")
+
+        clock = _highest(saved.get("clock"), self.ledger.rows.figures(batch_id)["last_arrival"])
+        waited = None if clock is None else clock - self.lateness * MICROS
+        certain = _highest(saved.get("certain"), waited)
+        cases = materialize(self.update_cases(decided, still_open))
+        final = self.is_final(instant(certain))
+        due = self.report(cases.where(final), instant(certain))
+        added, withdrawn = due, due.limit(0)
+        if reported is not None:
+            added, withdrawn = due.exceptAll(reported), reported.exceptAll(due)
         concurrently(
             self.spark,
-            lambda: self.reports.append(self.report(cases.where(final), certain), batch_id),
+            lambda: self.reports.append(added, batch_id),
+            lambda: self.withdrawals.append(withdrawn, batch_id),
             lambda: self.open_cases.append(cases.where(~final), batch_id),
         )
-        self.clocks.record(batch_id, clock=clock)
+        self.clocks.record(batch_id, clock=clock, certain=certain)
+        self.open_cases.expire(before=batch_id - 1)
+
+    @staticmethod
+    def _overtaken_items(decided: DataFrame, certain: int | None) -> DataFrame | None:
+        """The items, if any, with a row from before the time up to which cases were settled."""
+        behind = decided.where(F.col("logged_at") < instant(certain)).select(*ITEM)
+        return None if certain is None or behind.isEmpty() else materialize(behind.distinct())
+
+
+def _highest(*times: int | None) -> int | None:
+    return max((time for time in times if time is not None), default=None)
 
 
 class RejectionSessionJob(_ArrivalMonitor):

@@ -1,4 +1,4 @@
-"""Telling new records from redelivered ones, without keeping a set of all offsets."""
+"""Telling new records from repeated ones, without keeping a set of all offsets."""
 
 from bisect import bisect_left
 from collections.abc import Callable
@@ -6,44 +6,88 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.partitions import Marks, measure, partition_keys
+from shelfwatch.operators.running import highest, with_running
+from shelfwatch.operators.segments import plan_segments
 from shelfwatch.sources.batch_log import Journal
-from shelfwatch.streaming.job import highest_of
+from shelfwatch.sources.keyed_table import KeyedTable
+from shelfwatch.sources.scratch import materialize
 
 
 class OffsetTracker:
-    """Remembers the highest ``log_offset`` after each batch.
+    """Remembers the highest ``position`` of each partition after each batch.
 
-    ``stored`` gives the offsets that a range of batches wrote to any of the job's outputs.
+    ``stored`` gives the positions that a range of batches wrote to any of the job's outputs.
     """
 
-    def __init__(self, spark: SparkSession, progress: str, stored: Callable[[range], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        progress: str,
+        stored: Callable[[range], list[DataFrame]],
+        position: str = "log_offset",
+    ):
         self.journal = Journal(spark, f"{progress}/offsets")
         self.stored = stored
+        self.position = position
 
-    def reached(self, batch_id: int) -> int | None:
-        """The highest offset in the batches before."""
-        return self.journal.before(batch_id).get("highest")
+    def reached(self, batch_id: int) -> Marks:
+        """The highest positions in the batches before."""
+        return Marks(self.journal.before(batch_id).get("highest", {}))
 
-    def advance(self, batch_id: int, offset: int | None) -> None:
-        self.journal.record(batch_id, highest=highest_of(offset, self.reached(batch_id)))
+    def advance(self, batch_id: int, positions: Marks) -> None:
+        self.journal.record(batch_id, highest=self.reached(batch_id).raised_to(positions))
 
     def ahead(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The records beyond the offset reached."""
-        reached = self.reached(batch_id)
-        return batch if reached is None else batch.where(F.col("log_offset") > reached)
+        """The rows beyond the position reached."""
+        if not (reached := self.reached(batch_id)):
+            return batch
+        return batch.where(F.isnull(reached.column) | (F.col(self.position) > reached.column))
 
     def stragglers(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The other records that are new, looked up only in the batches that got so far."""
-        offset, reached = F.col("log_offset"), self.reached(batch_id)
-        suspects = batch.where(offset <= F.lit(reached))
-        lowest = None if reached is None else suspects.agg(F.min(offset)).first()[0]
-        if lowest is None:
+        """The other rows that are new, looked up only in the batches that got so far."""
+        position, reached = F.col(self.position), self.reached(batch_id)
+        suspects = batch.where(position <= reached.column)
+        lowest = reached and measure(suspects, {"lowest": f"min({self.position})"})["lowest"]
+        if not lowest:
             return batch.limit(0)
 
         def got_so_far(earlier_batch: int) -> bool:
-            highest = self.reached(earlier_batch + 1)
-            return highest is not None and highest >= lowest
+            marks = self.reached(earlier_batch + 1)
+            return any(name in marks and marks[name] >= low for name, low in lowest.items())
 
+        identity = [*partition_keys(batch), self.position]
         candidates = range(bisect_left(range(batch_id), True, key=got_so_far), batch_id)
-        seen = self.stored(candidates).where(offset >= lowest)
-        return suspects.join(seen, "log_offset", "left_anti")
+        for seen in self.stored(candidates):
+            suspects = suspects.join(seen.where(position >= lowest.column), identity, "anti")
+        return suspects.select(*batch.columns)
+
+
+class ResendFilter:
+    """Spots records that a sender published again, under new offsets, after a failure.
+
+    A sender numbers its records and a broker keeps each key's order. So a record is a repeat if
+    its ``sender_offset`` is not above all earlier ones of its ``sender`` and key.
+    """
+
+    keys = ("sender", "record_key")
+
+    def __init__(self, spark: SparkSession, progress: str):
+        self.highest = KeyedTable(spark, f"{progress}/senders", self.keys)
+
+    def mark(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Add ``resent``, which is false for records without a sender or a key."""
+        rows = records = materialize(records)
+        if (saved := self.highest.read(before=batch_id, only=records)) is not None:
+            rows = rows.unionByName(saved, allowMissingColumns=True)
+        numbered = rows.dropna(subset=self.keys).groupBy(*self.keys)
+        self.highest.merge(numbered.agg(F.max("sender_offset").alias("sender_offset")), batch_id)
+        segments = plan_segments(records, self.keys, ["log_offset"])
+        return (
+            with_running(rows, segments, _before=highest("sender_offset", inclusive=False))
+            .where("log_offset is not null")
+            .selectExpr(
+                *records.columns,
+                "(record_key is not null and sender_offset <= _before) is true as resent",
+            )
+        )

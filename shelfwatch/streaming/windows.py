@@ -1,131 +1,152 @@
 """Window counts and alerts over a stream of typed transactions."""
 
-from dataclasses import asdict
+from bisect import bisect_left
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.concurrency import concurrently
-from shelfwatch.functions.times import MICROS, instant
+from shelfwatch.functions.times import MICROS
+from shelfwatch.operators.partitions import Marks, partition_keys
 from shelfwatch.operators.windows import WindowRule, count_ranges, sum_windows, with_window_range
 from shelfwatch.plans import ledger
 from shelfwatch.plans.alerts import ITEM, describe_alerts, describe_windows
 from shelfwatch.sources.batch_log import BatchLog, Journal, stream_folder
-from shelfwatch.sources.keyed_table import KeyedTable
-from shelfwatch.streaming.job import StreamJob, highest_of, trigger_for
-from shelfwatch.streaming.ledger import StoredLedger, TimedBatch, TimedLedger
+from shelfwatch.sources.scratch import materialize_measured
+from shelfwatch.streaming.job import trigger_for
+from shelfwatch.streaming.ledger import LedgerJob, TimedBatch, TimedLedger
 
 
-def _counted_ranges(rejections: DataFrame, rule: WindowRule, clock: str | None) -> DataFrame:
-    return count_ranges(with_window_range(rejections, rule, "window_time", clock), ITEM)
+class WindowTracker:
+    """Keeps the counts of open windows, and appends each window once to ``closed`` when it closes.
 
-
-class AlertTracker:
-    """Keeps the counts of open windows and appends each alert once, when its window closes.
-
-    The rule may change between runs. Windows that end after the point reached then belong to the
-    new rule, and their counts so far are rebuilt from the ledger, so no burst is split or lost.
+    Windows below the rule's threshold are forgotten then. The rule may change between runs.
+    Windows that end after the point reached then belong to the new rule, and their counts so far
+    are rebuilt from the ledger, so no burst is split or lost.
     """
 
+    name = "closed_counts"
+    describe = staticmethod(describe_windows)
+
     def __init__(self, spark: SparkSession, output: str, progress: str, rule: WindowRule):
         self.spark = spark
         self.rule = rule
-        self.history = StoredLedger(spark, output, progress).rows
-        self.alerts = BatchLog(spark, f"{output}/alerts")
+        self.history = TimedLedger(spark, output, progress)
+        self.closed = BatchLog(spark, f"{output}/{self.name}")
         self.open_windows = BatchLog(spark, f"{progress}/open_windows")
         self.journal = Journal(spark, f"{progress}/closed_windows")
 
     def update(self, batch: TimedBatch) -> DataFrame:
-        """Count a batch's rejections and return the alerts of the windows that it closed."""
+        """Count a batch's rejections and return the windows that it closed."""
         rule, closed_until = self._pin(batch)
-        counted = _counted_ranges(batch.rejections, rule, clock="stream_time")
-        still_open = _open_ranges(batch.rejections, rule, closed_until)
-        saved = self.journal.before(batch.batch_id)
-        if (closed_before := saved.get("closed_until")) is not None:
-            earlier = self._earlier_ranges(batch.batch_id, saved, rule)
-            counted = _ending_after(counted, rule, closed_before).unionByName(earlier)
-            still_open = still_open.unionByName(_ending_after(earlier, rule, closed_until))
-
-        is_closed = F.col("window") < rule.first_window(instant(closed_until))
-        closed = sum_windows(counted, ITEM, rule.threshold).where(is_closed)
-        alerts, _ = concurrently(
+        keys, batch_id = _keys(batch.rejections), batch.batch_id
+        ranged = with_window_range(batch.rejections, rule, "window_time", "stream_time")
+        is_late = F.col("first_window") > rule.first_window("window_time")
+        ranges, measured = materialize_measured(
+            count_ranges(ranged.withColumn("late", is_late), [*keys, "late"]),
+            late="coalesce(sum(if(late, row_count, 0)), 0)",
+        )
+        ranges = ranges.drop("late")
+        saved = self.journal.before(batch_id)
+        if closed_before := Marks(saved.get("closed_until", {})):
+            earlier = self._earlier_ranges(batch_id, saved, rule)
+            ranges = _ending_after(ranges.unionByName(earlier), rule, closed_before)
+
+        is_closed = F.col("window") < rule.first_window(closed_until.instant)
+        closed = self.describe(sum_windows(ranges, keys, rule.threshold).where(is_closed), rule)
+        still_open = sum_windows(_ending_after(ranges, rule, closed_until), keys)
+        figures = {"alert_count": "count(*)", "late_count": f"{measured['late']}L"}
+        stored, _ = concurrently(
             self.spark,
-            lambda: self.alerts.append(describe_alerts(closed, rule), batch.batch_id),
-            lambda: self.open_windows.append(sum_windows(still_open, ITEM), batch.batch_id),
+            lambda: self.closed.append(closed, batch_id, **figures),
+            lambda: self.open_windows.append(still_open, batch_id),
         )
-        return alerts
+        self.open_windows.expire(before=batch_id - 1)
+        return stored
+
+    def figures(self, batch_id: int) -> dict:
+        """How many windows a batch closed, and how many of its rejections missed a window."""
+        return self.closed.figures(batch_id)
+
+    def open_counts(self) -> DataFrame:
+        """The windows that were still open after the last batch."""
+        last = self.open_windows.next_batch() - 1
+        rule = WindowRule(**self.journal.read(last)["rule"])
+        return self.describe(self.open_windows.read([last]), rule)
 
-    def _pin(self, batch: TimedBatch) -> tuple[WindowRule, int | None]:
+    def _pin(self, batch: TimedBatch) -> tuple[WindowRule, Marks]:
         """Settle the batch's rule and how far it closes windows, before anything is written.
 
         A batch that failed midway so keeps its rule, even if the restart brings another.
         """
-        closed_until = self.journal.before(batch.batch_id).get("closed_until")
-        if batch.clock is not None:
-            closed_until = highest_of(closed_until, batch.clock - self.rule.grace * MICROS)
+        closed_until = batch.clock.shifted(-self.rule.grace * MICROS).raised_to(
+            self.journal.before(batch.batch_id).get("closed_until", {})
+        )
         self.journal.record(batch.batch_id, closed_until=closed_until, rule=asdict(self.rule))
         pinned = self.journal.read(batch.batch_id)
-        return WindowRule(**pinned["rule"]), pinned["closed_until"]
+        return WindowRule(**pinned["rule"]), Marks(pinned["closed_until"])
 
     def _earlier_ranges(self, batch_id: int, saved: dict, rule: WindowRule) -> DataFrame:
+        """What the batches before put into open windows, for which nothing can have been late."""
         if saved["rule"] == asdict(rule):
-            return self.open_windows.read([batch_id - 1]).selectExpr(
-                "item_id", "window as first_window", "window as last_window", "row_count"
+            counts = self.open_windows.read([batch_id - 1])
+            return counts.withColumn("first_window", F.col("window")).withColumnRenamed(
+                "window", "last_window"
             )
-        rejected = ledger.rejections(self.history.read(range(batch_id)))
-        return _open_ranges(rejected, rule, saved["closed_until"])
+        oldest = Marks(saved["closed_until"]).shifted(-rule.size * MICROS)
 
+        def got_so_far(earlier_batch: int) -> bool:
+            clock = self.history.clock(earlier_batch + 1)
+            return any(time > oldest[partition] for partition, time in clock.items())
 
-def _ending_after(ranges: DataFrame, rule: WindowRule, micros: int | None) -> DataFrame:
-    first = F.greatest("first_window", rule.first_window(instant(micros)))
-    return ranges.withColumn("first_window", first)
+        recent = range(bisect_left(range(batch_id - 1), True, key=got_so_far), batch_id)
+        rejected = ledger.rejections(self.history.rows.read(recent))
+        rejected = rejected.where(F.col("window_time") > oldest.instant)
+        return count_ranges(with_window_range(rejected, rule, "window_time"), _keys(rejected))
+
+
+class AlertTracker(WindowTracker):
+    """Appends each alert once to ``alerts``, when its window closes."""
+
+    name = "alerts"
+    describe = staticmethod(describe_alerts)
 
+    @property
+    def alerts(self) -> BatchLog:
+        return self.closed
 
-def _open_ranges(rejections: DataFrame, rule: WindowRule, closed_until: int | None) -> DataFrame:
-    """Counts for the windows that are still open, for which no rejection can have been late."""
-    oldest = None if closed_until is None else closed_until - rule.size * MICROS
-    recent = rejections.where(F.col("window_time") > instant(oldest))
-    return _ending_after(_counted_ranges(recent, rule, clock=None), rule, closed_until)
 
+def _keys(rejections: DataFrame) -> list[str]:
+    return [*partition_keys(rejections), *ITEM]
 
-class AlertJob(StreamJob):
+
+def _ending_after(ranges: DataFrame, rule: WindowRule, times: Marks) -> DataFrame:
+    first = F.greatest("first_window", rule.first_window(times.instant))
+    return ranges.withColumn("first_window", first)
+
+
+class AlertJob(LedgerJob):
     """Raises exactly the alerts of ``fraud_alerts``, wherever the stream is cut or stopped."""
 
     def __init__(self, spark: SparkSession, output: str, progress: str, rule: WindowRule):
-        super().__init__(spark, output, progress)
         self.tracker = AlertTracker(spark, output, progress, rule)
-        self.ledger = TimedLedger(spark, output, progress, self.tracker.update)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.ledger.extend(batch, batch_id)
+        timed = TimedLedger(spark, output, progress, self.tracker.update)
+        super().__init__(spark, output, progress, timed)
 
 
-class RunningCountsJob(StreamJob):
-    """Keeps a table of rejections per item and window up to date, open windows included."""
-
-    keys = ("item_id", "window_start", "window_end")
+class RunningCountsJob(LedgerJob):
+    """Keeps the rejections per item and window up to date, open windows included."""
 
     def __init__(self, spark: SparkSession, output: str, progress: str, rule: WindowRule):
-        super().__init__(spark, output, progress)
-        self.rule = rule
-        self.ledger = TimedLedger(spark, output, progress, self._upsert)
-        self.counts = KeyedTable(spark, f"{output}/counts", self.keys)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.ledger.extend(batch, batch_id)
-
-    def _upsert(self, batch: TimedBatch) -> None:
-        added = sum_windows(_counted_ranges(batch.rejections, self.rule, "stream_time"), ITEM)
-        changed = describe_windows(added, self.rule)
-        if batch.clock_before is not None:
-            was_open = F.col("window_end") > instant(batch.clock_before - self.rule.grace * MICROS)
-            stored = self.counts.read(before=batch.batch_id).where(was_open)
-            before = stored.withColumnRenamed("rejected_count", "before")
-            changed = changed.join(before, list(self.keys), "left").selectExpr(
-                *self.keys, "rejected_count + coalesce(before, 0) as rejected_count"
-            )
-        self.counts.merge(changed, batch.batch_id)
+        self.tracker = WindowTracker(spark, output, progress, replace(rule, threshold=1))
+        timed = TimedLedger(spark, output, progress, self.tracker.update)
+        super().__init__(spark, output, progress, timed)
+
+    def counts(self) -> DataFrame:
+        """The closed windows, each of which was written once, and the open ones as they stand."""
+        return self.tracker.closed.read().unionByName(self.tracker.open_counts())
 
 
 def watermarked_alerts(decided: DataFrame, rule: WindowRule) -> DataFrame:
@@ -155,18 +176,14 @@ def watermarked_alerts(decided: DataFrame, rule: WindowRule) -> DataFrame:
     )
 
 
-class DualWindowJob(StreamJob):
+class DualWindowJob(LedgerJob):
     """One streaming ledger, followed by a second query that alerts on both window kinds."""
 
     def __init__(self, spark: SparkSession, output: str, progress: str, rule: WindowRule):
-        super().__init__(spark, output, progress)
+        super().__init__(spark, output, progress, TimedLedger(spark, output, progress))
         self.rule = rule
-        self.ledger = TimedLedger(spark, output, progress)
         self.alerts_path = f"{output}/alerts"
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.ledger.extend(batch, batch_id)
-
     def run(self, stream: DataFrame) -> None:
         super().run(stream)
         self.start_alerts().awaitTermination()

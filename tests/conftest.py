@@ -10,8 +10,11 @@ import pytest
 
 from shelfwatch.operators.segments import MAX_ROWS_SETTING
 from shelfwatch.session import build_session
+from shelfwatch.sources.folders import Location
 from tests.support import awkward_tables
+from tests.support.deployment import TRAFFIC, Deployment, as_log
 from tests.support.frames import DataSet, settings
+from tests.support.scenarios import history
 
 TASK_ATTEMPTS = 2
 
@@ -76,3 +79,42 @@ def small_segments(spark):
     """Cut every group of more than seven rows."""
     with settings(spark, {MAX_ROWS_SETTING: "7"}):
         yield
+
+
+@pytest.fixture
+def site(spark, tmp_path):
+    return Deployment(spark, tmp_path)
+
+
+@pytest.fixture
+def traffic(spark):
+    return history(spark, TRAFFIC)
+
+
+@pytest.fixture
+def log(traffic):
+    return as_log(traffic)
+
+
+@pytest.fixture
+def written(spark, tmp_path):
+    """Reads a table that a query has written, given ``tmp_path`` as its folder."""
+    return lambda name: spark.read.parquet(f"{tmp_path}/output/{name}").drop("batch")
+
+
+@pytest.fixture
+def fail_once(monkeypatch):
+    """Makes the next write to a path die after its draft is complete."""
+    doomed, create_once = set(), Location.create_once
+
+    def failing(location, write):
+        def write_then_fail(draft):
+            write(draft)
+            for ending in filter(location.path.endswith, list(doomed)):
+                doomed.remove(ending)
+                raise OSError("staged failure")
+
+        return create_once(location, write_then_fail)
+
+    monkeypatch.setattr(Location, "create_once", failing)
+    return doomed.add

@@ -16,73 +16,19 @@ from shelfwatch.operators.rules import StepRule
 from shelfwatch.operators.segments import plan_segments
 from shelfwatch.operators.windows import HOPPING, TUMBLING, WindowRule
 from shelfwatch.plans import alerts, ledger, records
-from shelfwatch.sources.batch_log import BatchLog, stream_folder
-from shelfwatch.sources.folders import Location
+from shelfwatch.sources.batch_log import BatchLog
 from shelfwatch.sources.tables import RECORD_SCHEMA
 from shelfwatch.sources.topics import ALERTS_TOPIC, INVENTORY_TOPIC, REJECTIONS_TOPIC
 from shelfwatch.streaming.application import Application, InventoryTableJob
 from shelfwatch.streaming.consumers import FeedConsumer
 from shelfwatch.streaming.fold import FoldJob
 from shelfwatch.streaming.ledger import LedgerJob
-from shelfwatch.streaming.monitors import EarlyAlertJob, StockoutEscalationJob
-from shelfwatch.streaming.windows import AlertJob
+from shelfwatch.streaming.monitors import EarlyAlertJob, RejectionSessionJob, StockoutEscalationJob
+from shelfwatch.streaming.windows import AlertJob, RunningCountsJob
+from tests.support.deployment import TRAFFIC, files_under
 from tests.support.frames import assert_rows, frame_of, rows_of, settings, tuples_of
 from tests.support.scenarios import add, at, burst, history, ship, windows_of
 
-# Two bursts, the second with a timeless and a late rejection in it, and one to close all windows.
-TRAFFIC = [add(1, 50), *burst(1, 14, 3), ship(1, 50, 17), *burst(2, 8, 14)]
-TRAFFIC += [ship(2, 1, None), ship(3, 1, 30), *burst(2, 6, 22), ship(1, 1, 2), ship(3, 1, 90)]
-
-
-class Deployment:
-    """The folders of one job, and the deliveries to its inbox."""
-
-    def __init__(self, spark, root: Path):
-        self.places = spark, f"{root}/output", f"{root}/progress"
-        self.inbox = BatchLog(spark, f"{root}/inbox")
-
-    def deliver(self, rows):
-        self.inbox.append(rows, self.inbox.next_batch())
-        return stream_folder(rows.sparkSession, self.inbox.folder.path, rows.schema)
-
-
-@pytest.fixture
-def site(spark, tmp_path):
-    return Deployment(spark, tmp_path)
-
-
-@pytest.fixture
-def traffic(spark):
-    return history(spark, TRAFFIC)
-
-
-@pytest.fixture
-def log(traffic):
-    position = [F.col("seq").alias("log_offset"), "logged_at"]
-    return records.encode_records(traffic, records.TRANSACTION, position)
-
-
-@pytest.fixture
-def fail_once(monkeypatch):
-    """Makes the next write to a path die after its draft is complete."""
-    doomed, create_once = set(), Location.create_once
-
-    def failing(location, write):
-        def write_then_fail(draft):
-            write(draft)
-            for ending in filter(location.path.endswith, list(doomed)):
-                doomed.remove(ending)
-                raise OSError("staged failure")
-
-        create_once(location, write_then_fail)
-
-    monkeypatch.setattr(Location, "create_once", failing)
-    return doomed.add
-
-
-def files_under(folder) -> set[Path]:
-    return set(Path(folder).rglob("*"))
-
 
 def test_the_application_survives_a_failure_at_each_step(site, traffic, log, fail_once):
     application = Application(*site.places, HOPPING)
@@ -137,7 +83,7 @@ def test_a_topic_with_a_partition_per_item_gives_the_same_stock(site, traffic, l
     job = InventoryTableJob(*site.places)
     for piece in ("is_early", "not is_early"):
         job.run(site.deliver(partitioned.where(piece)))
-    expected = rows_of(ledger.current_inventory(ledger.decide(traffic)))
+    expected = rows_of(ledger.current_inventory(traffic))
     assert_rows(job.table.read().drop("last_offset"), expected)
     assert job.updates_passed() == len(TRAFFIC)
 
@@ -261,3 +207,65 @@ def test_a_backfill_leaves_the_settled_alerts_and_can_be_repeated(spark, traffic
     written = files_under(tmp_path)
     assert set(tuples_of(table.backfill(settled), "correction")) == {("unchanged",)}
     assert files_under(tmp_path) == written
+
+
+def test_a_typed_row_out_of_order_is_quarantined_and_a_redelivered_one_dropped(spark, site):
+    traffic = history(spark, [add(1, 1), ship(1, None), add(1, 50), add(1, 2), ship(1, 3)])
+    job, early = LedgerJob(*site.places), traffic.where("seq in (0, 1, 3)")
+    for piece in (early.union(early), traffic, traffic):
+        job.run(site.deliver(piece))
+    assert tuples_of(job.ledger.rows.read(), "seq", "stock_after") == [(0, 1), (3, 3), (4, 0)]
+    refused = [(1, None, "quantity_required"), (2, 50, "out_of_order")]
+    assert tuples_of(job.quarantine.read(), "seq", "quantity", "reason") == refused
+
+
+def test_a_scheduled_load_quarantines_a_row_from_before_its_position(spark, site, traffic):
+    _, output, progress = site.places
+    for table in (traffic.where("seq != 3"), traffic, traffic):
+        load_new_transactions(table, output, progress)
+    refused = BatchLog(spark, f"{output}/quarantine").read()
+    assert tuples_of(refused, "seq", "reason") == [(3, "out_of_order")]
+
+
+def test_a_streaming_step_may_change_its_state_in_place(spark, site):
+    def note(state, units):
+        state["total"] += units
+        state["seen"].append(units)
+        return state
+
+    state_type = "struct<total: bigint, seen: array<bigint>>"
+    rule = StepRule(["quantity"], state_type, {"total": 0, "seen": []}, note)
+    traffic = history(spark, [add(1, 10), add(2, 1), add(1, 10), add(2, 1)])
+    job = FoldJob(*site.places, ["item_id"], ["seq"], rule)
+    for piece in ("seq < 3", "seq = 3"):
+        job.run(site.deliver(traffic.where(piece)))
+    states = tuples_of(job.folded.read().select("seq", "state.*"), "seq", "total", "seen")
+    assert states == [(0, 10, [10]), (1, 1, [1]), (2, 20, [10, 10]), (3, 2, [1, 1])]
+
+
+def test_a_late_row_completes_a_session_that_had_been_given_up(spark, site):
+    rows = [*burst(1, 9, 0), *burst(2, 10, 0, pace=0.5), add(3, 1, 29), ship(1, 1, 28), ship(2, 1, 6)]
+    traffic, job = history(spark, rows), RejectionSessionJob(*site.places)
+    for piece in ("seq < 20", "seq >= 20"):
+        job.run(site.deliver(traffic.where(piece)))
+    job.finish()
+    assert tuples_of(job.standing(), "item_id", "rejected_count") == [(1, 10), (2, 11)]
+    assert tuples_of(job.withdrawals.read(), "item_id", "rejected_count") == [(2, 10)]
+
+
+def test_a_late_restock_withdraws_its_escalation(spark, site):
+    traffic = history(spark, [add(1, 5), ship(1, 5, 10), add(2, 1, 3_700), add(1, 1, 3_600)])
+    job = StockoutEscalationJob(*site.places)
+    for piece in ("seq < 3", "seq = 3"):
+        job.run(site.deliver(traffic.where(piece)))
+    assert job.reports.read().count() == 1 and job.standing().isEmpty()
+
+
+def test_closed_windows_are_written_once_and_only_recent_open_ones_are_kept(spark, site):
+    traffic = history(spark, burst(1, 8, 0, pace=10))
+    job = RunningCountsJob(*site.places, TUMBLING)
+    for piece in ("seq < 3", "seq = 3", "seq in (4, 5)", "seq > 5"):
+        job.run(site.deliver(traffic.where(piece)))
+    assert windows_of(job.counts()) == {1: "0:2 20:2 40:2 60:2"}
+    assert windows_of(spark.read.parquet(f"{job.output}/closed_counts")) == {1: "0:2 20:2 40:2"}
+    assert len(list(Path(job.progress, "open_windows").glob("batch=*"))) == 2

@@ -51,11 +51,13 @@ def test_odd_quantities_types_and_states(spark):
     assert decisions(ledger.decide(transactions)) == "A0 A0 A5 R5 A0 A3 A-1 R-1 C-1 R-1"
     skipped = tuples_of(ledger.undecidable(transactions), "seq", "reason")
     assert skipped == [(10, "quantity_required"), (11, "missing_item")]
+    with pytest.raises(Exception, match="shipment at seq 10 has no quantity"):
+        decisions(ledger.decide(ledger.require_quantities(transactions)))
 
 
 def test_even_a_late_rejection_sets_name_price_and_time(spark):
     rows = [add(1, 5, 60), ship(1, 6, 10, item_name=None, price=Decimal("1.50"))]
-    [item] = rows_of(ledger.current_inventory(ledger.decide(history(spark, rows))))
+    [item] = rows_of(ledger.current_inventory(history(spark, rows)))
     assert (item["stock"], item["item_name"], item["price"]) == (5, None, Decimal("1.50"))
     assert (item["last_update"], item["last_state"]) == (at(10), "REJECTED")
 
