@@ -1,5 +1,6 @@
 """Ready-made runs of every job. Each takes a session and a data folder and returns a DataFrame.
 
-Those that write do so in a new folder under ``spark.checkpoint.dir`` and return what they read
-back. Those about streams play a table back in pieces, restarting the job after each.
+Those that write return what they read back. They take an unused ``folder`` for their outputs, and
+else make one under ``spark.checkpoint.dir``. Those about streams play a table back in pieces,
+restarting the job after each. The stored logs and feeds have their times on the 12-hour clock.
 """

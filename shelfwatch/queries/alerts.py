@@ -9,7 +9,7 @@ from shelfwatch.jobs.backfill import AlertTable, settled_alerts
 from shelfwatch.operators.windows import HOPPING, TUMBLING, WindowRule
 from shelfwatch.plans import alerts, backtests, clock_reports, records
 from shelfwatch.plans.accounts import account_transactions
-from shelfwatch.plans.event_time import all_times, timed_rejections
+from shelfwatch.plans.event_time import all_times, stored_rejections, timed_rejections
 from shelfwatch.queries.ingestion import AS_TEXT
 from shelfwatch.queries.workspace import Workspace, transactions
 from shelfwatch.sources.scratch import materialize
@@ -55,7 +55,8 @@ def late_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts that have reached the threshold but whose windows nothing has closed yet."""
-    return alerts.pending(*timed_rejections(transactions(spark, data_dir)), HOPPING)
+    rejected, clock, _ = stored_rejections(transactions(spark, data_dir))
+    return alerts.pending(rejected, clock, HOPPING)
 
 
 def processing_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,16 +93,18 @@ def clock_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return clock_reports.harmful_jumps(rejected, HOPPING)
 
 
-def publish_alert_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_alert_records(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write the hopping alerts as keyed JSON records, which carry no window."""
     encoded = records.encode_records(hopping_fraud_alerts(spark, data_dir), records.ALERT, [])
-    return Workspace(spark, "alert-records").write(encoded, "records").selectExpr(*AS_TEXT)
+    return Workspace(spark, "alert-records", folder).write(encoded, "records").selectExpr(*AS_TEXT)
 
 
-def backfill_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the live alerts, correct them in hindsight and list what changed."""
     history = transactions(spark, data_dir)
-    table = AlertTable(spark, Workspace(spark, "backfill").output)
+    table = AlertTable(spark, Workspace(spark, "backfill", folder).output)
     settled, _ = concurrently(
         spark,
         lambda: materialize(settled_alerts(history, HOPPING)),

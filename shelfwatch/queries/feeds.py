@@ -23,9 +23,9 @@ _ENVELOPE = ("log_offset", "status", "key_item_id")
 
 
 def _consume(
-    spark: SparkSession, data_dir: str, feed: str, layout: Layout, empty_deletes: bool = False
+    spark: SparkSession, data_dir: str, feed: str, layout: Layout, folder: str | None
 ) -> DataFrame:
-    work = Workspace(spark, feed)
+    work, empty_deletes = Workspace(spark, feed, folder), feed == "inventory_feed"
     consumer = FeedConsumer(spark, work.output, work.progress, layout, empty_deletes)
     consumer.run(stream_table(spark, data_dir, feed))
     return consumer.outcomes()
@@ -36,13 +36,15 @@ def _decode(spark: SparkSession, data_dir: str, feed: str, layout: Layout) -> Da
 
 
 def _repaired_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    decoded = _decode(spark, data_dir, "transaction_log", records.TRANSACTION)
+    decoded = _decode(spark, data_dir, "transaction_log", records.TRANSACTION_12H)
     return feed_quality.with_repaired_time(decoded.where("status = 'ok'"))
 
 
-def consume_inventory_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def consume_inventory_feed(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Subscribe to inventory updates; one typed row per offset, with its nested transaction."""
-    updates = _consume(spark, data_dir, "inventory_feed", records.INVENTORY, empty_deletes=True)
+    updates = _consume(spark, data_dir, "inventory_feed", records.INVENTORY_12H, folder)
     return updates.selectExpr(
         *_ENVELOPE,
         "item_id",
@@ -56,22 +58,26 @@ def consume_inventory_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def consume_rejected_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def consume_rejected_feed(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Subscribe to rejections; one typed row per offset."""
-    rejections = _consume(spark, data_dir, "rejected_feed", records.TRANSACTION)
+    rejections = _consume(spark, data_dir, "rejected_feed", records.TRANSACTION_12H, folder)
     return rejections.select(*_ENVELOPE, *TRANSACTION_FIELDS)
 
 
-def consume_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def consume_alert_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Subscribe to alerts; one typed row per offset, so equal alerts all stay."""
-    consumed = _consume(spark, data_dir, "alert_feed", records.ALERT)
+    consumed = _consume(spark, data_dir, "alert_feed", records.ALERT, folder)
     return consumed.select(*_ENVELOPE, "item_id", "rejected_count", "message")
 
 
-def archive_transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_transaction_log(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Land the raw log as a typed history by date, and summarise it per day and request type."""
-    work = Workspace(spark, "archive")
-    archive = TransactionArchive(spark, work.output, work.progress)
+    work = Workspace(spark, "archive", folder)
+    archive = TransactionArchive(spark, work.output, work.progress, twelve_hour=True)
     for stream in work.replay_records(data_dir, "transaction_log"):
         archive.run(stream)
     return (
@@ -88,28 +94,34 @@ def archive_transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_inventory_feed(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
+def merge_inventory_feed(
+    spark: SparkSession, data_dir: str, loads: int = 3, folder: str | None = None
+) -> DataFrame:
     """Mirror the inventory feed into a table by inserts, updates and deletes, in several loads."""
-    mirror = InventoryMirror(spark, Workspace(spark, "mirror").output)
+    mirror = InventoryMirror(spark, Workspace(spark, "mirror", folder).output, twelve_hour=True)
     feed = read_table(spark, data_dir, "inventory_feed")
     for load in consecutive_pieces(feed, "log_offset", loads):
         mirror.load(load)
     return mirror.table.read()
 
 
-def stream_alert_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_enrichment(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Add the item's current name, stock and price to each arriving alert."""
-    work = Workspace(spark, "enrichment")
-    mirror = InventoryMirror(spark, f"{work.root}/mirror")
+    work = Workspace(spark, "enrichment", folder)
+    mirror = InventoryMirror(spark, f"{work.root}/mirror", twelve_hour=True)
     mirror.load(read_table(spark, data_dir, "inventory_feed"))
     enricher = AlertEnricher(spark, work.output, work.progress, mirror.table)
     enricher.run(stream_table(spark, data_dir, "alert_feed"))
     return enricher.delivered.read()
 
 
-def stream_alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_notifications(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Thin the alert feed to at most one notification per item in ten minutes."""
-    work = Workspace(spark, "notifications")
+    work = Workspace(spark, "notifications", folder)
     notifier = AlertNotifier(spark, work.output, work.progress)
     for stream in work.replay_records(data_dir, "alert_feed"):
         notifier.run(stream)
@@ -118,7 +130,7 @@ def stream_alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_inventory_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published updates that do not follow from the one before: lost updates, wrong decisions."""
-    updates = _decode(spark, data_dir, "inventory_feed", records.INVENTORY)
+    updates = _decode(spark, data_dir, "inventory_feed", records.INVENTORY_12H)
     return feed_quality.unexplained_updates(updates)
 
 
@@ -144,4 +156,5 @@ def repaired_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the records that are redelivered, unreadable, miskeyed, timeless or out of order."""
-    return feed_quality.daily_log_quality(read_table(spark, data_dir, "transaction_log"))
+    log = read_table(spark, data_dir, "transaction_log")
+    return feed_quality.daily_log_quality(log, records.TRANSACTION_12H)

@@ -22,25 +22,27 @@ TRANSACTION_FIELDS = (
 AS_TEXT = ("hex(record_key) as key_hex", "string(record_value) as record_json")
 
 
-def ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_requests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish single JSON requests as keyed transactions; one row per request with its outcome."""
-    work = Workspace(spark, "requests")
+    work = Workspace(spark, "requests", folder)
     job = RequestIngestion(spark, work.output, work.progress)
     job.run(stream_table(spark, data_dir, "request_bodies"))
     return job.outcomes().select("request_id", "outcome", *TRANSACTION_FIELDS)
 
 
-def ingest_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_request_batches(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Publish bulk requests up to each body's first invalid element; one row per element."""
-    work = Workspace(spark, "bulk-requests")
+    work = Workspace(spark, "bulk-requests", folder)
     job = BulkRequestIngestion(spark, work.output, work.progress)
     job.run(stream_table(spark, data_dir, "request_batches"))
     return job.outcomes().select("batch_id", "element_index", "outcome", *TRANSACTION_FIELDS)
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_requests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Split parsed requests into transactions and refusals; one row per request."""
-    work = Workspace(spark, "validation")
+    work = Workspace(spark, "validation", folder)
     parsed = read_table(spark, data_dir, "stock_requests")
     judged = requests.validate(parsed.withColumn("sent", F.struct("*")))
     concurrently(
@@ -54,17 +56,17 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_transactions(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Read the raw log as typed transactions, each offset once; ``strict`` fails on a bad one."""
     log = read_table(spark, data_dir, "transaction_log")
-    return records.decode_once_per_offset(log, records.TRANSACTION, strict).select(
+    return records.decode_once_per_offset(log, records.TRANSACTION_12H, strict).select(
         "log_offset", "status", "key_item_id", *TRANSACTION_FIELDS, "sender_count"
     )
 
 
-def encode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_transactions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export transactions as keyed JSON records with 12-hour times, shown as hex and text."""
     encoded = records.encode_records(
         transactions(spark, data_dir), records.TRANSACTION, ["seq"], twelve_hour=True
     )
-    return Workspace(spark, "export").write(encoded, "records").selectExpr("seq", *AS_TEXT)
+    return Workspace(spark, "export", folder).write(encoded, "records").selectExpr("seq", *AS_TEXT)
 
 
 def convert_wire_times(spark: SparkSession, data_dir: str) -> DataFrame:

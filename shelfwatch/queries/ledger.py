@@ -8,16 +8,23 @@ from shelfwatch.functions.strict_json import Layout
 from shelfwatch.jobs.inventory_mirror import InventoryMirror
 from shelfwatch.jobs.ledger_runs import load_new_transactions, write_ledger
 from shelfwatch.operators.fold import fold
-from shelfwatch.plans import ledger, records, shelves
+from shelfwatch.plans import ledger, lots, records, shelves
 from shelfwatch.queries.ingestion import AS_TEXT
 from shelfwatch.queries.workspace import Workspace, transactions
 from shelfwatch.sources.replay import consecutive_pieces
 from shelfwatch.sources.tables import read_table
 
 
-def inventory_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide every transaction against its item's stock, quarantining those that cannot be."""
-    work, history = Workspace(spark, "ledger"), transactions(spark, data_dir)
+def inventory_ledger(
+    spark: SparkSession, data_dir: str, strict: bool = False, folder: str | None = None
+) -> DataFrame:
+    """Decide every transaction against its item's stock, quarantining those that cannot be.
+
+    With ``strict``, a shipment without a quantity fails the run instead.
+    """
+    work, history = Workspace(spark, "ledger", folder), transactions(spark, data_dir)
+    if strict:
+        history = ledger.require_quantities(history)
     decided, _ = concurrently(
         spark,
         lambda: ledger.decide(history.select(*ledger.LEDGER_INPUT)),
@@ -33,7 +40,7 @@ def inventory_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's final stock, with the name, price and outcome of its last transaction."""
-    return ledger.current_inventory(ledger.decide(transactions(spark, data_dir)))
+    return ledger.current_inventory(transactions(spark, data_dir))
 
 
 def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,20 +49,24 @@ def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.rejections(decided).drop("txn_state", "logged_at")
 
 
-def publish_inventory_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_inventory_records(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Rebuild the whole inventory feed from history, as keyed JSON records."""
-    return _published(inventory_changelog(spark, data_dir), records.INVENTORY)
+    return _published(inventory_changelog(spark, data_dir), records.INVENTORY, folder)
 
 
-def publish_rejection_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_rejection_records(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Rebuild the whole feed of rejections from history, as keyed JSON records."""
     decided = ledger.decide(transactions(spark, data_dir))
-    return _published(ledger.rejections(decided), records.TRANSACTION)
+    return _published(ledger.rejections(decided), records.TRANSACTION, folder)
 
 
-def _published(rows: DataFrame, layout: Layout) -> DataFrame:
-    encoded = records.encode_records(rows, layout, ["seq"], twelve_hour=True)
-    stored = Workspace(rows.sparkSession, "feed").write(encoded, "records")
+def _published(rows: DataFrame, layout: Layout, folder: str | None) -> DataFrame:
+    encoded = records.encode_records(rows, layout, ["seq"])
+    stored = Workspace(rows.sparkSession, "feed", folder).write(encoded, "records")
     return stored.selectExpr("seq", *AS_TEXT)
 
 
@@ -66,10 +77,15 @@ def keyed_fold(spark: SparkSession, data_dir: str, capacity: int = 1000) -> Data
     return shelves.shelf_summary(fold(moves, segments, shelf=shelves.shelf_rule(capacity)))
 
 
-def ledger_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_lot_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost every shipment and value the remaining stock, first in, first out."""
+    return lots.lot_costs(transactions(spark, data_dir))
+
+
+def ledger_run_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the ledger and report, in one row, what passed through that same run."""
     history = transactions(spark, data_dir).select(*ledger.LEDGER_INPUT, "txn_time")
-    metrics = write_ledger(history, Workspace(spark, "watched-ledger").output)
+    metrics = write_ledger(history, Workspace(spark, "watched-ledger", folder).output)
     return (
         spark.range(0, 1, 1, 1)
         .select(*(F.lit(value).cast("bigint").alias(name) for name, value in metrics.items()))
@@ -78,9 +94,11 @@ def ledger_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def incremental_ledger_load(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+def incremental_ledger_load(
+    spark: SparkSession, data_dir: str, runs: int = 2, folder: str | None = None
+) -> DataFrame:
     """Build a stored ledger in several scheduled runs, and summarise it per day."""
-    work = Workspace(spark, "ledger-load")
+    work = Workspace(spark, "ledger-load", folder)
     history = transactions(spark, data_dir).select(*ledger.LEDGER_INPUT, "logged_at")
     for arrived in consecutive_pieces(history, "seq", runs):
         stored = load_new_transactions(arrived, work.output, work.progress)
@@ -97,8 +115,10 @@ def incremental_ledger_load(spark: SparkSession, data_dir: str, runs: int = 2) -
     )
 
 
-def restore_stock_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_stock_from_feed(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Rebuild each item's stock from the inventory feed, then carry on with new transactions."""
-    mirror = InventoryMirror(spark, Workspace(spark, "restore").output)
+    mirror = InventoryMirror(spark, Workspace(spark, "restore", folder).output, twelve_hour=True)
     mirror.load(read_table(spark, data_dir, "inventory_feed"))
     return mirror.continue_ledger(transactions(spark, data_dir))

@@ -73,10 +73,12 @@ def coordinated_item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejection_reports.coordinated_groups(rejected, TUMBLING)
 
 
-def approx_rejected_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rejected_items(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Distinct rejected items per hour, per day and overall, from stored hourly sketches."""
     hourly = sketches.hourly_item_sketches(read_table(spark, data_dir, "rejected_feed"))
-    return sketches.roll_up_item_sketches(Workspace(spark, "sketches").write(hourly, "hourly"))
+    return sketches.roll_up_item_sketches(Workspace(spark, "sketches", folder).write(hourly, "hourly"))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,13 +102,13 @@ def item_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_review_model(
-    spark: SparkSession, data_dir: str, first_scored: date = FIRST_HELD_OUT_DAY
+    spark: SparkSession, data_dir: str, first_scored: date = FIRST_HELD_OUT_DAY, folder: str | None = None
 ) -> DataFrame:
     """Train on the verdicts before a date, save the model and score the later cases with it."""
     reviewed = fraud_scoring.labelled_cases(read_table(spark, data_dir, "fraud_reviews"))
     cases = materialize(fraud_scoring.with_features(reviewed, transactions(spark, data_dir)))
     is_later = F.col("activity_date") >= first_scored
-    model_path = f"{Workspace(spark, 'fraud-model').output}/model"
+    model_path = f"{Workspace(spark, 'fraud-model', folder).output}/model"
     fraud_scoring.train(cases.where(~is_later), model_path)
     return fraud_scoring.score(cases.where(is_later), model_path)
 

@@ -1,22 +1,32 @@
 """The application and its monitors, run over stored tables that are played back as streams."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfwatch.functions.keys import decode_key
+from shelfwatch.functions.times import WireClock
+from shelfwatch.jobs.corrections import Corrections
 from shelfwatch.jobs.end_to_end import process_calls
+from shelfwatch.jobs.inventory_mirror import InventoryMirror
+from shelfwatch.operators.partitions import WHOLE_LOG
 from shelfwatch.operators.windows import HOPPING, TUMBLING, WindowRule
 from shelfwatch.plans import records, shelves
 from shelfwatch.queries.workspace import Workspace, transactions
 from shelfwatch.sources.calls import merge_calls
-from shelfwatch.sources.replay import Replay
+from shelfwatch.sources.replay import Replay, consecutive_pieces
 from shelfwatch.sources.tables import read_table, stream_table
 from shelfwatch.sources.topics import (
     ALERTS_TOPIC,
     INVENTORY_TOPIC,
+    REJECTIONS_TOPIC,
     TRANSACTIONS_TOPIC,
     FolderTopics,
+    Topics,
 )
+from shelfwatch.streaming.admission import BadRecordError
 from shelfwatch.streaming.application import (
     Application,
     InventoryTableJob,
@@ -28,39 +38,49 @@ from shelfwatch.streaming.ledger import LedgerJob
 from shelfwatch.streaming.monitors import EarlyAlertJob, RejectionSessionJob, StockoutEscalationJob
 from shelfwatch.streaming.windows import AlertJob, DualWindowJob, RunningCountsJob
 
+# The stored log has 12-hour times; what is published from it loses no further hour.
+LOG_CLOCK = WireClock.HALF_DAY_IN_FULL_DAY_OUT
+
+
+def _application(work: Workspace, rule: WindowRule | None, **options) -> Application:
+    return Application(work.spark, work.output, work.progress, rule, wire_clock=LOG_CLOCK, **options)
+
 
 def _run_on_log(
-    spark: SparkSession, data_dir: str, rules: Sequence[WindowRule | None]
+    spark: SparkSession, data_dir: str, rules: Sequence[WindowRule | None], folder: str | None
 ) -> Application:
     """Deliver the raw log in one piece per rule, restarting the application with that rule."""
-    work = Workspace(spark, "application")
+    work = Workspace(spark, "application", folder)
+    places = work.inbox, work.output, work.progress
     for _, rule in zip(work.replay_records(data_dir, "transaction_log", len(rules)), rules):
-        application = run_application(spark, work.inbox, work.output, work.progress, rule)
+        application = run_application(spark, *places, rule, wire_clock=LOG_CLOCK)
     return application
 
 
-def hopping_fraud_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def hopping_fraud_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the application with hopping windows, with one restart; return its alerts."""
-    return _run_on_log(spark, data_dir, [HOPPING, HOPPING]).tracker.alerts.read()
+    return _run_on_log(spark, data_dir, [HOPPING, HOPPING], folder).tracker.alerts.read()
 
 
-def tumbling_fraud_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def tumbling_fraud_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the application with tumbling windows, with one restart; return its alerts."""
-    return _run_on_log(spark, data_dir, [TUMBLING, TUMBLING]).tracker.alerts.read()
+    return _run_on_log(spark, data_dir, [TUMBLING, TUMBLING], folder).tracker.alerts.read()
 
 
-def switch_window_rule_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def switch_window_rule_restart(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stop the application halfway and go on with hopping instead of tumbling windows.
 
     Returns the alerts of both runs, numbered by ``run``.
     """
-    application = _run_on_log(spark, data_dir, [TUMBLING, HOPPING])
+    application = _run_on_log(spark, data_dir, [TUMBLING, HOPPING], folder)
     return application.tracker.alerts.read(with_batch=True).withColumnRenamed("batch", "run")
 
 
-def ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the application without windows, with one restart; read its inventory feed back."""
-    published = _run_on_log(spark, data_dir, [None, None]).topics.read(INVENTORY_TOPIC)
+    published = _run_on_log(spark, data_dir, [None, None], folder).topics.read(INVENTORY_TOPIC)
     return records.decode_records(published, records.INVENTORY).select(
         "log_offset",
         "key_item_id",
@@ -75,22 +95,113 @@ def ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def broker_fraud_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def catch_up_fraud_job(
+    spark: SparkSession, data_dir: str, max_records: int | None = None, folder: str | None = None
+) -> DataFrame:
+    """Work off the whole log as a backlog in bounded commits; return each commit's report.
+
+    By default a commit takes a fifth of the records.
+    """
+    if max_records is None:
+        log = read_table(spark, data_dir, "transaction_log")
+        max_records = max(1, ceil(log.select("log_offset").distinct().count() / 5))
+    application = _application(Workspace(spark, "catch-up", folder), HOPPING, max_records=max_records)
+    application.run(stream_table(spark, data_dir, "transaction_log"))
+    return (
+        application.commits.report_table()
+        .where("record_count > 0")
+        .withColumns({name: F.col(name)[WHOLE_LOG] for name in ("first_offset", "last_offset")})
+        .withColumn("stream_time", F.timestamp_micros(F.col("clock")[WHOLE_LOG]))
+        .drop("quarantined_count", "clock")
+    )
+
+
+def strict_ledger_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Halt the ledger at its first bad record, then resume past it; one row per record."""
+    work, failed_at = Workspace(spark, "strict-ledger", folder), None
+    for stream in work.replay_records(data_dir, "transaction_log"):
+        if failed_at is None:
+            try:
+                _application(work, None, strict=True).run(stream)
+                continue
+            except BadRecordError as fault:
+                failed_at = fault.offset
+        _application(work, None).run(stream)
+
+    application = _application(work, None)
+    updates = records.decode_records(application.topics.read(INVENTORY_TOPIC), records.INVENTORY)
+    replayed = updates.selectExpr(
+        "log_offset", "'replayed' as outcome", "key_item_id", "latest_transaction.txn_state", "stock"
+    )
+    refused = (
+        application.quarantine.read()
+        .select("log_offset", "reason", decode_key("record_key"))
+        .toDF("log_offset", "outcome", "key_item_id")
+        .replace({"missing_item": "keyless", "quantity_required": "unquantified"})
+    )
+    offset, halt = F.col("log_offset"), F.lit(failed_at)
+    phase = F.when(offset > halt, "resumed").when(offset == halt, "failed").otherwise("strict")
+    return replayed.unionByName(refused, allowMissingColumns=True).select(
+        "log_offset", phase.alias("phase"), *replayed.columns[1:]
+    )
+
+
+def reprocess_quarantine(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Run the ledger, then decide its quarantined records as corrected; one row per correction."""
+    application = _application(Workspace(spark, "corrections", folder), None)
+    application.run(stream_table(spark, data_dir, "transaction_log"))
+    corrections = Corrections(application)
+    corrections.apply(read_table(spark, data_dir, "record_corrections"))
+    return corrections.outcomes()
+
+
+def restore_fraud_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Seed a new application from the inventory feed and run on; one row per item."""
+    work = Workspace(spark, "restored-application", folder)
+    mirror = InventoryMirror(spark, f"{work.root}/mirror", twelve_hour=True)
+    mirror.load(read_table(spark, data_dir, "inventory_feed"))
+    _application(work, HOPPING).seed(mirror.stocks())
+    for stream in work.replay_records(data_dir, "transaction_log"):
+        application = _application(work, HOPPING)
+        application.run(stream)
+
+    summary = application.ledger.stock.read().selectExpr("item_id", "stock as closing_stock")
+    summary = summary.join(mirror.stocks(), "item_id", "left").selectExpr(
+        "item_id", "stock is not null as restored", "stock as opening_stock", "closing_stock"
+    )
+    counted = (
+        (INVENTORY_TOPIC, "update_count"),
+        (REJECTIONS_TOPIC, "rejected_count"),
+        (ALERTS_TOPIC, "alert_count"),
+    )
+    for topic, name in counted:
+        by_key = application.topics.read(topic).groupBy(decode_key("record_key").alias("item_id"))
+        summary = summary.join(by_key.agg(F.count("*").alias(name)), "item_id", "left")
+    return summary.withColumns(
+        {name: F.coalesce(name, F.lit(0)) for name in ("opening_stock", *dict(counted).values())}
+    )
+
+
+def broker_fraud_job(
+    spark: SparkSession, data_dir: str, topics: Topics | None = None, folder: str | None = None
+) -> DataFrame:
     """Keep the application running on topics while the log is published; read the alert topic.
 
-    The topics here are folders, so no broker is needed. ``KafkaTopics`` takes their place in a
-    deployment, where the query is never stopped.
+    Pass ``KafkaTopics`` to run against a broker; by default the topics are folders. This query
+    stops once the log is through. ``start_on_topics`` and the ``run`` command go on without end.
     """
-    work = Workspace(spark, "topics")
-    topics = FolderTopics(spark, work.inbox)
+    work = Workspace(spark, "topics", folder)
+    topics = topics or FolderTopics(spark, work.inbox)
     log = read_table(spark, data_dir, "transaction_log")
-    deliveries = iter(Replay(log, "log_offset", topics.path(TRANSACTIONS_TOPIC), pieces=2))
-    next(deliveries)
-    application = Application(spark, work.output, work.progress, HOPPING, topics)
-    query = start_on_topics(application, interval="200 milliseconds")
+    numbered = records.once_per_offset(log).withColumn("sender", F.lit(work.root))
+    query = start_on_topics(_application(work, HOPPING, topics=topics), "200 milliseconds")
     try:
-        query.processAllAvailable()
-        for _ in deliveries:
+        for number, piece in enumerate(consecutive_pieces(numbered, "log_offset", 2)):
+            topics.publish(TRANSACTIONS_TOPIC, piece, number)
+            # The first wait can end on a look at the topic that began before the piece was in it.
+            query.processAllAvailable()
             query.processAllAvailable()
     finally:
         query.stop()
@@ -99,35 +210,39 @@ def broker_fraud_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def requests_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def requests_to_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run everything from single and bulk request bodies to hopping alerts."""
-    work = Workspace(spark, "end-to-end")
+    work = Workspace(spark, "end-to-end", folder)
     single, bulk = (stream_table(spark, data_dir, t) for t in ("request_bodies", "request_batches"))
     application = process_calls(merge_calls(single, bulk), work.output, work.progress, HOPPING)
     return application.tracker.alerts.read()
 
 
-def upsert_inventory_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_inventory_table(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep a table with one row per item up to date from the raw log."""
-    work = Workspace(spark, "inventory-table")
-    job = InventoryTableJob(spark, work.output, work.progress)
+    work = Workspace(spark, "inventory-table", folder)
+    job = InventoryTableJob(spark, work.output, work.progress, wire_clock=LOG_CLOCK)
     for stream in work.replay_records(data_dir, "transaction_log", pieces=3):
         job.run(stream)
     return job.table.read()
 
 
-def resume_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_ledger(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stop a streaming ledger halfway and restart it; no transaction is lost or repeated."""
-    work = Workspace(spark, "streaming-ledger")
+    work = Workspace(spark, "streaming-ledger", folder)
     for stream in work.replay_transactions(data_dir, pieces=2):
         job = LedgerJob(spark, work.output, work.progress)
         job.run(stream)
     return job.ledger.rows.read().select("seq", "item_id", "txn_state", "stock_after")
 
 
-def stream_keyed_fold(spark: SparkSession, data_dir: str, capacity: int = 1000) -> DataFrame:
+def stream_keyed_fold(
+    spark: SparkSession, data_dir: str, capacity: int = 1000, folder: str | None = None
+) -> DataFrame:
     """Run the custom rule of ``keyed_fold`` on a stream, with a restart, to the same result."""
-    work = Workspace(spark, "streaming-fold")
+    work = Workspace(spark, "streaming-fold", folder)
     moves, rule = shelves.shelf_moves(transactions(spark, data_dir)), shelves.shelf_rule(capacity)
     for stream in Replay(moves, "seq", work.inbox, pieces=2):
         job = FoldJob(spark, work.output, work.progress, ["item_id"], ["seq"], rule)
@@ -135,59 +250,69 @@ def stream_keyed_fold(spark: SparkSession, data_dir: str, capacity: int = 1000)
     return shelves.shelf_summary(job.folded.read().withColumnRenamed("state", "shelf"))
 
 
-def resume_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_fraud_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stop hopping detection with windows open and restart it; each alert is raised once."""
-    work = Workspace(spark, "streaming-alerts")
+    work = Workspace(spark, "streaming-alerts", folder)
     for stream in work.replay_transactions(data_dir, "txn_time", pieces=2):
         job = AlertJob(spark, work.output, work.progress, HOPPING)
         job.run(stream)
     return job.tracker.alerts.read().drop("message")
 
 
-def tumbling_rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def tumbling_rejection_counts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep the rejections per item and tumbling window current, before the windows close."""
-    work = Workspace(spark, "running-counts")
+    work = Workspace(spark, "running-counts", folder)
     job = RunningCountsJob(spark, work.output, work.progress, TUMBLING)
     for stream in work.replay_transactions(data_dir, "txn_time"):
         job.run(stream)
-    return job.counts.read()
+    return job.counts()
 
 
-def stream_dual_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dual_window_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Tumbling and hopping alerts from one streaming ledger, closed by a watermark."""
-    work = Workspace(spark, "dual-windows")
+    work = Workspace(spark, "dual-windows", folder)
     job = DualWindowJob(spark, work.output, work.progress, HOPPING)
     for stream in work.replay_transactions(data_dir, "txn_time"):
         job.run(stream)
     return job.alerts()
 
 
-def stream_early_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_early_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Alert at a hopping window's tenth rejection instead of waiting for it to close."""
-    work = Workspace(spark, "early-alerts")
+    work = Workspace(spark, "early-alerts", folder)
     job = EarlyAlertJob(spark, work.output, work.progress, HOPPING)
     for stream in work.replay_transactions(data_dir, "txn_time", "logged_at"):
         job.run(stream)
     return job.alerts.read()
 
 
-def stream_rejection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rejection_sessions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Report each unbroken run of 10 or more rejections once, however long it lasts."""
-    return _monitor_to_the_end(spark, data_dir, RejectionSessionJob)
+    return _monitor_to_the_end(spark, data_dir, RejectionSessionJob, folder)
 
 
-def stream_stockout_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stockout_escalations(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Raise a notice when an item has stayed sold out for an hour, even without traffic."""
-    return _monitor_to_the_end(spark, data_dir, StockoutEscalationJob)
+    return _monitor_to_the_end(spark, data_dir, StockoutEscalationJob, folder)
 
 
 def _monitor_to_the_end(
-    spark: SparkSession, data_dir: str, monitor: type[RejectionSessionJob | StockoutEscalationJob]
+    spark: SparkSession,
+    data_dir: str,
+    monitor: type[RejectionSessionJob | StockoutEscalationJob],
+    folder: str | None,
 ) -> DataFrame:
-    work = Workspace(spark, "monitor")
-    replay = work.replay_transactions(data_dir, "logged_at")
-    job = monitor(spark, work.output, work.progress, lateness=replay.lateness("logged_at"))
-    for stream in replay:
+    work = Workspace(spark, "monitor", folder)
+    job = monitor(spark, work.output, work.progress)
+    for stream in work.replay_transactions(data_dir, "logged_at"):
         job.run(stream)
     job.finish()
-    return job.reports.read()
+    return job.standing()

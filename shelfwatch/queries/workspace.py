@@ -1,12 +1,17 @@
 """What the queries share: their inputs and a place to write."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.plans.ledger import LEDGER_INPUT
+from shelfwatch.sources.folders import Location
 from shelfwatch.sources.replay import Replay
 from shelfwatch.sources.scratch import new_workspace
 from shelfwatch.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of typed, undecided transactions."""
@@ -14,11 +19,17 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Workspace:
-    """Unused ``inbox``, ``output`` and ``progress`` folders for one run of a query."""
+    """The ``inbox``, ``output`` and ``progress`` of one run of a query, inside an unused folder.
+
+    That is the caller's ``folder``, or else a new one in the shared folder, which is logged.
+    """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, folder: str | None):
+        if folder and Location(spark, folder).names():
+            raise ValueError(f"{folder} is not empty")
         self.spark = spark
-        self.root = new_workspace(spark, purpose)
+        self.root = folder or new_workspace(spark, purpose)
+        logger.info("%s writes to %s", purpose, self.root)
         self.inbox = f"{self.root}/inbox"
         self.output = f"{self.root}/output"
         self.progress = f"{self.root}/progress"

@@ -58,6 +58,13 @@ SCHEMAS = {
         "is_fraud": pa.bool_(),
         "reviewed_at": _TIME,
     },
+    "record_corrections": {
+        "correction_id": _INT,
+        "log_offset": _INT,
+        "record_key": _BYTES,
+        "record_value": _BYTES,
+        "corrected_at": _TIME,
+    },
     "events": {
         "event_id": _INT,
         "ts": pa.timestamp("us"),
@@ -207,6 +214,19 @@ class _Maker:
         ]
         return self.records(rows, alerts)
 
+    def corrections(self, log: list[dict]) -> list[dict]:
+        """About three for every offset, sound or not, each with another record's key and value."""
+        offsets = sorted({record["log_offset"] for record in log})
+        return [
+            {
+                **self.random.choice(log[:-400]),
+                "correction_id": 3 * number - 40,
+                "log_offset": self.pick(self.random.choice(offsets), None, 10**9),
+                "corrected_at": START + timedelta(days=DAYS + 1),
+            }
+            for number in range(3 * len(offsets))
+        ]
+
     def request(self, item: int, in_burst: bool, chance: float) -> dict:
         prices = [None, 0.005, 0.125, 2.675, -2.665, 1e-320, 1e16, 1234567890123456.75, 7]
         states = [None, "", " ADD", "ADD\n", "\uff21\uff24\uff24", "aDd", "Shipping"]
@@ -277,6 +297,7 @@ def write(folder: Path, empty: bool = False, seed: int = 5) -> None:
         "events": maker.events(),
         **maker.request_tables(),
     }
+    tables["record_corrections"] = maker.corrections(tables["transaction_log"])
     folder.mkdir(parents=True)
     for name, rows in tables.items():
         maker.random.shuffle(rows)

@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
 EPOCH = datetime(1970, 1, 1)
 CENT = Decimal("0.01")
+HALF_DAY, FULL_DAY = "%d-%m-%Y %I:%M:%S", "%d-%m-%Y %H:%M:%S"
 
 
 def _require(condition: bool) -> None:
@@ -115,22 +116,23 @@ def readable(records: list[dict], read) -> list[dict]:
     return [row for row in decode(records, read) if row["status"] == "ok"]
 
 
-def _written(value) -> str:
+def _written(value, clock: str) -> str:
     if isinstance(value, Decimal):
         return str(value)
     if isinstance(value, datetime):
-        value = value.strftime("%d-%m-%Y %I:%M:%S")
+        value = value.strftime(clock)
     escaped = json.dumps(value, ensure_ascii=False)
     return re.sub(r"(?<=\\u00)[01][a-f]", lambda digits: digits[0].upper(), escaped)
 
 
-def _members(row: dict, **columns: str) -> str:
-    return ",".join(f'"{wire_name}":{_written(row[name])}' for wire_name, name in columns.items())
+def _members(row: dict, clock: str, **columns: str) -> str:
+    return ",".join(f'"{wire}":{_written(row[name], clock)}' for wire, name in columns.items())
 
 
-def transaction_json(row: dict) -> str:
+def transaction_json(row: dict, clock: str) -> str:
     members = _members(
         row,
+        clock,
         itemId="item_id",
         itemName="item_name",
         quantity="quantity",
@@ -143,16 +145,17 @@ def transaction_json(row: dict) -> str:
     return f"{{{members}}}"
 
 
-def inventory_json(row: dict) -> str:
+def inventory_json(row: dict, clock: str) -> str:
     members = _members(
         row,
+        clock,
         itemId="item_id",
         itemName="item_name",
         quantity="stock",
         price="price",
         lastUpdate="txn_time",
     )
-    return f'{{{members},"latestTransaction":{transaction_json(row)}}}'
+    return f'{{{members},"latestTransaction":{transaction_json(row, clock)}}}'
 
 
 def keyed(row: dict, record_json: str) -> dict:
@@ -243,10 +246,15 @@ def replay(rows: list[dict], key: str = "key_item_id", opening: dict | None = No
     return ledger
 
 
-def replay_timed_log(records: list[dict]) -> list[dict]:
+def replay_timed_log(records: list[dict], opening: dict | None = None) -> list[dict]:
     rows = readable(records, TRANSACTION)
     first_timed = next((n for n, row in enumerate(rows) if row["txn_time"]), len(rows))
-    return replay(rows[first_timed:])
+    return replay(rows[first_timed:], opening=opening)
+
+
+def missed_a_window(rejection: dict, hop: timedelta = timedelta(seconds=2)) -> bool:
+    time = rejection["window_time"]
+    return bool(time) and time - (time - EPOCH) % hop + hop <= rejection["clock"]
 
 
 def alerts(ledger: list[dict], size=20, hop=2, grace=0, threshold=10) -> list[dict]:

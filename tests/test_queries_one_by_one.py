@@ -2,21 +2,67 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import localcontext
 from operator import itemgetter
 
+import pytest
+
 from shelfwatch.queries import feeds, ingestion, ledger, streams
 from tests.support import one_by_one as slow
 from tests.support.frames import assert_rows, rows_of
 
+RAW = ("log_offset", "record_key", "record_value", "reason")
+
+
+def unreadable(decoded, *readable):
+    """What a quarantine should hold of some decoded records."""
+    return [{**r, "reason": r["status"]} for r in decoded if r["status"] not in ("ok", *readable)]
+
+
+def refused(judged):
+    return [{**row, "reason": row["outcome"]} for row in judged if row["outcome"] != "accepted"]
 
-def test_ingest_requests(spark, data):
+
+def test_ingest_requests(spark, data, tmp_path, written):
     expected = slow.ingest_single(data.rows("request_bodies"))
-    assert_rows(ingestion.ingest_requests(spark, data.path), expected)
+    assert_rows(ingestion.ingest_requests(spark, data.path, folder=tmp_path), expected)
+    assert_rows(written("quarantine").select("request_id", "body", "reason"), refused(expected))
 
 
-def test_ingest_request_batches(spark, data):
+def test_ingest_request_batches(spark, data, tmp_path, written):
     expected = slow.ingest_bulk(data.rows("request_batches"))
-    assert_rows(ingestion.ingest_request_batches(spark, data.path), expected)
+    assert_rows(ingestion.ingest_request_batches(spark, data.path, folder=tmp_path), expected)
+    kept = written("quarantine")
+    assert_rows(kept.select("batch_id", "element_index", "reason"), refused(expected))
+    whole = [row for row in expected if row["outcome"] == "malformed"]
+    assert_rows(kept.where("reason = 'malformed'").select("batch_id", "body"), whole)
+    elements = rows_of(kept.where("reason not in ('malformed', 'not_reached')"))
+    assert all(row["outcome"] == row["reason"] for row in slow.ingest_single(elements))
+
+
+def test_validate_requests_writes_transactions_and_refusals(spark, data, tmp_path, written):
+    judged = rows_of(ingestion.validate_requests(spark, data.path, folder=tmp_path))
+    sent = {row["request_id"]: row for row in data.rows("stock_requests")}
+    accepted = [
+        {**sent[row["request_id"]], **row, "txn_state": "CREATED"}
+        for row in judged
+        if row["outcome"] == "accepted"
+    ]
+    assert_rows(written("transactions"), accepted)
+    as_sent = [{**row, **sent[row["request_id"]]} for row in refused(judged)]
+    assert_rows(written("quarantine").drop("price"), as_sent)
+
+
+def test_inventory_ledger_quarantines_what_it_skips(spark, data, tmp_path, written):
+    ledger.inventory_ledger(spark, data.path, folder=tmp_path)
+    skipped = [
+        {**row, "reason": "missing_item" if row["item_id"] is None else "quantity_required"}
+        for row in data.rows("stock_transactions")
+        if row["item_id"] is None or slow.is_unquantified(row)
+    ]
+    assert_rows(written("quarantine"), skipped)
+    with pytest.raises(ValueError, match="not empty"):
+        ledger.inventory_ledger(spark, data.path, folder=tmp_path)
 
 
 def test_decode_transactions(spark, data):
@@ -29,42 +75,45 @@ def history_of(data):
 
 
 def test_encode_transactions(spark, data):
-    expected = [slow.keyed(row, slow.transaction_json(row)) for row in history_of(data)]
+    expected = [slow.keyed(row, slow.transaction_json(row, slow.HALF_DAY)) for row in history_of(data)]
     assert_rows(ingestion.encode_transactions(spark, data.path), expected)
 
 
 def test_publish_inventory_records(spark, data):
     decided = slow.replay(history_of(data), "item_id")
-    expected = [slow.keyed(row, slow.inventory_json(row)) for row in decided]
+    expected = [slow.keyed(row, slow.inventory_json(row, slow.FULL_DAY)) for row in decided]
     assert_rows(ledger.publish_inventory_records(spark, data.path), expected)
 
 
 def test_publish_rejection_records(spark, data):
     rejected = [r for r in slow.replay(history_of(data), "item_id") if r["txn_state"] == "REJECTED"]
-    expected = [slow.keyed(row, slow.transaction_json(row)) for row in rejected]
+    expected = [slow.keyed(row, slow.transaction_json(row, slow.FULL_DAY)) for row in rejected]
     assert_rows(ledger.publish_rejection_records(spark, data.path), expected)
 
 
-def test_consume_inventory_feed(spark, data):
+def test_consume_inventory_feed(spark, data, tmp_path, written):
     expected = slow.decode(data.rows("inventory_feed"), slow.INVENTORY)
     for row in expected:
         if nested := row["latest_transaction"]:
             row["request_type"], row["txn_state"] = nested["request_type"], nested["txn_state"]
             row["txn_quantity"] = nested["quantity"]
-    assert_rows(feeds.consume_inventory_feed(spark, data.path), expected)
+    assert_rows(feeds.consume_inventory_feed(spark, data.path, folder=tmp_path), expected)
+    assert_rows(written("quarantine").select(*RAW), unreadable(expected, "empty"))
 
 
-def test_consume_rejected_feed(spark, data):
+def test_consume_rejected_feed(spark, data, tmp_path, written):
     expected = slow.decode(data.rows("rejected_feed"), slow.TRANSACTION)
-    assert_rows(feeds.consume_rejected_feed(spark, data.path), expected)
+    assert_rows(feeds.consume_rejected_feed(spark, data.path, folder=tmp_path), expected)
+    assert_rows(written("quarantine").select(*RAW), unreadable(expected))
 
 
-def test_consume_alert_feed(spark, data):
+def test_consume_alert_feed(spark, data, tmp_path, written):
     expected = slow.decode(data.rows("alert_feed"), slow.ALERT)
-    assert_rows(feeds.consume_alert_feed(spark, data.path), expected)
+    assert_rows(feeds.consume_alert_feed(spark, data.path, folder=tmp_path), expected)
+    assert_rows(written("quarantine").select(*RAW), unreadable(expected))
 
 
-def test_archive_transaction_log(spark, data):
+def test_archive_transaction_log(spark, data, tmp_path, written):
     groups = defaultdict(list)
     for row in slow.readable(data.rows("transaction_log"), slow.TRANSACTION):
         groups[row["logged_at"].date(), row["request_type"] or "NONE"].append(row)
@@ -80,12 +129,16 @@ def test_archive_transaction_log(spark, data):
         }
         for (day, kind), rows in groups.items()
     ]
-    assert_rows(feeds.archive_transaction_log(spark, data.path), expected)
+    assert_rows(feeds.archive_transaction_log(spark, data.path, folder=tmp_path), expected)
+    decoded = slow.decode(data.rows("transaction_log"), slow.TRANSACTION)
+    assert_rows(written("quarantine").select(*RAW), unreadable(decoded))
 
 
-def test_merge_inventory_feed(spark, data):
+def test_merge_inventory_feed(spark, data, tmp_path, written):
     expected = slow.mirror(data.rows("inventory_feed")).values()
-    assert_rows(feeds.merge_inventory_feed(spark, data.path), list(expected))
+    assert_rows(feeds.merge_inventory_feed(spark, data.path, folder=tmp_path), list(expected))
+    decoded = slow.decode(data.rows("inventory_feed"), slow.INVENTORY)
+    assert_rows(written("quarantine").select(*RAW), unreadable(decoded, "empty"))
 
 
 def test_restore_stock_from_feed(spark, data):
@@ -236,17 +289,149 @@ def test_broker_fraud_job(spark, data):
     assert_rows(streams.broker_fraud_job(spark, data.path), expected)
 
 
-def test_switch_window_rule_restart(spark, data):
-    """Some moment divides the windows: tumbling alerts up to it and hopping ones after it."""
+def test_switch_window_rule_restart(spark, data, tmp_path):
+    """The clock after the first delivery divides the windows: tumbling up to it, then hopping."""
     decided = slow.replay_timed_log(data.rows("transaction_log"))
-    result = streams.switch_window_rule_restart(spark, data.path)
-    second_run = [row["window_end"] for row in rows_of(result) if row["run"] == 1]
-    switch = min(second_run, default=slow.EPOCH)
-    before = [a | {"run": 0} for a in slow.alerts(decided, hop=20) if a["window_end"] < switch]
-    after = [a | {"run": 1} for a in slow.alerts(decided) if a["window_end"] >= switch]
+    result = streams.switch_window_rule_restart(spark, data.path, folder=tmp_path)
+    delivered = {row["log_offset"] for row in rows_of(spark.read.parquet(f"{tmp_path}/inbox/batch=0"))}
+    clocks = (row["clock"] for row in decided if row["log_offset"] in delivered and row["clock"])
+    switch = max(clocks, default=slow.EPOCH)
+    before = [a | {"run": 0} for a in slow.alerts(decided, hop=20) if a["window_end"] <= switch]
+    after = [a | {"run": 1} for a in slow.alerts(decided) if a["window_end"] > switch]
     assert_rows(result, before + after)
 
 
+def test_catch_up_fraud_job(spark, data):
+    log = slow.decode(data.rows("transaction_log"), slow.TRANSACTION)
+    decided = slow.replay_timed_log(data.rows("transaction_log"))
+    ends = [alert["window_end"] for alert in slow.alerts(decided)]
+    bound, expected, clock, raised = max(1, -(-len(log) // 5)), [], None, 0
+    for start in range(0, len(log), bound):
+        taken = log[start : start + bound]
+        first, last = taken[0]["log_offset"], taken[-1]["log_offset"]
+        updates = [row for row in decided if first <= row["log_offset"] <= last]
+        rejected = [row for row in updates if row["txn_state"] == "REJECTED"]
+        clock = updates[-1]["clock"] if updates else clock
+        before, raised = raised, sum(end <= clock for end in ends if clock)
+        expected.append(
+            {
+                "commit_no": len(expected) + 1,
+                "first_offset": first,
+                "last_offset": last,
+                "record_count": len(taken),
+                "backlog": len(log) - start - len(taken),
+                "unreadable_count": len(unreadable(taken)),
+                "skipped_count": len(taken) - len(unreadable(taken)) - len(updates),
+                "update_count": len(updates),
+                "rejected_count": len(rejected),
+                "late_count": sum(map(slow.missed_a_window, rejected)),
+                "alert_count": raised - before,
+                "stream_time": clock,
+            }
+        )
+    result = streams.catch_up_fraud_job(spark, data.path)
+    assert_rows(result, expected)
+    assert not expected or result.columns == list(expected[0])
+
+
+def outcome_of(record):
+    if record["status"] != "ok":
+        return record["status"]
+    if record["key_item_id"] is None:
+        return "keyless"
+    return "unquantified" if slow.is_unquantified(record) else "replayed"
+
+
+def bad_offsets(log):
+    return [row["log_offset"] for row in log if outcome_of(row) not in ("keyless", "replayed")]
+
+
+def test_strict_ledger_job(spark, data):
+    log = slow.decode(data.rows("transaction_log"), slow.TRANSACTION)
+    decided = {row["log_offset"]: row for row in slow.replay([r for r in log if r["status"] == "ok"])}
+    halt = min(bad_offsets(log), default=2**63)
+    expected = [
+        {
+            **decided.get(offset := row["log_offset"], {}),
+            "log_offset": offset,
+            "phase": "strict" if offset < halt else "failed" if offset == halt else "resumed",
+            "outcome": outcome_of(row),
+            "key_item_id": row["key_item_id"],
+        }
+        for row in log
+    ]
+    assert_rows(streams.strict_ledger_job(spark, data.path), expected)
+
+
+def test_reprocess_quarantine(spark, data):
+    log = slow.decode(data.rows("transaction_log"), slow.TRANSACTION)
+    stocks = {r["key"]: r["stock"] for r in slow.replay([r for r in log if r["status"] == "ok"])}
+    held, resolved, expected = set(bad_offsets(log)), set(), []
+    for entered in sorted(data.rows("record_corrections"), key=itemgetter("correction_id")):
+        [row] = slow.decode([entered], slow.TRANSACTION)
+        if row["log_offset"] not in held:
+            found = {"outcome": "not_quarantined"}
+        elif row["log_offset"] in resolved:
+            found = {"outcome": "duplicate"}
+        elif outcome_of(row) != "replayed":
+            found = {"outcome": "invalid"}
+        else:
+            resolved.add(row["log_offset"])
+            item = row["key_item_id"]
+            found = {**row, "outcome": "applied", "item_id": item, "stock_before": stocks.get(item, 0)}
+            stocks[item], found["txn_state"] = slow.step(found["stock_before"], row)
+            found["stock_after"] = stocks[item]
+        expected.append(entered | found)
+    assert_rows(streams.reprocess_quarantine(spark, data.path), expected)
+
+
+def test_restore_fraud_job(spark, data):
+    opening = {k: row["stock"] or 0 for k, row in slow.mirror(data.rows("inventory_feed")).items()}
+    decided = slow.replay_timed_log(data.rows("transaction_log"), opening)
+    updates = Counter(row["key"] for row in decided)
+    rejections = Counter(row["key"] for row in decided if row["txn_state"] == "REJECTED")
+    alerts = Counter(alert["item_id"] for alert in slow.alerts(decided))
+    expected = [
+        {
+            "item_id": item,
+            "restored": item in opening,
+            "opening_stock": opening.get(item, 0),
+            "closing_stock": stock,
+            "update_count": updates[item],
+            "rejected_count": rejections[item],
+            "alert_count": alerts[item],
+        }
+        for item, stock in (opening | {row["key"]: row["stock"] for row in decided}).items()
+    ]
+    assert_rows(streams.restore_fraud_job(spark, data.path), expected)
+
+
+@pytest.mark.data("awkward", "sf0.001")
+def test_stock_lot_costs(spark, data):
+    lots_of, expected = defaultdict(list), []
+    with localcontext(prec=60):
+        for row in slow.replay(history_of(data), "item_id"):
+            lots, cost = lots_of[row["item_id"]], 0
+            change = max(row["stock"], 0) - sum(units for _, units, _ in lots)
+            if change > 0:
+                lots.append((row["seq"], change, row["price"] or 0))
+            while change < 0:
+                seq, units, price = lots.pop(0)
+                cost += min(units, -change) * price
+                change += units
+                if change > 0:
+                    lots.insert(0, (seq, change, price))
+            figures = {
+                "stock_after": row["stock"],
+                "cost": cost,
+                "lot_count": len(lots),
+                "stock_value": sum(units * price for _, units, price in lots),
+                "oldest_lot_seq": lots[0][0] if lots else None,
+            }
+            expected.append(row | figures)
+    assert_rows(ledger.stock_lot_costs(spark, data.path), expected)
+
+
 def test_requests_to_alerts(spark, data):
     single = slow.ingest_single(data.rows("request_bodies"))
     bulk = slow.ingest_bulk(data.rows("request_batches"))
