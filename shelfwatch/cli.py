@@ -1,21 +1,28 @@
 """Stock ledgers and fraud alerts from the command line.
 
-``submit``, ``run`` and ``tail`` share a home folder, which holds their topics, tables and progress.
-Each handles what has arrived since it last ran and stops, unless ``--every`` keeps it going.
+``submit``, ``run``, ``correct`` and ``tail`` share a home folder for their topics, tables and
+progress. Each handles what has arrived since it last ran and stops, unless ``--every`` is given.
 """
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfwatch.functions.times import WireClock
+from shelfwatch.jobs.corrections import Corrections
+from shelfwatch.jobs.inventory_mirror import InventoryMirror
+from shelfwatch.operators.partitions import partition_keys
 from shelfwatch.operators.windows import HOPPING, WindowRule
 from shelfwatch.plans import records
 from shelfwatch.queries import alerts, feeds, ingestion, ledger, reports, streams
 from shelfwatch.session import build_session
 from shelfwatch.sources import topics
 from shelfwatch.sources.calls import stream_call_files
+from shelfwatch.sources.tables import SCHEMAS
 from shelfwatch.streaming.application import Application, start_on_topics
 from shelfwatch.streaming.ingestion import CallGateway
 from shelfwatch.streaming.job import trigger_for
@@ -23,6 +30,8 @@ from shelfwatch.streaming.job import trigger_for
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("shelfwatch").setLevel(logging.INFO)
     options.command(options)
 
 
@@ -45,44 +54,54 @@ def submit(options: argparse.Namespace) -> None:
         f"{options.home}/progress/gateway",
         _topics(spark, options),
         options.spacing,
-        options.twelve_hour,
+        options.wire_clock.reads_twelve_hour,
     )
     gateway.start(stream_call_files(spark, options.calls), options.every).awaitTermination()
 
 
 def run(options: argparse.Namespace) -> None:
     """Decide the published transactions; publish inventory updates, rejections and alerts."""
-    rule = None
-    if options.window != "none":
-        hop = options.size if options.window == "tumbling" else options.hop
-        rule = WindowRule(options.size, hop, options.grace, options.threshold)
-    spark = build_session()
-    application = Application(
-        spark,
-        f"{options.home}/application",
-        f"{options.home}/progress/application",
-        rule,
-        _topics(spark, options),
-        reads_twelve_hour=options.twelve_hour,
-        writes_twelve_hour=options.twelve_hour,
-    )
+    application = _application(options, max_records=options.max_records, strict=options.strict)
+    if options.seed_from and not application.has_state():
+        spark, twelve_hour = application.spark, options.wire_clock.writes_twelve_hour
+        mirror = InventoryMirror(spark, f"{options.home}/seed", twelve_hour)
+        mirror.load(spark.read.parquet(options.seed_from))
+        application.seed(mirror.stocks())
     start_on_topics(application, options.every).awaitTermination()
     print(f"{application.updates_passed()} inventory updates so far")
 
 
+def correct(options: argparse.Namespace) -> None:
+    """Decide corrected versions of quarantined records, while ``run`` is stopped."""
+    application = _application(options)
+    reader = application.spark.read.schema(SCHEMAS["record_corrections"])
+    corrections = Corrections(application)
+    corrections.apply(reader.parquet(options.corrections))
+    for outcome, count in sorted(corrections.judged.read().groupBy("outcome").count().collect()):
+        print(f"{count} corrections {outcome} so far")
+
+
 def tail(options: argparse.Namespace) -> None:
-    """Print the records of a topic that have not been shown yet."""
-    spark = build_session()
+    """Print every record of a topic that has not been shown yet, as a line of JSON."""
+    clock = options.wire_clock
     layout = {
-        topics.INVENTORY_TOPIC: records.inventory_layout(options.twelve_hour),
+        topics.TRANSACTIONS_TOPIC: records.transaction_layout(clock.reads_twelve_hour),
+        topics.INVENTORY_TOPIC: records.inventory_layout(clock.writes_twelve_hour),
+        topics.REJECTIONS_TOPIC: records.transaction_layout(clock.writes_twelve_hour),
         topics.ALERTS_TOPIC: records.ALERT,
-    }.get(options.topic, records.transaction_layout(options.twelve_hour))
-    decoded = records.decode_records(_topics(spark, options).subscribe(options.topic), layout)
+    }[options.topic]
+
+    def show(batch: DataFrame, _: int) -> None:
+        """The lines are fetched a partition at a time, so a batch of any size can be printed."""
+        decoded = records.decode_records(batch, layout).drop("record_key", "record_value")
+        in_order = decoded.orderBy(*partition_keys(decoded), "log_offset")
+        for (line,) in in_order.select(F.to_json(F.struct("*"))).toLocalIterator():
+            print(line, flush=True)
+
     (
-        decoded.drop("record_key", "record_value")
-        .writeStream.foreachBatch(
-            lambda batch, _: batch.orderBy("log_offset").show(options.rows, truncate=False)
-        )
+        _topics(build_session(), options)
+        .subscribe(options.topic)
+        .writeStream.foreachBatch(show)
         .option("checkpointLocation", f"{options.home}/progress/tail/{options.topic}")
         .trigger(**trigger_for(options.every))
         .start()
@@ -92,7 +111,10 @@ def tail(options: argparse.Namespace) -> None:
 
 def query(options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
-    result = catalog()[options.name](build_session(), options.data)
+    function = catalog()[options.name]
+    writes = "folder" in inspect.signature(function).parameters
+    settings = {"folder": options.folder} if writes else {}
+    result = function(build_session(), options.data, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -105,6 +127,23 @@ def queries(_: argparse.Namespace) -> None:
     print("\n".join(f"{name:<29}{purpose}" for name, purpose in purposes.items()))
 
 
+def _application(options: argparse.Namespace, **settings) -> Application:
+    rule = None
+    if options.window != "none":
+        hop = options.size if options.window == "tumbling" else options.hop
+        rule = WindowRule(options.size, hop, options.grace, options.threshold)
+    spark = build_session()
+    return Application(
+        spark,
+        f"{options.home}/application",
+        f"{options.home}/progress/application",
+        rule,
+        _topics(spark, options),
+        wire_clock=options.wire_clock,
+        **settings,
+    )
+
+
 def _topics(spark: SparkSession, options: argparse.Namespace) -> topics.Topics:
     if options.kafka:
         settings = dict(setting.split("=", 1) for setting in options.kafka_option)
@@ -127,27 +166,40 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--kafka", metavar="SERVERS", help="keep the topics on these Kafka servers")
     live.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE")
     live.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. every "10 seconds"')
-    live.add_argument("--twelve-hour", action="store_true", help="use the lossy 12-hour wire time")
-    printing = argparse.ArgumentParser(add_help=False)
-    printing.add_argument("--rows", type=int, default=50, help="rows to print at a time")
+    live.add_argument(
+        "--wire-clock",
+        type=WireClock,
+        default=WireClock.FULL_DAY,
+        metavar="|".join(clock.value for clock in WireClock),
+        help="the clock of times in transactions and in the feeds; 12h loses the afternoon",
+    )
 
     submitting = add(submit, live)
     submitting.add_argument("calls", help="folder with one request, or one array of them, per file")
     submitting.add_argument("--spacing", type=int, default=0, help="seconds between array elements")
 
-    running = add(run, live)
-    running.add_argument("--window", choices=("hopping", "tumbling", "none"), default="hopping")
+    windows = argparse.ArgumentParser(add_help=False)
+    windows.add_argument("--window", choices=("hopping", "tumbling", "none"), default="hopping")
     for setting in ("size", "hop", "grace"):
         default = getattr(HOPPING, setting)
-        running.add_argument(f"--{setting}", type=int, default=default, metavar="SECONDS")
-    running.add_argument("--threshold", type=int, default=HOPPING.threshold, metavar="REJECTIONS")
+        windows.add_argument(f"--{setting}", type=int, default=default, metavar="SECONDS")
+    windows.add_argument("--threshold", type=int, default=HOPPING.threshold, metavar="REJECTIONS")
+
+    running = add(run, live, windows)
+    running.add_argument("--max-records", type=int, help="publish after at most so many records")
+    running.add_argument("--strict", action="store_true", help="stop at the first bad record")
+    running.add_argument("--seed-from", metavar="FEED", help="folder of inventory records to start from")
+
+    add(correct, live, windows).add_argument("corrections", help="Parquet table of corrections")
 
-    add(tail, live, printing).add_argument("topic", choices=topics.ALL_TOPICS)
+    add(tail, live).add_argument("topic", choices=topics.ALL_TOPICS)
 
-    querying = add(query, printing)
+    querying = add(query)
     querying.add_argument("name", choices=catalog(), metavar="name")
     querying.add_argument("data", help="folder with the Parquet tables")
     querying.add_argument("--output", help="write the result to this new folder instead")
+    querying.add_argument("--rows", type=int, default=50, help="rows of the result to print")
+    querying.add_argument("--folder", help="unused folder for what the query writes on its way")
 
     add(queries)
     return parser

@@ -4,6 +4,10 @@ import json
 import os
 
 from shelfwatch.cli import main
+from shelfwatch.plans import records
+from shelfwatch.sources.topics import ALERTS_TOPIC, TRANSACTIONS_TOPIC, FolderTopics
+from tests.support.deployment import as_log
+from tests.support.scenarios import add, history, ship
 
 NOON = 1_704_110_400
 
@@ -32,7 +36,14 @@ def test_request_files_become_alerts_over_two_runs(spark, tmp_path, capsys):
     write_call(calls / "burst.json", json.dumps([request(5, "shipping", 30)] * 12), 2)
     shown = process_and_show("inventory")
     assert "13 inventory updates so far" in shown
-    assert "{5, NULL, 30, 2.67, NULL, 2024-01-01 12:00:13, REJECTED, SHIPPING}" in shown
+    assert json.loads(shown.splitlines()[-1])["latest_transaction"] == {
+        "item_id": 5,
+        "quantity": 30,
+        "price": 2.67,
+        "txn_time": "2024-01-01T12:00:13.000Z",
+        "txn_state": "REJECTED",
+        "request_type": "SHIPPING",
+    }
 
     write_call(calls / "later.json", json.dumps(request(6, "SHIPPING", 1)), 20)
     assert "itemId 5 Count 11" in process_and_show("potential-fraud-alert")
@@ -40,6 +51,36 @@ def test_request_files_become_alerts_over_two_runs(spark, tmp_path, capsys):
     assert refused.call_id.endswith("broken.json") and refused.reason == "malformed"
 
 
+def test_tail_prints_every_record_once(spark, tmp_path, capsys):
+    alerts = spark.range(120).selectExpr(
+        "id as log_offset", "id % 7 as item_id", "10L as rejected_count", "'too many' as message"
+    )
+    encoded = records.encode_records(alerts, records.ALERT, ["log_offset"])
+    FolderTopics(spark, f"{tmp_path}/topics").publish(ALERTS_TOPIC, encoded, 0)
+    for expected in (range(120), ()):
+        main(["tail", ALERTS_TOPIC, "--home", str(tmp_path)])
+        lines = capsys.readouterr().out.splitlines()
+        assert [json.loads(line)["log_offset"] for line in lines] == list(expected)
+
+
+def test_a_seeded_run_in_small_commits_takes_a_correction(spark, tmp_path, capsys):
+    update = """cast('{"quantity":40}' as binary) as record_value"""
+    as_log(history(spark, [add(5, 1)])).selectExpr("* except (record_value)", update).write.parquet(
+        f"{tmp_path}/feed"
+    )
+    log = as_log(history(spark, [ship(5, None), ship(5, 30)]))
+    FolderTopics(spark, f"{tmp_path}/topics").publish(TRANSACTIONS_TOPIC, log, 0)
+    entered = as_log(history(spark, [ship(5, 7)])).selectExpr("*", "1L as correction_id")
+    entered.write.parquet(f"{tmp_path}/entered")
+
+    options = ["--home", str(tmp_path), "--window", "none"]
+    main(["run", "--seed-from", f"{tmp_path}/feed", "--max-records", "1", *options])
+    main(["correct", f"{tmp_path}/entered", *options])
+    assert "1 corrections applied" in capsys.readouterr().out
+    main(["tail", "inventory", *options[:2]])
+    assert [json.loads(line)["stock"] for line in capsys.readouterr().out.splitlines()] == [10, 3]
+
+
 def test_queries_are_listed_and_run(spark, data, tmp_path, capsys):
     main(["queries"])
     assert "convert_wire_times" in capsys.readouterr().out
