@@ -20,7 +20,9 @@ KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 
 _CODES = 128
 _BEFORE_FIRST = ord("^")
-_SMOOTHING = 20.0
+
+# Samples never show all spellings, so this share of a chain ignores the character before.
+_BACKOFF = 0.2
 
 # Words that names in source code, settings and paths are commonly made of.
 _IDENTIFIER_WORDS = """
@@ -42,17 +44,20 @@ _IDENTIFIER_WORDS = """
 
 @dataclass(frozen=True)
 class SecretModel:
-    """For ASCII codes ``a`` then ``b``, at ``a * 128 + b``: how much likelier in a random string."""
+    """For ASCII codes ``a`` then ``b``, at ``a * 128 + b``: the log-ratio of the two chains."""
 
     log_ratios: np.ndarray
 
-    def score(self, candidate: Column) -> Column:
-        """The log-likelihood ratio per character of a non-empty string over ``ALPHABET``."""
-        # One literal string is folded into a constant; a literal array takes a call per element.
+    def table(self) -> Column:
+        """The ratios as an array. One string is folded into a constant, and is quick to send."""
         listed = ",".join(f"{ratio:.4g}" for ratio in self.log_ratios)
-        table = F.split(F.lit(listed), ",").cast("array<double>")
-        total = F.aggregate(_transitions(candidate), F.lit(0.0), lambda so_far, n: so_far + table[n])
-        return total / F.length(candidate)
+        return F.split(F.lit(listed), ",").cast("array<double>")
+
+
+def mean_log_ratio(candidate: Column, table: Column) -> Column:
+    """The score of a non-empty string over ``ALPHABET`` by a model's ``table``."""
+    total = F.aggregate(_transitions(candidate), F.lit(0.0), lambda so_far, n: so_far + table[n])
+    return total / F.length(candidate)
 
 
 def train_secret_model(
@@ -110,7 +115,7 @@ def _log_chain(counts: np.ndarray) -> np.ndarray:
     used = [ord(character) for character in ALPHABET]
     following = counts[:, used]
     overall = (following.sum(axis=0) + 1) / (following.sum() + len(used))
-    smoothed = following + _SMOOTHING * overall
+    smoothed = following + (1 + _BACKOFF * following.sum(axis=1, keepdims=True)) * overall
     chain = np.zeros_like(counts)
     chain[:, used] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     return chain
@@ -142,6 +147,7 @@ def _identifiers(spark: SparkSession, count: int) -> DataFrame:
         F.concat_ws("-", *words[1:], day),
         F.concat_ws("-", *capitalised[1:]),
         F.concat_ws("/", F.lit(""), words[0], F.concat(F.lit("v"), draw(5, 4)), *words[1:]),
+        F.repeat(F.substring(F.lit(ALPHABET), draw(6, len(ALPHABET)) + 1, 1), 8),
     )
     return spark.range(count).select(F.explode(F.array(*styles)).alias("sample"))
 

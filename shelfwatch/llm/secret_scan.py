@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.array_expressions import let, located_matches, scan_before
 from shelfwatch.llm.frames import text_or_empty
-from shelfwatch.llm.secret_model import KEY_CHARACTER, SecretModel
+from shelfwatch.llm.secret_model import KEY_CHARACTER, SecretModel, mean_log_ratio
 
 
 class KnownForm(NamedTuple):
@@ -50,11 +50,17 @@ def find_secrets(
 
     A null or empty text has none. Every row stays, and a column of that name is replaced.
     """
-    return docs.withColumn("secrets", _secrets(text_or_empty(text_col), model, min_length, min_score))
+    found = _secrets(text_or_empty(text_col), model, min_length, min_score)
+    return docs.withColumn("secrets", found)
 
 
 def mask_secrets(
-    docs: DataFrame, model: SecretModel, *, text_col: str = "text", mask: str = "[SECRET]", **options
+    docs: DataFrame,
+    model: SecretModel,
+    *,
+    text_col: str = "text",
+    mask: str = "[SECRET]",
+    **options,
 ) -> DataFrame:
     """Replace each secret that ``find_secrets`` reports by ``mask``, and change nothing else.
 
@@ -75,13 +81,13 @@ def mask_secrets(
 def _secrets(text: Column, model: SecretModel, min_length: int, min_score: float) -> Column:
     forms = [*KNOWN_FORMS, KnownForm(RANDOM, f"{KEY_CHARACTER}{{{min_length},}}")]
 
-    def findings(whole: Column, rank: int, form: KnownForm) -> Column:
+    def findings(bound: Column, rank: int, form: KnownForm) -> Column:
         def value_length(match: Column) -> Column:
             return F.length(F.regexp_extract(match["content"], form.pattern, form.value_group))
 
         def is_secret(match: Column) -> Column:
             if form.kind == RANDOM:
-                return model.score(match["content"]) >= min_score
+                return mean_log_ratio(match["content"], bound["table"]) >= min_score
             return value_length(match) >= form.min_value_length
 
         def finding(match: Column) -> Column:
@@ -94,15 +100,15 @@ def _secrets(text: Column, model: SecretModel, min_length: int, min_score: float
                 (end - value_length(match)).alias("value_start"),
             )
 
-        return F.transform(F.filter(located_matches(whole, form.pattern), is_secret), finding)
+        matches = located_matches(bound["text"], form.pattern)
+        return F.transform(F.filter(matches, is_secret), finding)
 
-    def all_findings(whole: Column) -> Column:
-        return F.sort_array(F.concat(*(findings(whole, *ranked) for ranked in enumerate(forms))))
+    def all_findings(bound: Column) -> Column:
+        return F.sort_array(F.concat(*(findings(bound, *ranked) for ranked in enumerate(forms))))
 
     fields = ("kind", "start", "end", "value_start")
-    return F.transform(
-        let(text, all_findings), lambda found: F.struct(*(found[f].alias(f) for f in fields))
-    )
+    in_order = let(F.struct(text.alias("text"), model.table().alias("table")), all_findings)
+    return F.transform(in_order, lambda found: F.struct(*(found[f].alias(f) for f in fields)))
 
 
 def _masked(text: Column, secrets: Column, mask: str) -> Column:
@@ -126,7 +132,7 @@ def _masked(text: Column, secrets: Column, mask: str) -> Column:
         )
         return let(parts, lambda bound: rebuild(bound["characters"], spans, bound["covered_to"]))
 
-    values = F.transform(
-        secrets, lambda found: F.struct(found["value_start"].alias("start"), found["end"].alias("end"))
-    )
-    return let(F.sort_array(values), with_spans)
+    def value_span(found: Column) -> Column:
+        return F.struct(found["value_start"].alias("start"), found["end"].alias("end"))
+
+    return let(F.sort_array(F.transform(secrets, value_span)), with_spans)
