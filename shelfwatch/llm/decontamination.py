@@ -11,12 +11,13 @@ smallest of its window of ``w`` with a chance of at least ``q / (q + w - 1)``. N
 the document's length. Every collision is then checked on the full sets.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.frames import annotate, runs, text_or_empty, unused_name
@@ -31,6 +32,8 @@ from shelfwatch.llm.words import (
     shingles,
     shortened,
 )
+from shelfwatch.operators.lookup import lookup
+from shelfwatch.sources.scratch import materialize
 
 
 def find_benchmark_items(
@@ -49,8 +52,8 @@ def find_benchmark_items(
 
     Containment is the share of an item's distinct shingles that the whole document has, with case
     and punctuation ignored. No item below ``threshold`` is reported, and one right at it is found
-    with a chance of ``recall``. Items travel to the documents in blocks of about ``block_bytes``
-    of text, each with its own index; documents are read once and never shuffled.
+    with a chance of ``recall``. Up to ``block_bytes`` of items travel to the documents, which are
+    read once and not shuffled. More items take one pass over the documents per block, and a join.
 
     Null texts are empty. An item with fewer words than ``shingle_words`` proves nothing and is
     never found. A repeated item counts once, and one without an id is reported with a null id.
@@ -64,18 +67,38 @@ def find_benchmark_items(
     blocks = ceil(size / block_bytes)
     kind = f"array<struct<item_id: {dict(items.dtypes)['item_id']}, containment: double>>"
 
-    names = [unused_name(docs, f"leaked_in_block_{block}") for block in range(blocks)]
-    for block, name in enumerate(names):
+    def search(rows: DataFrame, text: Column, block: int) -> DataFrame:
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         index = ItemIndex(table, shingle_words, threshold, recall)
-        search = partial(_search_as, name, index)
-        docs = annotate(docs, text_or_empty(text_col), f"{name} {kind}", search)
-    leaked = F.sort_array(reduce(F.array_union, map(F.col, names)))
-    return docs.withColumns({"leaked_items": leaked, "contaminated": F.size(leaked) > 0}).drop(*names)
+        return annotate(rows, text, f"leaked_items {kind}", index.search)
 
+    text = text_or_empty(text_col)
+    if blocks == 1:
+        found = search(docs, text, 0)
+    else:
+        found = _search_in_turn(docs, text, [partial(search, block=n) for n in range(blocks)])
+    leaked = F.sort_array(F.array_distinct("leaked_items"))
+    return found.withColumns({"leaked_items": leaked, "contaminated": F.size(leaked) > 0})
 
-def _search_as(name: str, index: "ItemIndex", texts: pa.Array) -> dict:
-    return {name: index.search(texts)}
+
+def _search_in_turn(
+    docs: DataFrame, text: Column, searches: list[Callable[[DataFrame, Column], DataFrame]]
+) -> DataFrame:
+    """Store each search's hits under the digest of their text, and join them all back."""
+    digest, listed = unused_name(docs, "digest"), unused_name(docs, "listed")
+    hits = (
+        search(docs.select(text.alias("text")), F.col("text"))
+        .where(F.size("leaked_items") > 0)
+        .select(F.sha2("text", 256).alias(digest), F.explode("leaked_items").alias("item"))
+        for search in searches
+    )
+    stored = reduce(DataFrame.union, map(materialize, hits))
+    by_text = stored.groupBy(digest).agg(F.collect_set("item").alias(listed))
+    return (
+        lookup(docs.withColumn(digest, F.sha2(text, 256)), by_text, [digest], "left")
+        .withColumn("leaked_items", F.coalesce(listed, F.array()))
+        .drop(digest, listed)
+    )
 
 
 class ItemIndex:
@@ -92,11 +115,11 @@ class ItemIndex:
             for value in np.unique(size_class[size_class > 0])
         ]
 
-    def search(self, texts: pa.Array) -> list[list[tuple]]:
+    def search(self, texts: pa.Array) -> dict:
         """The id and containment of the items in each text."""
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
         if not self._partitions:
-            return found
+            return {"leaked_items": found}
         in_order = self._shingles(texts)
         collisions = [partition.collisions(in_order) for partition in self._partitions]
         doc, item = np.divmod(np.unique(np.concatenate(collisions)), len(self._sets))
@@ -109,7 +132,7 @@ class ItemIndex:
                 for candidate, share in zip(candidates, (held / wanted.counts).tolist())
                 if share >= self._threshold
             ]
-        return found
+        return {"leaked_items": found}
 
     def _shingles(self, texts: pa.Array) -> Ragged:
         return shingles(plain_words(texts).hashes(), self._shingle_words)
