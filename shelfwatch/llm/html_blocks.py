@@ -20,7 +20,9 @@ _UNREAD_TAGS = frozenset(
     """audio button canvas datalist iframe noscript object script select style svg template
     textarea title video""".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 
 # An element that a page may leave open: the elements that its start ends, and where that stops.
 _IMPLIED_ENDS = {
@@ -36,7 +38,8 @@ _IMPLIED_ENDS = {
 # What marks the furniture around an article: tags, ARIA roles, and words in classes and ids.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb

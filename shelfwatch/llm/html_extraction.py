@@ -78,8 +78,9 @@ def main_text(html: str, threshold: float) -> str:
 
     needed, blocks = threshold * max(score.values()), page.blocks
     chosen = [n for n, block in enumerate(blocks) if 0 < needed <= score[path_of[block.element]]]
-    if chosen and (first := chosen[0]) and blocks[first].element.tag not in HEADINGS:
-        chosen[:0] = [first - 1] if blocks[first - 1].element.tag == "h1" else []
+    if chosen and (first := chosen[0]) and blocks[first - 1].element.tag == "h1":
+        if blocks[first].element.tag not in HEADINGS:
+            chosen.insert(0, first - 1)
     return "\n".join(blocks[n].text for n in chosen)
 
 
@@ -118,5 +119,6 @@ def _smooth(values: dict[_TagPath, float]) -> dict[_TagPath, float]:
         reaching = values[path] * (1 if path.same_region else _OUTWARDS)
         values[path.parent] = max(values[path.parent], reaching)
     for path in below_root:
-        values[path] = max(values[path], values[path.parent] * (1 if path.same_region else _INWARDS))
+        reaching = values[path.parent] * (1 if path.same_region else _INWARDS)
+        values[path] = max(values[path], reaching)
     return values

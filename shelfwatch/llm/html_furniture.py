@@ -1,4 +1,4 @@
-"""What a page's own structure says about its blocks: which are furniture, and where its article is."""
+"""What a page's own structure says: which blocks are furniture, and where its article is."""
 
 from collections import Counter
 from collections.abc import Callable, Iterable
@@ -108,7 +108,8 @@ def _remarks(blocks: list[Block]) -> set[Element]:
                 continued.add(around)
     boxes = [box for box in opening if box and box.tag in ("div", "section", "article")]
     signed = {box for box in boxes if box in continued and _is_byline(opening[box])}
-    alike, alike_signed = (Counter((box.parent, box.step) for box in some) for some in (boxes, signed))
+    alike = Counter((box.parent, box.step) for box in boxes)
+    alike_signed = Counter((box.parent, box.step) for box in signed)
     fewest = {box: 3 if box.step == box.tag else 2 for box in signed}
     return {
         box

@@ -40,8 +40,17 @@ def _gap(words: int) -> str:
 
 _BY_LABEL = {
     "mit": (
-        (CLAUSE, "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-        (CLAUSE, "portions", "shall be included in all copies or substantial portions of the software"),
+        (
+            CLAUSE,
+            "hereby",
+            "permission is hereby granted free of charge to any person obtaining a copy of this "
+            "software",
+        ),
+        (
+            CLAUSE,
+            "portions",
+            "shall be included in all copies or substantial portions of the software",
+        ),
         (GRANT, "mit", f"{_UNDER}mit(?! 0| no attribution)(?: {_LICENSE})?"),
         (GRANT, "spdx", f"{_SPDX}mit"),
         (GRANT, "mit", f"governed by (?:an?|the) mit (?:style )?{_LICENSE}"),
@@ -60,7 +69,11 @@ _BY_LABEL = {
         (NAME, "x11", f"x11 {_LICENSE}"),
     ),
     "apache-2": (
-        (CLAUSE, "compliance", "you may not use this file except in compliance with the license you may obtain"),
+        (
+            CLAUSE,
+            "compliance",
+            "you may not use this file except in compliance with the license you may obtain",
+        ),
         (CLAUSE, "reproduction", "terms and conditions for use reproduction and distribution"),
         (GRANT, "apache", f"{_UNDER}apache (?:software )?(?:{_LICENSE} )?{_V}2(?: 0)?"),
         (GRANT, "asf", "licensed to the apache software foundation asf under one or more"),
@@ -86,7 +99,12 @@ _BY_LABEL = {
         (NAME, "gnu", "gnu org licenses gpl 3 0"),
     ),
     "gpl-2": (
-        (CLAUSE, "guarantee", "the gnu general public license is intended to guarantee your freedom to share and change free software"),
+        (
+            CLAUSE,
+            "guarantee",
+            "the gnu general public license is intended to guarantee your freedom to share and "
+            "change free software",
+        ),
         (GRANT, "gnu", f"{_UNDER}gnu {_GPL}2"),
         (GRANT, "spdx", f"{_SPDX}gpl 2 0"),
         (NAME, "general", f"(?:gnu )?{_GPL}2"),
@@ -138,35 +156,70 @@ _BY_LABEL = {
         (MENTION, "gfdl", "gfdl"),
     ),
     "bsd-4-clause": (
-        (CLAUSE, "advertising", f"redistribution and use in source and binary forms{_gap(110)}all advertising materials mentioning features(?:{_gap(60)}endorse or promote products)?"),
+        (
+            CLAUSE,
+            "advertising",
+            f"redistribution and use in source and binary forms{_gap(110)}all advertising "
+            f"materials mentioning features(?:{_gap(60)}endorse or promote products)?",
+        ),
         (GRANT, "spdx", f"{_SPDX}bsd 4 clause"),
-        (NAME, "bsd", f"(?:bsd (?:4|four) clause|(?:4 clause|four clause|original) bsd)(?: {_LICENSE})?"),
+        (
+            NAME,
+            "bsd",
+            f"(?:bsd (?:4|four) clause|(?:4 clause|four clause|original) bsd)(?: {_LICENSE})?",
+        ),
     ),
     "bsd-3-clause": (
-        (CLAUSE, "endorse", f"redistribution and use in source and binary forms{_gap(120)}endorse or promote products"),
+        (
+            CLAUSE,
+            "endorse",
+            f"redistribution and use in source and binary forms{_gap(120)}endorse or promote "
+            "products",
+        ),
         (GRANT, "spdx", f"{_SPDX}bsd 3 clause"),
         (NAME, "bsd", f"(?:bsd (?:3|three) clause|(?:3|three) clause bsd)(?: {_LICENSE})?"),
         (NAME, "bsd", f"(?:new|modified|revised) bsd {_LICENSE}"),
     ),
     "bsd-2-clause": (
-        (CLAUSE, "redistribution", "redistribution and use in source and binary forms with or without modification"),
+        (
+            CLAUSE,
+            "redistribution",
+            "redistribution and use in source and binary forms with or without modification",
+        ),
         (GRANT, "spdx", f"{_SPDX}bsd 2 clause"),
-        (NAME, "bsd", f"(?:bsd (?:2|two) clause|(?:2 clause|two clause|simplified) bsd)(?: {_LICENSE})?"),
+        (
+            NAME,
+            "bsd",
+            f"(?:bsd (?:2|two) clause|(?:2 clause|two clause|simplified) bsd)(?: {_LICENSE})?",
+        ),
         (NAME, "freebsd", f"freebsd {_LICENSE}"),
     ),
     "0bsd": (
-        (CLAUSE, "hereby", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software"),
+        (
+            CLAUSE,
+            "hereby",
+            "permission to use copy modify and or distribute this software for any purpose with "
+            "or without fee is hereby granted the software",
+        ),
         (NAME, "0bsd", "0bsd"),
         (NAME, "bsd", f"(?:bsd zero clause|zero clause bsd)(?: {_LICENSE})?"),
     ),
     "bsd": ((MENTION, "bsd", "bsd (?:style )?licen[cs]ed?"),),
     "isc": (
-        (CLAUSE, "hereby", "distribute this software for any purpose with or without fee is hereby granted"),
+        (
+            CLAUSE,
+            "hereby",
+            "distribute this software for any purpose with or without fee is hereby granted",
+        ),
         (GRANT, "spdx", f"{_SPDX}isc"),
         (NAME, "isc", f"isc licen[cs]ed?|{_LICENSE} isc"),
     ),
     "mpl-2": (
-        (CLAUSE, "mozilla", "this source code form is subject to the terms of the mozilla public license"),
+        (
+            CLAUSE,
+            "mozilla",
+            "this source code form is subject to the terms of the mozilla public license",
+        ),
         (NAME, "mozilla", f"mozilla public {_LICENSE} {_V}2"),
         (NAME, "mpl", f"mpl {_V}2 0"),
     ),
@@ -198,7 +251,12 @@ _BY_LABEL = {
         (NAME, "artistic", f"(?:perl|under the) artistic {_LICENSE}"),
     ),
     "boost-1": (
-        (CLAUSE, "executable", "solely in the form of machine executable object code generated by a source language processor"),
+        (
+            CLAUSE,
+            "executable",
+            "solely in the form of machine executable object code generated by a source "
+            "language processor",
+        ),
         (GRANT, "spdx", f"{_SPDX}bsl 1 0"),
         (NAME, "boost", f"boost software {_LICENSE}"),
     ),
@@ -311,7 +369,11 @@ _BY_LABEL = {
     ),
     "cc0": (
         (CLAUSE, "waived", "has waived all copyright and related or neighbou?ring rights"),
-        (NAME, "cc0", "(?:creative commons )?cc0(?: 1 0)?(?: universal)?(?: public domain dedication)?"),
+        (
+            NAME,
+            "cc0",
+            "(?:creative commons )?cc0(?: 1 0)?(?: universal)?(?: public domain dedication)?",
+        ),
         (NAME, "zero", "(?:cc|creative commons) zero"),
         (NAME, "creativecommons", "creativecommons org publicdomain zero"),
     ),
@@ -358,9 +420,17 @@ _BY_LABEL = {
         (NAME, "voorbehouden", "alle rechten voorbehouden"),
     ),
     "proprietary": (
-        (CLAUSE, "reproduced", "no part of this (?:publication|book|document|work) may be reproduced"),
+        (
+            CLAUSE,
+            "reproduced",
+            "no part of this (?:publication|book|document|work) may be reproduced",
+        ),
         (CLAUSE, "rewritten", "may not be published broadcast rewritten or redistributed"),
-        (GRANT, "prohibited", f"unauthori[sz]ed (?:copying|reproduction|distribution){_gap(10)}prohibited"),
+        (
+            GRANT,
+            "prohibited",
+            f"unauthori[sz]ed (?:copying|reproduction|distribution){_gap(10)}prohibited",
+        ),
         (NAME, "confidential", "proprietary and confidential|confidential and proprietary"),
         (MENTION, "agreement", f"end user {_LICENSE} agreement"),
     ),
@@ -369,7 +439,12 @@ _BY_LABEL = {
         (GRANT, "commercial", "(?:not for|may not be used for) commercial (?:use|purposes)"),
     ),
     "no-machine-learning": (
-        (GRANT, "used", f"not be used (?:to train|for training){_gap(2)}(?:ai|artificial intelligence|machine learning)"),
+        (
+            GRANT,
+            "used",
+            f"not be used (?:to train|for training){_gap(2)}(?:ai|artificial "
+            "intelligence|machine learning)",
+        ),
         (GRANT, "mining", f"rights (?:are )?reserved including{_gap(3)}text and data mining"),
     ),
 }

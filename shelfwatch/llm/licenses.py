@@ -88,7 +88,7 @@ class LicenseScanner:
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
         spaces = offsets_of(pc.utf8_length(words).to_numpy() + 1)
         return [
-            Detection(self._signatures[rule].label, rule, *spaces.searchsorted(match.span()).tolist())
+            Detection(self._signatures[rule].label, rule, *spaces.searchsorted(match.span()))
             for rule in rules
             for match in self._regexes[rule].finditer(f" {joined} ")
         ]

@@ -120,7 +120,7 @@ def _shingle_sets(width: int, texts: pa.Array) -> Ragged:
 
 def _sign(width: int, texts: pa.Array) -> dict:
     sets = _shingle_sets(width, texts)
-    halves = [Ragged(part, sets.offsets).sums(np.uint64) for part in (sets.values, mix(sets.values))]
+    halves = sets.sums(np.uint64), Ragged(mix(sets.values), sets.offsets).sums(np.uint64)
     fingerprint = Ragged.from_matrix(np.column_stack(halves)).to_binary()
     return {"n_shingles": sets.counts, "fingerprint": fingerprint, **signatures(sets)}
 

@@ -142,8 +142,9 @@ def _judge(
 ) -> dict:
     counts = _counts(rules, texts)
     if not references:
-        unknown = dict.fromkeys(("nearest_lang", "char_distance", "word_distance"), pa.nulls(len(texts)))
-        return {**counts, **unknown, "kept": ~counts["base_failed"]}
+        unknown = pa.nulls(len(texts))
+        compared = {"nearest_lang": unknown, "char_distance": unknown, "word_distance": unknown}
+        return {**counts, **compared, "kept": ~counts["base_failed"]}
 
     classes, words = _class_counts(texts), plain_words(texts).hashes()
     distances, strains = [], []
@@ -165,7 +166,9 @@ def _judge(
     }
 
 
-def _compared(counts: np.ndarray, shares: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
+def _compared(
+    counts: np.ndarray, shares: np.ndarray, limit: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The distances, and each as a multiple of what its text is allowed.
 
     ``n`` draws from the reference itself diverge from it by about ``(bins - 1) / (8 n ln 2)``.

@@ -211,8 +211,8 @@ def _fit_lexicons(examples: DataFrame) -> list[Lexicon]:
     telling = np.abs(log_odds) >= _TELLING_LOG_ODDS
     cells = np.flatnonzero(telling.any(axis=0))
     wanted = pa.table({"toxic": toxic[cells], "clean": clean[cells], "cell": cells})
-    named = counted.join(examples.sparkSession.createDataFrame(wanted), ["toxic", "clean"])
-    named = sorted(collect_at_most(named.select("word", "cell"), MAX_LEXICON_WORDS, "telling words"))
+    in_cells = counted.join(examples.sparkSession.createDataFrame(wanted), ["toxic", "clean"])
+    named = collect_at_most(in_cells.select("word", "cell"), MAX_LEXICON_WORDS, "telling words")
 
     sightings = words * toxic
     toxic_rate = (1 + sightings[log_odds[0] >= _TELLING_LOG_ODDS].sum()) / (2 + sightings.sum())

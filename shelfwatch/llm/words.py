@@ -214,7 +214,7 @@ def permutations(count: int) -> np.ndarray:
 
 
 def shortened(hashes: np.ndarray) -> np.ndarray:
-    """Hashes as ``permutations`` take them. They are odd, since 0 would come first in every order."""
+    """Hashes as ``permutations`` take them: odd, since 0 would come first in every order."""
     return hashes.astype(np.uint32) | np.uint32(1)
 
 
