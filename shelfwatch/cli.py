@@ -188,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     running = add(run, live, windows)
     running.add_argument("--max-records", type=int, help="publish after at most so many records")
     running.add_argument("--strict", action="store_true", help="stop at the first bad record")
-    running.add_argument("--seed-from", metavar="FEED", help="folder of inventory records to start from")
+    running.add_argument("--seed-from", metavar="FEED", help="inventory records to start from")
 
     add(correct, live, windows).add_argument("corrections", help="Parquet table of corrections")
 

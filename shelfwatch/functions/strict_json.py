@@ -64,7 +64,8 @@ def decimal(sql_type: str) -> Kind:
     A variant holds a number with an exponent or very many digits as a double, which loses digits.
     Those rare numbers are read again from the text, unless they are out of any decimal's range.
     """
-    inexact = "schema_of_variant($) = 'DOUBLE' and abs(try_cast($ as double)) between 1e-39 and 1e39"
+    in_range = "abs(try_cast($ as double)) between 1e-39 and 1e39"
+    inexact = f"schema_of_variant($) = 'DOUBLE' and {in_range}"
     return Kind(sql_type, f"if({inexact}, @, try_cast(to_json($) as {sql_type}))", lenient=True)
 
 

@@ -63,8 +63,12 @@ class Corrections:
 
     def quarantine(self) -> DataFrame:
         """The application's quarantine, with whether a correction has ``resolved`` each record."""
-        marked = self.application.quarantine.read().join(self._resolved(), "log_offset", "left")
-        return marked.fillna({"resolved": False})
+        held = self.application.quarantine.read()
+        if not self.judged.next_batch():
+            return held.withColumn("resolved", F.lit(False))
+        applied = self.judged.read().where("outcome = 'applied'")
+        marks = applied.selectExpr("log_offset", "true as resolved")
+        return held.join(marks, "log_offset", "left").fillna({"resolved": False})
 
     def _commit(self, corrections: DataFrame, commit: int) -> None:
         application = self.application
@@ -87,12 +91,12 @@ class Corrections:
                 "fault", F.expr(REFUSAL)
             )
         )
-        held = self.quarantine() if self.judged.next_batch() else self._all_unresolved()
+        held = self.quarantine().where(F.col("reason").isin(*CORRECTABLE))
         first_valid = F.min(F.expr("if(fault is null, correction_id, null)")).alias("first_valid")
         cases = (
             decoded.groupBy("log_offset")
             .agg(first_valid)
-            .join(held.where(F.col("reason").isin(*CORRECTABLE)), "log_offset")
+            .join(held, "log_offset")
             .select("log_offset", "first_valid", "resolved")
         )
         outcome = """case when resolved is null then 'not_quarantined'
@@ -101,13 +105,6 @@ class Corrections:
                           else 'applied' end as outcome"""
         return lookup(decoded, cases, ["log_offset"], "left").selectExpr(*decoded.columns, outcome)
 
-    def _all_unresolved(self) -> DataFrame:
-        return self.application.quarantine.read().withColumn("resolved", F.lit(False))
-
-    def _resolved(self) -> DataFrame:
-        applied = self.judged.read().where("outcome = 'applied'")
-        return applied.selectExpr("log_offset", "true as resolved")
-
     def _unseen(self, corrections: DataFrame) -> DataFrame:
         if not self.judged.next_batch():
             return corrections

@@ -77,7 +77,9 @@ class _Frontier:
         passed = 0
         for segment in self.unproven:
             trial = trials[self.name, segment]
-            closing, exact = self.rule.predict(self.state, trial) if passed else (trial.closing, True)
+            closing, exact = trial.closing, True
+            if passed:
+                closing, exact = self.rule.predict(self.state, trial)
             if not exact:
                 break
             self.proven[self.name, segment + 1] = self.state = closing

@@ -24,7 +24,8 @@ class Marks(dict[str, int]):
 
     def raised_to(self, other: Mapping[str, int]) -> "Marks":
         """The higher mark of each partition."""
-        return Marks(self, **{name: max(mark, self.get(name, mark)) for name, mark in other.items()})
+        raised = {name: max(mark, self.get(name, mark)) for name, mark in other.items()}
+        return Marks(self | raised)
 
     def shifted(self, by: int) -> "Marks":
         return Marks({name: mark + by for name, mark in self.items()})

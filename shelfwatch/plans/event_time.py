@@ -60,7 +60,8 @@ def prepare(
 
     It saves a scan if the number of rows, and whether all have a time, are ``known``.
     """
-    total, all_timed = known or transactions.selectExpr("count(*)", "count(*) = count(txn_time)").first()
+    counts = "count(*)", "count(*) = count(txn_time)"
+    total, all_timed = known or transactions.selectExpr(*counts).first()
     partition = partition_keys(transactions)
     census = Census(transactions.select(*partition, "item_id", "seq"), total)
     log, items = census.plan(partition, ["seq"]), census.plan([*partition, "item_id"], ["seq"])

@@ -53,7 +53,8 @@ def require_quantities(transactions: DataFrame) -> DataFrame:
     """The same rows, but reading a shipment of an item without a quantity fails the job."""
     complaint = "format_string('the shipment at seq %d has no quantity', seq)"
     sound = f"item_id is null or not ({IS_UNQUANTIFIED})"
-    return transactions.withColumn("quantity", F.expr(f"if({sound}, quantity, raise_error({complaint}))"))
+    checked = F.expr(f"if({sound}, quantity, raise_error({complaint}))")
+    return transactions.withColumn("quantity", checked)
 
 
 def item_segments(transactions: DataFrame, total: int | None = None) -> Segments:

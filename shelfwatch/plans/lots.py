@@ -1,7 +1,7 @@
 """First-in, first-out costing: what each shipment cost, and what the remaining stock is worth.
 
 An item's lots hold its stock, or nothing while that is not positive. A row that raises the holding
-opens a lot at its price, and one that lowers it takes units from the oldest lots. Amounts are exact.
+opens a lot at its price, and one that lowers it takes units from the oldest lots. Sums are exact.
 """
 
 from collections import deque

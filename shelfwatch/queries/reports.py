@@ -78,7 +78,8 @@ def approx_rejected_items(
 ) -> DataFrame:
     """Distinct rejected items per hour, per day and overall, from stored hourly sketches."""
     hourly = sketches.hourly_item_sketches(read_table(spark, data_dir, "rejected_feed"))
-    return sketches.roll_up_item_sketches(Workspace(spark, "sketches", folder).write(hourly, "hourly"))
+    stored = Workspace(spark, "sketches", folder).write(hourly, "hourly")
+    return sketches.roll_up_item_sketches(stored)
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,10 @@ def item_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_review_model(
-    spark: SparkSession, data_dir: str, first_scored: date = FIRST_HELD_OUT_DAY, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    first_scored: date = FIRST_HELD_OUT_DAY,
+    folder: str | None = None,
 ) -> DataFrame:
     """Train on the verdicts before a date, save the model and score the later cases with it."""
     reviewed = fraud_scoring.labelled_cases(read_table(spark, data_dir, "fraud_reviews"))

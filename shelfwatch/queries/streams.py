@@ -43,7 +43,8 @@ LOG_CLOCK = WireClock.HALF_DAY_IN_FULL_DAY_OUT
 
 
 def _application(work: Workspace, rule: WindowRule | None, **options) -> Application:
-    return Application(work.spark, work.output, work.progress, rule, wire_clock=LOG_CLOCK, **options)
+    places = work.output, work.progress
+    return Application(work.spark, *places, rule, wire_clock=LOG_CLOCK, **options)
 
 
 def _run_on_log(
@@ -105,7 +106,8 @@ def catch_up_fraud_job(
     if max_records is None:
         log = read_table(spark, data_dir, "transaction_log")
         max_records = max(1, ceil(log.select("log_offset").distinct().count() / 5))
-    application = _application(Workspace(spark, "catch-up", folder), HOPPING, max_records=max_records)
+    work = Workspace(spark, "catch-up", folder)
+    application = _application(work, HOPPING, max_records=max_records)
     application.run(stream_table(spark, data_dir, "transaction_log"))
     return (
         application.commits.report_table()
@@ -131,7 +133,11 @@ def strict_ledger_job(spark: SparkSession, data_dir: str, folder: str | None = N
     application = _application(work, None)
     updates = records.decode_records(application.topics.read(INVENTORY_TOPIC), records.INVENTORY)
     replayed = updates.selectExpr(
-        "log_offset", "'replayed' as outcome", "key_item_id", "latest_transaction.txn_state", "stock"
+        "log_offset",
+        "'replayed' as outcome",
+        "key_item_id",
+        "latest_transaction.txn_state",
+        "stock",
     )
     refused = (
         application.quarantine.read()

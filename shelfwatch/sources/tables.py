@@ -43,7 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes every file. Spark's default ignores those a week older than the newest."""
+    """A reader that takes every file. By default, those a week behind the newest are ignored."""
     return spark.readStream.option("maxFileAge", _LONGER_THAN_ANY_AGE)
 
 

@@ -37,7 +37,7 @@ class BadRecordError(ValueError):
 
 @dataclass(frozen=True)
 class Decoded:
-    """A commit's stored records, each with the ``reason`` if it is not decided, and their figures."""
+    """A commit's records, each with a ``reason`` if it is not decided, and their figures."""
 
     records: DataFrame
     measured: dict[str, Marks]

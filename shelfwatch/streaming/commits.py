@@ -80,7 +80,8 @@ def cut_into_extents(
         yield Extent(batch_id)
         return
     keys, aggregates = partition_keys(fresh), {"waiting": "count(*)", "lowest": "min(log_offset)"}
-    offsets, observed = materialize_measured(fresh.select(*keys, "log_offset").distinct(), **aggregates)
+    distinct = fresh.select(*keys, "log_offset").distinct()
+    offsets, observed = materialize_measured(distinct, **aggregates)
     if not (backlog := observed["waiting"]):
         yield Extent(batch_id)
         return
@@ -89,7 +90,8 @@ def cut_into_extents(
     turn = offset - measure(offsets, aggregates)["lowest"].column if keys else offset
     allowed = offsets.where(F.isnull(stop_at.column) | (offset < stop_at.column))
     numbered, _ = number_rows(allowed.withColumn("turn", turn), ["turn", *keys], "number")
-    ends = numbered.groupBy(F.expr(f"number div {max_records or backlog}").alias("piece"), *keys).agg(
+    piece = F.expr(f"number div {max_records or backlog}").alias("piece")
+    ends = numbered.groupBy(piece, *keys).agg(
         F.max(offset).alias("last"), F.count("*").alias("records")
     )
     for _, rows in groupby(ends.orderBy("piece").toLocalIterator(), lambda row: row.piece):

@@ -125,10 +125,10 @@ class TimedLedger(StoredLedger):
 
     def extend(self, intake: Intake, batch_id: int, *consumers: Consumer) -> None:
         time_before, clock_before = self.highest_time(batch_id), self.clock(batch_id)
-        fresh = intake.transactions
+        fresh, known = intake.transactions, (intake.count, intake.all_timed)
         (timed, log, items), opening = concurrently(
             self.spark,
-            lambda: event_time.prepare(fresh, time_before.instant, (intake.count, intake.all_timed)),
+            lambda: event_time.prepare(fresh, time_before.instant, known),
             lambda: self.stock.read(before=batch_id, only=fresh),
         )
 

@@ -34,7 +34,9 @@ def broken_at(log, *offsets: int):
 
 def test_a_burst_at_half_past_twelve_raises_its_alerts_with_default_settings(spark, site):
     noon = 12 * 3_600
-    sent = history(spark, [ship(2, 1, noon - 60), *burst(1, 12, noon + 1_800, 0), ship(2, 1, noon + 1_900)])
+    sent = history(
+        spark, [ship(2, 1, noon - 60), *burst(1, 12, noon + 1_800, 0), ship(2, 1, noon + 1_900)]
+    )
     site.deliver(as_log(sent))
     application = run_application(spark, site.inbox.folder.path, *site.places[1:], HOPPING)
     assert application.tracker.alerts.read().count() == 10
@@ -52,7 +54,9 @@ def test_partitions_have_their_own_offsets_and_clocks_and_copies_count_once(spar
     application.run(site.deliver(early.union(early)))
     application.run(site.deliver(log))
 
-    assert windows_of(application.tracker.alerts.read()) == {2: "-10:10 -8:10 -6:10 -4:10 -2:10 0:10"}
+    assert windows_of(application.tracker.alerts.read()) == {
+        2: "-10:10 -8:10 -6:10 -4:10 -2:10 0:10"
+    }
     assert tuples_of(application.ledger.stock.read(), "item_id", "stock") == [(1, 6), (2, 0)]
     assert tuples_of(application.quarantine.read(), "log_partition", "log_offset", "reason") == [
         (0, 2, "quantity_required"),
@@ -77,18 +81,25 @@ def test_a_batch_that_the_gateway_sent_twice_changes_stock_once(spark, site):
     assert tuples_of(application.quarantine.read(), "log_offset", "reason") == resent
 
 
-def test_a_backlog_is_published_commit_by_commit_across_a_failure(site, traffic, log, fail_once, caplog):
+def test_a_backlog_is_published_commit_by_commit_across_a_failure(
+    site, traffic, log, fail_once, caplog
+):
     stream = site.deliver(log.union(log))
     fail_once("reports/batch=1")
     with pytest.raises(StreamingQueryException, match="staged failure"):
         Application(*site.places, HOPPING, max_records=9).run(stream)
     application = Application(*site.places, HOPPING, max_records=100)
     assert application.updates_passed() == 9
+    caplog.clear()
     with caplog.at_level(logging.INFO, "shelfwatch"):
         application.run(stream)
 
     reports = application.commits.report_table()
-    assert tuples_of(reports, "commit_no", "record_count", "backlog") == [(1, 9, 25), (2, 9, 16), (3, 16, 0)]
+    assert tuples_of(reports, "commit_no", "record_count", "backlog") == [
+        (1, 9, 25),
+        (2, 9, 16),
+        (3, 16, 0),
+    ]
     assert len(published_stocks(application)) == len(TRAFFIC)
     expected = rows_of(alerts.fraud_alerts(traffic, HOPPING))
     assert_rows(application.tracker.alerts.read(), expected)
@@ -117,7 +128,9 @@ def test_a_strict_run_keeps_its_work_and_fails_again_at_the_same_record(spark, s
     assert tuples_of(lenient.quarantine.read(), "log_offset", "reason") == reasons
 
 
-def test_corrections_are_booked_once_and_the_log_goes_on_after_them(spark, site, fail_once, tmp_path):
+def test_corrections_are_booked_once_and_the_log_goes_on_after_them(
+    spark, site, fail_once, tmp_path
+):
     log = as_log(history(spark, [add(1, 5), add(1, 20), ship(1, None), ship(1, 9), ship(1, 9)]))
     application = Application(*site.places)
     application.run(site.deliver(broken_at(log, 1).where("log_offset < 4")))

@@ -288,7 +288,9 @@ def test_overlapping_sets_are_all_found_and_a_common_element_pairs_nothing(spark
     assert max(right for _, right in found) < 100
     for left, right in combinations(sets, 2):
         common = sets[left] & sets[right]
-        if len(common) >= max(needed[left], needed[right]) and max(common) // 10 > min(common) // 10:
+        if len(common) >= max(needed[left], needed[right]) and max(common) // 10 > min(
+            common
+        ) // 10:
             assert found[left, right] == common
 
 

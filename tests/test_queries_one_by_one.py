@@ -75,7 +75,9 @@ def history_of(data):
 
 
 def test_encode_transactions(spark, data):
-    expected = [slow.keyed(row, slow.transaction_json(row, slow.HALF_DAY)) for row in history_of(data)]
+    expected = [
+        slow.keyed(row, slow.transaction_json(row, slow.HALF_DAY)) for row in history_of(data)
+    ]
     assert_rows(ingestion.encode_transactions(spark, data.path), expected)
 
 
@@ -293,7 +295,9 @@ def test_switch_window_rule_restart(spark, data, tmp_path):
     """The clock after the first delivery divides the windows: tumbling up to it, then hopping."""
     decided = slow.replay_timed_log(data.rows("transaction_log"))
     result = streams.switch_window_rule_restart(spark, data.path, folder=tmp_path)
-    delivered = {row["log_offset"] for row in rows_of(spark.read.parquet(f"{tmp_path}/inbox/batch=0"))}
+    delivered = {
+        row["log_offset"] for row in rows_of(spark.read.parquet(f"{tmp_path}/inbox/batch=0"))
+    }
     clocks = (row["clock"] for row in decided if row["log_offset"] in delivered and row["clock"])
     switch = max(clocks, default=slow.EPOCH)
     before = [a | {"run": 0} for a in slow.alerts(decided, hop=20) if a["window_end"] <= switch]
@@ -348,7 +352,9 @@ def bad_offsets(log):
 
 def test_strict_ledger_job(spark, data):
     log = slow.decode(data.rows("transaction_log"), slow.TRANSACTION)
-    decided = {row["log_offset"]: row for row in slow.replay([r for r in log if r["status"] == "ok"])}
+    decided = {
+        row["log_offset"]: row for row in slow.replay([r for r in log if r["status"] == "ok"])
+    }
     halt = min(bad_offsets(log), default=2**63)
     expected = [
         {
@@ -378,7 +384,12 @@ def test_reprocess_quarantine(spark, data):
         else:
             resolved.add(row["log_offset"])
             item = row["key_item_id"]
-            found = {**row, "outcome": "applied", "item_id": item, "stock_before": stocks.get(item, 0)}
+            found = {
+                **row,
+                "outcome": "applied",
+                "item_id": item,
+                "stock_before": stocks.get(item, 0),
+            }
             stocks[item], found["txn_state"] = slow.step(found["stock_before"], row)
             found["stock_after"] = stocks[item]
         expected.append(entered | found)

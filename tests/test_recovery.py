@@ -244,7 +244,13 @@ def test_a_streaming_step_may_change_its_state_in_place(spark, site):
 
 
 def test_a_late_row_completes_a_session_that_had_been_given_up(spark, site):
-    rows = [*burst(1, 9, 0), *burst(2, 10, 0, pace=0.5), add(3, 1, 29), ship(1, 1, 28), ship(2, 1, 6)]
+    rows = [
+        *burst(1, 9, 0),
+        *burst(2, 10, 0, pace=0.5),
+        add(3, 1, 29),
+        ship(1, 1, 28),
+        ship(2, 1, 6),
+    ]
     traffic, job = history(spark, rows), RejectionSessionJob(*site.places)
     for piece in ("seq < 20", "seq >= 20"):
         job.run(site.deliver(traffic.where(piece)))
