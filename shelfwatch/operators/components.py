@@ -13,6 +13,15 @@ from shelfwatch.sources.scratch import materialize
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Label every ``node`` that has an edge with ``component``, the lowest node it reaches."""
+    members = links_to_lowest(edges, left, right).toDF("node", "component")
+    alone = edges.select(F.explode(F.array(left, right)).alias("node")).withColumn(
+        "component", F.col("node")
+    )
+    return members.unionByName(alone).groupBy("node").agg(F.min("component").alias("component"))
+
+
+def links_to_lowest(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Store every node that reaches a lower one, with the lowest. The edges are read once."""
     links = materialize(
         edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
         .where("high != low")
@@ -20,11 +29,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     )
     while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)))
-    members = links.selectExpr("high as node", "low as component")
-    alone = edges.select(F.explode(F.array(left, right)).alias("node")).withColumn(
-        "component", F.col("node")
-    )
-    return members.unionByName(alone).groupBy("node").agg(F.min("component").alias("component"))
+    return links
 
 
 def _only_stars(links: DataFrame) -> bool:
