@@ -130,6 +130,17 @@ def decode(rows: DataFrame, tokenizer: BpeTokenizer, *, ids_col: str = "token_id
     )
 
 
+def round_trip(docs: DataFrame, tokenizer: BpeTokenizer, *, text_col: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+
+    def both_ways(texts: pa.Array) -> dict:
+        ids = tokenizer.encode(texts)
+        return {"token_ids": ids, "decoded": tokenizer.decode(ids)}
+
+    schema = "token_ids array<int>, decoded string"
+    return annotate(docs, text_or_empty(text_col), schema, both_ways)
+
+
 def _byte_alphabet() -> dict[str, int]:
     """Vocabulary files write visible Latin-1 bytes as they are, and the rest from U+0100 on."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]

@@ -5,13 +5,14 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwatch.sources.scratch import materialize_measured
 
+ARROW_BATCH_BYTES = 1 << 22
 SLICE_SIZE = 1 << 19
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -45,6 +46,7 @@ def annotate(rows: DataFrame, values: Column, schema: str, compute: BatchFunctio
     Only ``values`` travels to Python. ``compute`` gets about ``SLICE_SIZE`` bytes or elements at
     a time, but never part of a value, so its memory follows the longest value and not the batch.
     """
+    _limit_arrow_batches(rows.sparkSession)
     columns = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(columns))
 
@@ -59,6 +61,17 @@ def annotate(rows: DataFrame, values: Column, schema: str, compute: BatchFunctio
     return with_fields(rows, F.arrow_udf(by_slice, columns).asNondeterministic()(values))
 
 
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """Keep batches small, unless the session has a limit of its own.
+
+    Spark's default lets a batch of texts reach 64 MB, which each task then holds several times
+    over outside the heap, in the JVM and in Python.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
+
 def _slices(batch: pa.Array) -> Iterator[pa.Array]:
     length = pc.list_value_length if pa.types.is_nested(batch.type) else pc.binary_length
     part = np.cumsum(length(batch).to_numpy()) // SLICE_SIZE

@@ -52,10 +52,9 @@ def default_tokenizer(folder: str | None = None) -> bpe.BpeTokenizer:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; report its token count and digests of both results."""
-    tokenizer = default_tokenizer()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
+    docs = read_table(spark, data_dir, "documents")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(encoded.select("doc_id", "token_ids"), tokenizer).select(
+    return bpe.round_trip(docs, default_tokenizer()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
