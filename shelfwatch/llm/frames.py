@@ -24,6 +24,17 @@ def text_or_empty(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def lottery(text: str) -> Column:
+    """A number from 0 up to 1 that depends on the text alone, to sample by without a shuffle."""
+    return F.pmod(F.xxhash64(F.lit("lottery"), text), F.lit(1 << 52)) / (1 << 52)
+
+
+def excerpt(text: str, length: int) -> Column:
+    """So many characters from a place that the text's content picks, or all of a shorter text."""
+    room = F.greatest(F.length(text) - length + 1, F.lit(1))
+    return F.substring(text, F.pmod(F.xxhash64(text), room).cast("int") + 1, length)
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A column name that ``rows`` does not have in any case."""
     taken = {name.lower() for name in rows.columns}

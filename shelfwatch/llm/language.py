@@ -1,5 +1,6 @@
 """Language identification by a byte convolutional network, trained on labelled documents."""
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,13 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.byte_network import ByteNetwork, NetworkShape, cut_windows
-from shelfwatch.llm.frames import annotate, collect_at_most, text_or_empty
+from shelfwatch.llm.frames import annotate, collect_at_most, excerpt, lottery, text_or_empty
 from shelfwatch.llm.words import Ragged
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 MAX_LANGUAGES = 1_000
 
+_OFFERS_PER_EXAMPLE = 1.5
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -50,22 +53,23 @@ def train_language_model(
 ) -> LanguageModel:
     """Train on at most ``max_examples`` excerpts, of which each language gets an equal share.
 
-    Every text offers one excerpt of two windows, from a place that its content picks. Copies offer
-    the same one, which counts once. Rows without a language or a letter teach nothing. The model
-    does not depend on the order or the partitioning of the rows.
+    Texts are drawn by their content before any shuffle, and each offers one excerpt of two windows.
+    Copies offer the same one, which counts once. Rows without a language or a letter teach nothing.
+    The model does not depend on the order or the partitioning of the rows.
     """
     rows = labelled.select(F.col(lang_col).cast("string"), text_or_empty(text_col))
     rows = rows.toDF("lang", "text").where("lang is not null")
-    named = collect_at_most(rows.select("lang").distinct(), MAX_LANGUAGES, "languages")
-    length = 2 * shape.window
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - length + 1, F.lit(1))) + 1
+    sizes = dict(collect_at_most(rows.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
+    quota = max(1, max_examples // max(1, len(sizes)))
+    size = F.from_json(F.lit(json.dumps(sizes)), "map<string, bigint>")[F.col("lang")]
     at_random = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     examples = (
-        rows.withColumn("text", F.substring("text", start.cast("int"), length))
+        rows.where(lottery("text") * size < _OFFERS_PER_EXAMPLE * quota)
+        .withColumn("text", excerpt("text", 2 * shape.window))
         .where(F.col("text").rlike(LETTER))
         .distinct()
         .withColumn("turn", F.row_number().over(at_random))
-        .where(F.col("turn") <= max(1, max_examples // max(1, len(named))))
+        .where(F.col("turn") <= quota)
         .toArrow()
         .sort_by([("lang", "ascending"), ("turn", "ascending")])
     )
