@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.array_expressions import let
-from shelfwatch.llm.frames import text_or_empty
+from shelfwatch.llm.frames import excerpt, lottery, text_or_empty
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 KEY_CHARACTER = "[A-Za-z0-9+/_-]"
@@ -84,16 +84,16 @@ def train_secret_model(
 
 
 def labelled_samples(
-    docs: DataFrame, *, text_col: str = "text", per_kind: int = 5_000, max_documents: int = 2_000
+    docs: DataFrame, *, text_col: str = "text", per_kind: int = 5_000, documents: int = 2_000
 ) -> DataFrame:
     """Samples for a corpus that has no labelled secrets, as ``sample`` and ``is_random``.
 
     Random strings are ``per_kind`` digests in each usual encoding of keys. Ordinary ones are as
-    many names in each naming style, and the words of an excerpt from each of ``max_documents``
-    documents, which teach the spelling of the corpus's own languages.
+    many names in each naming style, fillers such as ``xxxxxxxx``, and the words of excerpts from
+    about ``documents`` texts, which teach the spelling of the corpus's own languages.
     """
     spark = docs.sparkSession
-    ordinary = _identifiers(spark, per_kind).union(_corpus_words(docs, text_col, max_documents))
+    ordinary = _identifiers(spark, per_kind).union(_corpus_words(docs, text_col, documents))
     return (
         _random_strings(spark, per_kind)
         .withColumn("is_random", F.lit(True))
@@ -154,16 +154,10 @@ def _identifiers(spark: SparkSession, count: int) -> DataFrame:
 
 def _corpus_words(docs: DataFrame, text_col: str, documents: int) -> DataFrame:
     """Runs of letters in the case of a word: all small, all capital, or with a capital first."""
-    excerpt_length = 1_000
-    texts = docs.select(text_or_empty(text_col).alias("text"))
-    room = F.greatest(F.length("text") - excerpt_length + 1, F.lit(1))
-    start = F.pmod(F.xxhash64("text"), room).cast("int") + 1
-    word = f"(?<!{KEY_CHARACTER})(?:[A-Z]?[a-z]+|[A-Z]+)(?!{KEY_CHARACTER})"
+    word = F.lit(f"(?<!{KEY_CHARACTER})(?:[A-Z]?[a-z]+|[A-Z]+)(?!{KEY_CHARACTER})")
     return (
-        texts.select(F.substring("text", start, excerpt_length).alias("excerpt"))
-        .withColumn("turn", F.xxhash64("excerpt"))
-        .orderBy("turn")
-        .limit(documents)
-        .select(F.explode(F.regexp_extract_all("excerpt", F.lit(word), 0)).alias("sample"))
+        docs.select(text_or_empty(text_col).alias("text"))
+        .where(lottery("text") * docs.count() < documents)
+        .select(F.explode(F.regexp_extract_all(excerpt("text", 1_000), word, 0)).alias("sample"))
         .distinct()
     )
