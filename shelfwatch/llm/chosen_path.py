@@ -66,15 +66,27 @@ class Forest:
 def signatures(sets: Ragged) -> dict:
     """Minwise tokens to branch by, a byte of each to compare, and a bit of some to spot crowds."""
     tokens = minhashes(sets, TOKENS)
-    token_bytes = (tokens * np.uint32(0x9E3779B1) >> 24).astype(np.uint8)
     flat = Ragged.from_matrix(tokens.view(np.int32))
     return {
         "tokens": pa.ListArray.from_arrays(flat.offsets, flat.values),
-        "token_bytes": Ragged.from_matrix(token_bytes).to_binary(),
-        "token_bits": (token_bytes[:, :_BITS] & 1) @ (1 << np.arange(_BITS)),
+        "token_bytes": Ragged.from_matrix(_one_byte(tokens)).to_binary(),
+        "token_bits": _packed_bits(tokens[:, :_BITS]),
     }
 
 
+def token_bits(sets: Ragged) -> np.ndarray:
+    """That part of the signatures alone. Sets that are very much alike often agree in all of it."""
+    return _packed_bits(minhashes(sets, _BITS))
+
+
+def _one_byte(tokens: np.ndarray) -> np.ndarray:
+    return (tokens * np.uint32(0x9E3779B1) >> 24).astype(np.uint8)
+
+
+def _packed_bits(tokens: np.ndarray) -> np.ndarray:
+    return (_one_byte(tokens) & 1) @ (1 << np.arange(_BITS))
+
+
 def candidate_links(signed: DataFrame, forest: Forest) -> DataFrame:
     """Links that connect every two candidates, directly or through others.
 
@@ -82,22 +94,21 @@ def candidate_links(signed: DataFrame, forest: Forest) -> DataFrame:
     at a time. Large nodes are only ever counted and joined, never gathered in a task.
     """
     roots = F.explode(F.sequence(F.lit(1), F.lit(forest.trees)))
-    members = _children(signed.withColumn("node", roots))
-    leaves, crowds = [], []
-    while True:
-        sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        level, figures = materialize_measured(lookup(members, sizes, ["node"]), most="max(size)")
-        leaves.append(level.where(F.col("size") <= forest.leaf_size).select("node", "doc"))
-        if (figures["most"] or 0) <= forest.leaf_size:
-            break
-        large = level.where(F.col("size") > forest.leaf_size)
-        kinds = large.groupBy("node").agg(
-            F.min("doc").alias("other"), (_mean_similarity() * BRANCHES >= 1).alias("crowd")
-        )
-        large = lookup(large, kinds, ["node"])
-        crowds.append(large.where("crowd").select("doc", "other"))
-        branching = large.where("not crowd").select("node", "doc").join(signed, "doc")
-        members = materialize(_children(branching))
+    members = _children(signed.withColumn("node", roots)).drop("tokens")
+    level, largest = _with_node_figures(members)
+    is_leaf = F.col("size") <= forest.leaf_size
+    kind = F.min("doc").alias("other"), (_mean_similarity() * BRANCHES >= 1).alias("crowd")
+    leaves, crowds = [level.where(is_leaf).select("node", "doc")], []
+    if largest > forest.leaf_size:
+        # Most nodes of the first level hold one document, so only its large ones get a kind.
+        large = level.where(~is_leaf)
+        large = lookup(large, large.groupBy("node").agg(*kind), ["node"])
+        level = materialize(large.join(signed.select("doc", "tokens"), "doc"))
+    while largest > forest.leaf_size:
+        crowds.append(level.where(~is_leaf & F.col("crowd")).select("doc", "other"))
+        members = _children(level.where(~is_leaf & ~F.col("crowd")))
+        level, largest = _with_node_figures(members, *kind)
+        leaves.append(level.where(is_leaf).select("node", "doc"))
 
     compared = (
         reduce(DataFrame.union, leaves)
@@ -109,13 +120,20 @@ def candidate_links(signed: DataFrame, forest: Forest) -> DataFrame:
     return reduce(DataFrame.union, crowds, compared)
 
 
+def _with_node_figures(members: DataFrame, *figures: Column) -> tuple[DataFrame, int]:
+    """Store those who are not alone in their node, with its ``size``; also return the largest."""
+    nodes = members.groupBy("node").agg(F.count("*").alias("size"), *figures).where("size > 1")
+    level, measured = materialize_measured(lookup(members, nodes, ["node"]), largest="max(size)")
+    return level, measured["largest"] or 0
+
+
 def _children(members: DataFrame) -> DataFrame:
     def child(branch: int) -> Column:
         choice = F.xxhash64("node", F.lit(branch))
         return F.xxhash64(choice, F.get("tokens", F.pmod(choice, F.lit(TOKENS)).cast("int")))
 
     nodes = F.explode(F.array(*map(child, range(BRANCHES))))
-    return members.select(nodes.alias("node"), "doc", "token_bits")
+    return members.select(nodes.alias("node"), "doc", "token_bits", "tokens")
 
 
 def _mean_similarity() -> Column:

@@ -14,11 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.chosen_path import SIGNATURE_SCHEMA, Forest, candidate_links, signatures
+from shelfwatch.llm.chosen_path import (
+    SIGNATURE_SCHEMA,
+    Forest,
+    candidate_links,
+    signatures,
+    token_bits,
+)
 from shelfwatch.llm.confirmation import confirmed_links
 from shelfwatch.llm.frames import annotate, id_table, text_or_empty
 from shelfwatch.llm.words import NOT_SPACE, Ragged, TextBatch, mix, shingles
-from shelfwatch.operators.components import connected_components
+from shelfwatch.operators.components import links_to_lowest
 from shelfwatch.operators.lookup import lookup
 from shelfwatch.sources.scratch import materialize
 
@@ -57,21 +63,18 @@ def group_near_duplicates(
         .agg(F.min("doc").alias("doc"), *signature)
     )
 
-    candidates = (
-        connected_components(candidate_links(distinct, forest), "doc", "other")
-        .toDF("doc", "neighbourhood")
-        .join(distinct.groupBy("doc").agg(F.min("token_bits").alias("token_bits")), "doc")
-    )
+    stars = links_to_lowest(candidate_links(distinct, forest), "doc", "other")
+    centres = stars.selectExpr("low as high", "low").distinct()
     sets = annotate(
-        texts.join(id_table(candidates), "doc"),
+        texts.join(id_table(stars.union(centres).toDF("doc", "neighbourhood")), "doc"),
         text_or_empty("text"),
-        "n_shingles bigint, shingles binary",
+        "n_shingles bigint, shingles binary, token_bits bigint",
         partial(_pack, shingle_words),
     )
     sets = materialize(sets.drop("text").where("n_shingles > 0"))
     links = confirmed_links(sets, Fraction(threshold).limit_denominator(10_000))
 
-    components = connected_components(links, "doc", "other").toDF("doc", "component")
+    components = links_to_lowest(links, "doc", "other").toDF("doc", "component")
     of_set = distinct.join(components, "doc", "left").selectExpr(
         "fingerprint", "coalesce(component, doc) as component"
     )
@@ -127,4 +130,4 @@ def _sign(width: int, texts: pa.Array) -> dict:
 
 def _pack(width: int, texts: pa.Array) -> dict:
     sets = _shingle_sets(width, texts)
-    return {"n_shingles": sets.counts, "shingles": sets.to_binary()}
+    return {"n_shingles": sets.counts, "shingles": sets.to_binary(), "token_bits": token_bits(sets)}
