@@ -23,6 +23,20 @@ from shelfwatch.llm.words import Ragged, offsets_of
 # How byte-level vocabularies cut a text into the words that are encoded one by one.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Code points that Unicode made letters or digits only lately. The ``tokenizers`` library cuts words
+# as if they were symbols, and ids must not depend on which of the two has the newer tables.
+_RECENT_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+_RECENT = "[{}]".format(
+    "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in _RECENT_CODE_POINTS)
+)
+
 _REMEMBERED_CHARACTERS = 4_000_000
 
 
@@ -40,6 +54,9 @@ class BpeTokenizer:
         either = "|".join(map(regex.escape, longest_first)) or "(?!)"
         self._added_pattern = regex.compile(f"({either})")
         self._word_pattern = regex.compile(WORD_PATTERN)
+        # Subtracting classes is slow, so only texts with a recent code point take this form.
+        without_recent = regex.sub(r"\\p\{.\}", rf"[\g<0>--{_RECENT}]", WORD_PATTERN)
+        self._careful_pattern = regex.compile(without_recent, regex.VERSION1)
         self._words = _EncodedWords(TokenAutomaton(token_ids, merges))
         labels = {token: label for label, token in token_ids.items()}
         labels.update((token, text.encode()) for text, token in self._added.items())
@@ -63,7 +80,8 @@ class BpeTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
-        packed = pa.array(map(self._packed_ids, texts.to_pylist()), pa.large_binary())
+        recent = pc.match_substring_regex(texts, _RECENT).to_pylist()
+        packed = pa.array(map(self._packed_ids, texts.to_pylist(), recent), pa.large_binary())
         ids = Ragged.from_binary(packed, np.int32)
         return pa.ListArray.from_arrays(ids.offsets, ids.values)
 
@@ -76,13 +94,14 @@ class BpeTokenizer:
         joined = Ragged(labels.values, bounds).to_binary()
         return [content.decode(errors="replace") for content in joined.to_pylist()]
 
-    def _packed_ids(self, text: str) -> bytes:
+    def _packed_ids(self, text: str, has_recent: bool) -> bytes:
+        word_pattern = self._careful_pattern if has_recent else self._word_pattern
         packed = []
         for place, part in enumerate(self._added_pattern.split(text)):
             if place % 2:
                 packed.append(array("i", [self._added[part]]).tobytes())
             else:
-                words = self._word_pattern.findall(part, concurrent=False)
+                words = word_pattern.findall(part, concurrent=False)
                 packed.extend(map(self._words.__getitem__, words))
         return b"".join(packed)
 

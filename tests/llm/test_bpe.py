@@ -51,6 +51,16 @@ def test_any_text_is_encoded_as_the_library_does(tokenizer, library_tokenizer, p
     assert tokenizer.decode(ids) == [text]
 
 
+def test_every_script_is_cut_into_words_as_the_library_does(tokenizer, library_tokenizer):
+    """The ending is a word after a letter or digit, and joins a symbol with its apostrophe."""
+    codes = [*range(0xD800), *range(0xE000, 0x40000)]
+    pages = (codes[start : start + 128] for start in range(0, len(codes), 128))
+    texts = ["".join(f"{chr(code)}'s" for code in page) for page in pages]
+    expected = library_tokenizer.encode_batch(texts, add_special_tokens=False)
+    for ids, encoding in zip(tokenizer.encode(pa.array(texts)).to_pylist(), expected, strict=True):
+        assert ids == encoding.ids
+
+
 def test_odd_texts_make_the_round_trip(spark, tokenizer, library_tokenizer):
     rows = in_order(bpe.decode(bpe.encode(documents(spark, ODD_TEXTS), tokenizer), tokenizer))
     for text, row in zip(ODD_TEXTS, rows, strict=True):
