@@ -3,7 +3,8 @@
 A small neighbourhood is one tile, in which all sets are intersected with each other. A large one
 first compares every member with its most typical one, the pivot. Those linked to the pivot are
 connected already, so a group of near copies costs one comparison per member. The remaining members
-are compared with all others, block against block, in tiles of bounded size on many tasks.
+are compared with the others, block against block, in tiles of bounded size on many tasks. Where
+many remain, ``prefix_filter`` first splits the neighbourhood into the groups that can hold a link.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.frames import runs, whole_groups
 from shelfwatch.llm.links import LINK_SCHEMA, spanning_links
+from shelfwatch.llm.prefix_filter import prefix_groups
 from shelfwatch.llm.words import Ragged
 from shelfwatch.operators.lookup import lookup
 from shelfwatch.sources.scratch import materialize, materialize_measured
@@ -24,6 +26,7 @@ from shelfwatch.sources.scratch import materialize, materialize_measured
 MIN_BLOCK_DOCS = 100
 MAX_BLOCK_DOCS = 1_000
 MAX_BLOCK_SHINGLES = 500_000
+MAX_UNSPLIT_DOCS = 2_000
 _PREFERRED_BLOCKS = 20
 _FEW_HOLDERS = 16
 _MATRIX_CELLS = 1 << 21
@@ -41,18 +44,24 @@ def confirmed_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     if not figures["count"]:
         return _compare(tiles, threshold)
 
-    pivots = (
+    pivots = materialize(
         sets.join(large.select(F.col("pivot").alias("doc")), "doc", "semi")
         .groupBy("neighbourhood")
         .agg(F.min("doc").alias("other"), F.min("shingles").alias("pivot_shingles"))
     )
-    judged = materialize(
-        lookup(sets, pivots, ["neighbourhood"])
+    judged, figures = materialize_measured(
+        sets.join(pivots, "neighbourhood")
         .withColumn("settled", _similar(threshold)("shingles", "pivot_shingles"))
-        .drop("pivot_shingles")
+        .drop("pivot_shingles"),
+        unsettled="count_if(not settled)",
     )
     settled = judged.where("settled").select("doc", "other")
-    return _compare(tiles.union(_open_tiles(judged)), threshold).union(settled)
+    if figures["unsettled"]:
+        groups = judged.withColumn("group", F.col("neighbourhood"))
+        if figures["unsettled"] > MAX_UNSPLIT_DOCS:
+            groups = _split_crowds(groups, pivots, threshold)
+        tiles = tiles.union(_open_tiles(groups))
+    return _compare(tiles, threshold).union(settled)
 
 
 def _blocks_for(docs: Column, shingles: Column) -> Column:
@@ -77,24 +86,65 @@ def _large_neighbourhoods(sets: DataFrame) -> DataFrame:
     )
 
 
-def _open_tiles(judged: DataFrame) -> DataFrame:
-    """Pair each block of unsettled members with every block. Settled blocks are numbered last."""
+def _layout(groups: DataFrame) -> DataFrame:
+    """Each group's numbers of blocks, and its ``load``: about how many shingles its tiles hold."""
     settled = F.col("settled")
 
+    def shingles(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col("n_shingles")).otherwise(0)).cast("double")
+
     def blocks(chosen: Column) -> Column:
-        return _blocks_for(F.count_if(chosen), F.sum(F.when(chosen, F.col("n_shingles"))))
+        return _blocks_for(F.count_if(chosen), shingles(chosen))
+
+    load = shingles(F.lit(True)) * blocks(~settled) + shingles(~settled) * blocks(settled)
+    return groups.groupBy("neighbourhood", "group").agg(
+        F.count_if(~settled).alias("unsettled"),
+        blocks(~settled).alias("open_blocks"),
+        blocks(settled).alias("settled_blocks"),
+        load.alias("load"),
+    )
+
 
-    layout = judged.groupBy("neighbourhood").agg(
-        blocks(~settled).alias("open_blocks"), blocks(settled).alias("settled_blocks")
+def _split_crowds(whole: DataFrame, pivots: DataFrame, threshold: Fraction) -> DataFrame:
+    """Split each neighbourhood with many unsettled members, if that makes its load smaller."""
+    crowds, figures = materialize_measured(
+        _layout(whole).where(F.col("unsettled") > MAX_UNSPLIT_DOCS), count="count(*)"
+    )
+    if not figures["count"]:
+        return whole
+    members = materialize(
+        whole.join(crowds, "neighbourhood", "semi")
+        .distinct()
+        .withColumn("member", F.xxhash64("doc", "shingles"))
+    )
+    parts = prefix_groups(members.join(pivots.drop("other"), "neighbourhood"), threshold)
+    split_loads = _layout(parts).groupBy("neighbourhood").agg(F.sum("load").alias("split_load"))
+    lighter = materialize(
+        crowds.join(split_loads, "neighbourhood", "left").where("coalesce(split_load, 0) < load")
     )
+    split = parts.join(lighter, "neighbourhood", "semi").join(
+        members.select("member", "doc", "shingles"), "member"
+    )
+    columns = "neighbourhood", "group", "doc", "n_shingles", "shingles", "settled"
+    unsplit = whole.join(lighter, "neighbourhood", "anti")
+    return materialize(split.select(*columns)).union(unsplit.select(*columns))
+
+
+def _open_tiles(groups: DataFrame) -> DataFrame:
+    """Pair each block of unsettled members with every other. Settled blocks are numbered last.
+
+    A tile also compares each of its blocks with itself, so only a lone block is its own partner.
+    """
     block = """if(settled, open_blocks + pmod(xxhash64(doc), settled_blocks),
                            pmod(xxhash64(doc), open_blocks))"""
     partner = "explode(sequence(0, open_blocks + if(settled, 0, settled_blocks) - 1))"
-    tile = "xxhash64(neighbourhood, least(block, partner), greatest(block, partner)) as tile"
+    tile = "xxhash64(group, least(block, partner), greatest(block, partner)) as tile"
+    layout = _layout(groups).where("unsettled > 0")
     return (
-        lookup(judged.distinct(), layout.where("open_blocks > 0"), ["neighbourhood"])
+        lookup(groups.distinct(), layout, ["neighbourhood", "group"])
         .withColumn("block", F.expr(block))
         .withColumn("partner", F.expr(partner))
+        .where("block != partner or open_blocks + settled_blocks = 1")
         .selectExpr(tile, "doc", "shingles")
     )
 

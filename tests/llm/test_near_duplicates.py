@@ -1,6 +1,8 @@
 """The groups are those of comparing every document with every other."""
 
 import random
+from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +11,7 @@ import pytest
 from shelfwatch.llm import confirmation, queries
 from shelfwatch.llm.chosen_path import Forest
 from shelfwatch.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from shelfwatch.llm.prefix_filter import prefix_groups
 from shelfwatch.llm.words import Ragged, offsets_of
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, spaced_words, windows
 from tests.support.frames import assert_rows, frame_of
@@ -48,7 +51,9 @@ def test_a_corpus_is_grouped_as_by_all_pairs(spark, corpus):
     assert_rows(queries.near_duplicate_groups(spark, corpus.path), expected)
 
 
-def test_crowds_chains_boilerplate_and_pairs_right_at_the_threshold(spark):
+@pytest.mark.parametrize("unsplit", [confirmation.MAX_UNSPLIT_DOCS, 10])
+def test_crowds_chains_boilerplate_and_pairs_right_at_the_threshold(spark, monkeypatch, unsplit):
+    monkeypatch.setattr(confirmation, "MAX_UNSPLIT_DOCS", unsplit)
     dice, run = random.Random(1), [f"w{n}" for n in range(400)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a b", "A\tB", "b a", "É x", "é x"]
     texts += [edited(prose("crowd", 100), dice.randrange(6), dice) for _ in range(400)]
@@ -63,19 +68,68 @@ def test_crowds_chains_boilerplate_and_pairs_right_at_the_threshold(spark):
     assert_rows(groups, all_pairs_groups(dict(enumerate(texts))))
 
 
-def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
-    compared, compare = [], confirmation._compare
+@pytest.fixture
+def compared(monkeypatch):
+    """How many sets were sent to tiles."""
+    counts, compare = [], confirmation._compare
 
     def counting(tiles, threshold):
-        compared.append(tiles.count())
+        counts.append(tiles.count())
         return compare(tiles, threshold)
 
     monkeypatch.setattr(confirmation, "_compare", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_not_paired_up(spark, compared):
     docs = spark.range(6_000).selectExpr("id as doc_id", f"concat('{prose(0, 80)} ', id) as text")
     assert group_near_duplicates(docs).where("kept").count() == 1
     assert compared == [0]
 
 
+def test_pages_of_one_template_meet_only_their_own_near_copies(spark, compared):
+    bodies = [" ".join(f"b{page // 2}w{n}" for n in range(20)) for page in range(6_000)]
+    texts = [f"{prose('template', 100)} {body} {page}" for page, body in enumerate(bodies)]
+    groups = group_near_duplicates(documents(spark, texts))
+    assert groups.where("component_id = doc_id - doc_id % 2").count() == len(texts)
+    # A page meets its twin, and the pivot with its twin, which both visit each of 20 blocks.
+    assert compared[0] <= 2 * len(texts) + 2 * 20
+
+
+def test_similar_sets_of_any_sizes_meet_in_a_prefix_group(spark):
+    dice, pivot = random.Random(4), set(range(28))
+    sets = [
+        {*dice.sample(range(28), dice.randint(18, 28)), *dice.sample(range(28, 44), n % 12)}
+        for n in range(300)
+    ]
+
+    def similar(ours: set, theirs: set) -> bool:
+        return 4 * len(ours & theirs) >= 3 * len(ours | theirs)
+
+    def packed(values: set) -> bytes:
+        return np.array(sorted(values), np.uint64).tobytes()
+
+    members = spark.createDataFrame(
+        [(0, n, len(s), similar(s, pivot), packed(s), packed(pivot)) for n, s in enumerate(sets)],
+        ["neighbourhood", "member", "n_shingles", "settled", "shingles", "pivot_shingles"],
+    )
+    groups = defaultdict(list)
+    for row in prefix_groups(members, Fraction(3, 4)).orderBy("member").collect():
+        groups[row.group].append(row)
+    met = {
+        (left.member, right.member)
+        for group in groups.values()
+        for left, right in combinations(group, 2)
+        if not (left.settled and right.settled)
+    }
+    needed = {
+        (left, right)
+        for (left, ours), (right, theirs) in combinations(enumerate(sets), 2)
+        if similar(ours, theirs) and not (similar(ours, pivot) and similar(theirs, pivot))
+    }
+    assert len(needed) > 500 and needed <= met
+
+
 def test_repeated_and_missing_ids_and_clashing_columns(spark):
     rows = [(1, "b"), (1, "b"), (2, "B"), (3, "z"), (3, "c"), (4, "z"), (None, "b"), (None, "b")]
     rows += [(5, None), (5, None), (6, "")]
