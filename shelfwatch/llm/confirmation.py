@@ -26,11 +26,13 @@ from shelfwatch.sources.scratch import materialize, materialize_measured
 MIN_BLOCK_DOCS = 100
 MAX_BLOCK_DOCS = 1_000
 MAX_BLOCK_SHINGLES = 500_000
-MAX_UNSPLIT_DOCS = 2_000
 _PREFERRED_BLOCKS = 20
 _FEW_HOLDERS = 16
 _MATRIX_CELLS = 1 << 21
 
+# So many unsettled members in all are compared sooner than the jobs that split their crowds run.
+MAX_UNSPLIT_DOCS = 20_000
+
 
 def confirmed_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Links that connect exactly those members which a chain of similar sets connects.
@@ -98,7 +100,6 @@ def _layout(groups: DataFrame) -> DataFrame:
 
     load = shingles(F.lit(True)) * blocks(~settled) + shingles(~settled) * blocks(settled)
     return groups.groupBy("neighbourhood", "group").agg(
-        F.count_if(~settled).alias("unsettled"),
         blocks(~settled).alias("open_blocks"),
         blocks(settled).alias("settled_blocks"),
         load.alias("load"),
@@ -106,11 +107,9 @@ def _layout(groups: DataFrame) -> DataFrame:
 
 
 def _split_crowds(whole: DataFrame, pivots: DataFrame, threshold: Fraction) -> DataFrame:
-    """Split each neighbourhood with many unsettled members, if that makes its load smaller."""
-    crowds, figures = materialize_measured(
-        _layout(whole).where(F.col("unsettled") > MAX_UNSPLIT_DOCS), count="count(*)"
-    )
-    if not figures["count"]:
+    """Split each neighbourhood with several unsettled blocks, if that makes its load smaller."""
+    crowds, figures = materialize_measured(_layout(whole).where("open_blocks > 1"), n="count(*)")
+    if not figures["n"]:
         return whole
     members = materialize(
         whole.join(crowds, "neighbourhood", "semi")
@@ -139,7 +138,7 @@ def _open_tiles(groups: DataFrame) -> DataFrame:
                            pmod(xxhash64(doc), open_blocks))"""
     partner = "explode(sequence(0, open_blocks + if(settled, 0, settled_blocks) - 1))"
     tile = "xxhash64(group, least(block, partner), greatest(block, partner)) as tile"
-    layout = _layout(groups).where("unsettled > 0")
+    layout = _layout(groups).where("open_blocks > 0")
     return (
         lookup(groups.distinct(), layout, ["neighbourhood", "group"])
         .withColumn("block", F.expr(block))

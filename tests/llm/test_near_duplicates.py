@@ -8,13 +8,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shelfwatch.llm import confirmation, queries
+from shelfwatch.llm import confirmation, frames, queries
 from shelfwatch.llm.chosen_path import Forest
 from shelfwatch.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from shelfwatch.llm.prefix_filter import prefix_groups
 from shelfwatch.llm.words import Ragged, offsets_of
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, spaced_words, windows
-from tests.support.frames import assert_rows, frame_of
+from tests.support.frames import assert_rows, frame_of, settings
 
 
 def all_pairs_groups(texts: dict) -> list[dict]:
@@ -88,12 +88,13 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, compared):
 
 
 def test_pages_of_one_template_meet_only_their_own_near_copies(spark, compared):
-    bodies = [" ".join(f"b{page // 2}w{n}" for n in range(20)) for page in range(6_000)]
-    texts = [f"{prose('template', 100)} {body} {page}" for page, body in enumerate(bodies)]
-    groups = group_near_duplicates(documents(spark, texts))
-    assert groups.where("component_id = doc_id - doc_id % 2").count() == len(texts)
-    # A page meets its twin, and the pivot with its twin, which both visit each of 20 blocks.
-    assert compared[0] <= 2 * len(texts) + 2 * 20
+    pages, blocks = 22_000, 22
+    body = "transform(sequence(1, 20), n -> concat('b', id div 2, 'w', n))"
+    text = f"concat_ws(' ', '{prose('template', 100)}', {body}, string(id)) as text"
+    groups = group_near_duplicates(spark.range(pages).selectExpr("id as doc_id", text))
+    assert groups.where("component_id = doc_id - doc_id % 2").count() == pages
+    # A page meets its twin, and the pivot with its twin, which both visit every block.
+    assert compared[0] <= 2 * pages + 2 * blocks
 
 
 def test_similar_sets_of_any_sizes_meet_in_a_prefix_group(spark):
@@ -130,12 +131,15 @@ def test_similar_sets_of_any_sizes_meet_in_a_prefix_group(spark):
     assert len(needed) > 500 and needed <= met
 
 
-def test_repeated_and_missing_ids_and_clashing_columns(spark):
+@pytest.mark.parametrize("broadcast_ids", [frames.MAX_BROADCAST_IDS, 0])
+def test_repeated_and_missing_ids_and_clashing_columns(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", broadcast_ids)
     rows = [(1, "b"), (1, "b"), (2, "B"), (3, "z"), (3, "c"), (4, "z"), (None, "b"), (None, "b")]
     rows += [(5, None), (5, None), (6, "")]
     named = [{"doc_id": doc, "text": text, "doc": 0, "kept": "own"} for doc, text in rows]
     docs = frame_of(spark, named, "kept string, doc_id bigint, doc int, text string")
-    assert_rows(drop_near_duplicates(docs), [named[place] for place in (0, 4, 6, 7, 8, 10)])
+    with settings(spark, {} if broadcast_ids else {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(drop_near_duplicates(docs), [named[place] for place in (0, 4, 6, 7, 8, 10)])
 
 
 def test_intersections_are_exact_for_rare_and_common_values():
