@@ -5,40 +5,20 @@ with the job; its size follows the vocabulary, not the data.
 """
 
 import json
-from array import array
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.frames import annotate, text_or_empty
+from shelfwatch.llm.pretokenizer import Pretokenizer
 from shelfwatch.llm.token_automaton import Merge, TokenAutomaton
 from shelfwatch.llm.words import Ragged, offsets_of
 
-# How byte-level vocabularies cut a text into the words that are encoded one by one.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-# Code points that Unicode made letters or digits only lately. The ``tokenizers`` library cuts words
-# as if they were symbols, and ids must not depend on which of the two has the newer tables.
-_RECENT_CODE_POINTS = """
-    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
-    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
-    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
-    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
-    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
-    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
-""".split()
-_RECENT = "[{}]".format(
-    "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in _RECENT_CODE_POINTS)
-)
-
-_REMEMBERED_CHARACTERS = 4_000_000
-
 
 class BpeTokenizer:
     """A compiled vocabulary. Added tokens stand for themselves wherever their text occurs."""
@@ -49,17 +29,12 @@ class BpeTokenizer:
         merges: Sequence[Merge],
         added_tokens: Mapping[str, int] | None = None,
     ):
-        self._added = dict(added_tokens or {})
-        longest_first = sorted(self._added, key=len, reverse=True)
-        either = "|".join(map(regex.escape, longest_first)) or "(?!)"
-        self._added_pattern = regex.compile(f"({either})")
-        self._word_pattern = regex.compile(WORD_PATTERN)
-        # Subtracting classes is slow, so only texts with a recent code point take this form.
-        without_recent = regex.sub(r"\\p\{.\}", rf"[\g<0>--{_RECENT}]", WORD_PATTERN)
-        self._careful_pattern = regex.compile(without_recent, regex.VERSION1)
-        self._words = _EncodedWords(TokenAutomaton(token_ids, merges))
-        labels = {token: label for label, token in token_ids.items()}
-        labels.update((token, text.encode()) for text, token in self._added.items())
+        added = {text.encode(): token for text, token in (added_tokens or {}).items() if text}
+        self._added_words = pa.array(list(added), pa.large_binary())
+        self._added_ids = pa.array([[token] for token in added.values()], pa.list_(pa.int32()))
+        self._pretokenizer = Pretokenizer(added)
+        self._automaton = TokenAutomaton(token_ids, merges)
+        labels = {token: label for label, token in (*token_ids.items(), *added.items())}
         self._labels = pa.array([labels.get(token, b"") for token in range(max(labels) + 2)])
 
     @classmethod
@@ -79,11 +54,14 @@ class BpeTokenizer:
         return cls(token_ids, [(raw(left), raw(right)) for left, right in pairs], added)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of token ids of each text."""
-        recent = pc.match_substring_regex(texts, _RECENT).to_pylist()
-        packed = pa.array(map(self._packed_ids, texts.to_pylist(), recent), pa.large_binary())
-        ids = Ragged.from_binary(packed, np.int32)
-        return pa.ListArray.from_arrays(ids.offsets, ids.values)
+        """The list of token ids of each text. A word that recurs among them is encoded once."""
+        words, offsets = self._pretokenizer.split(texts)
+        added = len(self._added_words)
+        distinct = pa.concat_arrays([self._added_words, words]).dictionary_encode()
+        paths = self._automaton.encode(Ragged.from_binary(distinct.dictionary[added:]))
+        ordinary = pa.ListArray.from_arrays(paths.offsets, paths.values)
+        by_word = pa.concat_arrays([self._added_ids, ordinary]).take(distinct.indices[added:])
+        return pa.ListArray.from_arrays(by_word.offsets.take(offsets), by_word.values)
 
     def decode(self, id_lists: pa.Array) -> list[str]:
         """The labels of each list's arcs, joined and read as UTF-8."""
@@ -94,33 +72,6 @@ class BpeTokenizer:
         joined = Ragged(labels.values, bounds).to_binary()
         return [content.decode(errors="replace") for content in joined.to_pylist()]
 
-    def _packed_ids(self, text: str, has_recent: bool) -> bytes:
-        word_pattern = self._careful_pattern if has_recent else self._word_pattern
-        packed = []
-        for place, part in enumerate(self._added_pattern.split(text)):
-            if place % 2:
-                packed.append(array("i", [self._added[part]]).tobytes())
-            else:
-                words = word_pattern.findall(part, concurrent=False)
-                packed.extend(map(self._words.__getitem__, words))
-        return b"".join(packed)
-
-
-class _EncodedWords(dict):
-    """Each word's ids as packed 32-bit numbers. It forgets all words when it has grown large."""
-
-    def __init__(self, automaton: TokenAutomaton):
-        self._automaton = automaton
-        self._characters = 0
-
-    def __missing__(self, word: str) -> bytes:
-        if self._characters > _REMEMBERED_CHARACTERS:
-            self.clear()
-            self._characters = 0
-        self._characters += len(word)
-        packed = self[word] = array("i", self._automaton.encode(word.encode())).tobytes()
-        return packed
-
 
 def encode(docs: DataFrame, tokenizer: BpeTokenizer, *, text_col: str = "text") -> DataFrame:
     """Add ``token_ids``, the ids of each whole text; a null or empty text has none.

@@ -12,12 +12,23 @@ target per label and, per state, the ranges of labels that it lacks.
 
 from array import array
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+
+from shelfwatch.llm.words import Ragged
+
 Merge = tuple[bytes, bytes]
 
 _START = 0
-_NO_LABEL = (-1, -1, -1)
+_END_OF_WORD = 256
+
+# Every table by label has a spare last entry, which this number selects.
+_NO_LABEL = -1
+
+# For so few words a step in arrays costs more than their single steps do.
+_FEW_WORDS = 24
 
 
 class TokenAutomaton:
@@ -38,47 +49,111 @@ class TokenAutomaton:
             target[left] = len(lacking)
             lacking.append(_with_range(lacked, number[right], range_end))
 
-        in_use = {_START, *target.values()}
-        self._bounds, self._row_starts = array("I"), array("I", [0])
-        for state, lacked in enumerate(lacking):
-            if state in in_use:
-                self._bounds.extend(lacked)
-            self._row_starts.append(len(self._bounds))
-        self._labels = {label[:end]: _NO_LABEL for label in target for end in range(1, len(label))}
-        self._labels.update(
-            (label, (number[label], token_ids[label], state)) for label, state in target.items()
-        )
-
-    def encode(self, word: bytes) -> list[int]:
-        """The token ids along the one path from the start whose labels spell ``word``.
-
-        The longest arc is tried first. Every prefix of the word has one path too, so no position
-        is entered twice and the time is linear in the length of the word.
+        # The arc of a state and a label is cell ``state * width + label`` of the table.
+        width = len(number)
+        cell = np.min_scalar_type(len(lacking) * width)
+        in_use = sorted({_START, *target.values()})
+        self._gaps = np.concatenate([np.array(lacking[n], cell) + n * width for n in in_use])
+        self._trie = _LabelTrie({label: number[label] for label in target})
+        by_label = np.zeros((3, width + 1), np.intp)
+        for label, state in target.items():
+            by_label[:, number[label]] = token_ids[label], len(label), state * width
+        self._token, self._length, self._target_row = by_label
+
+    def encode(self, words: Ragged) -> Ragged:
+        """For each word, the token ids along the one path from the start whose labels spell it.
+
+        All words step through the table together. Each tries its longest arc first, and goes back
+        from a dead end. Every prefix of a word has one path too, so no position is entered twice
+        and the time is linear in the length of the word.
         """
-        labels, bounds, row_starts = self._labels, self._bounds, self._row_starts
-        length = len(word)
-        open_paths = [(0, _START, None)]
-        while open_paths:
-            position, state, path = open_paths.pop()
-            if position == length:
-                return _unwind(path)
-            low, high = row_starts[state], row_starts[state + 1]
-            for end in range(position + 1, length + 1):
-                arc = labels.get(word[position:end])
-                if arc is None:
-                    break
-                label, token, following = arc
-                if label >= 0 and not bisect_right(bounds, label, low, high) % 2:
-                    open_paths.append((end, following, (token, path)))
-        raise ValueError(f"the vocabulary lacks a byte of {word!r}")
-
-
-def _unwind(path: tuple | None) -> list[int]:
-    tokens = []
-    while path:
-        token, path = path
-        tokens.append(token)
-    return tokens[::-1]
+        symbols = np.insert(words.values.astype(np.int16), words.offsets[1:], _END_OF_WORD)
+        starts = words.offsets + np.arange(len(words) + 1)
+        longest = self._trie.longest_from(symbols)
+        if np.count_nonzero(longest == _NO_LABEL) > len(words):
+            raise ValueError(f"the vocabulary lacks byte {symbols[longest == _NO_LABEL].min()}")
+
+        # Each arc of a path is noted at its last byte, so nothing is noted before a word's first.
+        path = np.full(len(symbols), _NO_LABEL)
+        at = starts[:-1][words.counts > 0]
+        label = longest[at]
+        while len(at) > _FEW_WORDS:
+            at, label = self._step(longest, path, at, label)
+        for place in zip(at.tolist(), label.tolist()):
+            self._finish(longest.data, path.data, *place)
+        ends = np.flatnonzero(path != _NO_LABEL)
+        return Ragged(self._token[path[ends]].astype(np.int32), ends.searchsorted(starts))
+
+    def _step(
+        self, longest: np.ndarray, path: np.ndarray, at: np.ndarray, label: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Try one arc for each word; tell where the unfinished ones are and what they try next."""
+        last, stuck = path[at - 1], label == _NO_LABEL
+        cells = (self._target_row[last] + label).astype(self._gaps.dtype)
+        taken = ~stuck & (self._gaps.searchsorted(cells, "right") & 1 == 0)
+        path[at[stuck] - 1] = _NO_LABEL
+        at = at + taken * self._length[label] - stuck * self._length[last]
+        path[at[taken] - 1] = label[taken]
+        label = np.where(taken, longest[at], self._trie.shorter[np.where(stuck, last, label)])
+        unfinished = np.flatnonzero(longest[at] != _NO_LABEL)
+        return at[unfinished], label[unfinished]
+
+    def _finish(self, longest: memoryview, path: memoryview, at: int, label: int) -> None:
+        """Take the remaining steps of a word that has outlasted nearly all others."""
+        gaps, rows = self._gaps.data, self._target_row.data
+        length, shorter = self._length.data, self._trie.shorter.data
+        while longest[at] != _NO_LABEL:
+            last = path[at - 1]
+            if label == _NO_LABEL:
+                path[at - 1] = _NO_LABEL
+                at, label = at - length[last], shorter[last]
+            elif bisect_right(gaps, rows[last] + label) % 2:
+                label = shorter[label]
+            else:
+                at += length[label]
+                path[at - 1], label = label, longest[at]
+
+
+class _LabelTrie:
+    """Finds the labels that fit at each place of some words, in a trie laid out as a double array.
+
+    A node's child for a byte is node ``base + byte``, provided that this names it as its parent.
+    ``shorter`` leads from each label to the longest other label with which it begins.
+    """
+
+    def __init__(self, numbers: Mapping[bytes, int]):
+        prefixes = {label[:end] for label in numbers for end in range(1, len(label) + 1)}
+        families = defaultdict(list)
+        for prefix in sorted(prefixes):
+            families[prefix[:-1]].append(prefix)
+        margin = _END_OF_WORD + 1
+        size = 2 * margin + sum(own[-1][-1] - own[0][-1] + 1 for own in families.values())
+        self._base = np.zeros(size, np.int32)
+        self._parent = np.full(size, -1, np.int32)
+        self._longest = np.full(size, _NO_LABEL, np.int32)
+        nodes, unused = {b"": 0}, margin
+        for prefix, children in families.items():
+            parent = nodes[prefix]
+            base = self._base[parent] = unused - children[0][-1]
+            for child in children:
+                node = nodes[child] = base + child[-1]
+                self._parent[node] = parent
+                self._longest[node] = numbers.get(child, self._longest[parent])
+            unused = node + 1
+        own = [nodes[label] for label in numbers]
+        self.shorter = np.full(max(numbers.values(), default=0) + 2, _NO_LABEL)
+        self.shorter[list(numbers.values())] = self._longest[self._parent[own]]
+
+    def longest_from(self, symbols: np.ndarray) -> np.ndarray:
+        """The longest label that starts at each place of words that end in ``_END_OF_WORD``."""
+        deepest = np.zeros(len(symbols), np.int32)
+        at, node, depth = np.arange(len(symbols)), deepest.copy(), 0
+        while len(at):
+            child = self._base.take(node) + symbols[depth:].take(at)
+            found = np.flatnonzero(self._parent.take(child) == node)
+            at, node, depth = at[found], child[found], depth + 1
+            deepest[at] = node
+        return self._longest.take(deepest)
 
 
 def _number_labels(

@@ -1,15 +1,20 @@
 """The automaton encodes as merging pair by pair does, and as the tokenizers library does."""
 
 import os
+import random
 from hashlib import sha256
+from itertools import product
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfwatch.llm import bpe, queries
+from shelfwatch.llm.pretokenizer import Pretokenizer
 from shelfwatch.llm.token_automaton import TokenAutomaton
+from shelfwatch.llm.words import Ragged
 from tests.llm.support import ODD_TEXTS, documents, in_order
 from tests.support.frames import frame_of
 
@@ -35,8 +40,17 @@ def test_any_list_of_merges_compiles_to_its_own_encoding(choices, word):
             merges.append(pair)
             tokens.append(b"".join(pair))
     automaton = TokenAutomaton({token: n for n, token in enumerate(tokens)}, merges)
-    for text in (word.encode(), b"".join(tokens), tokens[-1] * 3):
-        assert [tokens[n] for n in automaton.encode(text)] == merge_in_turn(text, merges)
+    words = [word.encode(), b"", b"".join(tokens), tokens[-1] * 3]
+    expected = [merge_in_turn(text, merges) for text in words]
+    # Words walk alone, together at first, or together to the end.
+    for copies in (1, 12, 30):
+        paths = automaton.encode(Ragged.from_binary(pa.array(words * copies)))
+        assert [[tokens[n] for n in paths[row]] for row in range(len(paths))] == expected * copies
+
+
+def test_a_byte_that_the_vocabulary_lacks_is_an_error():
+    with pytest.raises(ValueError, match="lacks byte 98"):
+        bpe.BpeTokenizer({b"a": 0}, []).encode(pa.array(["ab"]))
 
 
 PIECES = ["<|endoftext|>", "<|end", " ", "  ", "\n", "'s", "'LL", "aaaa", "00", "==", "é", "\xa0"]
@@ -51,6 +65,23 @@ def test_any_text_is_encoded_as_the_library_does(tokenizer, library_tokenizer, p
     assert tokenizer.decode(ids) == [text]
 
 
+def test_all_short_texts_are_cut_as_by_the_pattern_whatever_text_is_beside_them():
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    texts = ["".join(text) for size in range(6) for text in product("'sré e\u2003.1", repeat=size)]
+    random.Random(0).shuffle(texts)
+    words, offsets = Pretokenizer().split(pa.array(texts))
+    cut = pa.ListArray.from_arrays(offsets, words.cast(pa.string()))
+    assert cut.to_pylist() == list(map(regex.compile(pattern).findall, texts))
+
+
+def test_endless_words_and_an_added_token_across_two_texts(tokenizer, library_tokenizer):
+    bases = "".join(random.Random(1).choices("acgt", k=100_000))
+    texts = [bases, "-" * 30_000, "漢字" * 5_000, "a  <|endof", "text|>", "", "  <|endoftext|>'s"]
+    expected = library_tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == [each.ids for each in expected]
+    assert tokenizer.encode(pa.array([], pa.string())).to_pylist() == []
+
+
 def test_every_script_is_cut_into_words_as_the_library_does(tokenizer, library_tokenizer):
     """The ending is a word after a letter or digit, and joins a symbol with its apostrophe."""
     codes = [*range(0xD800), *range(0xE000, 0x40000)]
