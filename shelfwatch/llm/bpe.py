@@ -40,18 +40,7 @@ class BpeTokenizer:
     @classmethod
     def from_file(cls, path: str | Path) -> "BpeTokenizer":
         """Compile a JSON file of the ``tokenizers`` library; other kinds of model are refused."""
-        spec = json.loads(Path(path).read_text(encoding="utf-8"))
-        _require_plain_byte_level(spec)
-        byte_of = _byte_alphabet()
-        added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-
-        def raw(token: str) -> bytes:
-            return bytes(map(byte_of.__getitem__, token))
-
-        model = spec["model"]
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        token_ids = {raw(text): i for text, i in model["vocab"].items() if text not in added}
-        return cls(token_ids, [(raw(left), raw(right)) for left, right in pairs], added)
+        return cls(*_read_vocabulary(path))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text. A word that recurs among them is encoded once."""
@@ -111,6 +100,22 @@ def round_trip(docs: DataFrame, tokenizer: BpeTokenizer, *, text_col: str = "tex
     return annotate(docs, text_or_empty(text_col), schema, both_ways)
 
 
+def _read_vocabulary(path: str | Path) -> tuple[dict[bytes, int], list[Merge], dict[str, int]]:
+    """The token ids, merges and added tokens of a file."""
+    spec = json.loads(Path(path).read_text(encoding="utf-8"))
+    _require_plain_byte_level(spec)
+    byte_of = _byte_alphabet()
+    added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+
+    def raw(token: str) -> bytes:
+        return bytes(map(byte_of.__getitem__, token))
+
+    model = spec["model"]
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    token_ids = {raw(text): i for text, i in model["vocab"].items() if text not in added}
+    return token_ids, [(raw(left), raw(right)) for left, right in pairs], added
+
+
 def _byte_alphabet() -> dict[str, int]:
     """Vocabulary files write visible Latin-1 bytes as they are, and the rest from U+0100 on."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]

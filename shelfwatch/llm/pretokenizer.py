@@ -88,7 +88,7 @@ def _word_starts(codes: np.ndarray, classes: np.ndarray, walls: np.ndarray) -> n
 
 
 def _character_classes() -> np.ndarray:
-    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    everything = str(np.arange(sys.maxunicode + 1, dtype="<u4"), "utf-32-le", "surrogatepass")
     classes = np.full(len(everything), _SYMBOL, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_DIGIT, r"\p{N}+"), (_SPACE, r"\s+")):
         for run in regex.finditer(pattern, everything):

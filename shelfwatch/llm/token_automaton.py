@@ -12,8 +12,9 @@ target per label and, per state, the ranges of labels that it lacks.
 
 from array import array
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 
@@ -37,26 +38,27 @@ class TokenAutomaton:
     def __init__(self, token_ids: Mapping[bytes, int], merges: Sequence[Merge]):
         alphabet = [token for token in token_ids if len(token) == 1]
         number, range_ends = _number_labels(alphabet, merges)
-        lacking = [array("I")]
-        target = dict.fromkeys(alphabet, _START)
-        for (left, right), range_end in zip(merges, range_ends):
+        # A state is its number and what it lacks. It is forgotten once no arc leads to it.
+        start = _START, array("I")
+        target = dict.fromkeys(alphabet, start)
+        for fresh, ((left, right), range_end) in enumerate(zip(merges, range_ends), _START + 1):
             if left not in target or right not in target:
                 continue
-            lacked = lacking[target[left]]
+            _, lacked = target[left]
             if bisect_right(lacked, number[right]) % 2:
                 continue
             target[left + right] = target[right]
-            target[left] = len(lacking)
-            lacking.append(_with_range(lacked, number[right], range_end))
+            target[left] = fresh, _with_range(lacked, number[right], range_end)
 
         # The arc of a state and a label is cell ``state * width + label`` of the table.
         width = len(number)
-        cell = np.min_scalar_type(len(lacking) * width)
-        in_use = sorted({_START, *target.values()})
-        self._gaps = np.concatenate([np.array(lacking[n], cell) + n * width for n in in_use])
+        cell = np.min_scalar_type((len(merges) + 1) * width)
+        lacking = dict([start, *target.values()])
+        bounds = (state * width + bound for state in sorted(lacking) for bound in lacking[state])
+        self._gaps = np.fromiter(bounds, cell)
         self._trie = _LabelTrie({label: number[label] for label in target})
         by_label = np.zeros((3, width + 1), np.intp)
-        for label, state in target.items():
+        for label, (state, _) in target.items():
             by_label[:, number[label]] = token_ids[label], len(label), state * width
         self._token, self._length, self._target_row = by_label
 
@@ -122,27 +124,29 @@ class _LabelTrie:
     """
 
     def __init__(self, numbers: Mapping[bytes, int]):
-        prefixes = {label[:end] for label in numbers for end in range(1, len(label) + 1)}
-        families = defaultdict(list)
-        for prefix in sorted(prefixes):
-            families[prefix[:-1]].append(prefix)
-        margin = _END_OF_WORD + 1
-        size = 2 * margin + sum(own[-1][-1] - own[0][-1] + 1 for own in families.values())
-        self._base = np.zeros(size, np.int32)
-        self._parent = np.full(size, -1, np.int32)
-        self._longest = np.full(size, _NO_LABEL, np.int32)
-        nodes, unused = {b"": 0}, margin
-        for prefix, children in families.items():
-            parent = nodes[prefix]
-            base = self._base[parent] = unused - children[0][-1]
-            for child in children:
-                node = nodes[child] = base + child[-1]
-                self._parent[node] = parent
-                self._longest[node] = numbers.get(child, self._longest[parent])
-            unused = node + 1
-        own = [nodes[label] for label in numbers]
-        self.shorter = np.full(max(numbers.values(), default=0) + 2, _NO_LABEL)
-        self.shorter[list(numbers.values())] = self._longest[self._parent[own]]
+        base, parent, longest = tables = [array("i") for _ in range(3)]
+
+        def add_nodes(count: int) -> None:
+            for table, unused in zip(tables, (0, -1, _NO_LABEL)):
+                table.extend([unused] * count)
+
+        self.shorter = np.full(max(numbers.values()) + 2, _NO_LABEL)
+        add_nodes(_END_OF_WORD)
+        pending = [(0, 0, sorted(numbers))]
+        while pending:
+            node, depth, labels = pending.pop()
+            if len(labels[0]) == depth:
+                own = numbers[labels.pop(0)]
+                self.shorter[own], longest[node] = longest[node], own
+            if labels:
+                base[node] = len(base) - labels[0][depth]
+                add_nodes(labels[-1][depth] - labels[0][depth] + 1)
+            for byte, below in groupby(labels, itemgetter(depth)):
+                child = base[node] + byte
+                parent[child], longest[child] = node, longest[node]
+                pending.append((child, depth + 1, list(below)))
+        add_nodes(_END_OF_WORD)
+        self._base, self._parent, self._longest = map(np.array, tables)
 
     def longest_from(self, symbols: np.ndarray) -> np.ndarray:
         """The longest label that starts at each place of words that end in ``_END_OF_WORD``."""
