@@ -8,6 +8,7 @@ path. Each page is judged alone, so no site needs a template and a large site is
 2. Smooth each feature over the tree, so that a heading or a one-line paragraph shares in the
    figures of the paragraphs around it.
 3. Fuse the features into one score, and select the paths near the page's best.
+4. Add the box that the page marks as its article, which may be no more than headline and lead.
 """
 
 import re
@@ -27,8 +28,9 @@ _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 # The share of a region's figures that reaches a region inside it, and the one around it.
 _INWARDS, _OUTWARDS = 0.8, 0.2
 
-# The weight of the figures outside an article that the page itself marks, however short that is.
-_OUTSIDE_ARTICLE = 0.001
+# The weight of a score outside a marked article that holds most of the page's text. It is mild,
+# since the article may go on in another box.
+_OUTSIDE_ARTICLE = 0.75
 
 
 @dataclass(eq=False, slots=True)
@@ -37,7 +39,6 @@ class _TagPath:
 
     parent: "_TagPath | None"
     same_region: bool
-    weight: float
     nodes: int = 0
     length: int = 0
     punctuation: int = 0
@@ -45,8 +46,7 @@ class _TagPath:
     def features(self) -> list[float]:
         """Its text, its text per node, and its punctuation per node."""
         nodes = max(1, self.nodes)
-        ratios = self.length, self.length / nodes, (self.nodes + self.punctuation) / nodes
-        return [self.weight * ratio for ratio in ratios]
+        return [self.length, self.length / nodes, (self.nodes + self.punctuation) / nodes]
 
 
 def extract_main_text(
@@ -54,6 +54,9 @@ def extract_main_text(
 ) -> DataFrame:
     """Add ``text``: the blocks whose paths score at least ``threshold`` times the page's best.
 
+    A box that the page marks as its article is kept besides. If it holds most of the text, the
+    scores outside it are lowered by a quarter.
+
     Character references are decoded, white space in a block becomes one space, and the blocks are
     joined in page order by line feeds. A null or empty page, and one with nothing but furniture or
     links, gives the empty text. Paths that tie are all selected. Every row stays, repeated ones
@@ -70,26 +73,39 @@ def main_text(html: str, threshold: float) -> str:
     """The main text of one page. A headline right above the selected blocks belongs to them."""
     page = read_page(html)
     page = replace(page, blocks=without_furniture(page))
-    path_of = _tag_paths(page)
+    article = marked_article(page)
+    path_of = _tag_paths(page, article)
     paths = list(dict.fromkeys(path_of.values()))
     features = zip(*(path.features() for path in paths))
     smoothed = [_smooth(dict(zip(paths, feature))) for feature in features]
     score = {path: prod(each[path] for each in smoothed) ** (1 / len(smoothed)) for path in paths}
 
     needed, blocks = threshold * max(score.values()), page.blocks
-    chosen = [n for n, block in enumerate(blocks) if 0 < needed <= score[path_of[block.element]]]
+    if needed <= 0:
+        return ""
+    weight = _OUTSIDE_ARTICLE if _holds_most_text(page, article) else 1
+    chosen = [
+        n
+        for n, block in enumerate(blocks)
+        if block.element in article or needed <= weight * score[path_of[block.element]]
+    ]
     if chosen and (first := chosen[0]) and blocks[first - 1].element.tag == "h1":
         if blocks[first].element.tag not in HEADINGS:
             chosen.insert(0, first - 1)
     return "\n".join(blocks[n].text for n in chosen)
 
 
-def _tag_paths(page: Page) -> dict[Element, _TagPath]:
+def _holds_most_text(page: Page, article: set[Element]) -> bool:
+    inside = sum(len(b.text) - b.linked for b in page.blocks if b.element in article)
+    return 2 * inside > sum(len(b.text) - b.linked for b in page.blocks)
+
+
+def _tag_paths(page: Page, article: set[Element]) -> dict[Element, _TagPath]:
     """Each element's path, parents first, with the totals of the blocks that it leads to.
 
     Boxes without a class say nothing about their role, so each one starts a path of its own.
+    So does a marked ``article`` element, whose class the teasers beside it often share.
     """
-    article = marked_article(page)
     boxes = {element.parent for element in page.elements}
     headed = {element.parent for element in page.elements if element.tag in HEADINGS}
     paths: dict[tuple, _TagPath] = {}
@@ -99,10 +115,10 @@ def _tag_paths(page: Page) -> dict[Element, _TagPath]:
         divides = tag not in FLOW_TAGS or (tag == "td" and is_box)
         is_chapter = tag == "section" and element in headed
         nameless_box = divides and is_box and element.step == tag and not is_chapter
-        key = (parent, element if nameless_box else element.step, element in article)
+        stands_alone = nameless_box or (tag == "article" and element in article)
+        key = (parent, element if stands_alone else element.step)
         if key not in paths:
-            weight = _OUTSIDE_ARTICLE if article and element not in article else 1
-            paths[key] = _TagPath(parent, not divides or element.parent in article, weight)
+            paths[key] = _TagPath(parent, not divides)
         path_of[element] = paths[key]
     for block in page.blocks:
         path = path_of[block.element]

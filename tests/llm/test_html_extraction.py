@@ -60,6 +60,32 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page, 0.5) == TEXT
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><div class=intro>{}</div><div class=story>{}</div></main>",
+        "<div><div>{}</div></div><div><div>{}</div></div>",
+        "<article>{}</article><div class=story>{}</div>",
+        "<div class=part>{}</div><div class=part>{}</div>",
+    ],
+)
+@pytest.mark.parametrize(
+    ("lead_sizes", "body_sizes"), [([12], [72] * 20), ([48], [24] * 3), ([72] * 3, [72] * 2)]
+)
+def test_a_box_with_headline_and_lead_does_not_hide_the_body(layout, lead_sizes, body_sizes):
+    lead = [prose(f"lead {n}", size) for n, size in enumerate(lead_sizes)]
+    body = [prose(f"body {n}", size) for n, size in enumerate(body_sizes)]
+    boxes = layout.format("<p>".join(["<h1>Big news</h1>", *lead]), "<p>".join(["", *body]))
+    page = f"<title>Big news</title>{boxes}<div class=z><p>{prose(4, 6)}</p></div>"
+    assert main_text(page, 0.5) == "\n".join(["Big news", *lead, *body])
+
+
+def test_a_site_name_that_opens_the_title_does_not_hide_the_article():
+    page = f"""<title>Site: Title</title><div class=a><h1>Site</h1><p>All the news.</p></div>
+        <div class=b><h2>Title</h2>{STORY}</div><div class=c>{prose(4, 6)}</div>"""
+    assert main_text(page, 0.5).endswith(TEXT)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
