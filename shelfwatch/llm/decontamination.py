@@ -9,22 +9,27 @@ Say a document holds a share ``c`` of an item's ``q`` shingles, in any order and
 one permutation the item's smallest shingle is among them with chance ``c``, and is also the
 smallest of its window of ``w`` with a chance of at least ``q / (q + w - 1)``. Neither depends on
 the document's length. Every collision is then checked on the full sets.
+
+Executors shingle and sign the items. A small benchmark then travels to the documents as an index;
+a larger one stays in the cluster and is joined to them on its hashes.
 """
 
-from collections.abc import Callable
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import partial
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.frames import annotate, runs, text_or_empty, unused_name
+from shelfwatch.llm.frames import SLICE_SIZE, annotate, runs, text_or_empty, unused_name
 from shelfwatch.llm.words import (
     HashIndex,
     Ragged,
     minhashes,
+    mix,
     offsets_of,
     permutations,
     plain_words,
@@ -33,7 +38,14 @@ from shelfwatch.llm.words import (
     shortened,
 )
 from shelfwatch.operators.lookup import lookup
-from shelfwatch.sources.scratch import materialize
+from shelfwatch.sources.scratch import materialize, materialize_measured
+
+# About how many texts, and how many items, of one hash meet in one task.
+_TILE = 256
+
+# The size of the bitmap that keeps hopeless window hashes out of the join. A fuller one lets more
+# of them through, and never stops a hash that an item has.
+_BITS_PER_KEY, _MOST_BITS = 512, 1 << 27
 
 
 def find_benchmark_items(
@@ -53,7 +65,7 @@ def find_benchmark_items(
     Containment is the share of an item's distinct shingles that the whole document has, with case
     and punctuation ignored. No item below ``threshold`` is reported, and one right at it is found
     with a chance of ``recall``. Up to ``block_bytes`` of items travel to the documents, which are
-    read once and not shuffled. More items take one pass over the documents per block, and a join.
+    read once and not shuffled. More items are joined to them, in three passes however many.
 
     Null texts are empty. An item with fewer words than ``shingle_words`` proves nothing and is
     never found. A repeated item counts once, and one without an id is reported with a null id.
@@ -64,104 +76,252 @@ def find_benchmark_items(
     items = items.select(F.col(item_id_col), text_or_empty(item_text_col)).toDF("item_id", "text")
     items = items.distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    blocks = ceil(size / block_bytes)
-    kind = f"array<struct<item_id: {dict(items.dtypes)['item_id']}, containment: double>>"
-
-    def search(rows: DataFrame, text: Column, block: int) -> DataFrame:
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = ItemIndex(table, shingle_words, threshold, recall)
-        return annotate(rows, text, f"leaked_items {kind}", index.search)
+    sets = annotate(
+        items, F.col("text"), "shingles binary, size_class int", partial(_item_sets, shingle_words)
+    )
+    sets = sets.where("size_class > 0").drop("text")
+    if size > block_bytes:
+        sets = materialize(sets.withColumn("item", F.monotonically_increasing_id()))
+    smallest = sets.groupBy("size_class").agg(F.min(F.octet_length("shingles"))).collect()
+    partitions = [_SizePartition(n, length // 8, threshold, recall) for n, length in smallest]
+    signed = annotate(sets, F.col("shingles"), "keys array<bigint>", partial(_sign, partitions))
 
     text = text_or_empty(text_col)
-    if blocks == 1:
-        found = search(docs, text, 0)
+    if size > block_bytes and partitions:
+        found = _search_by_join(docs, text, sets, signed, partitions, shingle_words, threshold)
     else:
-        found = _search_in_turn(docs, text, [partial(search, block=n) for n in range(blocks)])
+        index = ItemIndex(signed.toArrow(), partitions, shingle_words, threshold)
+        kind = f"array<struct<item_id: {dict(items.dtypes)['item_id']}, containment: double>>"
+        found = annotate(docs, text, f"leaked_items {kind}", index.search)
     leaked = F.sort_array(F.array_distinct("leaked_items"))
     return found.withColumns({"leaked_items": leaked, "contaminated": F.size(leaked) > 0})
 
 
-def _search_in_turn(
-    docs: DataFrame, text: Column, searches: list[Callable[[DataFrame, Column], DataFrame]]
-) -> DataFrame:
-    """Store each search's hits under the digest of their text, and join them all back."""
-    digest, listed = unused_name(docs, "digest"), unused_name(docs, "listed")
-    hits = (
-        search(docs.select(text.alias("text")), F.col("text"))
-        .where(F.size("leaked_items") > 0)
-        .select(F.sha2("text", 256).alias(digest), F.explode("leaked_items").alias("item"))
-        for search in searches
-    )
-    stored = reduce(DataFrame.union, map(materialize, hits))
-    by_text = stored.groupBy(digest).agg(F.collect_set("item").alias(listed))
-    return (
-        lookup(docs.withColumn(digest, F.sha2(text, 256)), by_text, [digest], "left")
-        .withColumn("leaked_items", F.coalesce(listed, F.array()))
-        .drop(digest, listed)
-    )
+@dataclass(frozen=True)
+class _SizePartition:
+    """Items whose sizes differ by less than half, signed by as many hashes as their recall needs.
+
+    A key is one number for the partition, the permutation and the minwise hash.
+    """
+
+    size_class: int
+    window: int
+    threshold: float
+    recall: float
+
+    @property
+    def hashes(self) -> int:
+        chance = self.threshold * self.window / (2 * self.window - 1)
+        return ceil(log(1 - self.recall) / log(1 - chance)) if chance < 1 else 1
+
+    def item_keys(self, sets: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The sets that belong here, and a row of keys for each."""
+        members = np.flatnonzero(_size_classes(sets) == self.size_class)
+        return members, self._keys(minhashes(_rows_of(sets, members), self.hashes))
+
+    def window_keys(self, docs: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The document of every window, and a row of keys for each."""
+        width, fewest = self.window, max(1, int(self.threshold * self.window))
+        windows = np.where(docs.counts >= fewest, -(-docs.counts // width), 0)
+        doc = np.repeat(np.arange(len(docs)), windows)
+        places = ranges(docs.offsets[:-1], windows, width) + np.arange(width)[:, None]
+        content = shortened(docs.values)[np.minimum(places, docs.offsets[doc + 1] - 1)]
+        smallest = [(content * by).min(axis=0) for by in permutations(self.hashes)]
+        return doc, self._keys(np.stack(smallest, axis=1))
+
+    def _keys(self, smallest: np.ndarray) -> np.ndarray:
+        return (np.arange(self.hashes, dtype=np.int64) << 38 | self.size_class << 32) | smallest
 
 
 class ItemIndex:
-    """The shingle sets of a block of items, in partitions whose sizes differ by less than half."""
+    """The signed shingle sets of a benchmark that is small enough to travel to the documents."""
 
-    def __init__(self, items: pa.Table, shingle_words: int, threshold: float, recall: float):
-        self._ids = items["item_id"].to_pylist()
+    def __init__(
+        self,
+        signed: pa.Table,
+        partitions: list[_SizePartition],
+        shingle_words: int,
+        threshold: float,
+    ):
+        self._ids = signed["item_id"].to_pylist()
+        self._partitions = partitions
         self._shingle_words = shingle_words
         self._threshold = threshold
-        self._sets = self._shingles(items["text"].combine_chunks()).as_sets()
-        size_class = np.frexp(self._sets.counts)[1]
-        self._partitions = [
-            _SizePartition(self._sets, np.flatnonzero(size_class == value), threshold, recall)
-            for value in np.unique(size_class[size_class > 0])
-        ]
+        self._sets = Ragged.from_binary(signed["shingles"].combine_chunks(), np.uint64)
+        keys = signed["keys"].combine_chunks()
+        self._index = HashIndex(keys.flatten().to_numpy())
+        self._item_of_key = keys.value_parent_indices().to_numpy()
 
     def search(self, texts: pa.Array) -> dict:
         """The id and containment of the items in each text."""
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
         if not self._partitions:
             return {"leaked_items": found}
-        in_order = self._shingles(texts)
-        collisions = [partition.collisions(in_order) for partition in self._partitions]
+        in_order = _shingles(texts, self._shingle_words)
+        collisions = [self._collisions(partition, in_order) for partition in self._partitions]
         doc, item = np.divmod(np.unique(np.concatenate(collisions)), len(self._sets))
         for start, stop in runs(doc):
             candidates = item[start:stop]
-            wanted = _rows_of(self._sets, candidates)
-            held = Ragged(np.isin(wanted.values, in_order[doc[start]]), wanted.offsets).sums()
+            shares = _shares(_rows_of(self._sets, candidates), in_order[doc[start]])
             found[doc[start]] = [
                 (self._ids[candidate], share)
-                for candidate, share in zip(candidates, (held / wanted.counts).tolist())
+                for candidate, share in zip(candidates, shares.tolist())
                 if share >= self._threshold
             ]
         return {"leaked_items": found}
 
-    def _shingles(self, texts: pa.Array) -> Ragged:
-        return shingles(plain_words(texts).hashes(), self._shingle_words)
+    def _collisions(self, partition: _SizePartition, docs: Ragged) -> np.ndarray:
+        """``doc * items + item`` wherever a window and an item share a minwise hash."""
+        doc, keys = partition.window_keys(docs)
+        ours, theirs = self._index.matches(keys.ravel())
+        return doc[ours // partition.hashes] * len(self._sets) + self._item_of_key[theirs]
 
 
-class _SizePartition:
-    """Items of like size, indexed by as many minwise hashes as their recall needs."""
-
-    def __init__(self, sets: Ragged, members: np.ndarray, threshold: float, recall: float):
-        self._members = members
-        self._all_items = len(sets)
-        self._window = int(sets.counts[members].min())
-        self._fewest_shingles = max(1, int(threshold * self._window))
-        chance = threshold * self._window / (2 * self._window - 1)
-        self._hashes = ceil(log(1 - recall) / log(1 - chance)) if chance < 1 else 1
-        self._index = HashIndex(minhashes(_rows_of(sets, members), self._hashes).ravel())
-
-    def collisions(self, docs: Ragged) -> np.ndarray:
-        """``doc * items + item`` wherever a window and an item share a minwise hash."""
-        width = self._window
-        windows = np.where(docs.counts >= self._fewest_shingles, -(-docs.counts // width), 0)
-        doc = np.repeat(np.arange(len(docs)), windows)
-        places = ranges(docs.offsets[:-1], windows, width) + np.arange(width)[:, None]
-        content = shortened(docs.values)[np.minimum(places, docs.offsets[doc + 1] - 1)]
-        smallest = np.stack([(content * by).min(axis=0) for by in permutations(self._hashes)])
-        ours, theirs = self._index.matches(smallest.ravel())
-        our_hash, window = np.divmod(ours, max(1, len(doc)))
-        member, their_hash = np.divmod(theirs, self._hashes)
-        return (doc[window] * self._all_items + self._members[member])[our_hash == their_hash]
+def _search_by_join(
+    docs: DataFrame,
+    text: Column,
+    sets: DataFrame,
+    signed: DataFrame,
+    partitions: list[_SizePartition],
+    shingle_words: int,
+    threshold: float,
+) -> DataFrame:
+    """Join windows to items by key, check those pairs, and join the hits back by text digest."""
+    item_keys, figures = materialize_measured(
+        signed.select("item", F.explode("keys").alias("key")), count="count(*)"
+    )
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap_of(item_keys, figures["count"]))
+
+    def sign(texts: pa.Array) -> dict:
+        return _sign_windows(partitions, bitmap.value, _shingles(texts, shingle_words))
+
+    digest_of_text = F.unhex(F.sha2(text, 256))
+    texts = docs.select(digest_of_text.alias("digest"), text.alias("text"))
+    text_keys = annotate(texts, F.col("text"), "keys array<bigint>", sign)
+    text_keys = materialize(text_keys.select("digest", F.explode("keys").alias("key")))
+    pairs = _colliding(text_keys, item_keys).join(sets, "item")
+
+    digest, listed = unused_name(docs, "digest"), unused_name(docs, "listed")
+    by_text = (
+        _containments(pairs, texts, shingle_words)
+        .where(F.col("containment") >= threshold)
+        .groupBy(F.col("digest").alias(digest))
+        .agg(F.collect_set(F.struct("item_id", "containment")).alias(listed))
+    )
+    return (
+        lookup(docs.withColumn(digest, digest_of_text), by_text, [digest], "left")
+        .withColumn("leaked_items", F.coalesce(listed, F.array()))
+        .drop(digest, listed)
+    )
+
+
+def _colliding(text_keys: DataFrame, item_keys: DataFrame) -> DataFrame:
+    """Each ``digest`` and ``item`` that share a key. A common key is dealt over a grid of tiles."""
+
+    def parts(keys: DataFrame, own: str) -> DataFrame:
+        return keys.groupBy("key").agg(F.ceil(F.count("*") / _TILE).alias(f"{own}_parts"))
+
+    grids = materialize(parts(text_keys, "digest").join(parts(item_keys, "item"), "key"))
+
+    def dealt(keys: DataFrame, own: str, other: str) -> DataFrame:
+        return keys.join(grids, "key").select(
+            "key",
+            own,
+            F.pmod(F.xxhash64(own), F.col(f"{own}_parts")).alias(f"{own}_part"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
+        )
+
+    tile = ["key", "digest_part", "item_part"]
+    met = dealt(text_keys, "digest", "item").join(dealt(item_keys, "item", "digest"), tile)
+    return materialize(met.select("digest", "item").distinct())
+
+
+def _containments(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The ``digest``, ``item_id`` and exact ``containment`` of every pair.
+
+    A text meets its candidates in bundles of about ``SLICE_SIZE`` bytes, so it is not copied for
+    each of them, and no row has to hold them all.
+    """
+    so_far = F.sum(F.octet_length("shingles")).over(Window.partitionBy("digest").orderBy("item"))
+    bundles = (
+        pairs.withColumn("bundle", F.floor(so_far / SLICE_SIZE))
+        .groupBy("digest", "bundle")
+        .agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
+        .join(texts.dropDuplicates(["digest"]), "digest")
+    )
+    together = F.concat(F.array(F.col("text").cast("binary")), "items.shingles")
+    checked = annotate(
+        bundles, together, "containment array<double>", partial(_check, shingle_words)
+    )
+    return checked.withColumn("item_id", F.col("items.item_id")).select(
+        "digest", F.inline(F.arrays_zip("item_id", "containment"))
+    )
+
+
+def _bitmap_of(keys: DataFrame, count: int) -> np.ndarray:
+    """Words of 64 bits, in which the bits of every key are set."""
+    words = min(_BITS_PER_KEY * count, _MOST_BITS) // 64
+
+    def locate(batch: pa.Array) -> dict:
+        word, bits = _bits(batch.flatten().to_numpy(), words)
+        return {"word": word, "bits": bits}
+
+    located = annotate(keys, F.array("key"), "word bigint, bits bigint", locate)
+    filled = located.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bitmap = np.zeros(words, np.int64)
+    bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return bitmap
+
+
+def _bits(keys: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's word of a bitmap, and the bits that it sets there."""
+    mixed = mix(keys.view(np.uint64)).view(np.int64)
+    bits = 1 << (mixed & 63) | 1 << (mixed >> 6 & 63) | 1 << (mixed >> 12 & 63)
+    return (mixed >> 32 & 0xFFFFFFFF) * words >> 32, bits
+
+
+def _item_sets(shingle_words: int, texts: pa.Array) -> dict:
+    sets = _shingles(texts, shingle_words).as_sets()
+    return {"shingles": sets.to_binary(), "size_class": _size_classes(sets)}
+
+
+def _sign(partitions: list[_SizePartition], packed: pa.Array) -> dict:
+    sets = Ragged.from_binary(packed, np.uint64)
+    keys = {row: own for each in partitions for row, own in zip(*each.item_keys(sets))}
+    return {"keys": [keys[row] for row in range(len(sets))]}
+
+
+def _sign_windows(partitions: list[_SizePartition], bitmap: np.ndarray, docs: Ragged) -> dict:
+    """The distinct keys of each document's windows, without those that the bitmap rules out."""
+    kept = []
+    for partition in partitions:
+        doc, keys = partition.window_keys(docs)
+        word, bits = _bits(keys.ravel(), len(bitmap))
+        maybe = np.flatnonzero(bitmap[word] & bits == bits)
+        kept.append((doc[maybe // partition.hashes], keys.ravel()[maybe]))
+    doc, keys = map(np.concatenate, zip(*kept))
+    offsets = offsets_of(np.bincount(doc, minlength=len(docs)))
+    distinct = Ragged(keys[np.argsort(doc)], offsets).as_sets()
+    return {"keys": pa.LargeListArray.from_arrays(distinct.offsets, distinct.values)}
+
+
+def _check(shingle_words: int, bundles: pa.Array) -> dict:
+    """For lists of a text and then some shingle sets: the share of each set that the text has."""
+    texts = _shingles(pc.list_element(bundles, 0).cast(pa.string()), shingle_words)
+    wanted = (Ragged.from_binary(bundle.values[1:], np.uint64) for bundle in bundles)
+    return {"containment": [_shares(sets, texts[n]) for n, sets in enumerate(wanted)]}
+
+
+def _shares(wanted: Ragged, present: np.ndarray) -> np.ndarray:
+    return Ragged(np.isin(wanted.values, present), wanted.offsets).sums() / wanted.counts
+
+
+def _shingles(texts: pa.Array, shingle_words: int) -> Ragged:
+    return shingles(plain_words(texts).hashes(), shingle_words)
+
+
+def _size_classes(sets: Ragged) -> np.ndarray:
+    return np.frexp(sets.counts)[1]
 
 
 def _rows_of(sets: Ragged, rows: np.ndarray) -> Ragged:

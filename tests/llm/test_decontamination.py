@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from shelfwatch.llm import queries
 from shelfwatch.llm.decontamination import find_benchmark_items
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, windows
@@ -60,3 +62,37 @@ def test_no_items_and_an_item_without_an_id(spark):
     for items, expected in (([], False), ([{"text": prose(1, 20)}], True)):
         found = find_benchmark_items(docs, frame_of(spark, items, ITEMS))
         assert in_order(found, "contaminated") == [expected]
+
+
+def test_a_large_benchmark_does_not_cost_a_pass_for_every_block(spark):
+    items = [{"item_id": n, "text": prose(f"item {n}", 30)} for n in range(60)]
+    texts = [f"{prose(n, 50)} {items[n]['text']}" for n in range(10)] + [prose(10, 50)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(text):
+        reads.add(1)
+        return text
+
+    docs = documents(spark, texts).withColumn("text", F.udf(read).asNondeterministic()("text"))
+    found = find_benchmark_items(docs, frame_of(spark, items, ITEMS), block_bytes=1_000)
+    assert in_order(found, "leaked_items") == contained(texts, items)
+    assert reads.value <= 3 * len(texts)
+
+
+def test_a_passage_that_many_items_and_texts_share_loses_no_pair(spark):
+    common = prose("common", 20)
+    items = [{"item_id": n, "text": f"{common} {prose(n, n % 9)}"} for n in range(300)]
+    items += [{"item_id": n, "text": prose(n, 30_000)} for n in range(300, 304)]
+    texts = [f"{prose(f'text {n}', 9)} {items[n]['text']}" for n in range(300)]
+    texts += [texts[0], " ".join(item["text"] for item in items)]
+    docs, table = documents(spark, texts), frame_of(spark, items, ITEMS)
+    found = find_benchmark_items(docs, table, block_bytes=100_000)
+    assert in_order(found, "leaked_items") == contained(texts, items)
+
+
+def test_joined_items_may_be_too_short_absent_or_without_an_id(spark):
+    docs = documents(spark, [prose(1, 30), None])
+    nameless = [{"item_id": None, "containment": 1.0}]
+    for text, expected in ((prose(1, 4), []), (prose(2, 20), []), (prose(1, 20), nameless)):
+        found = find_benchmark_items(docs, frame_of(spark, [{"text": text}], ITEMS), block_bytes=9)
+        assert in_order(found, "leaked_items") == [expected, []]
