@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.array_expressions import let
-from shelfwatch.llm.frames import excerpt, lottery, text_or_empty
+from shelfwatch.llm.frames import text_or_empty
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 KEY_CHARACTER = "[A-Za-z0-9+/_-]"
@@ -61,43 +61,57 @@ def mean_log_ratio(candidate: Column, table: Column) -> Column:
 
 
 def train_secret_model(
-    samples: DataFrame, *, sample_col: str = "sample", label_col: str = "is_random"
+    samples: DataFrame,
+    *,
+    sample_col: str = "sample",
+    label_col: str = "is_random",
+    presumed_col: str = "is_presumed",
 ) -> SecretModel:
     """Count the transitions of all labelled samples. Only the counts leave the cluster.
 
     Characters outside ``ALPHABET`` are skipped, as are rows with a null. A chain backs off to its
     class's character frequencies, and those to equal chances if the class has no samples.
+
+    ``presumed_col``, if the table has it, marks samples whose label is only a guess. All of them
+    are counted, but together they weigh no more than the sure samples of their class, if any.
+    Otherwise a large vocabulary would drown the identifiers, and these would pass for random.
     """
     usable = F.regexp_replace(text_or_empty(sample_col), f"[^{KEY_CHARACTER[1:]}", "")
+    label = F.col(label_col).cast("boolean")
+    guess = F.col(presumed_col).cast("boolean") if presumed_col in samples.columns else F.lit(False)
     counted = (
-        samples.select(usable.alias("sample"), F.col(label_col).cast("boolean").alias("random"))
+        samples.select(usable, label, guess.eqNullSafe(True))
+        .toDF("sample", "random", "presumed")
         .where("random is not null and sample != ''")
-        .select("random", F.explode(_transitions(F.col("sample"))).alias("transition"))
-        .groupBy("random", "transition")
+        .select("random", "presumed", F.explode(_transitions(F.col("sample"))).alias("transition"))
+        .groupBy("random", "presumed", "transition")
         .count()
     )
-    counts = np.zeros((2, _CODES * _CODES))
-    for random, transition, count in counted.collect():
-        counts[int(random), transition] = count
-    ordinary, random = (_log_chain(table.reshape(_CODES, _CODES)) for table in counts)
+    counts = np.zeros((2, 2, _CODES * _CODES))
+    for random, presumed, transition, count in counted.collect():
+        counts[int(random), int(presumed), transition] = count
+    ordinary, random = (_log_chain(_pooled(*tables).reshape(_CODES, _CODES)) for tables in counts)
     return SecretModel((random - ordinary).ravel())
 
 
 def labelled_samples(
-    docs: DataFrame, *, text_col: str = "text", per_kind: int = 5_000, documents: int = 2_000
+    docs: DataFrame, *, text_col: str = "text", per_kind: int = 5_000
 ) -> DataFrame:
-    """Samples for a corpus that has no labelled secrets, as ``sample`` and ``is_random``.
+    """Samples for a corpus without labelled secrets: ``sample``, ``is_random``, ``is_presumed``.
 
     Random strings are ``per_kind`` digests in each usual encoding of keys. Ordinary ones are as
-    many names in each naming style, fillers such as ``xxxxxxxx``, and the words of excerpts from
-    about ``documents`` texts, which teach the spelling of the corpus's own languages.
+    many names in each naming style, fillers such as ``xxxxxxxx``, and the distinct words of all
+    texts, which teach the spelling of the corpus's own languages and are only presumed ordinary.
     """
+
+    def labelled(samples: DataFrame, *, random: bool, presumed: bool = False) -> DataFrame:
+        return samples.withColumns({"is_random": F.lit(random), "is_presumed": F.lit(presumed)})
+
     spark = docs.sparkSession
-    ordinary = _identifiers(spark, per_kind).union(_corpus_words(docs, text_col, documents))
     return (
-        _random_strings(spark, per_kind)
-        .withColumn("is_random", F.lit(True))
-        .union(ordinary.withColumn("is_random", F.lit(False)))
+        labelled(_random_strings(spark, per_kind), random=True)
+        .union(labelled(_identifiers(spark, per_kind), random=False))
+        .union(labelled(_corpus_words(docs, text_col), random=False, presumed=True))
     )
 
 
@@ -111,6 +125,11 @@ def _transitions(sample: Column) -> Column:
     return let(F.transform(F.split(sample, ""), lambda character: F.ascii(character)), pairs)
 
 
+def _pooled(sure: np.ndarray, presumed: np.ndarray) -> np.ndarray:
+    weight = sure.sum() / presumed.sum() if 0 < sure.sum() < presumed.sum() else 1
+    return sure + weight * presumed
+
+
 def _log_chain(counts: np.ndarray) -> np.ndarray:
     used = [ord(character) for character in ALPHABET]
     following = counts[:, used]
@@ -152,12 +171,8 @@ def _identifiers(spark: SparkSession, count: int) -> DataFrame:
     return spark.range(count).select(F.explode(F.array(*styles)).alias("sample"))
 
 
-def _corpus_words(docs: DataFrame, text_col: str, documents: int) -> DataFrame:
+def _corpus_words(docs: DataFrame, text_col: str) -> DataFrame:
     """Runs of letters in the case of a word: all small, all capital, or with a capital first."""
     word = F.lit(f"(?<!{KEY_CHARACTER})(?:[A-Z]?[a-z]+|[A-Z]+)(?!{KEY_CHARACTER})")
-    return (
-        docs.select(text_or_empty(text_col).alias("text"))
-        .where(lottery("text") * docs.count() < documents)
-        .select(F.explode(F.regexp_extract_all(excerpt("text", 1_000), word, 0)).alias("sample"))
-        .distinct()
-    )
+    words = F.regexp_extract_all(text_or_empty(text_col), word, 0)
+    return docs.select(F.explode(words).alias("sample")).distinct()
